@@ -1,0 +1,3 @@
+SELECT event_id, bool_or(NOT is_late) AS forwarded, count(*) FILTER (is_late) AS late_messages
+FROM @valid_messages
+GROUP BY event_id
