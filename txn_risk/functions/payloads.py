@@ -1,58 +1,62 @@
 """Strict decoding, and encoding, of JSON payloads.
 
-Plain `from_json` is too forgiving for messages from outside: it turns a number into text, ignores
-whatever follows the first value, and keeps an earlier value of a repeated name when the last one
-has the wrong type. Reading every field as a variant preserves its JSON type, so each field can be
-judged on its own.
+Plain `from_json` is too forgiving for messages from outside. It ignores whatever follows the first
+value, turns a number into text, and keeps an earlier value of a repeated name when the last one has
+the wrong type. So a payload is read in a list between two marks that hold its checksum; they come
+back first and third only if the payload was exactly one value. And the few payloads in which a type
+is in doubt are read again as variants, which keep their JSON types but are slower.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from txn_risk.functions.validation import is_finite
 from txn_risk.schemas import ddl
 
-_END_MARK = "end of payload"
-_NO_LIMIT = str(2**31 - 1)
-_STRICT = {"allowSingleQuotes": "false", "maxStringLen": _NO_LIMIT}
+_MARK = "checksum_mark"
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "maxStringLen": str(2**31 - 1),
+    "columnNameOfCorruptRecord": "faulty",
+}
 _UTC_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"}
 
+# Text that `from_json` may have made from an object, a list, a boolean or a number.
+_MAYBE_NOT_TEXT = r'\A(?:[\[{"]|(?:true|false|NaN|-?Infinity|-?[\d.]++(?:[eE][+-]?\d++)?)\z)'
 
-def parse_payload(payload: Column, names: Iterable[str]) -> Column:
-    """Parse bytes or text for `payload_object`.
+_VARIANT_TYPES = {"string": "STRING", "int": "BIGINT", "bigint": "BIGINT", "double": "BIGINT|DECIMAL|DOUBLE"}
 
-    The payload is parsed as the first element of a list whose second element is a marker. The
-    marker comes back in second place only if the payload was exactly one JSON value.
-    """
-    text = F.try_validate_utf8(payload.cast("string"))
-    framed = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":0}}]'))
-    record = ddl(dict.fromkeys([*names, _END_MARK], "variant"))
-    return F.from_json(framed, f"array<struct<{record}>>", _STRICT)
 
+def decode_payload(payload: Column, fields: Mapping[str, str]) -> Column:
+    """Bytes or text as a struct of `fields`; null unless they are one JSON object in UTF-8.
 
-def payload_object(parsed: Column) -> Column:
-    """The untyped fields of a parsed payload; null unless it was one JSON object in UTF-8."""
-    complete = (F.size(parsed) == 2) & F.get(parsed, 1)[_END_MARK].isNotNull()
-    return F.when(complete, F.get(parsed, 0))
+    A field is null if it is absent or has another JSON type. A whole number is a valid double, but
+    `5.0` is not an integer and `"4.5"` is not a number.
+    """
 
+    def typed(variants: Column) -> Column:
+        values = [_typed_variant(variants[name], kind).alias(name) for name, kind in fields.items()]
+        return F.struct(*values)
 
-def typed_value(value: Column, kind: str) -> Column:
-    """An untyped field as `kind`, or null if it is absent, not finite or of another JSON type.
+    def is_one_object(items: Column) -> Column:
+        first, middle, last = (F.get(items, place) for place in range(3))
+        return (first[_MARK] == checksum) & middle.isNotNull() & (last[_MARK] == checksum)
 
-    A whole number is a valid double, but `5.0` is not an integer and `"4.5"` is not a number.
-    """
-    json_type = F.schema_of_variant(value)
-    converted = value.try_cast(kind)
-    if kind == "string":
-        return F.when(json_type == "STRING", converted)
-    if kind in ("int", "bigint"):
-        return F.when(json_type == "BIGINT", converted)
-    if kind == "double":
-        is_number = F.substring_index(json_type, "(", 1).isin("DECIMAL", "BIGINT", "DOUBLE")
-        return F.when(is_number & is_finite(converted), converted)
-    raise ValueError(f"payload fields cannot have type {kind}")
+    def settled(quick: Column) -> Column:
+        variants = F.from_json(listed, _list_of(dict.fromkeys(fields, "variant")), _STRICT)
+        # With fields to fill, Spark may read on after a syntax error; without any it cannot.
+        is_well_formed = _using(F.from_json(listed, _list_of({}), _STRICT), is_one_object)
+        careful = F.when(is_well_formed, _using(F.get(variants, 1), typed))
+        is_sure = is_one_object(quick["items"]) & ~_is_in_doubt(quick, fields)
+        return F.when(is_sure, quick["items"][1].dropFields(_MARK)).otherwise(careful)
+
+    text = F.try_validate_utf8(payload.cast("string"))
+    checksum = F.xxhash64(payload)
+    mark = F.concat(F.lit(f'{{"{_MARK}":'), checksum, F.lit("}"))
+    listed = F.concat(F.lit("["), mark, F.lit(","), text, F.lit(","), mark, F.lit("]"))
+    wrapped = F.concat(F.lit('{"items":'), listed, F.lit("}"))
+    return _using(F.from_json(wrapped, f"items {_list_of(fields)}, faulty string", _STRICT), settled)
 
 
 def encode_payload(names: Iterable[str]) -> Column:
@@ -63,3 +67,22 @@ def encode_payload(names: Iterable[str]) -> Column:
 def decode_own_payload(payload: Column, fields: Mapping[str, str]) -> Column:
     """The inverse of `encode_payload`, for messages that this library wrote."""
     return F.from_json(payload.cast("string"), ddl(fields), {**_STRICT, **_UTC_TIMES})
+
+
+def _list_of(fields: Mapping[str, str]) -> str:
+    return f"array<struct<{ddl({**fields, _MARK: 'bigint'})}>>"
+
+
+def _is_in_doubt(quick: Column, fields: Mapping[str, str]) -> Column:
+    texts = [F.get(quick["items"], 1)[name] for name, kind in fields.items() if kind == "string"]
+    maybe_not_text = F.exists(F.array(*texts), lambda text: text.isNotNull() & text.rlike(_MAYBE_NOT_TEXT))
+    return quick["faulty"].isNotNull() | maybe_not_text
+
+
+def _typed_variant(value: Column, kind: str) -> Column:
+    return F.when(F.schema_of_variant(value).rlike(f"^({_VARIANT_TYPES[kind]})"), value.try_cast(kind))
+
+
+def _using(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`, with `value` evaluated once however often `body` refers to it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -18,7 +18,7 @@ MAX_LATITUDE = 90.0
 MAX_LONGITUDE = 180.0
 
 
-def is_finite(number: Column) -> Column:
+def is_finite(number: str | Column) -> Column:
     """False for infinities and for NaN, which Spark orders above every number."""
     return F.abs(number) <= sys.float_info.max
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txn_risk.functions import payloads
-from txn_risk.functions.validation import failures, presence_checks, transaction_checks
+from txn_risk.functions.validation import failures, is_finite, presence_checks, transaction_checks
 from txn_risk.operators.rows import computed_once, first_by
 from txn_risk.operators.transactions import with_features
 from txn_risk.schemas import ARRIVAL_ORDER, FEATURE_EVENT, FEATURES, LABEL, TRANSACTION_EVENT
@@ -21,19 +21,12 @@ def decode(rows: DataFrame, payload: str, fields: Mapping[str, str]) -> DataFram
     No row is lost and no payload raises an error. A field that is absent, of the wrong type or
     not finite is null, and so is an empty event id.
     """
-    parsed = computed_once(rows, "parsed", payloads.parse_payload(F.col(payload), fields))
-    untyped = parsed.withColumn("untyped", payloads.payload_object(F.col("parsed")))
-    values = {
-        name: payloads.typed_value(F.col("untyped")[name], kind) for name, kind in fields.items()
-    }
-    record = F.struct(
-        F.col("untyped").isNull().alias("is_malformed"),
-        *[value.alias(name) for name, value in values.items()],
-    )
-    decoded = computed_once(untyped, "record", record).select(*rows.columns, "record.*")
+    decoded = computed_once(rows, "record", payloads.decode_payload(F.col(payload), fields))
+    unpacked = decoded.select(*rows.columns, F.isnull("record").alias("is_malformed"), "record.*")
+    usable = {name: F.when(is_finite(name), F.col(name)) for name in fields if fields[name] == "double"}
     if "event_id" in fields:
-        return decoded.withColumn("event_id", F.nullif("event_id", F.lit("")))
-    return decoded
+        usable["event_id"] = F.nullif("event_id", F.lit(""))
+    return unpacked.withColumns(usable)
 
 
 def decode_and_check(
