@@ -78,9 +78,9 @@ def tune_threshold_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     return _tuned(spark, data_dir, LogisticLearner())
 
 
-def tune_threshold_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
+def tune_threshold_boosted(spark: SparkSession, data_dir: str, learner: BoostedLearner = BoostedLearner()) -> DataFrame:
     """The boosted model's scores on the latest fifth of the training set, and its best threshold."""
-    return _tuned(spark, data_dir, BoostedLearner())
+    return _tuned(spark, data_dir, learner)
 
 
 def train_evaluate_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,9 +88,9 @@ def train_evaluate_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     return _evaluated(spark, data_dir, LogisticLearner())
 
 
-def train_evaluate_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_evaluate_boosted(spark: SparkSession, data_dir: str, learner: BoostedLearner = BoostedLearner()) -> DataFrame:
     """Train and save the boosted model; return its held-out predictions and their quality."""
-    return _evaluated(spark, data_dir, BoostedLearner())
+    return _evaluated(spark, data_dir, learner)
 
 
 def tune_refit_release(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,19 +107,19 @@ def tune_refit_release(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.select("request_id", *PREDICTION_FIELDS).join(before, "request_id")
 
 
-def register_boosted_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def register_boosted_model(spark: SparkSession, data_dir: str, learner: BoostedLearner = BoostedLearner()) -> DataFrame:
     """Train the boosted model and register it as the candidate; return its stored tree nodes."""
     path = new_workspace(spark, "registry")
     train = data.history(spark, data_dir, "train")
-    train_and_register(train, BoostedLearner(), data.registry(spark, data_dir), path)
+    train_and_register(train, learner, data.registry(spark, data_dir), path)
     candidate = Registry.open(spark, path).rows.where(F.col("model_alias") == CANDIDATE)
     return candidate.select(F.inline("nodes"), "intercept", "model_version")
 
 
-def boosted_parameter_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validation quality of 50-tree models over a grid of depths and learning rates."""
+def boosted_parameter_search(spark: SparkSession, data_dir: str, trees: int = 50) -> DataFrame:
+    """Validation quality of small boosted models over a grid of depths and learning rates."""
     grid = [
-        BoostedLearner(trees=50, max_depth=depth, learning_rate=rate)
+        BoostedLearner(trees=trees, max_depth=depth, learning_rate=rate)
         for depth, rate in product((3, 6), (0.1, 0.3))
     ]
     trials = jobs.compare_learners(data.history(spark, data_dir, "train"), grid, new_workspace(spark, "search"))

@@ -8,6 +8,8 @@ from pyspark.sql.types import StructType
 from txn_risk.schemas import INPUT_TABLES
 from txn_risk.sources.files import Folder
 
+FILES_PER_BATCH = 64
+
 
 def input_path(data_dir: str, table: str) -> str:
     """Where a data folder keeps one of the input tables."""
@@ -29,9 +31,10 @@ def stream_files(
 ) -> DataFrame:
     """A Parquet folder, or a single file, as a stream that reads the oldest files first."""
     source = Folder(spark, path)
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if files_per_batch:
-        # Files left over from a cached listing would make some batches smaller than asked for.
-        reader = reader.options(maxFilesPerTrigger=files_per_batch, maxCachedFiles=0)
+    # Files left over from a cached listing would make some batches smaller than asked for.
+    reader = spark.readStream.schema(schema).options(
+        recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch or FILES_PER_BATCH, maxCachedFiles=0
+    )
     # A file stream accepts a folder or a pattern, so a single file is named by a pattern.
-    return reader.parquet(re.sub(r"[^/]+$", r"{\g<0>}", source.path) if source.is_file() else source.path)
+    as_pattern = re.sub(r"[^/]+$", r"{\g<0>}", source.path)
+    return reader.parquet(as_pattern if source.is_file() else source.path)

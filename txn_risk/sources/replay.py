@@ -15,11 +15,10 @@ from pyspark.sql import functions as F
 from txn_risk.functions.times import epoch_micros
 from txn_risk.schemas import ARRIVAL_ORDER
 from txn_risk.sources.files import Folder
-from txn_risk.sources.inputs import stream_files
+from txn_risk.sources.inputs import FILES_PER_BATCH, stream_files
 from txn_risk.sources.tables import publishing
 
 ROWS_PER_FILE = 100_000
-MAX_FILES_PER_BATCH = 64
 
 
 class Replay:
@@ -32,7 +31,7 @@ class Replay:
     def __init__(self, spark: SparkSession, path: str):
         self.folder = Folder(spark, path)
         self.path = self.folder.path
-        self.files_per_batch = min(spark.sparkContext.defaultParallelism, MAX_FILES_PER_BATCH)
+        self.files_per_batch = min(spark.sparkContext.defaultParallelism, FILES_PER_BATCH)
 
     def deliver(
         self, rows: DataFrame, order: Sequence[str] = ARRIVAL_ORDER, min_batches: int = 2

@@ -15,6 +15,7 @@ from txn_risk.sources.inputs import stream_files
 from txn_risk.sources.tables import AppendTable
 
 KAFKA_SCHEME = "kafka://"
+MESSAGES_PER_BATCH = 5_000_000
 
 # Kafka keeps one time per record. On a topic that stamps records when it stores them, this
 # header carries the time of sending, so that late messages can be told apart.
@@ -100,7 +101,7 @@ class KafkaTopic:
         return from_kafka(self.spark.read.load(format="kafka", **self.read_options()))
 
     def stream(self, batch_size: int | None = None) -> DataFrame:
-        options = self.read_options(batch_size)
+        options = self.read_options(batch_size or MESSAGES_PER_BATCH)
         return from_kafka(self.spark.readStream.load(format="kafka", **options))
 
     def publish(self, messages: DataFrame, load: str | None = None) -> None:
