@@ -4,13 +4,27 @@ from datetime import UTC, datetime, timedelta
 
 import pytest
 
+from tests.awkward_tables import write_awkward_tables
 from tests.support import assert_matches_sql
 from txn_risk.plans.catalog import all_queries, statement
 
 QUERIES = all_queries()
+STATED = [name for name in QUERIES if statement(name)]
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if statement(name)])
+@pytest.fixture(scope="module")
+def awkward_dir(spark, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("awkward"))
+    write_awkward_tables(spark, folder)
+    return folder
+
+
+@pytest.mark.parametrize("name", [name for name in STATED if QUERIES[name].__module__.endswith(".queries")])
+def test_query_matches_its_statement_on_awkward_tables(spark, awkward_dir, many_partitions, name):
+    assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, name)
+
+
+@pytest.mark.parametrize("name", STATED)
 def test_query_matches_its_statement(spark, data_dir, name):
     result = QUERIES[name](spark, data_dir)
     assert_matches_sql(result, data_dir, name)

@@ -1,30 +1,58 @@
-"""Splitting CSV lines whose columns are known only from their own file's header."""
+"""Reading CSV lines whose columns are known only from their own file's header."""
+
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from txn_risk.functions.binding import using
+
 # One field with the comma that ends it: either quoted, with inner quotes doubled, or bare.
 _FIELD = r'("(?:[^"]++|"")*+"|(?!")[^,]*+),'
-_DECIMAL = r"\A[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\z"
-_INTEGER = r"\A[+-]?+\d++\z"
+
+_NUMBERS = {
+    "double": r"\A[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\z",
+    "int": r"\A[+-]?+\d++\z",
+}
+
+
+def header_layout(header: Column, names: Iterable[str]) -> Column:
+    """A header's `width`, and the `places` of the named columns from 0, or -1 where absent."""
+
+    def layout(found: Column) -> Column:
+        places = F.transform(F.lit(list(names)), lambda name: F.array_position(found, name).cast("int") - 1)
+        return F.struct(F.array_size(found).alias("width"), places.alias("places"))
+
+    return using(F.transform(_split(header), _unquote), layout)
+
+
+def decode_line(line: Column, layout: Column, fields: Mapping[str, str]) -> Column:
+    """A line as a struct of `fields`; null if its quoting is broken or its width is not the header's.
+
+    A field is null if it is absent, empty, or not a plainly written value of its type.
+    """
+
+    def texts(raw: Column) -> Column:
+        picked = F.transform(layout["places"], lambda place: _unquote(F.get(raw, place)))
+        return F.when(F.array_size(raw) == layout["width"], picked)
+
+    def typed(picked: Column) -> Column:
+        values = [_typed(picked[place], kind).alias(name) for place, (name, kind) in enumerate(fields.items())]
+        return F.when(picked.isNotNull(), F.struct(*values))
+
+    return using(using(_split(line), texts), typed)
 
 
-def split_fields(line: Column) -> Column:
-    """The fields of a line, still in their quotes; null if the quoting is broken."""
+def _split(line: Column) -> Column:
     closed = F.concat(line, F.lit(","))
     quoted = F.when(closed.rlike(rf"\A(?:{_FIELD})++\z"), F.regexp_extract_all(closed, F.lit(_FIELD)))
     return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
 
 
-def unquote(field: Column) -> Column:
-    """The text of a field from `split_fields`; null if it is empty."""
+def _unquote(field: Column) -> Column:
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
 
 
-def typed_text(text: Column, kind: str) -> Column:
-    """Text as `kind`, or null unless it is a plainly written value of that type."""
-    if kind == "string":
-        return text
-    pattern = {"double": _DECIMAL, "int": _INTEGER}[kind]
-    return F.when(text.rlike(pattern), text.try_cast(kind))
+def _typed(text: Column, kind: str) -> Column:
+    return text if kind == "string" else F.when(text.rlike(_NUMBERS[kind]), text.try_cast(kind))

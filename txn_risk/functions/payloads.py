@@ -7,11 +7,12 @@ back first and third only if the payload was exactly one value. And the few payl
 is in doubt are read again as variants, which keep their JSON types but are slower.
 """
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from txn_risk.functions.binding import using
 from txn_risk.schemas import ddl
 
 _MARK = "checksum_mark"
@@ -46,8 +47,8 @@ def decode_payload(payload: Column, fields: Mapping[str, str]) -> Column:
     def settled(quick: Column) -> Column:
         variants = F.from_json(listed, _list_of(dict.fromkeys(fields, "variant")), _STRICT)
         # With fields to fill, Spark may read on after a syntax error; without any it cannot.
-        is_well_formed = _using(F.from_json(listed, _list_of({}), _STRICT), is_one_object)
-        careful = F.when(is_well_formed, _using(F.get(variants, 1), typed))
+        is_well_formed = using(F.from_json(listed, _list_of({}), _STRICT), is_one_object)
+        careful = F.when(is_well_formed, using(F.get(variants, 1), typed))
         is_sure = is_one_object(quick["items"]) & ~_is_in_doubt(quick, fields)
         return F.when(is_sure, quick["items"][1].dropFields(_MARK)).otherwise(careful)
 
@@ -56,7 +57,7 @@ def decode_payload(payload: Column, fields: Mapping[str, str]) -> Column:
     mark = F.concat(F.lit(f'{{"{_MARK}":'), checksum, F.lit("}"))
     listed = F.concat(F.lit("["), mark, F.lit(","), text, F.lit(","), mark, F.lit("]"))
     wrapped = F.concat(F.lit('{"items":'), listed, F.lit("}"))
-    return _using(F.from_json(wrapped, f"items {_list_of(fields)}, faulty string", _STRICT), settled)
+    return using(F.from_json(wrapped, f"items {_list_of(fields)}, faulty string", _STRICT), settled)
 
 
 def encode_payload(names: Iterable[str]) -> Column:
@@ -81,8 +82,3 @@ def _is_in_doubt(quick: Column, fields: Mapping[str, str]) -> Column:
 
 def _typed_variant(value: Column, kind: str) -> Column:
     return F.when(F.schema_of_variant(value).rlike(f"^({_VARIANT_TYPES[kind]})"), value.try_cast(kind))
-
-
-def _using(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)`, with `value` evaluated once however often `body` refers to it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txn_risk.functions.csv_fields import split_fields, typed_text, unquote
+from txn_risk.functions.csv_fields import decode_line, header_layout
 from txn_risk.functions.validation import failures, presence_checks, transaction_checks
 from txn_risk.operators.joins import join_lookup
 from txn_risk.operators.messages import accepted, rejected
@@ -25,19 +25,10 @@ def parse_exports(lines: DataFrame) -> DataFrame:
     body = join_lookup(lines, _headers(lines, source), [source], ["line_no"]).where(
         (F.col("line_no") != F.col("header_no")) & F.col("line_text").rlike(r"\S")
     )
-    split = computed_once(body, "fields", split_fields(F.col("line_text")))
-    well_formed = F.array_size("fields").eqNullSafe(F.col("header_width"))
-    texts = [
-        F.when(well_formed, unquote(F.get("fields", F.col("places")[name]))).alias(name)
-        for name in HISTORY_FIELDS
-    ]
-    named = split.select(*lines.columns, (~well_formed).alias("is_malformed"), *texts)
-    record = [typed_text(F.col(name), kind).alias(name) for name, kind in HISTORY_FIELDS.items()]
-    typed = computed_once(named, "record", F.struct(*record))
+    decoded = computed_once(body, "record", decode_line(F.col("line_text"), F.col("layout"), HISTORY_FIELDS))
     checks = {**presence_checks(["trans_num"]), **transaction_checks()}
-    return typed.select(*lines.columns, "is_malformed", "record.*").withColumn(
-        "errors", failures(checks, F.col("is_malformed"))
-    )
+    unpacked = decoded.select(*lines.columns, F.isnull("record").alias("is_malformed"), "record.*")
+    return unpacked.withColumn("errors", failures(checks, F.col("is_malformed")))
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
@@ -78,13 +69,7 @@ def apply_statements(history: DataFrame, statements: DataFrame) -> DataFrame:
 
 
 def _headers(lines: DataFrame, source: str) -> DataFrame:
-    """Per file: which line is the header, how wide it is, and the place of each known column."""
+    """Per file, which line is the header and where it puts each known column."""
     first = lines.groupBy(source).agg(F.min(F.struct("line_no", "line_text")).alias("header"))
-    named = first.withColumn("names", F.transform(split_fields(F.col("header.line_text")), unquote))
-    places = [(F.array_position("names", name) - 1).cast("int").alias(name) for name in HISTORY_FIELDS]
-    return named.select(
-        source,
-        F.col("header.line_no").alias("header_no"),
-        F.coalesce(F.array_size("names"), F.lit(0)).alias("header_width"),
-        F.struct(*places).alias("places"),
-    )
+    layout = header_layout(F.col("header.line_text"), HISTORY_FIELDS)
+    return first.select(source, F.col("header.line_no").alias("header_no"), layout.alias("layout"))
