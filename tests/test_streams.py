@@ -202,10 +202,11 @@ def test_a_release_is_taken_up_without_a_restart(spark, bench, monkeypatch):
     assert_same_rows(bench.rows("predictions", "msg_offset", "model_version", "is_fraud"), expected)
 
 
-def test_confusion_counts_carry_over_a_restart(bench):
+def test_confusion_counts_carry_over_a_restart(spark, bench):
+    counts = predictions.confusion_table(spark, f"{bench.output}/out")
     for arrivals in ([logged("a", 0.9, 1), logged("b", 0.9, None)], [logged("a", 0.9, 1), logged("c", 0.1, 1)]):
         bench.arrive(arrivals, "prediction_log")
-        counts = predictions.count_outcomes(bench.stream("prediction_log"), f"{bench.output}/out", bench.options)
+        predictions.count_outcomes(bench.stream("prediction_log"), f"{bench.output}/out", bench.options)
     assert_same_rows(counts.read().drop("model_name"), [("0", "0", 0), ("0", "1", 0), ("1", "0", 1), ("1", "1", 2)])
 
 

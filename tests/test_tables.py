@@ -62,10 +62,10 @@ def test_a_partitioned_write_replaces_only_its_own_partitions(spark, tmp_path):
 
 
 def test_upserts_survive_replays_and_compaction(spark, tmp_path):
-    table = UpsertTable(spark, tmp_path, lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")), compact_every=2)
-    for load in ("1", "2", "2", "3", "1", "4", "5"):
+    table = UpsertTable(spark, tmp_path, lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")), weigh_every=3)
+    for load in "1122334455":
         table.upsert(counts(spark, a=1, **{f"only {load}": 1}), load)
-    assert table.snapshots.versions() == [2, 4]
+    assert table.stored.versions() == [1, 2, 3]
     assert_same_rows(table.read(), [("a", 5), *[(f"only {n}", 1) for n in range(1, 6)]])
 
 

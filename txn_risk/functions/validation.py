@@ -57,6 +57,11 @@ def passes(checks: Mapping[str, Column]) -> Column:
     return reduce(and_, checks.values())
 
 
+def fails(checks: Mapping[str, Column]) -> Column:
+    """True where some check is false or null."""
+    return ~passes(checks).eqNullSafe(True)
+
+
 def failures(checks: Mapping[str, Column], malformed: Column | None = None) -> Column:
     """The names of the failing checks joined by commas, or the empty string if none fails.
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txn_risk.functions.validation import fails, passes, transaction_checks
 from txn_risk.operators import exports, messages, transactions
 from txn_risk.operators.sampling import balanced_sample
 from txn_risk.schemas import LABEL, TRANSACTION_EVENT, TRANSACTION_FIELDS
@@ -20,9 +21,16 @@ def quarantine(history: DataFrame, path: str, need_label: bool = False) -> None:
 def validate_history(history: DataFrame, output: str) -> DataFrame:
     """Divide the payments between `output/valid` and `output/quarantine`; return both, read back."""
     spark = history.sparkSession
-    with cached(transactions.checked_transactions(history)) as checked:
-        valid = VersionedTable(spark, f"{output}/valid").replace(messages.accepted(checked))
-        invalid = VersionedTable(spark, f"{output}/quarantine").replace(messages.rejected(checked))
+
+    def store(name: str, rows: DataFrame) -> DataFrame:
+        return VersionedTable(spark, f"{output}/{name}").replace(transactions.checked_transactions(rows))
+
+    checks = transaction_checks()
+    valid, invalid = concurrently(
+        spark,
+        lambda: store("valid", history.where(passes(checks))),
+        lambda: store("quarantine", history.where(fails(checks))),
+    )
     return valid.unionByName(invalid)
 
 

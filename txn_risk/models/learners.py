@@ -21,8 +21,6 @@ from txn_risk.session import concurrently, materialize, new_workspace
 
 log = logging.getLogger(__name__)
 
-# Fitting makes hundreds of passes, each of which pays for every task it starts.
-MIN_ROWS_PER_TASK = 10_000
 MAX_ROWS_PER_TASK = 2_000_000
 
 
@@ -43,18 +41,16 @@ class TrainingSet:
         )
         return cls(rows, balance, preprocessor)
 
-    def instances(self, vector: str, weight: Column) -> DataFrame:
-        """MLlib's input. Rows are placed by id, so that seeded row sampling is repeatable."""
+    def task_count(self, min_rows: int) -> int:
+        """Fitting makes hundreds of passes and pays for every task in each, so few rows get few tasks."""
         cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        tasks = max(
-            min(cores, math.ceil(self.balance.rows / MIN_ROWS_PER_TASK)),
-            math.ceil(self.balance.rows / MAX_ROWS_PER_TASK),
-        )
-        placed = self.rows.repartition(tasks, "trans_num").sortWithinPartitions("trans_num")
-        return materialize(
-            self.preprocessor.encode(placed).select(
-                F.col(vector).alias("features"), F.col(LABEL).alias("label"), weight.alias("weight")
-            )
+        worthwhile = min(cores, math.ceil(self.balance.rows / min_rows))
+        return max(worthwhile, math.ceil(self.balance.rows / MAX_ROWS_PER_TASK))
+
+    def instances(self, rows: DataFrame, vector: str, weight: Column) -> DataFrame:
+        """Rows of the training set as MLlib's `features`, `label` and `weight`."""
+        return self.preprocessor.encode(rows).select(
+            F.col(vector).alias("features"), F.col(LABEL).alias("label"), weight.alias("weight")
         )
 
 
@@ -84,6 +80,7 @@ class LogisticLearner:
     tolerance: float = 1e-12
 
     def fit(self, training: TrainingSet) -> Fit:
+        rows = training.rows.coalesce(training.task_count(min_rows=150_000))
         # MLlib averages the loss over the weights, which add up to the number of rows.
         fitted = LogisticRegression(
             weightCol="weight",
@@ -91,7 +88,7 @@ class LogisticLearner:
             standardization=False,
             maxIter=self.max_iterations,
             tol=self.tolerance,
-        ).fit(training.instances("linear_input", training.balance.balanced_weight()))
+        ).fit(training.instances(rows, "linear_input", training.balance.balanced_weight()))
         iterations = fitted.summary.totalIterations
         converged = iterations < self.max_iterations
         level = logging.INFO if converged else logging.WARNING
@@ -124,6 +121,9 @@ class BoostedLearner:
 
     def fit(self, training: TrainingSet) -> Fit:
         balance, layout = training.balance, training.preprocessor
+        # Seeded row sampling is repeatable only if every row always has the same place.
+        placed = training.rows.repartition(training.task_count(min_rows=10_000), "trans_num")
+        rows = placed.sortWithinPartitions("trans_num")
         fitted = GBTClassifier(
             weightCol="weight",
             maxIter=self.trees,
@@ -133,8 +133,7 @@ class BoostedLearner:
             featureSubsetStrategy=str(float(self.column_sampling)),
             maxBins=self.bins,
             seed=self.seed,
-            checkpointInterval=5,
-        ).fit(training.instances("tree_input", balance.boosting_weight()))
+        ).fit(training.instances(rows, "tree_input", balance.boosting_weight()))
 
         def with_fitted_score(rows: DataFrame) -> DataFrame:
             scored = fitted.transform(layout.encode(rows).withColumnRenamed("tree_input", "features"))

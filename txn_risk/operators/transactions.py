@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from txn_risk.functions import features
 from txn_risk.functions.metrics import sum_where
 from txn_risk.functions.times import day_of, parse_date, parse_local_time
-from txn_risk.functions.validation import failures, is_label, passes, transaction_checks
+from txn_risk.functions.validation import fails, failures, is_label, passes, transaction_checks
 from txn_risk.operators.rows import without_copies
 from txn_risk.schemas import FEATURES, HISTORY_FIELDS, LABEL, TRANSACTION_FIELDS
 
@@ -77,7 +77,7 @@ def rejected_transactions(history: DataFrame, need_label: bool = False) -> DataF
     checks = transaction_checks()
     if need_label:
         checks["is_fraud"] = is_label("is_fraud")
-    failing = history.select(*HISTORY_FIELDS).where(~F.coalesce(passes(checks), F.lit(False)))
+    failing = history.select(*HISTORY_FIELDS).where(fails(checks))
     return without_copies(failing, "trans_num").withColumn("errors", failures(checks))
 
 

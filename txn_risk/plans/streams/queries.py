@@ -115,8 +115,9 @@ def stream_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_live_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's running counts by actual and predicted label, at the end of the stream."""
     run = ArchiveRun(spark, data_dir)
-    log = run.stored_stream("prediction_log")
-    return predictions.count_outcomes(log, f"{run.output}/confusion", run.options).read()
+    path = f"{run.output}/confusion"
+    predictions.count_outcomes(run.stored_stream("prediction_log"), path, run.options)
+    return predictions.confusion_table(spark, path).read()
 
 
 def stream_hourly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

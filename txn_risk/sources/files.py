@@ -35,6 +35,13 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._system.listStatus(self._location))
         return sorted(name for name in names if name.startswith(prefix))
 
+    def entry_count(self) -> int:
+        return len(self._system.listStatus(self._location))
+
+    def size(self) -> int:
+        """The bytes at or below this path; 0 if it is absent."""
+        return self._system.getContentSummary(self._location).getLength() if self.exists() else 0
+
     def first_data_file(self) -> str | None:
         """The name of some visible file at or below this path."""
         files = self._system.listFiles(self._location, True)

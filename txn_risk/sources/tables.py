@@ -109,44 +109,43 @@ class UpsertTable:
     """A table with one current row per key, for streams that change a few keys at a time.
 
     Rewriting the table for every micro-batch would cost more the longer the stream runs. So a
-    batch is stored as a change, and `combine` reduces changes to one row per key when they are
-    read. After `compact_every` changes the combined rows are stored as the new starting point.
-    `combine` must accept its own output as input.
+    batch is only appended, and `combine` reduces the rows of a key to one when they are read; it
+    must accept its own output as input. Once the appended batches outweigh the rest, the combined
+    rows become the start of a new version, which keeps both reading and rewriting in proportion.
     """
 
+    _COMBINED = "combined"
+
     def __init__(
         self,
         spark: SparkSession,
         path: str,
         combine: Callable[[DataFrame], DataFrame],
-        compact_every: int = 50,
+        weigh_every: int = 50,
     ):
-        self.changes = Folder(spark, f"{path}/changes")
-        self.snapshots = VersionedTable(spark, f"{path}/snapshots")
+        self.stored = VersionedTable(spark, path)
+        self.spark = spark
         self.combine = combine
-        self.compact_every = compact_every
+        self.weigh_every = weigh_every
 
     def upsert(self, rows: DataFrame, load: str) -> None:
-        """Apply `rows`, unless a load of this name has been applied already."""
-        applied = self.changes.names("change=")
-        suffix = f"-{_load_folder(load)}"
-        if any(name.endswith(suffix) for name in applied):
+        """Apply `rows`, unless this is the replay of a recently applied load."""
+        recent = [self._loads(version) for version in self.stored.versions()[-2:] or [1]]
+        if any(loads.has(load) for loads in recent):
             return
-        compacted = max(self.snapshots.versions(), default=0)
-        number = max([compacted, *map(_change_number, applied)]) + 1
-        with publishing(self.changes, f"change={number}{suffix}") as path:
-            rows.write.parquet(path)
-        if number - compacted >= self.compact_every:
-            with publishing(self.snapshots.folder, f"version={number}") as path:
-                self.read(rows.schema).write.parquet(path)
+        current = recent[-1]
+        current.append(rows, load)
+        if current.folder.entry_count() % self.weigh_every == 0:
+            combined = current.folder / _load_folder(self._COMBINED)
+            if current.folder.size() >= 2 * combined.size():
+                with self.stored.next_version() as path:
+                    AppendTable(self.spark, path).append(self.read(rows.schema), self._COMBINED)
 
     def read(self, schema: Schema = None) -> DataFrame:
-        compacted = max(self.snapshots.versions(), default=0)
-        paths = [self.snapshots.path_of(compacted)] if compacted else []
-        for name in self.changes.names("change="):
-            if _change_number(name) > compacted:
-                paths.append(f"{self.changes.path}/{name}")
-        return self.combine(_reader(self.changes.spark, schema).parquet(*paths))
+        return self.combine(self._loads().read(schema))
+
+    def _loads(self, version: int | None = None) -> AppendTable:
+        return AppendTable(self.spark, self.stored.path_of(version))
 
 
 def _reader(spark: SparkSession, schema: Schema):
@@ -155,7 +154,3 @@ def _reader(spark: SparkSession, schema: Schema):
 
 def _load_folder(load: str) -> str:
     return f"load={quote(load, safe='')}"
-
-
-def _change_number(name: str) -> int:
-    return int(name.removeprefix("change=").split("-")[0])

@@ -3,6 +3,7 @@
 Both kinds deliver the columns of `schemas.MESSAGES`, so no job knows which it is using.
 """
 
+import time
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -21,8 +22,8 @@ MESSAGES_PER_BATCH = 5_000_000
 # header carries the time of sending, so that late messages can be told apart.
 SENT_AT_HEADER = "sent_at"
 
-# Offsets in a folder leave this much room for the messages of one task in one load.
-_OFFSETS_PER_LOAD = 2**33
+# Offsets in a folder start from the clock, with more room per millisecond than a task can fill.
+_OFFSETS_PER_MILLISECOND = 2**20
 
 
 class Topic(Protocol):
@@ -76,13 +77,14 @@ class FolderTopic:
 
     def _append(self, messages: DataFrame, load: str | None = None) -> str:
         table = AppendTable(self.spark, self.path)
-        first_offset = len(table.folder.names("load=")) * _OFFSETS_PER_LOAD
+        first_offset = int(time.time() * 1000) * _OFFSETS_PER_MILLISECOND
+        row_in_task = F.monotonically_increasing_id() % 2**33
         stamped = messages.select(
             F.col("msg_key").cast("binary"),
             F.col("msg_value").cast("binary"),
             F.lit(table.folder.name).alias("topic"),
             F.spark_partition_id().alias("msg_partition"),
-            (F.monotonically_increasing_id() % _OFFSETS_PER_LOAD + first_offset).alias("msg_offset"),
+            (row_in_task + first_offset).alias("msg_offset"),
             utc_now().alias("msg_time"),
             utc_now().alias("arrived_at"),
         )

@@ -12,7 +12,7 @@ from txn_risk.operators.monitoring import confusion_cells, mistake_totals
 from txn_risk.operators.predictions import PREDICTION_KEY
 from txn_risk.operators.rows import last_by
 from txn_risk.schemas import DECISION, LABEL, SCORE
-from txn_risk.sources.tables import AppendTable, UpsertTable, VersionedTable
+from txn_risk.sources.tables import AppendTable, UpsertTable
 from txn_risk.streaming.runner import StreamOptions, run_stream, selecting
 from txn_risk.streaming.watermarks import split_by_lateness
 
@@ -26,12 +26,17 @@ MATCH_SALTS = 4
 _LATEST = (SCORE, DECISION, "decision_threshold", "model_alias", LABEL, "scored_at")
 
 
-def count_outcomes(log: DataFrame, output: str, options: StreamOptions) -> VersionedTable:
-    """Keep each model's running confusion counts, republished after every micro-batch."""
-    table = VersionedTable(log.sparkSession, output)
-    cells = confusion_cells(log, "model_name")
-    run_stream(cells, options, lambda counts, _: table.replace(counts.coalesce(1)), mode="complete")
-    return table
+def confusion_table(spark: SparkSession, path: str) -> UpsertTable:
+    """Per model, the `total` of each `actual` and `predicted` label. Counts only grow."""
+    cell = ("model_name", "actual", "predicted")
+    return UpsertTable(spark, path, lambda rows: rows.groupBy(*cell).agg(F.max("total").alias("total")))
+
+
+def count_outcomes(log: DataFrame, output: str, options: StreamOptions) -> None:
+    """Keep `confusion_table` current, publishing the changed counts after every micro-batch."""
+    table = confusion_table(log.sparkSession, output)
+    publish = selecting(lambda counts: counts.coalesce(1), table.upsert)
+    run_stream(confusion_cells(log, "model_name"), options, publish, mode="update")
 
 
 def hourly_metrics_table(spark: SparkSession, path: str) -> UpsertTable:

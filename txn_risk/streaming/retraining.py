@@ -36,7 +36,7 @@ _REPORT = ("event_id", *PRECEDENCE, "verdict")
 class RetrainingPolicy:
     """How a challenger is fitted, and how many new frauds it takes to judge one."""
 
-    learner: Learner = BoostedLearner(trees=30, max_depth=4, learning_rate=0.3)
+    learner: Learner = BoostedLearner(trees=30, max_depth=3, learning_rate=0.3)
     min_new_frauds: int = 5
 
 
