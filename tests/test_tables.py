@@ -15,7 +15,7 @@ from txn_risk.session import shared_folder, small_table
 from txn_risk.sources.files import Folder
 from txn_risk.sources.replay import Replay
 from txn_risk.sources.tables import AppendTable, PartitionedTable, UpsertTable, VersionedTable, publishing
-from txn_risk.sources.topics import FolderTopic, KafkaTopic, from_kafka, open_topic, to_kafka
+from txn_risk.sources.topics import KafkaTopic, from_kafka, open_topic, to_kafka
 from txn_risk.streaming.runner import StreamOptions, run_stream
 
 
@@ -74,9 +74,8 @@ def test_a_replay_delivers_bounded_batches_in_arrival_order(spark, tmp_path):
     for arrivals in (range(200), range(200, 300)):
         replay.deliver(messages(spark, [message(-n, "e", sent=n) for n in reversed(arrivals)]))
     batches = []
-    stream = FolderTopic(spark, replay.path).stream(replay.files_per_batch)
     run_stream(
-        stream,
+        replay.topic.stream(),
         StreamOptions(f"{tmp_path}/checkpoint"),
         lambda batch, _: batches.append(sorted(-row.msg_offset for row in batch.collect())),
     )

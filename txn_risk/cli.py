@@ -34,6 +34,7 @@ OPTIONS = {
     "history": {"help": f"payments: {_PAYMENTS}"},
     "interval": {"help": "keep running and poll this often, say '5 seconds'; else stop when drained"},
     "learner": {"choices": sorted(LEARNERS), "help": "kind of model"},
+    "lines": {"help": "table of archived CSV lines"},
     "log": {"help": "table of logged predictions"},
     "name": {"help": "name of the query, model or load"},
     "output": {"help": "folder for what the command writes"},

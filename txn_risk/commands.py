@@ -11,7 +11,7 @@ from txn_risk.models.learners import LEARNERS, Learner
 from txn_risk.models.stored import CANDIDATE, PRODUCTION
 from txn_risk.plans.catalog import all_queries
 from txn_risk.schemas import LABEL_REPORTS, PREDICTION_LOG
-from txn_risk.sources.csv_files import read_lines
+from txn_risk.sources import csv_files
 from txn_risk.sources.history import read_history
 from txn_risk.sources.inputs import read_table, stream_files
 from txn_risk.sources.registry import Registry
@@ -52,6 +52,12 @@ def validate(spark, history, output):
     history_jobs.validate_history(_payments(spark, history, output), output)
 
 
+@command
+def restore_exports(spark, lines, output):
+    """Write a table of archived CSV lines back out as a folder of exports."""
+    csv_files.restore_exports(read_table(spark, lines, "csv_lines"), output)
+
+
 @command
 def load_exports(spark, exports, output, options):
     """Load the new CSV files of a folder into a typed table."""
@@ -62,7 +68,7 @@ def load_exports(spark, exports, output, options):
 def merge_exports(spark, history, exports, output):
     """Merge CSV exports into the stored history, which the first run copies from --history."""
     history_jobs.start_history(read_history(spark, history), output)
-    history_jobs.merge_exports(read_lines(spark, exports), output)
+    history_jobs.merge_exports(csv_files.read_lines(spark, exports), output)
 
 
 @command

@@ -26,7 +26,7 @@ def train_and_register(
     train: DataFrame, learner: Learner, registry: Registry, output: str, name: str | None = None
 ) -> FraudModel:
     """Fit a model and save the registry, with it as the new candidate, to `output`."""
-    training = TrainingSet.of(examples(train))
+    training = TrainingSet.from_history(train)
     fit = learner.fit(training)
     check_conversion(fit, training.rows)
     updated, model = registry.register(replace(fit.model, name=name or learner.name, alias=CANDIDATE))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from txn_risk.functions.times import month_of
 from txn_risk.functions.validation import is_label
 from txn_risk.jobs.history import quarantine
-from txn_risk.models.learners import Learner, TrainingSet
+from txn_risk.models.learners import Fit, Learner, TrainingSet
 from txn_risk.models.stored import FraudModel
 from txn_risk.operators.evaluation import best_thresholds, class_counts, class_tallies, evaluate
 from txn_risk.operators.labels import with_corrected_label
@@ -45,18 +45,7 @@ def tune_threshold(train: DataFrame, learner: Learner, output: str) -> Outcome:
 
     Splitting by time keeps the future out of the model, as it will be in service.
     """
-    spark = train.sparkSession
-    (early, late), _ = concurrently(
-        spark,
-        lambda: fit_and_validation(examples(train, "transaction_time")),
-        lambda: quarantine(train, f"{output}/quarantine/train", need_label=True),
-    )
-    model = learner.fit(TrainingSet.of(early)).model
-    scored = materialize(late.select("trans_num", LABEL, model.score().alias(SCORE)))
-    best = best_thresholds(class_tallies(scored, [])).first().asDict()
-    record = small_table(spark, [{"learner": learner.name, **best}], THRESHOLD_RECORD)
-    VersionedTable(spark, f"{output}/threshold", "json").replace(record)
-    return Outcome(replace(model, threshold=best["threshold"]), scored, best)
+    return _tune(_usable(train, output, "train"), learner, output)
 
 
 def read_threshold(spark: SparkSession, tuning_output: str, learner: Learner) -> float:
@@ -76,32 +65,26 @@ def train_and_evaluate(
     name: str | None = None,
 ) -> Outcome:
     """Fit on all training rows, judge on the held-out rows, and store model, report and run."""
-    spark = train.sparkSession
-    fit, *_ = concurrently(
-        spark,
-        lambda: learner.fit(TrainingSet.of(examples(train))),
-        lambda: quarantine(train, f"{output}/quarantine/train", need_label=True),
-        lambda: quarantine(test, f"{output}/quarantine/test", need_label=True),
+    fit, held_out = concurrently(
+        train.sparkSession,
+        lambda: learner.fit(TrainingSet.of(_usable(train, output, "train"))),
+        lambda: _usable(test, output, "test"),
     )
-    threshold = learner.default_threshold if threshold is None else threshold
-    model = replace(fit.model, name=name or learner.name, threshold=threshold)
-    predictions = with_prediction(examples(test), model).select("trans_num", LABEL, *PREDICTION_FIELDS)
-    scored = VersionedTable(spark, f"{output}/predictions").replace(predictions)
-    figures = evaluate(scored).first().asDict()
-    run = (model.name, {**fit.parameters, "decision_threshold": threshold}, figures)
-    concurrently(
-        spark,
-        lambda: Registry.of(spark, model).save(f"{output}/model"),
-        lambda: write_report(spark, f"{output}/report", threshold, figures),
-        lambda: RunTable(spark, f"{output}/runs").record([run]),
-    )
-    return Outcome(model, scored, figures)
+    return _evaluate_and_save(fit, held_out, output, learner.default_threshold if threshold is None else threshold, name)
 
 
-def tune_and_release(train: DataFrame, test: DataFrame, learner: Learner, output: str, name: str | None = None) -> Outcome:
-    """Tune a threshold, then refit on all training rows and save the model with it."""
-    tuned = tune_threshold(train, learner, output)
-    return train_and_evaluate(train, test, learner, output, tuned.model.threshold, name)
+def tune_and_release(
+    train: DataFrame, test: DataFrame, learner: Learner, output: str, name: str | None = None
+) -> Outcome:
+    """`train_and_evaluate` with the threshold that `tune_threshold` finds. Both fits run side by side."""
+    rows = _usable(train, output, "train")
+    tuned, fit, held_out = concurrently(
+        train.sparkSession,
+        lambda: _tune(rows, learner, output),
+        lambda: learner.fit(TrainingSet.of(rows)),
+        lambda: _usable(test, output, "test"),
+    )
+    return _evaluate_and_save(fit, held_out, output, tuned.model.threshold, name)
 
 
 def compare_learners(train: DataFrame, learners: Sequence[Learner], output: str) -> list[dict]:
@@ -110,7 +93,7 @@ def compare_learners(train: DataFrame, learners: Sequence[Learner], output: str)
     The first one with the highest average precision is marked `is_best`.
     """
     spark = train.sparkSession
-    early, late = fit_and_validation(examples(train, "transaction_time"))
+    early, late = fit_and_validation(materialize(examples(train, "transaction_time")))
     training = TrainingSet.of(early)
     fits = concurrently(spark, *[partial(learner.fit, training) for learner in learners])
     figures = measure(late, [fit.model for fit in fits])
@@ -159,7 +142,7 @@ def retrain_on_reports(
         return with_corrected_label(payments, reports).where(is_label(LABEL))
 
     def fit_variant(variant: str, rows: DataFrame):
-        training = TrainingSet.of(rows)
+        training = TrainingSet.of(materialize(rows))
         sizes = {"train_rows": training.balance.rows, "train_frauds": training.balance.frauds}
         return learner.fit(training), {"variant": variant, **sizes}
 
@@ -179,6 +162,43 @@ def retrain_on_reports(
     return [facts | _tested(found) | found for (_, facts), found in zip(variants, figures)]
 
 
+def _usable(payments: DataFrame, output: str, dataset: str) -> DataFrame:
+    """The examples among the payments, computed once. The other payments are quarantined."""
+    rows, _ = concurrently(
+        payments.sparkSession,
+        lambda: materialize(examples(payments, "transaction_time")),
+        lambda: quarantine(payments, f"{output}/quarantine/{dataset}", need_label=True),
+    )
+    return rows
+
+
+def _tune(rows: DataFrame, learner: Learner, output: str) -> Outcome:
+    spark = rows.sparkSession
+    early, late = fit_and_validation(rows)
+    model = learner.fit(TrainingSet.of(early)).model
+    scored = materialize(late.select("trans_num", LABEL, model.score().alias(SCORE)))
+    best = best_thresholds(class_tallies(scored, [])).first().asDict()
+    record = small_table(spark, [{"learner": learner.name, **best}], THRESHOLD_RECORD)
+    VersionedTable(spark, f"{output}/threshold", "json").replace(record)
+    return Outcome(replace(model, threshold=best["threshold"]), scored, best)
+
+
+def _evaluate_and_save(fit: Fit, held_out: DataFrame, output: str, threshold: float, name: str | None) -> Outcome:
+    spark = held_out.sparkSession
+    model = replace(fit.model, name=name or fit.model.name, threshold=threshold)
+    predictions = with_prediction(held_out, model).select("trans_num", LABEL, *PREDICTION_FIELDS)
+    scored = VersionedTable(spark, f"{output}/predictions").replace(predictions)
+    figures = evaluate(scored).first().asDict()
+    run = (model.name, {**fit.parameters, "decision_threshold": threshold}, figures)
+    concurrently(
+        spark,
+        lambda: Registry.of(spark, model).save(f"{output}/model"),
+        lambda: write_report(spark, f"{output}/report", threshold, figures),
+        lambda: RunTable(spark, f"{output}/runs").record([run]),
+    )
+    return Outcome(model, scored, figures)
+
+
 def _tested(figures: dict) -> dict:
     frauds = figures["tp"] + figures["fn"]
     return {"test_rows": frauds + figures["tn"] + figures["fp"], "test_frauds": frauds}

@@ -16,6 +16,7 @@ from txn_risk.models.forest import Node
 from txn_risk.models.preprocessing import Preprocessor, Slot
 from txn_risk.models.stored import FraudModel, Term
 from txn_risk.operators.sampling import ClassBalance
+from txn_risk.operators.transactions import examples
 from txn_risk.schemas import LABEL, TEXT_FEATURES
 from txn_risk.session import concurrently, materialize, new_workspace
 
@@ -33,9 +34,13 @@ class TrainingSet:
     preprocessor: Preprocessor
 
     @classmethod
-    def of(cls, examples: DataFrame) -> "TrainingSet":
-        """Prepare rows of `trans_num`, features and a 0/1 label; fails if a class is missing."""
-        rows = materialize(examples)
+    def from_history(cls, history: DataFrame) -> "TrainingSet":
+        """The valid, labelled payments of a history."""
+        return cls.of(materialize(examples(history)))
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "TrainingSet":
+        """Prepare examples that are cheap to read again; fails if a class is missing."""
         balance, preprocessor = concurrently(
             rows.sparkSession, lambda: ClassBalance.of(rows), lambda: Preprocessor.fit(rows)
         )

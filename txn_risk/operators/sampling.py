@@ -7,11 +7,13 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txn_risk.functions.times import time_literal
 from txn_risk.operators.ordering import numbered
 from txn_risk.schemas import LABEL
 from txn_risk.session import materialize
 
 FIT_SHARE = 0.8
+TIME_ORDER = ("transaction_time", "trans_num")
 
 
 @dataclass(frozen=True)
@@ -111,12 +113,16 @@ def split_by_time(rows: DataFrame, fit_share: float = FIT_SHARE) -> DataFrame:
         raise ValueError(f"the share to fit on must lie between 0 and 1, not {fit_share}")
     fit_rows = F.floor(F.col("group_rows") * Decimal(str(fit_share)))
     side = F.when(F.col("position") <= fit_rows, "fit").otherwise("validation")
-    ordered = numbered(rows, [], ["transaction_time", "trans_num"])
+    ordered = numbered(rows, [], TIME_ORDER)
     return ordered.withColumn("split", side).drop("group_rows")
 
 
 def fit_and_validation(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The two sides of `split_by_time`, computed once."""
-    split = materialize(split_by_time(rows).drop("position"))
-    fit, validation = (split.where(F.col("split") == side) for side in ("fit", "validation"))
-    return fit.drop("split"), validation.drop("split")
+    """The two sides of `split_by_time` as filters on `rows`. Only times and ids are sorted."""
+    moment = F.struct(*TIME_ORDER)
+    first_late = split_by_time(rows.select(*TIME_ORDER)).where(F.col("split") != "fit").agg(F.min(moment)).first()[0]
+    if first_late is None:
+        raise ValueError("there are no rows to split")
+    time, trans_num = first_late
+    is_late = moment >= F.struct(time_literal(time).alias("transaction_time"), F.lit(trans_num).alias("trans_num"))
+    return rows.where(~is_late), rows.where(is_late)

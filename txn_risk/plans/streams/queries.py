@@ -75,7 +75,7 @@ def stream_resume(spark: SparkSession, data_dir: str, stop_at: datetime = PLANNE
         if arrivals is not None:
             run.replay.deliver(arrivals, min_batches=1)
         sink = selecting(methodcaller("withColumn", "run_no", F.lit(run_no)), table.append)
-        transactions.deliver_features(run.topic("replay"), run.output, run.options, sink)
+        transactions.deliver_features(run.replay.topic, run.output, run.options, sink)
     return table.read().select(*MESSAGE_POSITION, "event_id", *FEATURES, "run_no")
 
 

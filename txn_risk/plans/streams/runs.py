@@ -23,7 +23,7 @@ class ArchiveRun:
         self.data_dir = data_dir
         self.output = new_workspace(spark, "stream")
         self.replay = Replay(spark, f"{self.output}/replay")
-        self.options = StreamOptions(f"{self.output}/checkpoint", self.replay.files_per_batch)
+        self.options = StreamOptions(f"{self.output}/checkpoint")
 
     def archive(self, table: str) -> DataFrame:
         return read_input(self.spark, self.data_dir, table)
@@ -33,11 +33,11 @@ class ArchiveRun:
 
     def stored_stream(self, table: str) -> DataFrame:
         path = input_path(self.data_dir, table)
-        return stream_files(self.spark, path, INPUT_TABLES[table], self.options.batch_size)
+        return stream_files(self.spark, path, INPUT_TABLES[table])
 
     def replayed_transactions(self) -> FolderTopic:
         self.replay.deliver(self.archive("transaction_messages"))
-        return self.topic("replay")
+        return self.replay.topic
 
     def topic(self, name: str) -> FolderTopic:
         return FolderTopic(self.spark, f"{self.output}/{name}")

@@ -54,7 +54,7 @@ def balanced_training_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the logistic model has learned, per input slot; slot -1 is the intercept."""
-    fit = LogisticLearner().fit(TrainingSet.of(examples(data.history(spark, data_dir, "train"))))
+    fit = LogisticLearner().fit(TrainingSet.from_history(data.history(spark, data_dir, "train")))
     RunTable(spark, new_workspace(spark, "runs")).record([(fit.model.name, fit.parameters, {})])
     intercept = {"slot": -1, "feature": "intercept", "weight": fit.model.intercept}
     terms = [{"slot": slot, **term._asdict()} for slot, term in enumerate(fit.model.terms)]
@@ -64,7 +64,7 @@ def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraud_caught_by_category(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
     """Trained on earlier payments: the later fraud caught in each category, and the false alarms."""
-    fit = LogisticLearner().fit(TrainingSet.of(examples(data.history(spark, data_dir, "train"))))
+    fit = LogisticLearner().fit(TrainingSet.from_history(data.history(spark, data_dir, "train")))
     scored = examples(data.history(spark, data_dir, "test")).withColumn(SCORE, fit.model.score())
     return (
         scored.withColumn(DECISION, reaches(threshold))

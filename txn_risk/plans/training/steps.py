@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from txn_risk.jobs import training as jobs
 from txn_risk.models.learners import BoostedLearner, Learner, LogisticLearner, TrainingSet
 from txn_risk.operators import sampling
-from txn_risk.operators.transactions import examples, labelled_transactions
+from txn_risk.operators.transactions import labelled_transactions
 from txn_risk.plans import data
 from txn_risk.schemas import LABEL, SCORE
 from txn_risk.session import concurrently, materialize, new_workspace, small_table
@@ -71,7 +71,7 @@ def _labels(spark: SparkSession, data_dir: str, dataset: str | None = None) -> D
 
 
 def _fitted_scores(spark: SparkSession, data_dir: str, learner: Learner) -> DataFrame:
-    training = TrainingSet.of(examples(data.history(spark, data_dir, "train")))
+    training = TrainingSet.from_history(data.history(spark, data_dir, "train"))
     return training.rows.select("trans_num", LABEL, learner.fit(training).model.score().alias(SCORE))
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txn_risk.session import materialize
 from txn_risk.sources.files import Folder
 
 LINES_PER_PART = 500_000
@@ -12,8 +13,12 @@ _EXPORT = "export"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a CSV file or a folder of exports, ready for `parse_exports`."""
-    return with_line_order(_lines(spark.read, Folder(spark, path)))
+    """The lines of a CSV file or a folder of exports, ready for `parse_exports`.
+
+    They are materialised, because a second scan could cut the files into other blocks, for instance
+    after executors were lost, and would then number the lines differently.
+    """
+    return materialize(with_line_order(_lines(spark.read, Folder(spark, path))))
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:

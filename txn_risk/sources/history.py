@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from txn_risk.operators.exports import latest_statements, parse_exports, rejected_lines
 from txn_risk.operators.transactions import in_dataset
 from txn_risk.schemas import HISTORY_FIELDS
-from txn_risk.session import materialize
+from txn_risk.session import cached, materialize
 from txn_risk.sources.csv_files import read_lines
 from txn_risk.sources.files import Folder
 from txn_risk.sources.tables import VersionedTable
@@ -24,10 +24,10 @@ def read_history(
     versioned = VersionedTable(spark, path)
     path = versioned.path_of() if versioned.versions() else str(path)
     if not (Folder(spark, path).first_data_file() or "").endswith(".parquet"):
-        parsed = materialize(parse_exports(read_lines(spark, path)))
-        if quarantine:
-            VersionedTable(spark, quarantine).replace(rejected_lines(parsed))
-        return latest_statements(parsed).select(*HISTORY_FIELDS)
+        with cached(parse_exports(read_lines(spark, path))) as parsed:
+            if quarantine:
+                VersionedTable(spark, quarantine).replace(rejected_lines(parsed))
+            return materialize(latest_statements(parsed).select(*HISTORY_FIELDS))
     table = spark.read.parquet(path)
     if dataset and "dataset" in table.columns:
         table = in_dataset(table, dataset)

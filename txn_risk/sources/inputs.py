@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 from txn_risk.schemas import INPUT_TABLES
 from txn_risk.sources.files import Folder
 
-FILES_PER_BATCH = 64
+MIN_FILES_PER_BATCH = 64
 
 
 def input_path(data_dir: str, table: str) -> str:
@@ -29,11 +29,15 @@ def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 def stream_files(
     spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A Parquet folder, or a single file, as a stream that reads the oldest files first."""
+    """A Parquet folder, or a single file, as a stream that reads the oldest files first.
+
+    By default a micro-batch takes enough files to give every core one.
+    """
     source = Folder(spark, path)
+    limit = files_per_batch or max(MIN_FILES_PER_BATCH, spark.sparkContext.defaultParallelism)
     # Files left over from a cached listing would make some batches smaller than asked for.
     reader = spark.readStream.schema(schema).options(
-        recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch or FILES_PER_BATCH, maxCachedFiles=0
+        recursiveFileLookup=True, maxFilesPerTrigger=limit, maxCachedFiles=0
     )
     # A file stream accepts a folder or a pattern, so a single file is named by a pattern.
     as_pattern = re.sub(r"[^/]+$", r"{\g<0>}", source.path)

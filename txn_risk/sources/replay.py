@@ -15,27 +15,32 @@ from pyspark.sql import functions as F
 from txn_risk.functions.times import epoch_micros
 from txn_risk.schemas import ARRIVAL_ORDER
 from txn_risk.sources.files import Folder
-from txn_risk.sources.inputs import FILES_PER_BATCH, stream_files
+from txn_risk.sources.inputs import stream_files
 from txn_risk.sources.tables import publishing
+from txn_risk.sources.topics import FolderTopic
 
-ROWS_PER_FILE = 100_000
+ROWS_PER_FILE = 200_000
+MAX_FILES_PER_BATCH = 64
 
 
 class Replay:
     """A folder from which a stream receives archived rows in arrival order.
 
-    Read it `files_per_batch` files at a time. A micro-batch then has a fixed greatest size
-    however large the archive is.
+    It is read `files_per_batch` files at a time, so a micro-batch has a fixed greatest size however
+    large the archive is.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.folder = Folder(spark, path)
         self.path = self.folder.path
-        self.files_per_batch = min(spark.sparkContext.defaultParallelism, FILES_PER_BATCH)
+        self.files_per_batch = min(spark.sparkContext.defaultParallelism, MAX_FILES_PER_BATCH)
 
-    def deliver(
-        self, rows: DataFrame, order: Sequence[str] = ARRIVAL_ORDER, min_batches: int = 2
-    ) -> "Replay":
+    @property
+    def topic(self) -> FolderTopic:
+        """The delivered messages as a source for the streaming jobs."""
+        return FolderTopic(self.folder.spark, self.path, self.files_per_batch)
+
+    def deliver(self, rows: DataFrame, order: Sequence[str] = ARRIVAL_ORDER, min_batches: int = 2) -> None:
         """Make `rows` available behind everything delivered so far."""
         files = max(min_batches * self.files_per_batch, math.ceil(rows.count() / ROWS_PER_FILE))
         earlier = self.folder.names("delivery=")
@@ -43,7 +48,6 @@ class Replay:
         with publishing(self.folder, f"delivery={len(earlier) + 1}") as path:
             rows.repartitionByRange(files, *order).write.parquet(path)
             _date_in_sequence(Folder(rows.sparkSession, path), after=clock)
-        return self
 
     def interleave(self, *tables: DataFrame, min_batches: int = 2) -> list[DataFrame]:
         """Deliver tables along one shared `arrived_at` clock, and return a stream of each."""

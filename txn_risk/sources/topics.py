@@ -57,12 +57,13 @@ class FolderTopic:
 
     spark: SparkSession
     path: str
+    files_per_batch: int | None = None
 
     def read(self) -> DataFrame:
         return AppendTable(self.spark, self.path).read(MESSAGES)
 
     def stream(self, batch_size: int | None = None) -> DataFrame:
-        return stream_files(self.spark, self.path, MESSAGES, batch_size)
+        return stream_files(self.spark, self.path, MESSAGES, batch_size or self.files_per_batch)
 
     def publish(self, messages: DataFrame, load: str) -> None:
         self._append(messages, load)
