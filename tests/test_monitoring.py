@@ -64,7 +64,8 @@ def test_a_second_backfill_adds_nothing(spark, tmp_path):
     archive = messages(spark, [message(0, "booked", amt=1), message(1, "late", arrived=999, amt=2)])
     for _ in range(2):
         stored = backfill_features(history(spark, [payment("booked")]), archive, tmp_path)
-        assert_same_rows(stored.select("event_id", "amt", "origin"), [("booked", 40.0, "history"), ("late", 2.0, "topic")])
+        expected = [("booked", 40.0, "history"), ("late", 2.0, "topic")]
+        assert_same_rows(stored.select("event_id", "amt", "origin"), expected)
 
 
 def test_an_unchanged_population_has_no_drift_and_none_is_measured_without_a_baseline(spark):

@@ -45,3 +45,10 @@ def test_live_predictions_match_but_for_their_time(spark, data_dir, name, stated
     assert_matches_sql(result.drop("scored_at"), data_dir, stated_as)
     times = [row.scored_at for row in result.select("scored_at").distinct().collect()]
     assert started <= min(times) and max(times) <= datetime.now(UTC).replace(tzinfo=None)
+
+
+def test_the_live_dashboard_matches_but_for_its_latency(spark, data_dir):
+    figures = QUERIES["stream_dashboard"](spark, data_dir)
+    assert_matches_sql(figures.drop("latency_p95"), data_dir, "untimed_dashboard")
+    # Archived messages have waited longer than the last bound.
+    assert figures.first().latency_p95 == 10

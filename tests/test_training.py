@@ -86,7 +86,8 @@ def test_train_evaluate_logistic(spark, data_dir, train, held_out):
     scores, threshold = scores_of(rows, held_out), LogisticLearner.default_threshold
     assert scores == pytest.approx(NewtonLogistic(train).scores(held_out), rel=1e-3)
     assert all(row.is_fraud == (row.fraud_score >= threshold) for row in rows)
-    assert rows[0][-3:] == pytest.approx((brute_force.f1(scores, labels_of(held_out), threshold), *areas(scores, held_out)))
+    assert rows[0].f1 == pytest.approx(brute_force.f1(scores, labels_of(held_out), threshold))
+    assert rows[0][-2:] == pytest.approx(areas(scores, held_out))
 
 
 def test_logistic_fit(spark, data_dir, train):

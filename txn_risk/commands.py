@@ -254,6 +254,12 @@ def stream_retrain(spark, source, reports, train, registry, output, options, ali
     scorer.run(messages, stream_files(spark, reports, LABEL_REPORTS), options)
 
 
+@command
+def stream_log(spark, source, output, options):
+    """Turn a prediction topic into the log table that the monitoring commands read."""
+    prediction_stream.keep_log(open_topic(spark, source), output, options)
+
+
 @command
 def stream_confusion(spark, log, output, options):
     """Keep running confusion counts per model."""

@@ -35,27 +35,16 @@ def decode_payload(payload: Column, fields: Mapping[str, str]) -> Column:
     A field is null if it is absent or has another JSON type. A whole number is a valid double, but
     `5.0` is not an integer and `"4.5"` is not a number.
     """
-
-    def typed(variants: Column) -> Column:
-        values = [_typed_variant(variants[name], kind).alias(name) for name, kind in fields.items()]
-        return F.struct(*values)
-
-    def is_one_object(items: Column) -> Column:
-        first, middle, last = (F.get(items, place) for place in range(3))
-        return (first[_MARK] == checksum) & middle.isNotNull() & (last[_MARK] == checksum)
-
-    def settled(quick: Column) -> Column:
-        variants = F.from_json(listed, _list_of(dict.fromkeys(fields, "variant")), _STRICT)
-        # With fields to fill, Spark may read on after a syntax error; without any it cannot.
-        is_well_formed = using(F.from_json(listed, _list_of({}), _STRICT), is_one_object)
-        careful = F.when(is_well_formed, using(F.get(variants, 1), typed))
-        is_sure = is_one_object(quick["items"]) & ~_is_in_doubt(quick, fields)
-        return F.when(is_sure, quick["items"][1].dropFields(_MARK)).otherwise(careful)
-
-    text = F.try_validate_utf8(payload.cast("string"))
     checksum = F.xxhash64(payload)
     mark = F.concat(F.lit(f'{{"{_MARK}":'), checksum, F.lit("}"))
+    text = F.try_validate_utf8(payload.cast("string"))
     listed = F.concat(F.lit("["), mark, F.lit(","), text, F.lit(","), mark, F.lit("]"))
+
+    def settled(quick: Column) -> Column:
+        is_sure = _holds_one_object(quick["items"], checksum) & ~_is_in_doubt(quick, fields)
+        return F.when(is_sure, quick["items"][1].dropFields(_MARK)).otherwise(_read_carefully(listed, checksum, fields))
+
+    # Only an object at the top makes Spark report, in `faulty`, that it skipped a value.
     wrapped = F.concat(F.lit('{"items":'), listed, F.lit("}"))
     return using(F.from_json(wrapped, f"items {_list_of(fields)}, faulty string", _STRICT), settled)
 
@@ -80,5 +69,21 @@ def _is_in_doubt(quick: Column, fields: Mapping[str, str]) -> Column:
     return quick["faulty"].isNotNull() | maybe_not_text
 
 
+def _holds_one_object(items: Column, checksum: Column) -> Column:
+    first, middle, last = (F.get(items, place) for place in range(3))
+    return (first[_MARK] == checksum) & middle.isNotNull() & (last[_MARK] == checksum)
+
+
+def _read_carefully(listed: Column, checksum: Column, fields: Mapping[str, str]) -> Column:
+    def typed(variants: Column) -> Column:
+        return F.struct(*[_typed_variant(variants[name], kind).alias(name) for name, kind in fields.items()])
+
+    # With fields to fill, Spark may read on after a syntax error; without any it cannot.
+    skimmed = F.from_json(listed, _list_of({}), _STRICT)
+    is_well_formed = using(skimmed, lambda items: _holds_one_object(items, checksum))
+    as_variants = F.from_json(listed, _list_of(dict.fromkeys(fields, "variant")), _STRICT)
+    return F.when(is_well_formed, using(F.get(as_variants, 1), typed))
+
+
 def _typed_variant(value: Column, kind: str) -> Column:
     return F.when(F.schema_of_variant(value).rlike(f"^({_VARIANT_TYPES[kind]})"), value.try_cast(kind))

@@ -70,7 +70,9 @@ def train_and_evaluate(
         lambda: learner.fit(TrainingSet.of(_usable(train, output, "train"))),
         lambda: _usable(test, output, "test"),
     )
-    return _evaluate_and_save(fit, held_out, output, learner.default_threshold if threshold is None else threshold, name)
+    if threshold is None:
+        threshold = learner.default_threshold
+    return _evaluate_and_save(fit, held_out, output, threshold, name)
 
 
 def tune_and_release(

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txn_risk.functions import payloads
+from txn_risk.functions.times import utc_now
 from txn_risk.functions.validation import failures, is_finite, presence_checks, transaction_checks
 from txn_risk.operators.rows import computed_once, first_by
 from txn_risk.operators.transactions import with_features
@@ -60,8 +61,9 @@ def rejected(checked: DataFrame) -> DataFrame:
 
 
 def reject_records(checked: DataFrame) -> DataFrame:
-    """What is kept of unusable messages: where they were, why they failed, and their bytes."""
+    """What is kept of unusable messages: where they were, when and why they failed, and their bytes."""
     return rejected(checked).select(
+        utc_now().alias("failed_at"),
         *ARRIVAL_ORDER,
         "msg_time",
         "event_id",
@@ -89,7 +91,7 @@ def encode(events: DataFrame, fields: Iterable[str], *keep: str) -> DataFrame:
     return events.select(key, payloads.encode_payload(fields).alias("msg_value"), *keep)
 
 
-def decode_published(messages: DataFrame, fields: Mapping[str, str]) -> DataFrame:
+def decode_published(messages: DataFrame, fields: Mapping[str, str], *keep: str | Column) -> DataFrame:
     """`msg_key` as text and the fields of messages that `encode` made."""
     event = payloads.decode_own_payload(F.col("msg_value"), fields)
-    return computed_once(messages, "event", event).select(F.col("msg_key").cast("string"), "event.*")
+    return computed_once(messages, "event", event).select(F.col("msg_key").cast("string"), "event.*", *keep)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from txn_risk.functions.histograms import LATENCY_HISTOGRAM, Histogram
 from txn_risk.functions.metrics import OUTCOMES, has_outcome, outcome_counts
 from txn_risk.functions.quantiles import approx_quantiles
-from txn_risk.functions.times import day_of, floor_time, hour_of
+from txn_risk.functions.times import day_of, floor_time, hour_of, time_literal
 from txn_risk.functions.validation import is_label
 from txn_risk.operators.evaluation import sums
 from txn_risk.operators.ordering import running_sums
@@ -78,6 +78,18 @@ def volume_series(log: DataFrame, step: timedelta = MONITORING_INTERVAL) -> Data
     )
 
 
+def recent_volume_series(log: DataFrame, span: timedelta, step: timedelta = MONITORING_INTERVAL) -> DataFrame:
+    """The rows of `volume_series` in the last `span` of the log. The totals still count from its start.
+
+    Everything older is counted as one step, so only the visible steps are put in order.
+    """
+    edge = log.agg(floor_time(F.max("scored_at"), step) - span).first()[0]
+    if edge is None:
+        return volume_series(log, step)
+    merged = log.withColumn("scored_at", F.greatest("scored_at", time_literal(edge)))
+    return volume_series(merged, step).where(F.col("step_start") > time_literal(edge))
+
+
 def timed(log: DataFrame) -> DataFrame:
     """The predictions whose latency was measured."""
     return log.where(F.col("latency_seconds").isNotNull())

@@ -4,15 +4,34 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txn_risk.functions.metrics import decision_name, reaches
-from txn_risk.functions.times import day_of
+from txn_risk.functions.times import day_of, seconds_between
 from txn_risk.functions.validation import is_label
+from txn_risk.operators.messages import decode_published
 from txn_risk.operators.rows import last_by
 from txn_risk.operators.transactions import valid_transactions
-from txn_risk.schemas import DECISION, LABEL, SCORE
+from txn_risk.schemas import DECISION, LABEL, PREDICTION_EVENT, PREDICTION_FIELDS, SCORE
 
 PREDICTION_KEY = ("event_id", "model_name")
 
 
+def log_rows(published: DataFrame) -> DataFrame:
+    """Messages of a prediction topic as rows of the prediction log.
+
+    Spark scores whole batches and has no time per row, so the latency runs from the sending of the
+    scored message and includes its wait. The partition that it came from stands for the worker.
+    """
+    events = decode_published(published, PREDICTION_EVENT, "arrived_at")
+    return events.select(
+        "event_id",
+        *PREDICTION_FIELDS,
+        LABEL,
+        "scored_at",
+        F.greatest(seconds_between("msg_time", "scored_at"), F.lit(0.0)).alias("latency_seconds"),
+        F.concat(F.lit("partition-"), "msg_partition").alias("worker"),
+        "arrived_at",
+    )
+
+
 def current_predictions(log: DataFrame) -> DataFrame:
     """Score, decision, label and time of each model's latest prediction for each event.
 

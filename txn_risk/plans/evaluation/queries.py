@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from txn_risk.jobs import monitoring as jobs
 from txn_risk.models.learners import BoostedLearner
 from txn_risk.models.stored import PRODUCTION
-from txn_risk.operators import breakdowns, calibration, evaluation, labels, predictions, score_summaries
+from txn_risk.operators import breakdowns, calibration, evaluation, labels, losses, predictions, score_summaries
 from txn_risk.operators.bootstrap import confidence_intervals
 from txn_risk.plans import data
-from txn_risk.session import new_workspace
+from txn_risk.session import materialize, new_workspace
 from txn_risk.sources.inputs import read_input
 from txn_risk.sources.replay import arrival_halves
 
@@ -34,6 +34,12 @@ def best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.best_thresholds(_tallies(spark, data_dir), _MODEL)
 
 
+def cheapest_threshold(spark: SparkSession, data_dir: str, review_cost: float = 25.0) -> DataFrame:
+    """The threshold at which each model's investigations and missed fraud cost least together."""
+    with_amounts = predictions.with_payment(data.graded(spark, data_dir), data.history(spark, data_dir), "amt")
+    return losses.cheapest_thresholds(with_amounts, review_cost)
+
+
 def redecide_predictions(
     spark: SparkSession, data_dir: str, threshold: float = BoostedLearner.default_threshold
 ) -> DataFrame:
@@ -82,6 +88,13 @@ def monotone_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.fit_calibration(data.prediction_log(spark, data_dir), new_workspace(spark, "calibration"))
 
 
+def expected_fraud_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fraud that each model probably let through each day, labelled or not, by calibrated scores."""
+    steps = materialize(calibration.calibration_steps(calibration.isotonic_fit(data.graded(spark, data_dir))))
+    with_amounts = predictions.with_payment(_current(spark, data_dir), data.history(spark, data_dir), "amt")
+    return losses.expected_losses(with_amounts, steps)
+
+
 def metric_confidence_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """95% bootstrap intervals around each model's figures, which rest on few frauds."""
     return confidence_intervals(data.graded(spark, data_dir), data.SEED)

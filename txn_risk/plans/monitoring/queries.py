@@ -1,5 +1,7 @@
 """The dashboard, alerts, drift and delivery audits of the scoring service."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +31,11 @@ def volume_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.volume_series(data.prediction_log(spark, data_dir))
 
 
+def recent_volume(spark: SparkSession, data_dir: str, span: timedelta = timedelta(hours=6)) -> DataFrame:
+    """The dashboard's default view of `volume_by_class`: the last six hours of the log."""
+    return monitoring.recent_volume_series(data.prediction_log(spark, data_dir), span)
+
+
 def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's cumulative histogram of scores, and its mean score."""
     log = data.prediction_log(spark, data_dir)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from txn_risk.functions.times import time_literal
 from txn_risk.models.stored import CANDIDATE, PRODUCTION
 from txn_risk.operators.messages import decode_published
+from txn_risk.operators.monitoring import dashboard_figures
 from txn_risk.operators.rows import first_by
 from txn_risk.plans import data
 from txn_risk.plans.streams.runs import ArchiveRun
@@ -24,7 +25,7 @@ from txn_risk.sources.inputs import input_path
 from txn_risk.sources.replay import arrival_halves
 from txn_risk.streaming import predictions, scoring, transactions
 from txn_risk.streaming.retraining import SelfUpdatingScorer
-from txn_risk.streaming.runner import selecting
+from txn_risk.streaming.runner import StreamOptions, selecting
 
 PLANNED_STOP = datetime(2025, 4, 17, 12)
 
@@ -96,6 +97,15 @@ def stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_published(sink.read(), PREDICTION_EVENT).drop("msg_key", "msg_time")
 
 
+def stream_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's figures for the candidate, from what the scoring stream itself publishes and rejects."""
+    run = ArchiveRun(spark, data_dir)
+    model, sink = data.registry(spark, data_dir).load(CANDIDATE), run.topic("predictions")
+    scoring.score_features(run.stored_topic("feature_messages"), model, sink, run.output, run.options)
+    predictions.keep_log(sink, f"{run.output}/log", StreamOptions(f"{run.output}/log-checkpoint"))
+    return dashboard_figures(run.table("log").read(), run.table("rejects").read())
+
+
 def stream_model_rollover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable feature message, scored by the model that was the newest when it was sent."""
     run = ArchiveRun(spark, data_dir)

@@ -25,7 +25,7 @@ SESSION_SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None):
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the jobs. Without `master`, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("txn-risk")
     if master:
@@ -86,8 +86,8 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(chosen) if chosen else spark.sparkContext.defaultParallelism
 
 
-def small_table(spark: SparkSession, records: Iterable[Mapping], schema: str) -> DataFrame:
+def small_table(spark: SparkSession, records: Iterable[Mapping], schema: StructType | str) -> DataFrame:
     """A DataFrame of a few in-memory records, built without starting Python workers."""
-    struct = StructType.fromDDL(schema)
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     table = pa.Table.from_pylist(list(records), to_arrow_schema(struct))
     return spark.createDataFrame(table, struct)

@@ -28,12 +28,10 @@ class Folder:
     def is_file(self) -> bool:
         return self._system.isFile(self._location)
 
-    def names(self, prefix: str = "") -> list[str]:
+    def names(self, prefix: str) -> list[str]:
         """The sorted names of the entries that start with `prefix`; none if the folder is absent."""
-        if not self.exists():
-            return []
-        names = (entry.getPath().getName() for entry in self._system.listStatus(self._location))
-        return sorted(name for name in names if name.startswith(prefix))
+        entries = self._system.globStatus(self._location.suffix(f"/{prefix}*")) or []
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def entry_count(self) -> int:
         return len(self._system.listStatus(self._location))

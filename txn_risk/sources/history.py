@@ -9,7 +9,7 @@ from txn_risk.schemas import HISTORY_FIELDS
 from txn_risk.session import cached, materialize
 from txn_risk.sources.csv_files import read_lines
 from txn_risk.sources.files import Folder
-from txn_risk.sources.tables import VersionedTable
+from txn_risk.sources.tables import VersionedTable, current_path
 
 
 def read_history(
@@ -21,8 +21,7 @@ def read_history(
     to be that dataset. CSV columns are found by name in each file's header. Of several lines for
     one payment the last counts, and lines that cannot be loaded are written to `quarantine`.
     """
-    versioned = VersionedTable(spark, path)
-    path = versioned.path_of() if versioned.versions() else str(path)
+    path = current_path(spark, path)
     if not (Folder(spark, path).first_data_file() or "").endswith(".parquet"):
         with cached(parse_exports(read_lines(spark, path))) as parsed:
             if quarantine:

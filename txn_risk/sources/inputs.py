@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from txn_risk.schemas import INPUT_TABLES
 from txn_risk.sources.files import Folder
+from txn_risk.sources.tables import current_path
 
 MIN_FILES_PER_BATCH = 64
 
@@ -17,8 +18,9 @@ def input_path(data_dir: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """A Parquet file or folder that has the layout of the input table `table`."""
-    return spark.read.schema(INPUT_TABLES[table]).parquet(str(path))
+    """A Parquet file or folder, or a job's output, that has the layout of the input table `table`."""
+    schema = StructType.fromDDL(INPUT_TABLES[table])
+    return spark.read.schema(schema).parquet(current_path(spark, path)).select(*schema.names)
 
 
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from txn_risk.models.stored import FraudModel
 from txn_risk.schemas import MODEL_REGISTRY
 from txn_risk.session import small_table
+from txn_risk.sources.inputs import read_table
 from txn_risk.sources.tables import VersionedTable
 
 
@@ -20,9 +21,7 @@ class Registry:
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "Registry":
         """The registry in a Parquet table, or in a folder that `save` wrote."""
-        saved = VersionedTable(spark, path)
-        current = saved.path_of() if saved.versions() else str(path)
-        return cls(spark.read.schema(MODEL_REGISTRY).parquet(current))
+        return cls(read_table(spark, path, "model_registry"))
 
     @classmethod
     def of(cls, spark: SparkSession, *models: FraudModel) -> "Registry":

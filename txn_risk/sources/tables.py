@@ -12,6 +12,7 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from txn_risk.session import small_table
 from txn_risk.sources.files import Folder
 
 Schema = StructType | str | None
@@ -43,6 +44,9 @@ class AppendTable:
         return f"{self.folder.path}/{_load_folder(load)}"
 
     def read(self, schema: Schema = None) -> DataFrame:
+        """All loads. Given a schema, a table that has had no load yet is simply empty."""
+        if schema is not None and not self.folder.exists():
+            return small_table(self.folder.spark, [], schema)
         reader = _reader(self.folder.spark, schema).option("recursiveFileLookup", True)
         return reader.parquet(self.folder.path)
 
@@ -79,6 +83,12 @@ class VersionedTable:
         return _reader(self.folder.spark, schema).load(self.path_of(version), self.file_format)
 
 
+def current_path(spark: SparkSession, path: str) -> str:
+    """The current version if `path` is a `VersionedTable`, and otherwise `path` itself."""
+    table = VersionedTable(spark, path)
+    return table.path_of() if table.versions() else str(path)
+
+
 class PartitionedTable:
     """A table divided by one column, in which a write replaces only the partitions it holds."""
 

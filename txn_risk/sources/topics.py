@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from txn_risk.functions.times import as_utc, utc_now
 from txn_risk.schemas import MESSAGES
-from txn_risk.sources.inputs import stream_files
+from txn_risk.sources.inputs import read_table, stream_files
 from txn_risk.sources.tables import AppendTable
 
 KAFKA_SCHEME = "kafka://"
@@ -60,7 +60,7 @@ class FolderTopic:
     files_per_batch: int | None = None
 
     def read(self) -> DataFrame:
-        return AppendTable(self.spark, self.path).read(MESSAGES)
+        return read_table(self.spark, self.path, "transaction_messages")
 
     def stream(self, batch_size: int | None = None) -> DataFrame:
         return stream_files(self.spark, self.path, MESSAGES, batch_size or self.files_per_batch)

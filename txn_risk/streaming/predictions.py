@@ -9,10 +9,11 @@ from txn_risk.functions.metrics import outcome
 from txn_risk.functions.times import as_utc
 from txn_risk.operators.labels import decided
 from txn_risk.operators.monitoring import confusion_cells, mistake_totals
-from txn_risk.operators.predictions import PREDICTION_KEY
+from txn_risk.operators.predictions import PREDICTION_KEY, log_rows
 from txn_risk.operators.rows import last_by
 from txn_risk.schemas import DECISION, LABEL, SCORE
 from txn_risk.sources.tables import AppendTable, UpsertTable
+from txn_risk.sources.topics import Topic
 from txn_risk.streaming.runner import StreamOptions, run_stream, selecting
 from txn_risk.streaming.watermarks import split_by_lateness
 
@@ -26,6 +27,12 @@ MATCH_SALTS = 4
 _LATEST = (SCORE, DECISION, "decision_threshold", "model_alias", LABEL, "scored_at")
 
 
+def keep_log(predictions: Topic, output: str, options: StreamOptions) -> None:
+    """Append a prediction topic to the table at `output`, which all monitoring jobs can read."""
+    rows = log_rows(predictions.stream(options.batch_size))
+    run_stream(rows, options, AppendTable(rows.sparkSession, output).append)
+
+
 def confusion_table(spark: SparkSession, path: str) -> UpsertTable:
     """Per model, the `total` of each `actual` and `predicted` label. Counts only grow."""
     cell = ("model_name", "actual", "predicted")

@@ -72,7 +72,6 @@ class SelfUpdatingScorer:
 
     def run(self, messages: DataFrame, reports: DataFrame, options: StreamOptions) -> None:
         """Follow a stream of transaction messages and a stream of label reports."""
-        self.trials.folder.create()
         rows = judged_messages(messages, options.checkpoint).unionByName(
             decided(reports).select(*_REPORT), allowMissingColumns=True
         )
