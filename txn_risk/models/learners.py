@@ -127,8 +127,10 @@ class BoostedLearner:
     def fit(self, training: TrainingSet) -> Fit:
         balance, layout = training.balance, training.preprocessor
         # Seeded row sampling is repeatable only if every row always has the same place.
-        placed = training.rows.repartition(training.task_count(min_rows=10_000), "trans_num")
+        placed = training.rows.repartition(training.task_count(min_rows=15_000), "trans_num")
         rows = placed.sortWithinPartitions("trans_num")
+        # Without the cut in lineage, each of thousands of stages would ship the whole query plan.
+        instances = materialize(training.instances(rows, "tree_input", balance.boosting_weight()))
         fitted = GBTClassifier(
             weightCol="weight",
             maxIter=self.trees,
@@ -138,7 +140,7 @@ class BoostedLearner:
             featureSubsetStrategy=str(float(self.column_sampling)),
             maxBins=self.bins,
             seed=self.seed,
-        ).fit(training.instances(rows, "tree_input", balance.boosting_weight()))
+        ).fit(instances)
 
         def with_fitted_score(rows: DataFrame) -> DataFrame:
             scored = fitted.transform(layout.encode(rows).withColumnRenamed("tree_input", "features"))

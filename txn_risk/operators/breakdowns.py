@@ -30,17 +30,26 @@ from txn_risk.session import materialize
 MODEL_WEEK = ("model_name", "week_start")
 
 
+def step_tallies(tallies: DataFrame, period: str) -> DataFrame:
+    """Outcome tallies per model, period and score, reduced to one per ranking step with its lowest score.
+
+    All periods of a model share its steps, so any of them can be pooled exactly afterwards.
+    """
+    # A score has one tally per period, so its list is no longer than the calendar.
+    scores = tallies.groupBy("model_name", SCORE).agg(
+        *sums("frauds"), F.collect_list(F.struct(period, *CLASSES, *OUTCOMES)).alias("periods")
+    )
+    stepped = with_ranking_step(scores, ["model_name"]).select("model_name", "step", SCORE, F.inline("periods"))
+    return _pooled(stepped, period)
+
+
 def trailing_quality(predictions: DataFrame, days: int = 7) -> DataFrame:
     """Per model and day with rows, the metrics of the pooled rows of the last `days` days."""
     daily = outcome_tallies(predictions, ["model_name", day_of("scored_at").alias("scored_on")])
     counts_on = F.explode(F.sequence("scored_on", F.date_add("scored_on", days - 1)))
     own_rows = F.when(F.col("day") == F.col("scored_on"), F.col("frauds") + F.col("legitimate"))
-    pooled = (
-        daily.withColumn("day", counts_on)
-        .withColumn("day_rows", own_rows)
-        .groupBy("model_name", "day", SCORE)
-        .agg(*sums("day_rows", *CLASSES, *OUTCOMES))
-    )
+    repeated = step_tallies(daily, "scored_on").withColumn("day", counts_on).withColumn("day_rows", own_rows)
+    pooled = _pooled(repeated, "day", "day_rows")
     return evaluate_tallies(pooled, ["model_name", "day"], "day_rows").where(F.col("day_rows") > 0)
 
 
@@ -59,15 +68,9 @@ def threshold_backtest(predictions: DataFrame) -> DataFrame:
     weekly = materialize(
         outcome_tallies(predictions, ["model_name", week_of("scored_at").alias("week_start")])
     )
-    overall = weekly.groupBy("model_name", SCORE).agg(*sums("frauds"))
-    steps = with_ranking_step(overall, ["model_name"]).drop("frauds")
-
-    def by_step(tallies: DataFrame) -> DataFrame:
-        return tallies.groupBy(*MODEL_WEEK, "step").agg(F.min(SCORE).alias(SCORE), *sums(*CLASSES))
-
-    reduced = materialize(by_step(weekly.join(steps, ["model_name", SCORE])))
+    steps = materialize(step_tallies(weekly, "week_start"))
     later_weeks = F.filter("weeks", lambda week: week > F.col("week_start"))
-    past = by_step(with_model_weeks(reduced).withColumn("week_start", F.explode(later_weeks)))
+    past = _pooled(with_model_weeks(steps).withColumn("week_start", F.explode(later_weeks)), "week_start")
     chosen = best_thresholds(past, MODEL_WEEK).select(*MODEL_WEEK, "threshold")
 
     flagged = reaches(F.col("threshold"))
@@ -141,3 +144,9 @@ def merchant_profile(scored: DataFrame) -> DataFrame:
     )
     profile = totals.join(median_scores(scored, "merchant"), "merchant")
     return profile.select(*totals.columns[:-1], "median_score", "max_score")
+
+
+def _pooled(steps: DataFrame, period: str, *also_sum: str) -> DataFrame:
+    return steps.groupBy("model_name", period, "step").agg(
+        F.min(SCORE).alias(SCORE), *sums(*also_sum, *CLASSES, *OUTCOMES)
+    )

@@ -12,6 +12,7 @@ not once per id. A shard sees only its part of one micro-batch, which `batch_siz
 from collections.abc import Iterator
 from datetime import timedelta
 from functools import partial
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,7 @@ PARTITION_LAG = timedelta(minutes=10)
 """Ids are remembered this much longer, in case one topic partition is read behind the others."""
 
 _TIMES = ("msg_time", "arrived_at")
+_JUDGED_BY = ["event_id", "disposition", *_TIMES, *MESSAGE_POSITION]
 _MICROSECOND = timedelta(microseconds=1)
 
 
@@ -59,22 +61,26 @@ def with_verdicts(messages: DataFrame, checkpoint: str, window: timedelta = REPE
 def _judge(
     frames: Iterator[pd.DataFrame], state: GroupState, window: int, retention: int
 ) -> Iterator[pd.DataFrame]:
-    messages = pd.concat(frames, ignore_index=True).sort_values(list(ARRIVAL_ORDER))
+    """Judge one shard's messages of one micro-batch. Only ids and times are sorted."""
+    frames = list(frames)
+    arrivals = pd.concat([frame[_JUDGED_BY] for frame in frames], ignore_index=True)
+    undecided = arrivals[arrivals["disposition"].isna()].sort_values(list(ARRIVAL_ORDER))
+    dispositions = arrivals["disposition"].tolist()
     kept_at = dict(zip(*state.get)) if state.exists else {}
-    undecided = messages["disposition"].isna()
-    verdicts = []
-    for event_id, sent_at in zip(messages["event_id"][undecided], messages["msg_time"][undecided]):
-        is_repeat = event_id in kept_at and sent_at <= kept_at[event_id] + window
-        if not is_repeat:
-            kept_at[event_id] = sent_at
-        verdicts.append(REPEAT if is_repeat else KEPT)
-    messages.loc[undecided, "disposition"] = verdicts
+    for row, event_id, sent_at in zip(undecided.index, undecided["event_id"], undecided["msg_time"]):
+        if event_id in kept_at and sent_at <= kept_at[event_id] + window:
+            dispositions[row] = REPEAT
+        else:
+            dispositions[row], kept_at[event_id] = KEPT, sent_at
 
     # Whatever could still repeat a message older than this will be late when it arrives.
-    oldest = messages.groupby("msg_partition")["arrived_at"].max().min() - retention
+    oldest = arrivals.groupby("msg_partition")["arrived_at"].max().min() - retention
     remembered = {event_id: sent_at for event_id, sent_at in kept_at.items() if sent_at >= oldest}
     state.update((list(remembered), list(remembered.values())))
-    yield messages
+
+    remaining = iter(dispositions)
+    for frame in frames:
+        yield frame.assign(disposition=list(islice(remaining, len(frame))))
 
 
 def _shard_count(spark: SparkSession, checkpoint: str) -> int:
