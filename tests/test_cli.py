@@ -8,21 +8,84 @@ from txn_risk.cli import build_parser, main
 from txn_risk.commands import COMMANDS
 from txn_risk.operators.messages import decode_published
 from txn_risk.plans.catalog import all_queries
-from txn_risk.schemas import PREDICTION_EVENT
+from txn_risk.schemas import INPUT_TABLES, PREDICTION_EVENT
+from txn_risk.sources.inputs import input_path
 from txn_risk.sources.tables import VersionedTable
 from txn_risk.sources.topics import FolderTopic
 
+# Commands to run, and the table below their output folder that must then hold rows.
+USES = {
+    "validate": ["validate --history {card_transactions} --output {out}", "valid"],
+    "exports": [
+        "restore-exports --lines {csv_lines} --output {out}/csv",
+        "load-exports --exports {out}/csv --output {out}/loaded --checkpoint {out}/c",
+        "merge-exports --history {card_transactions} --exports {out}/csv --output {out}",
+        "publish --history {out}/history --sink {out}/topic --output {out}/published",
+        "topic",
+    ],
+    "backfill": ["backfill --history {card_transactions} --archive {transaction_messages} --output {out}/f", "f"],
+    "registry": [
+        'register --train {card_transactions} --registry {model_registry} --settings {{"trees":2}} --output {out}/r',
+        "promote --test {card_transactions} --registry {out}/r --output {out}",
+        "score-requests --requests {scoring_requests} --registry {out}/registry --alias production --output {out}",
+        "responses",
+    ],
+    "score-history": [
+        "score-history --history {card_transactions} --registry {model_registry} --output {out}",
+        "predictions",
+    ],
+    "evaluate": ["evaluate --log {prediction_log} --output {out}/runs", "runs"],
+    "calibrate": ["calibrate --log {prediction_log} --output {out}/steps", "steps"],
+    "reports": ["merge-reports --log {prediction_log} --reports {label_reports} --name a --output {out}", "graded"],
+    "archive": [
+        "archive --source {transaction_messages} --output {out}/archive --checkpoint {out}/c1",
+        "reconcile --archive {out}/archive --log {prediction_log} --output {out}/reconciled",
+        "replay --archive {out}/archive --output {out}/replay",
+        "stream-dedup --source {out}/replay --sink {out}/kept --output {out}/dedup --checkpoint {out}/c2",
+        "ingest --source {out}/kept --batch-size 100 --output {out} --checkpoint {out}/c3",
+        "events",
+    ],
+    "monitoring": [
+        "stream-predictions --source {transaction_messages} --registry {model_registry} --sink {out}/topic "
+        "--output {out}/live --checkpoint {out}/c1",
+        "stream-log --source {out}/topic --output {out}/log --checkpoint {out}/c2",
+        "alerts --log {out}/log --errors {out}/live/rejects --output {out}/alerts",
+        "dashboard --log {out}/log --errors {out}/live/rejects --output {out}/dashboard",
+        "stream-confusion --log {out}/log --output {out}/confusion --checkpoint {out}/c3",
+        "stream-upsert --log {out}/log --output {out}/current --checkpoint {out}/c4",
+        "stream-hourly --log {out}/log --output {out}/hours --checkpoint {out}/c5",
+        "hours",
+    ],
+    "stream-rollover": [
+        "stream-rollover --source {feature_messages} --registry {model_registry} --output {out} --checkpoint {out}/c",
+        "predictions",
+    ],
+    "stream-rejects": [
+        "stream-rejects --source {transaction_messages} --features {feature_messages} --output {out} "
+        "--checkpoint {out}/c",
+        "rejects",
+    ],
+    "stream-match": [
+        "stream-match --log {prediction_log} --reports {label_reports} --output {out} --checkpoint {out}/c",
+        "matches",
+    ],
+    "stream-retrain": [
+        "stream-retrain --source {transaction_messages} --reports {label_reports} --train {card_transactions} "
+        '--registry {model_registry} --settings {{"trees":2}} --output {out} --checkpoint {out}/c',
+        "predictions",
+    ],
+}
+
 
 @pytest.fixture
 def run(spark, data_root, tmp_path):
-    def run_command(line):
-        main([word.format(data=data_root / "sf0.001", out=tmp_path) for word in line.split()], spark)
-
-    return run_command
+    data = data_root / "sf0.001"
+    places = {"data": data, "out": tmp_path, **{name: input_path(data, name) for name in INPUT_TABLES}}
+    return lambda line: main([word.format(**places) for word in line.split()], spark)
 
 
 def test_from_training_to_streamed_predictions(spark, run, tmp_path, capsys):
-    history = "{data}/card_transactions.parquet"
+    history = "{card_transactions}"
     run(f"tune --train {history} --output {{out}}/tuning")
     threshold = json.loads(capsys.readouterr().out)["threshold"]
     run(f"train --train {history} --test {history} --tuned {{out}}/tuning --output {{out}}/training")
@@ -41,6 +104,14 @@ def test_from_training_to_streamed_predictions(spark, run, tmp_path, capsys):
         assert (row.fraud_score, row.decision_threshold) == (batch_scores[row.event_id], threshold)
 
 
+@pytest.mark.parametrize("lines", USES.values(), ids=USES)
+def test_a_command_leaves_rows_in_its_output(spark, run, tmp_path, lines):
+    *commands, table = lines
+    for line in commands:
+        run(line)
+    assert spark.read.parquet(f"{tmp_path}/{table}").count() > 0
+
+
 def test_a_query_can_be_written_out(spark, run, tmp_path):
     run("query --name prediction_totals --data {data} --output {out}/totals")
     assert spark.read.parquet(f"{tmp_path}/totals").first().total_predictions > 0

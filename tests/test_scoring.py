@@ -11,13 +11,14 @@ import pytest
 
 from tests import brute_force
 from tests.builders import FEATURE_VALUES, PAYMENT, AmountRule, history, payment, random_payments, table
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, sql_records
 from txn_risk.jobs.releases import promote_if_better
 from txn_risk.jobs.scoring import answer_requests, score_payments
 from txn_risk.models.forest import Node
 from txn_risk.models.stored import FraudModel, Term
 from txn_risk.operators.model_analysis import feature_importance, is_improvement, loss_by_tree_count
 from txn_risk.operators.transactions import examples
+from txn_risk.plans.scoring.queries import permutation_importance
 from txn_risk.schemas import FEATURE_FIELDS, LABEL, ddl
 from txn_risk.session import small_table
 from txn_risk.sources.registry import Registry
@@ -114,6 +115,13 @@ def test_feature_importance_is_near_the_mean_over_many_shuffles(spark, many_part
     assert feature_importance(rows.where(f"{LABEL} = 0"), model, 42).first()[1:] == (None, None, None)
 
 
+def test_permutation_importance_starts_from_the_exact_area(spark, data_dir):
+    (exact,) = sql_records(data_dir, "compare_registered_models", "model_alias = 'production'")
+    rows = permutation_importance(spark, data_dir).collect()
+    assert [row.feature for row in rows] == list(FEATURE_FIELDS)
+    assert [row.shuffled_roc_auc + row.importance for row in rows] == pytest.approx([exact["roc_auc"]] * 8)
+
+
 def test_requests_are_answered_or_rejected_with_reasons(spark, tmp_path):
     without_category = {name: value for name, value in PAYMENT.items() if name != "category"}
     bodies = [PAYMENT | {"amt": 500, "extra": 1}, PAYMENT | {"amt": 499.0}, PAYMENT | {"amt": -25, "lat": 100}]

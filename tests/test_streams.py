@@ -10,9 +10,10 @@ from pyspark.errors import StreamingQueryException
 
 from tests import builders
 from tests.builders import FEATURE_VALUES, PAYMENT, AmountRule, logged, message, minute, report
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, sql_records
 from txn_risk.models.learners import LogisticLearner
 from txn_risk.models.stored import FraudModel, Term
+from txn_risk.plans.streams.queries import stream_retrain_and_swap
 from txn_risk.schemas import INPUT_TABLES
 from txn_risk.sources.inputs import stream_files
 from txn_risk.sources.registry import Registry
@@ -295,3 +296,12 @@ def test_the_scorer_swaps_in_a_better_model_and_keeps_it_after_a_restart(spark,
     assert trial.average_precision > 0.3 > trial.incumbent_average_precision
     assert_same_rows(scorer.predictions.read().groupBy("model_version").count(), [(4, 200), (5, 50)])
     assert trial.judged_through == minute(0)
+
+
+def test_retraining_over_the_archive_scores_each_kept_message_once_and_never_goes_back(spark, data_root):
+    data_dir = data_root / "sf0.001"
+    rows = sorted(stream_retrain_and_swap(spark, data_dir).collect())
+    kept = sql_records(data_dir, "stream_dedup", "disposition = 'kept'")
+    assert_same_rows([row[1:3] for row in rows], [(record["msg_partition"], record["msg_offset"]) for record in kept])
+    versions = [row.model_version for row in rows]
+    assert versions == sorted(versions)

@@ -22,7 +22,7 @@ from txn_risk.streaming import exports as export_stream
 from txn_risk.streaming import predictions as prediction_stream
 from txn_risk.streaming import scoring as feature_stream
 from txn_risk.streaming import transactions as transaction_stream
-from txn_risk.streaming.retraining import SelfUpdatingScorer
+from txn_risk.streaming.retraining import RetrainingPolicy, SelfUpdatingScorer
 from txn_risk.streaming.runner import console_sink
 
 COMMANDS: dict[str, Callable] = {}
@@ -247,9 +247,11 @@ def stream_rejects(spark, source, features, output, options):
 
 
 @command
-def stream_retrain(spark, source, reports, train, registry, output, options, alias=PRODUCTION):
+def stream_retrain(spark, source, reports, train, registry, output, options, alias=PRODUCTION, settings=None):
     """Score transaction messages, retrain as labels come in, and switch to better models."""
-    scorer = SelfUpdatingScorer(read_history(spark, train, "train"), Registry.open(spark, registry), alias, output)
+    policy = RetrainingPolicy(replace(RetrainingPolicy.learner, **(settings or {})))
+    history = read_history(spark, train, "train")
+    scorer = SelfUpdatingScorer(history, Registry.open(spark, registry), alias, output, policy)
     messages = open_topic(spark, source).stream(options.batch_size)
     scorer.run(messages, stream_files(spark, reports, LABEL_REPORTS), options)
 

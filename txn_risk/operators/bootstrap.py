@@ -67,9 +67,11 @@ def confidence_intervals(
             f"{_DRAWN}, precisions double",
         )
     )
+    # A sum of decimals, unlike one of doubles, does not depend on the order of the chunks.
+    precisions = F.sum(F.col("precisions").cast("decimal(38, 20)")).alias("precisions")
     figures = (
         drawn.groupBy(*model, "resample")
-        .agg(*sums(*OUTCOMES), F.sum(F.col("precisions").cast("decimal(38, 20)")).alias("precisions"))
+        .agg(*sums(*OUTCOMES), precisions)
         .withColumns(quality_figures())
         .withColumn(
             "average_precision",

@@ -56,6 +56,7 @@ def calibrated(scored: DataFrame, steps: DataFrame) -> DataFrame:
 
     A score below the first step takes that step's value; a model without steps gets null.
     """
+    # Steps have different fraud rates, so even billions of rows give a model only thousands of them.
     ordered = F.sort_array(F.collect_list(F.struct("from_score", "probability")))
     mappings = steps.groupBy("model_name").agg(
         ordered["from_score"].alias("from_scores"), ordered["probability"].alias("probabilities")

@@ -36,6 +36,7 @@ def exact_cuts(rows: DataFrame, bins: int) -> dict[str, list[float]]:
     before = through - F.col("rows") * bins
     holds_a_cut = reduce(or_, [(before < total * k) & (total * k <= through) for k in range(1, bins)])
     ranked = running_sums(tallies, ["feature"], ["value"], ["rows"])
+    # At most one row per feature and cut.
     found = ranked.where(holds_a_cut).select("feature", "value").collect()
     return {name: sorted(cut for feature, cut in found if feature == name) for name in NUMERIC_FEATURES}
 
@@ -63,6 +64,7 @@ def weekly_stability(baseline: DataFrame, recent: DataFrame) -> DataFrame:
     observed = materialize(
         bin_counts(recent.withColumn("week_start", week_of("transaction_time")), "week_start")
     )
+    # Summed as decimals, so that subtracting all of the bins again leaves exactly 0.
     if_empty = F.sum(_divergence(F.lit(0.0), F.col("expected")).cast("decimal(38, 20)"))
     baselines = expected.groupBy("feature").agg(if_empty.alias("all_empty"))
     week = ["feature", "week_start"]

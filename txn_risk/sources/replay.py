@@ -7,7 +7,7 @@ stream reads the oldest files first, so the rows are sorted into files that are
 import math
 import time
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,14 +50,13 @@ class Replay:
             _date_in_sequence(Folder(rows.sparkSession, path), after=clock)
 
     def interleave(self, *tables: DataFrame, min_batches: int = 2) -> list[DataFrame]:
-        """Deliver tables along one shared `arrived_at` clock, and return a stream of each."""
+        """Deliver stored tables along one shared `arrived_at` clock, and return a stream of each."""
         names = [f"table_{number}" for number in range(len(tables))]
-        wrapped = [
-            table.select("arrived_at", F.xxhash64("*").alias("tie_break"), F.struct("*").alias(name))
-            for table, name in zip(tables, names)
-        ]
-        merged = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), wrapped)
-        self.deliver(merged, ["arrived_at", "tie_break"], min_batches)
+        # A row's place in its file is the same on a retry, and spreads even identical rows.
+        place = F.monotonically_increasing_id().alias("place")
+        wrapped = [table.select("arrived_at", place, F.struct("*").alias(name)) for table, name in zip(tables, names)]
+        merged = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), wrapped)
+        self.deliver(merged, ["arrived_at", "place"], min_batches)
         stream = stream_files(self.folder.spark, self.path, merged.schema, self.files_per_batch)
         return [stream.where(F.col(name).isNotNull()).select(f"{name}.*") for name in names]
 

@@ -14,7 +14,7 @@ from txn_risk.operators.rows import last_by
 from txn_risk.schemas import DECISION, LABEL, SCORE
 from txn_risk.sources.tables import AppendTable, UpsertTable
 from txn_risk.sources.topics import Topic
-from txn_risk.streaming.runner import StreamOptions, run_stream, selecting
+from txn_risk.streaming.runner import StreamOptions, as_one_file, run_stream, selecting
 from txn_risk.streaming.watermarks import split_by_lateness
 
 METRICS_ALLOWANCE = timedelta(minutes=10)
@@ -42,8 +42,7 @@ def confusion_table(spark: SparkSession, path: str) -> UpsertTable:
 def count_outcomes(log: DataFrame, output: str, options: StreamOptions) -> None:
     """Keep `confusion_table` current, publishing the changed counts after every micro-batch."""
     table = confusion_table(log.sparkSession, output)
-    publish = selecting(lambda counts: counts.coalesce(1), table.upsert)
-    run_stream(confusion_cells(log, "model_name"), options, publish, mode="update")
+    run_stream(confusion_cells(log, "model_name"), options, as_one_file(table.upsert), mode="update")
 
 
 def hourly_metrics_table(spark: SparkSession, path: str) -> UpsertTable:
@@ -71,10 +70,10 @@ def track_hours(log: DataFrame, output: str, options: StreamOptions) -> list:
 
     def changed_hours(batch: DataFrame) -> DataFrame:
         started = batch.withColumn("window", as_utc("window.start"))
-        return started.withColumnRenamed("window", "hour_start").coalesce(1)
+        return started.withColumnRenamed("window", "hour_start")
 
     table = hourly_metrics_table(log.sparkSession, output)
-    return run_stream(hours, options, selecting(changed_hours, table.upsert), mode="update")
+    return run_stream(hours, options, selecting(changed_hours, as_one_file(table.upsert)), mode="update")
 
 
 def current_predictions_table(spark: SparkSession, path: str) -> UpsertTable:

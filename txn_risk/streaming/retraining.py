@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txn_risk.functions.times import time_literal
@@ -78,6 +78,7 @@ class SelfUpdatingScorer:
         run_stream(rows, options, self._handle, selecting(reject_records, self.rejects.append))
 
     def active_model(self) -> FraudModel:
+        """The winner of the latest trial that had one, or else the model that scoring began with."""
         winners = self.trials.read(TRIALS).where("promoted")
         latest = winners.orderBy(F.desc("model_version")).first()
         return FraudModel.from_record(latest) if latest else self.first_model
@@ -101,14 +102,13 @@ class SelfUpdatingScorer:
         return corrected.where(is_label(LABEL))
 
     def _hold_trial(self, incumbent: FraudModel) -> dict | None:
-        judged_through, last_version = (
-            self.trials.read(TRIALS).agg(F.max("judged_through"), F.max("model_version")).first()
-        )
+        """The record of a trial, or None if there is not enough to hold one yet."""
+        earlier = self.trials.read(TRIALS)
+        judged_through, last_version = earlier.agg(F.max("judged_through"), F.max("model_version")).first()
         is_new = F.col("arrived_at").isNotNull()
         if judged_through:
             is_new &= F.col("arrived_at") > time_literal(judged_through)
-        recent = self.predictions.read().where(is_new).withColumnRenamed("event_id", "trans_num")
-        if not self._can_judge(with_corrected_label(recent, self.reports.read())):
+        if self._count_frauds(is_new) < self.policy.min_new_frauds:
             return None
 
         known = materialize(self._known_examples())
@@ -116,16 +116,9 @@ class SelfUpdatingScorer:
         frauds, legitimate, newest = holdout.agg(*class_counts(), F.max("arrived_at")).first()
         if not (frauds and legitimate and all(older.agg(*class_counts()).first())):
             return None
+
         training = TrainingSet.of(older)
-        fitted = self.policy.learner.fit(training).model
-        tuned = best_thresholds(class_tallies(holdout.withColumn(SCORE, fitted.score()), [])).first()
-        challenger = replace(
-            fitted,
-            name=f"{fitted.name}_retrained",
-            alias=incumbent.alias,
-            version=max(last_version or 0, self.last_registered_version) + 1,
-            threshold=tuned.threshold,
-        )
+        challenger = self._challenger(training, holdout, max(last_version or 0, self.last_registered_version) + 1)
         ours, theirs = (found["average_precision"] for found in measure(holdout, [challenger, incumbent]))
         return {
             "judged_through": newest,
@@ -139,7 +132,13 @@ class SelfUpdatingScorer:
             **challenger.to_record(),
         }
 
-    def _can_judge(self, recent: DataFrame) -> bool:
-        """A cheap first look that leaves the history unread for most micro-batches."""
-        frauds, legitimate = recent.agg(*class_counts()).first()
-        return frauds >= self.policy.min_new_frauds and legitimate > 0
+    def _count_frauds(self, is_new: Column) -> int:
+        """A cheap first look, which leaves the history unread for most micro-batches."""
+        recent = self.predictions.read().where(is_new).withColumnRenamed("event_id", "trans_num")
+        return with_corrected_label(recent, self.reports.read()).where(F.col(LABEL) == 1).count()
+
+    def _challenger(self, training: TrainingSet, holdout: DataFrame, version: int) -> FraudModel:
+        fitted = self.policy.learner.fit(training).model
+        tuned = best_thresholds(class_tallies(holdout.withColumn(SCORE, fitted.score()), [])).first()
+        name, alias = f"{fitted.name}_retrained", self.first_model.alias
+        return replace(fitted, name=name, alias=alias, version=version, threshold=tuned.threshold)

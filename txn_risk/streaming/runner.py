@@ -61,6 +61,11 @@ def selecting(select: Callable[[DataFrame], DataFrame], sink: Sink) -> Sink:
     return lambda batch, load: sink(select(batch), load)
 
 
+def as_one_file(sink: Sink) -> Sink:
+    """A sink for batches of a few aggregate rows, which are not worth a file per partition."""
+    return selecting(lambda totals: totals.coalesce(1), sink)
+
+
 def console_sink(rows_shown: int = 20) -> Sink:
     """Print the start of each micro-batch, with no value cut short."""
     return lambda batch, load: batch.show(rows_shown, truncate=False)

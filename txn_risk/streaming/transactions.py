@@ -22,7 +22,7 @@ from txn_risk.schemas import (
 from txn_risk.sources.tables import AppendTable
 from txn_risk.sources.topics import Topic
 from txn_risk.streaming.dedup import INVALID, KEPT, LATE, with_verdicts
-from txn_risk.streaming.runner import Sink, StreamOptions, run_stream, selecting
+from txn_risk.streaming.runner import Sink, StreamOptions, as_one_file, run_stream, selecting
 from txn_risk.streaming.watermarks import split_by_lateness
 
 INGESTED_FIELDS = {name: TRANSACTION_EVENT[name] for name in ("event_id", "amt", "category", LABEL)}
@@ -161,7 +161,7 @@ def _run(
     counted_by = (F.col("disposition") if outcome is None else outcome).alias("outcome")
 
     def tally(batch: DataFrame) -> DataFrame:
-        return batch.groupBy(counted_by).agg(F.count("*").alias("messages")).coalesce(1)
+        return batch.groupBy(counted_by).agg(F.count("*").alias("messages"))
 
-    bookkeeping = (selecting(msg.reject_records, rejects.append), selecting(tally, counts.append))
+    bookkeeping = (selecting(msg.reject_records, rejects.append), selecting(tally, as_one_file(counts.append)))
     return run_stream(judged, options, *sinks, *bookkeeping)
