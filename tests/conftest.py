@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import setting
+from tests.support import unmerged_partitions
 from txn_risk.session import build_session
 
 
@@ -35,6 +35,5 @@ def data_dir(data_root) -> str:
 
 @pytest.fixture
 def many_partitions(spark):
-    """Stop Spark from merging a test's few rows into one partition, where boundaries cannot go wrong."""
-    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+    with unmerged_partitions(spark):
         yield

@@ -21,6 +21,11 @@ def setting(spark, name, value):
         spark.conf.set(name, before)
 
 
+def unmerged_partitions(spark):
+    """Stop Spark from merging a test's few rows into one partition, where boundaries cannot go wrong."""
+    return setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+
 def run_sql(data_dir, sql):
     """A cursor over the result of `sql`, with the input tables of `data_dir` as views."""
     connection = duckdb.connect()

@@ -1,35 +1,53 @@
 """Every query that has a SQL statement beside it must return that statement's rows."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime, timedelta
 
 import pytest
 
 from tests.awkward_tables import write_awkward_tables
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, unmerged_partitions
 from txn_risk.plans.catalog import all_queries, statement
 
 QUERIES = all_queries()
 STATED = [name for name in QUERIES if statement(name)]
 
 
+def check(spark, data_dir, name):
+    result = QUERIES[name](spark, data_dir)
+    assert_matches_sql(result, data_dir, name)
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert not any(slow in plan for slow in ("Cartesian", "NestedLoop", "BatchEvalPython"))
+
+
+def check_selected(request, spark, data_dir):
+    """Check the queries of all selected tests that use a fixture; several at once, as each mostly waits."""
+    names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(check, spark, data_dir, name) for name in names}
+
+
 @pytest.fixture(scope="module")
-def awkward_dir(spark, tmp_path_factory):
+def on_given_tables(request, spark, data_dir):
+    return check_selected(request, spark, data_dir)
+
+
+@pytest.fixture(scope="module")
+def on_awkward_tables(request, spark, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("awkward"))
     write_awkward_tables(spark, folder)
-    return folder
+    with unmerged_partitions(spark):
+        return check_selected(request, spark, folder)
 
 
-@pytest.mark.parametrize("name", [name for name in STATED if QUERIES[name].__module__.endswith(".queries")])
-def test_query_matches_its_statement_on_awkward_tables(spark, awkward_dir, many_partitions, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, name)
+@pytest.mark.parametrize("name", STATED)
+def test_query_matches_its_statement(on_given_tables, name):
+    on_given_tables[name].result()
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(spark, data_dir, name):
-    result = QUERIES[name](spark, data_dir)
-    assert_matches_sql(result, data_dir, name)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not any(slow in plan for slow in ("Cartesian", "NestedLoop", "BatchEvalPython"))
+@pytest.mark.parametrize("name", [name for name in STATED if QUERIES[name].__module__.endswith(".queries")])
+def test_query_matches_its_statement_on_awkward_tables(on_awkward_tables, name):
+    on_awkward_tables[name].result()
 
 
 @pytest.mark.parametrize(

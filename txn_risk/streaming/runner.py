@@ -1,5 +1,6 @@
 """Running a stream so that every micro-batch reaches every output exactly once."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -12,6 +13,8 @@ from txn_risk.session import cached, concurrently, shuffle_width
 Sink = Callable[[DataFrame, str], object]
 """Writes a micro-batch under a load name. Given the same name again, it must change nothing."""
 
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -47,7 +50,7 @@ def run_stream(rows: DataFrame, options: StreamOptions, *sinks: Sink, mode: str
     }
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
     writer = rows.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(write)
-    with _overriding(rows.sparkSession, settings):
+    with _STARTING, _overriding(rows.sparkSession, settings):
         query = writer.start(checkpointLocation=options.checkpoint)
     try:
         query.awaitTermination()
