@@ -8,6 +8,7 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
 from tests import brute_force
 from tests.builders import FEATURE_VALUES, PAYMENT, AmountRule, history, payment, random_payments, table
@@ -162,6 +163,14 @@ def test_registering_moves_the_alias_and_keeps_earlier_versions(spark, tmp_path)
         saved.load("production")
 
 
+def test_an_oversized_model_is_refused_without_blocking_the_others(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("txn_risk.sources.registry.MAX_MODEL_PARTS", 2)
+    registry = Registry.of(spark, by_amount("small", 1, 1.0), FraudModel("large", 0.5, terms=TERMS)).save(tmp_path)
+    assert registry.load("small").version == 1
+    with pytest.raises(PySparkException, match="over 2 terms and nodes"):
+        registry.load("candidate")
+
+
 @pytest.mark.parametrize(
     "candidate_weight, aliases",
     [(1.0, [None, "production", "retired"]), (-1.0, ["production", "candidate", "retired"])],

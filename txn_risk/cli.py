@@ -56,6 +56,7 @@ _STREAM_OPTIONS = [field.name for field in fields(StreamOptions)]
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parameter without a default is a required option; `options` stands for the stream options."""
     parser = argparse.ArgumentParser(prog="txn-risk", description="Fraud scoring of card payments on Spark.")
     subcommands = parser.add_subparsers(dest="command", required=True, metavar="command")
     subcommands.add_parser("queries", help="List the ready-made queries.")
@@ -72,6 +73,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one command, in the given session or a new one."""
     arguments = vars(build_parser().parse_args(argv))
     name = arguments.pop("command")
     if name == "queries":

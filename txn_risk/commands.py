@@ -29,6 +29,7 @@ COMMANDS: dict[str, Callable] = {}
 
 
 def command(function: Callable) -> Callable:
+    """Offer a function on the command line, under its name with hyphens."""
     COMMANDS[function.__name__.replace("_", "-")] = function
     return function
 

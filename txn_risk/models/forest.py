@@ -5,6 +5,7 @@ the leaves that a value in that interval can still reach. AND-ing one table row
 exactly one bit per tree (Lucchese et al., "QuickScorer", SIGIR 2015).
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
@@ -12,6 +13,7 @@ from typing import NamedTuple
 import numpy as np
 
 WORD_BITS = 64
+FULL_WORD = 2**WORD_BITS - 1
 TREES_PER_GROUP = 64
 ROWS_PER_STEP = 1024
 
@@ -95,7 +97,7 @@ class _TreeGroup:
             padding.append(range(end, len(leaves)))
 
         words = len(leaves) // WORD_BITS
-        self.all_leaves = np.full((1, words), 2**WORD_BITS - 1, np.uint64)
+        self.all_leaves = np.full((1, words), FULL_WORD, np.uint64)
         for unused in padding:
             _rule_out(self.all_leaves, slice(None), unused)
         # A word in which no leaf is left selects the extra zero at the end of its row.
@@ -107,6 +109,7 @@ class _TreeGroup:
             self._tabulate(feature, [s for s in splits if s[0].feature == feature], texts.get(feature))
 
     def _tabulate(self, feature: str, splits: list, texts: list[str] | None) -> None:
+        """One table row per text, or per interval between cuts, judged by a sample value from it."""
         if texts is None:
             self.cuts[feature] = np.unique([node.cut for node, _, _ in splits])
             samples = np.append(-np.inf, self.cuts[feature])
@@ -119,6 +122,7 @@ class _TreeGroup:
             _rule_out(table, x >= node.cut, below)
 
     def word_values(self, inputs: Mapping[str, np.ndarray], step: slice) -> np.ndarray:
+        """Per row and word of 64 leaves, the value of the leaf reached, or 0 if it is in another word."""
         alive = self.all_leaves.repeat(step.stop - step.start, axis=0)
         for feature, table in self.reachable.items():
             x = inputs[feature][step]
@@ -129,9 +133,10 @@ class _TreeGroup:
 
 
 def _rule_out(table: np.ndarray, rows, leaves: range) -> None:
+    """Clear the bits of some leaves in the selected rows of a table."""
     bits = (1 << leaves.stop) - (1 << leaves.start)
-    for word in range(leaves.start // WORD_BITS, -(-leaves.stop // WORD_BITS)):
-        table[rows, word] &= np.uint64(~bits >> word * WORD_BITS & 2**WORD_BITS - 1)
+    for word in range(leaves.start // WORD_BITS, math.ceil(leaves.stop / WORD_BITS)):
+        table[rows, word] &= np.uint64((~bits >> (word * WORD_BITS)) & FULL_WORD)
 
 
 def _steps(rows: int) -> list[slice]:

@@ -85,6 +85,7 @@ class LogisticLearner:
     tolerance: float = 1e-12
 
     def fit(self, training: TrainingSet) -> Fit:
+        """Fit, and report the iterations used and whether the solver converged."""
         rows = training.rows.coalesce(training.task_count(min_rows=150_000))
         # MLlib averages the loss over the weights, which add up to the number of rows.
         fitted = LogisticRegression(
@@ -125,6 +126,7 @@ class BoostedLearner:
     seed: int = 42
 
     def fit(self, training: TrainingSet) -> Fit:
+        """Fit, and convert the trees to the stored form."""
         balance, layout = training.balance, training.preprocessor
         # Seeded row sampling is repeatable only if every row always has the same place.
         placed = training.rows.repartition(training.task_count(min_rows=15_000), "trans_num")

@@ -33,6 +33,7 @@ class Preprocessor:
 
     @classmethod
     def fit(cls, rows: DataFrame) -> "Preprocessor":
+        """Learn from rows with the eight features. Text values are laid out in code-point order."""
         numeric, text = concurrently(
             rows.sparkSession, lambda: _numeric_slots(rows), lambda: _text_slots(rows)
         )

@@ -32,6 +32,7 @@ class Term(NamedTuple):
     weight: float
 
     def of(self, x):
+        """The term's value at x, which may be a number or a column."""
         return (x - self.center) * self.weight / self.spread
 
 
@@ -81,6 +82,7 @@ class FraudModel:
 
     @property
     def features_read(self) -> set[str]:
+        """The features that can affect a score."""
         return {term.feature for term in self.terms if term.weight} | set(self.forest.inputs)
 
     def score(self) -> Column:

@@ -19,7 +19,10 @@ _MODEL = ["model_name"]
 
 
 def evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's confusion matrix, precision, recall, F1 and exact ranking areas."""
+    """Each model's confusion matrix, precision, recall, F1 and exact ranking areas.
+
+    The command `evaluate` runs this job on locations of your choice.
+    """
     return jobs.record_evaluation(data.prediction_log(spark, data_dir), new_workspace(spark, "runs"))
 
 
@@ -84,7 +87,10 @@ def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monotone_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fraud probability of each model's every score, by isotonic regression."""
+    """The fraud probability of each model's every score, by isotonic regression.
+
+    The command `calibrate` runs this job on locations of your choice.
+    """
     return jobs.fit_calibration(data.prediction_log(spark, data_dir), new_workspace(spark, "calibration"))
 
 
@@ -111,7 +117,10 @@ def approx_best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_label_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every prediction graded against its final label, after merging the reports in two loads."""
+    """Every prediction graded against its final label, after merging the reports in two loads.
+
+    The command `merge-reports` runs this job on locations of your choice.
+    """
     work = new_workspace(spark, "grading")
     jobs.start_grading(data.prediction_log(spark, data_dir), work)
     earlier, later = arrival_halves(read_input(spark, data_dir, "label_reports"))

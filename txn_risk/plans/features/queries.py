@@ -21,7 +21,10 @@ def transaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history's feature table, completed with the events that only the archived topic has."""
+    """The history's feature table, completed with the events that only the archived topic has.
+
+    The command `backfill` runs this job on locations of your choice.
+    """
     archive = read_input(spark, data_dir, "transaction_messages")
     return jobs.backfill_features(data.history(spark, data_dir), archive, new_workspace(spark, "features"))
 

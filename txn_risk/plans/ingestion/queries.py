@@ -18,7 +18,10 @@ from txn_risk.streaming.runner import StreamOptions
 
 
 def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restore the archived exports as CSV files, load that folder, and return the typed table."""
+    """Restore the archived exports as CSV files, load that folder, and return the typed table.
+
+    The command `load-exports` runs this job on locations of your choice.
+    """
     work = new_workspace(spark, "csv-ingest")
     restore_exports(read_input(spark, data_dir, "csv_lines"), f"{work}/exports")
     load_exports(spark, f"{work}/exports", work, StreamOptions(f"{work}/checkpoint"))
@@ -26,20 +29,29 @@ def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per payment: how often it was exported, and which of its fields break the scoring rules."""
+    """Per payment: how often it was exported, and which of its fields break the scoring rules.
+
+    The command `validate` runs this job on locations of your choice.
+    """
     checked = jobs.validate_history(data.history(spark, data_dir), new_workspace(spark, "validation"))
     return checked.select("trans_num", "copies", (F.col("errors") == "").alias("is_valid"), "errors")
 
 
 def history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history after the later exports have inserted new payments and restated known ones."""
+    """The history after the later exports have inserted new payments and restated known ones.
+
+    The command `merge-exports` runs this job on locations of your choice.
+    """
     work = new_workspace(spark, "history")
     jobs.start_history(data.history(spark, data_dir), work)
     return jobs.merge_exports(read_input(spark, data_dir, "csv_lines"), work)
 
 
 def publish_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish every valid payment as a keyed JSON event, and return the events as read back."""
+    """Publish every valid payment as a keyed JSON event, and return the events as read back.
+
+    The command `publish` runs this job on locations of your choice.
+    """
     work = new_workspace(spark, "publish")
     topic = FolderTopic(spark, f"{work}/transactions")
     jobs.publish_history(data.history(spark, data_dir), topic, work)
@@ -47,7 +59,10 @@ def publish_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_balanced_sample(spark: SparkSession, data_dir: str, count: int = 10, seed: int = 100) -> DataFrame:
-    """Publish a few held-out payments, half of them fraud, to exercise the real-time path."""
+    """Publish a few held-out payments, half of them fraud, to exercise the real-time path.
+
+    The command `publish-sample` runs this job on locations of your choice.
+    """
     held_out = read_history(spark, input_path(data_dir, "card_transactions"), "test")
     topic = FolderTopic(spark, f"{new_workspace(spark, 'sample')}/transactions")
     published = jobs.publish_sample(held_out, topic, count, seed)

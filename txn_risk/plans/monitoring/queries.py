@@ -19,7 +19,10 @@ ALLOWANCE_MINUTES = (1, 5, 10, 30, 60, 1440)
 
 
 def monitoring_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh the dashboard's tables, and return its single-number panels as one row."""
+    """Refresh the dashboard's tables, and return its single-number panels as one row.
+
+    The command `dashboard` runs this job on locations of your choice.
+    """
     output = new_workspace(spark, "dashboard")
     errors = read_input(spark, data_dir, "scoring_errors")
     jobs.refresh_dashboard(data.prediction_log(spark, data_dir), errors, output)
@@ -65,7 +68,10 @@ def active_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The periods in which errors, slow scoring or flagged payments exceeded 5% of the traffic."""
+    """The periods in which errors, slow scoring or flagged payments exceeded 5% of the traffic.
+
+    The command `alerts` runs this job on locations of your choice.
+    """
     errors = read_input(spark, data_dir, "scoring_errors")
     return jobs.write_alerts(data.prediction_log(spark, data_dir), errors, new_workspace(spark, "alerts"))
 
@@ -81,7 +87,10 @@ def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per event: was it scored as it should be, lost, scored twice, or never sent?"""
+    """Per event: was it scored as it should be, lost, scored twice, or never sent?
+
+    The command `reconcile` runs this job on locations of your choice.
+    """
     archive = read_input(spark, data_dir, "transaction_messages")
     log = data.prediction_log(spark, data_dir)
     return jobs.reconcile_deliveries(archive, log, new_workspace(spark, "reconciliation"))

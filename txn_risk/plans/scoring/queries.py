@@ -17,14 +17,20 @@ from txn_risk.sources.runs import METRIC_COLUMNS
 
 
 def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The candidate model's answer to every request, or the reasons why it was rejected."""
+    """The candidate model's answer to every request, or the reasons why it was rejected.
+
+    The command `score-requests` runs this job on locations of your choice.
+    """
     model = data.registry(spark, data_dir).load(CANDIDATE)
     requests = read_input(spark, data_dir, "scoring_requests")
     return answer_requests(requests, model, new_workspace(spark, "requests"))
 
 
 def score_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The candidate model's prediction for every valid payment, stored by day."""
+    """The candidate model's prediction for every valid payment, stored by day.
+
+    The command `score-history` runs this job on locations of your choice.
+    """
     model = data.registry(spark, data_dir).load(CANDIDATE)
     return score_payments(data.history(spark, data_dir), model, new_workspace(spark, "scores"))
 
@@ -45,7 +51,10 @@ def compare_registered_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def promote_candidate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every model's alias before and after the candidate has challenged the production model."""
+    """Every model's alias before and after the candidate has challenged the production model.
+
+    The command `promote` runs this job on locations of your choice.
+    """
     held_out = data.history(spark, data_dir, "test")
     decision = promote_if_better(held_out, data.registry(spark, data_dir), new_workspace(spark, "promotion"))
     return decision.drop("promoted")

@@ -25,13 +25,16 @@ from txn_risk.sources.inputs import input_path
 from txn_risk.sources.replay import arrival_halves
 from txn_risk.streaming import predictions, scoring, transactions
 from txn_risk.streaming.retraining import SelfUpdatingScorer
-from txn_risk.streaming.runner import StreamOptions, selecting
+from txn_risk.streaming.runner import StreamOptions, console_sink, selecting
 
 PLANNED_STOP = datetime(2025, 4, 17, 12)
 
 
 def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table that two ingest runs build, with more messages arriving between them."""
+    """The table that two ingest runs build, with more messages arriving between them.
+
+    The command `ingest` runs this job on locations of your choice.
+    """
     run = ArchiveRun(spark, data_dir)
     for arrivals in arrival_halves(run.archive("transaction_messages")):
         run.table("source").append(arrivals)
@@ -40,22 +43,31 @@ def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What became of every valid transaction message: kept, late or repeat."""
+    """What became of every valid transaction message: kept, late or repeat.
+
+    The command `stream-dedup` runs this job on locations of your choice.
+    """
     run = ArchiveRun(spark, data_dir)
     transactions.deduplicate(run.replayed_transactions(), run.topic("kept"), run.output, run.options)
     return run.table("dispositions").read().drop("arrived_at")
 
 
-def stream_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first feature event that the feature stream publishes for each event id."""
+def stream_features(spark: SparkSession, data_dir: str, console: bool = False) -> DataFrame:
+    """The first feature event that the feature stream publishes for each event id.
+
+    The command `stream-features` runs this job on locations of your choice.
+    """
     run = ArchiveRun(spark, data_dir)
-    sink = transactions.feature_topic_sink(run.topic("features"))
-    transactions.deliver_features(run.replayed_transactions(), run.output, run.options, sink)
+    sinks = [transactions.feature_topic_sink(run.topic("features")), *([console_sink()] if console else [])]
+    transactions.deliver_features(run.replayed_transactions(), run.output, run.options, *sinks)
     return _first_events(transactions.published_features(run.topic("features")))
 
 
 def stream_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first feature event per id in each of two sinks that one stream feeds."""
+    """The first feature event per id in each of two sinks that one stream feeds.
+
+    The command `stream-features --table` runs this job on locations of your choice.
+    """
     run = ArchiveRun(spark, data_dir)
     topic, table = run.topic("feature-topic"), run.table("feature-table")
     sinks = (transactions.feature_topic_sink(topic), table.append)
@@ -81,7 +93,10 @@ def stream_resume(spark: SparkSession, data_dir: str, stop_at: datetime = PLANNE
 
 
 def stream_transactions_to_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first prediction that the whole real-time path publishes for each event id."""
+    """The first prediction that the whole real-time path publishes for each event id.
+
+    The command `stream-predictions` runs this job on locations of your choice.
+    """
     run = ArchiveRun(spark, data_dir)
     model, sink = data.registry(spark, data_dir).load(CANDIDATE), run.topic("predictions")
     transactions.score_transactions(run.replayed_transactions(), model, sink, run.output, run.options)
@@ -90,7 +105,10 @@ def stream_transactions_to_predictions(spark: SparkSession, data_dir: str) -> Da
 
 
 def stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The candidate model's published prediction for every usable feature message."""
+    """The candidate model's published prediction for every usable feature message.
+
+    The command `stream-scoring` runs this job on locations of your choice.
+    """
     run = ArchiveRun(spark, data_dir)
     model, sink = data.registry(spark, data_dir).load(CANDIDATE), run.topic("predictions")
     scoring.score_features(run.stored_topic("feature_messages"), model, sink, run.output, run.options)
@@ -107,7 +125,10 @@ def stream_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_model_rollover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every usable feature message, scored by the model that was the newest when it was sent."""
+    """Every usable feature message, scored by the model that was the newest when it was sent.
+
+    The command `stream-rollover` runs this job on locations of your choice.
+    """
     run = ArchiveRun(spark, data_dir)
     source, registry = run.stored_topic("feature_messages"), input_path(data_dir, "model_registry")
     scoring.score_across_releases(spark, source, registry, run.output, run.options)
@@ -115,7 +136,10 @@ def stream_model_rollover(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every unusable message of the transaction and feature topics, with the reason."""
+    """Every unusable message of the transaction and feature topics, with the reason.
+
+    The command `stream-rejects` runs this job on locations of your choice.
+    """
     run = ArchiveRun(spark, data_dir)
     sources = map(run.stored_topic, ("transaction_messages", "feature_messages"))
     scoring.gather_rejects(*sources, run.output, run.options)
@@ -123,7 +147,10 @@ def stream_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_live_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's running counts by actual and predicted label, at the end of the stream."""
+    """Each model's running counts by actual and predicted label, at the end of the stream.
+
+    The command `stream-confusion` runs this job on locations of your choice.
+    """
     run = ArchiveRun(spark, data_dir)
     path = f"{run.output}/confusion"
     predictions.count_outcomes(run.stored_stream("prediction_log"), path, run.options)
@@ -131,7 +158,10 @@ def stream_live_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_hourly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's hourly volume, scores, mistakes and latency, from predictions that came on time."""
+    """Each model's hourly volume, scores, mistakes and latency, from predictions that came on time.
+
+    The command `stream-hourly` runs this job on locations of your choice.
+    """
     run = ArchiveRun(spark, data_dir)
     (log,), path = run.replay.interleave(run.archive("prediction_log")), f"{run.output}/hours"
     predictions.track_hours(log, path, run.options)
@@ -139,7 +169,10 @@ def stream_hourly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_prediction_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The one current prediction per event and model that the upserting stream ends up with."""
+    """The one current prediction per event and model that the upserting stream ends up with.
+
+    The command `stream-upsert` runs this job on locations of your choice.
+    """
     run = ArchiveRun(spark, data_dir)
     path = f"{run.output}/current"
     predictions.upsert_predictions(run.stored_stream("prediction_log"), path, run.options)
@@ -147,7 +180,10 @@ def stream_prediction_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_label_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each prediction graded by each fraud report that followed it within 30 days."""
+    """Each prediction graded by each fraud report that followed it within 30 days.
+
+    The command `stream-match` runs this job on locations of your choice.
+    """
     run = ArchiveRun(spark, data_dir)
     log, reports = run.replay.interleave(run.archive("prediction_log"), run.archive("label_reports"))
     predictions.match_reports(log, reports, run.output, run.options)
@@ -158,6 +194,7 @@ def stream_retrain_and_swap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every kept transaction message, scored by the model that had won the last trial before it.
 
     Scoring starts with the production model; `model_version` shows where a retrained one took over.
+    The command `stream-retrain` runs this job on locations of your choice.
     """
     run = ArchiveRun(spark, data_dir)
     archives = map(run.archive, ("transaction_messages", "label_reports"))

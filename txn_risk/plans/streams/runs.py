@@ -29,13 +29,16 @@ class ArchiveRun:
         return read_input(self.spark, self.data_dir, table)
 
     def stored_topic(self, table: str) -> FolderTopic:
+        """An archive of messages as a topic, in no particular order."""
         return FolderTopic(self.spark, input_path(self.data_dir, table))
 
     def stored_stream(self, table: str) -> DataFrame:
+        """Any archive as a stream, in no particular order."""
         path = input_path(self.data_dir, table)
         return stream_files(self.spark, path, INPUT_TABLES[table])
 
     def replayed_transactions(self) -> FolderTopic:
+        """The transaction messages as a topic, in arrival order."""
         self.replay.deliver(self.archive("transaction_messages"))
         return self.replay.topic
 

@@ -74,29 +74,42 @@ def fraud_caught_by_category(spark: SparkSession, data_dir: str, threshold: floa
 
 
 def tune_threshold_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The logistic model's scores on the latest fifth of the training set, and its best threshold."""
+    """The logistic model's scores on the latest fifth of the training set, and its best threshold.
+
+    The command `tune` runs this job on locations of your choice.
+    """
     return _tuned(spark, data_dir, LogisticLearner())
 
 
 def tune_threshold_boosted(spark: SparkSession, data_dir: str, learner: BoostedLearner = BoostedLearner()) -> DataFrame:
-    """The boosted model's scores on the latest fifth of the training set, and its best threshold."""
+    """The boosted model's scores on the latest fifth of the training set, and its best threshold.
+
+    The command `tune --learner boosted` runs this job on locations of your choice.
+    """
     return _tuned(spark, data_dir, learner)
 
 
 def train_evaluate_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and save the logistic model; return its held-out predictions and their quality."""
+    """Train and save the logistic model; return its held-out predictions and their quality.
+
+    The command `train` runs this job on locations of your choice.
+    """
     return _evaluated(spark, data_dir, LogisticLearner())
 
 
 def train_evaluate_boosted(spark: SparkSession, data_dir: str, learner: BoostedLearner = BoostedLearner()) -> DataFrame:
-    """Train and save the boosted model; return its held-out predictions and their quality."""
+    """Train and save the boosted model; return its held-out predictions and their quality.
+
+    The command `train --learner boosted` runs this job on locations of your choice.
+    """
     return _evaluated(spark, data_dir, learner)
 
 
 def tune_refit_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """From data to service: tune, refit and save a model, then load it and answer the requests.
 
-    `score_before_save` shows that saving and loading changed nothing.
+    `score_before_save` shows that saving and loading changed nothing. The commands `release` and
+    `score-requests` run the two halves, for either learner.
     """
     work = new_workspace(spark, "release")
     trained = jobs.tune_and_release(*_datasets(spark, data_dir), LogisticLearner(), work, "linear_release")
@@ -108,7 +121,10 @@ def tune_refit_release(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def register_boosted_model(spark: SparkSession, data_dir: str, learner: BoostedLearner = BoostedLearner()) -> DataFrame:
-    """Train the boosted model and register it as the candidate; return its stored tree nodes."""
+    """Train the boosted model and register it as the candidate; return its stored tree nodes.
+
+    The command `register` runs this job on locations of your choice.
+    """
     path = new_workspace(spark, "registry")
     train = data.history(spark, data_dir, "train")
     train_and_register(train, learner, data.registry(spark, data_dir), path)

@@ -15,7 +15,7 @@ from txn_risk.session import concurrently, materialize, new_workspace, small_tab
 from txn_risk.sources.runs import METRIC_COLUMNS
 
 QUICK_BOOSTING = BoostedLearner(trees=20)
-"""Enough trees for a first look. The full model is fitted by the queries with 'boosted' last."""
+"""Enough trees for a first look. `train_evaluate_boosted` fits the full model."""
 
 _BOTH_LEARNERS = (LogisticLearner(), QUICK_BOOSTING)
 

@@ -41,7 +41,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.split("[")[0] != "local":
+        if not _is_local(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="txn-risk-")
     if context.getCheckpointDir() is None:
@@ -80,10 +80,14 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
 def shuffle_width(spark: SparkSession) -> int:
     """Partition count for shuffles that adaptive execution cannot resize.
 
-    It is the session's own setting if one was made, and one partition per core otherwise.
+    It is the session's own setting if one was made, and otherwise one partition per core. A cluster
+    may still be starting its executors, so it gets no fewer than Spark's default.
     """
-    chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return int(chosen) if chosen else spark.sparkContext.defaultParallelism
+    setting = "spark.sql.shuffle.partitions"
+    if chosen := spark.conf.get(setting, None):
+        return int(chosen)
+    cores = spark.sparkContext.defaultParallelism
+    return cores if _is_local(spark) else max(cores, int(spark.conf.get(setting)))
 
 
 def small_table(spark: SparkSession, records: Iterable[Mapping], schema: StructType | str) -> DataFrame:
@@ -91,3 +95,7 @@ def small_table(spark: SparkSession, records: Iterable[Mapping], schema: StructT
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     table = pa.Table.from_pylist(list(records), to_arrow_schema(struct))
     return spark.createDataFrame(table, struct)
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.split("[")[0] == "local"

@@ -11,6 +11,9 @@ from txn_risk.session import small_table
 from txn_risk.sources.inputs import read_table
 from txn_risk.sources.tables import VersionedTable
 
+MAX_MODEL_PARTS = 1_000_000
+"""The most terms and nodes that a model may have, since it is sent to every executor."""
+
 
 @dataclass(frozen=True)
 class Registry:
@@ -28,6 +31,7 @@ class Registry:
         return cls(small_table(spark, [model.to_record() for model in models], MODEL_REGISTRY))
 
     def save(self, path: str) -> "Registry":
+        """Publish this registry as the next version at `path`, and return it as read back."""
         return Registry(VersionedTable(self.rows.sparkSession, path).replace(self.rows))
 
     def load(self, alias: str) -> FraudModel:
@@ -35,12 +39,15 @@ class Registry:
         return self._load_one(F.col("model_alias") == alias, f"alias {alias!r}")
 
     def load_version(self, version: int) -> FraudModel:
+        """A model by version, which also works after it has lost its alias."""
         return self._load_one(F.col("model_version") == version, f"version {version}")
 
     def load_all(self, condition: Column | None = None) -> list[FraudModel]:
         """All models, or those that meet a condition, oldest version first."""
         rows = self.rows if condition is None else self.rows.where(condition)
-        return sorted(map(FraudModel.from_record, rows.collect()), key=lambda model: model.version)
+        fits = F.size("terms") + F.size("nodes") <= MAX_MODEL_PARTS
+        checked = rows.withColumn("fits", F.assert_true(fits, f"a model has over {MAX_MODEL_PARTS} terms and nodes"))
+        return sorted(map(FraudModel.from_record, checked.collect()), key=lambda model: model.version)
 
     def last_version(self) -> int:
         return self.rows.agg(F.max("model_version")).first()[0] or 0

@@ -68,6 +68,7 @@ class _Releases:
         self.loaded: list[FraudModel] = []
 
     def needed_for(self, events: DataFrame) -> list[FraudModel]:
+        """The release in force when the first event was sent, and all up to the last event."""
         first, last = events.agg(F.min("msg_time"), F.max("msg_time")).first()
         if first is None:
             return []
