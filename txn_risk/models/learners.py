@@ -24,6 +24,9 @@ log = logging.getLogger(__name__)
 
 MAX_ROWS_PER_TASK = 2_000_000
 
+TREES_PER_CHECKPOINT = 4
+"""Every task carries the lineage of the trees since the last checkpoint, so it is kept short."""
+
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -142,6 +145,7 @@ class BoostedLearner:
             featureSubsetStrategy=str(float(self.column_sampling)),
             maxBins=self.bins,
             seed=self.seed,
+            checkpointInterval=TREES_PER_CHECKPOINT,
         ).fit(instances)
 
         def with_fitted_score(rows: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ _LATEST = (SCORE, DECISION, "decision_threshold", "model_alias", LABEL, "scored_
 def keep_log(predictions: Topic, output: str, options: StreamOptions) -> None:
     """Append a prediction topic to the table at `output`, which all monitoring jobs can read."""
     rows = log_rows(predictions.stream(options.batch_size))
-    run_stream(rows, options, AppendTable(rows.sparkSession, output).append)
+    run_stream(rows, options, AppendTable(rows.sparkSession, output).append, cache=False)
 
 
 def confusion_table(spark: SparkSession, path: str) -> UpsertTable:
@@ -89,7 +89,7 @@ def upsert_predictions(log: DataFrame, output: str, options: StreamOptions) -> N
         return _latest_deliveries(batch.withColumns(deliveries))
 
     table = current_predictions_table(log.sparkSession, output)
-    run_stream(log.select(*PREDICTION_KEY, *_LATEST), options, selecting(changes, table.upsert))
+    run_stream(log.select(*PREDICTION_KEY, *_LATEST), options, selecting(changes, table.upsert), cache=False)
 
 
 def match_reports(log: DataFrame, reports: DataFrame, output: str, options: StreamOptions) -> list:

@@ -2,7 +2,7 @@
 
 import threading
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 from functools import partial
 
@@ -27,20 +27,22 @@ class StreamOptions:
     """Keep running and poll this often, say '5 seconds'. By default, stop when nothing is left."""
 
 
-def run_stream(rows: DataFrame, options: StreamOptions, *sinks: Sink, mode: str = "append") -> list:
+def run_stream(rows: DataFrame, options: StreamOptions, *sinks: Sink, mode: str = "append", cache: bool = True) -> list:
     """Feed each micro-batch to all sinks, and return the latest progress reports.
 
     Spark records a batch as done only after all sinks have returned, and runs it again after a
     crash. Its load name stays the same, so sinks that had finished skip it and the others catch up.
+    `cache` may be turned off for a stream without state whose only sink reads each batch once.
     """
 
     def write(batch: DataFrame, number: int) -> None:
         spark = batch.sparkSession
         # The id belongs to the checkpoint, so streams that share an output never share a name.
         load = f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{number:08d}"
-        with cached(batch):
-            # State advances only if the batch is computed, even when every sink skips it.
-            batch.write.save(format="noop", mode="append")
+        with cached(batch) if cache else nullcontext():
+            if cache:
+                # State advances only if the batch is computed, even when every sink skips it.
+                batch.write.save(format="noop", mode="append")
             concurrently(spark, *[partial(sink, batch, load) for sink in sinks])
 
     settings = {

@@ -50,7 +50,7 @@ def gather_rejects(transactions: Topic, features: Topic, output: str, options: S
         msg.reject_records(stream).withColumn("source", F.lit(name)) for name, stream in checked.items()
     )
     table = AppendTable(first.sparkSession, f"{output}/rejects")
-    run_stream(first.unionByName(second), options, table.append)
+    run_stream(first.unionByName(second), options, table.append, cache=False)
 
 
 def _run(source: Topic, output: str, options: StreamOptions, sink: Sink) -> None:

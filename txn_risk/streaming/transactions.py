@@ -34,7 +34,7 @@ _BYTES = ("msg_key", "msg_value")
 def archive(source: Topic, output: str, options: StreamOptions) -> None:
     """Append every unread message, exactly as it is, to the table at `output`."""
     stream = source.stream(options.batch_size)
-    run_stream(stream, options, AppendTable(stream.sparkSession, output).append)
+    run_stream(stream, options, AppendTable(stream.sparkSession, output).append, cache=False)
 
 
 def ingest(source: Topic, output: str, options: StreamOptions) -> None:
