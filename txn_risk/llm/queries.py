@@ -10,10 +10,15 @@ from txn_risk.llm.decontamination import benchmark_matches
 from txn_risk.llm.documents import in_fold
 from txn_risk.llm.fingerprints import WORD
 from txn_risk.llm.language_id import LanguageLearner, identify_languages
+from txn_risk.llm.lm_scoring import score_documents
 from txn_risk.llm.packing import Packer
+from txn_risk.llm.ppm import PpmModel
+from txn_risk.llm.quality import CoTrainer
 from txn_risk.llm.simhash import near_copy_groups
+from txn_risk.llm.site_style_tree import extract_main_text
 from txn_risk.llm.substring_dedup import remove_repeats
 from txn_risk.llm.token_store import TokenStore
+from txn_risk.llm.unigrams import UnigramModel
 from txn_risk.session import new_workspace
 
 STORED_END_ID = 0
@@ -38,6 +43,19 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return trimmed.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_main_text(read_table(spark, data_dir, "pages"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability by PPM and by word counts. A seventh is held out of training."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(7, 2)
+    training = docs.where(~held_out)
+    scores = score_documents(docs, [UnigramModel(training), PpmModel(training)])
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that contains a benchmark item, once per item."""
     return benchmark_matches(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
@@ -64,6 +82,15 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probabilities of being well made and of being toxic, and whether to `keep` it."""
+    docs = read_table(spark, data_dir, "documents")
+    scores = CoTrainer().fit(docs, read_table(spark, data_dir, "labels"), ["quality", "toxic"]).score(docs)
+    good, toxic = F.col("quality_score") >= 0.5, F.col("toxic_score") > 0.5
+    decided = scores.withColumns({"is_quality": good, "is_toxic": toxic, "keep": good & ~toxic})
+    return decided.select("doc_id", "quality_score", "is_quality", "toxic_score", "is_toxic", "keep")
+
+
 def _crc32_of_ids(token_ids: Column) -> Column:
     def checksums(lists: pa.Array) -> pa.Array:
         ids, offsets = lists.values.to_numpy().astype("<i4", copy=False), lists.offsets.to_numpy()
