@@ -112,7 +112,7 @@ def _dominant_branch(elements: list[Element], mass: list[float]) -> list[bool]:
         best = max(children[story], key=total.__getitem__)
         beside = [elements[at] for at in children[story] if total[at] > 0 and at != best]
         continued = any(_continues(other, elements[best]) for other in beside)
-        if elements[best].tag in FLOW or total[best] <= DOMINANT_SHARE * total[story] or continued:
+        if elements[best].tag in FLOW - {"tr"} or total[best] <= DOMINANT_SHARE * total[story] or continued:
             break
         story = best
     return [at == story for at in range(len(elements))]
