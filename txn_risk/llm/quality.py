@@ -180,7 +180,7 @@ def _fit_label(views: list[Features], taught: np.ndarray, calibrating: np.ndarra
         training = ~calibrating & np.isfinite(answers)
         examples = view.subset(training)
         features = _telling_features(examples, answers[training])
-        raw = ViewClassifier(features, _logistic(examples.matrix(features), answers[training]))
+        raw = ViewClassifier(features, _weights(examples.matrix(features), answers[training]))
         logits = raw.logits(view.subset(held))
         slope, shift = _logistic(logits[:, None], targets, prior=1.0)
         classifiers.append(ViewClassifier(features, np.append(slope * raw.weights[:-1], slope * raw.weights[-1] + shift)))
@@ -207,11 +207,21 @@ def _telling_features(examples: Features, answers: np.ndarray) -> np.ndarray:
     return seen[np.argsort(-strength, kind="stable")[:wanted]]
 
 
+def _weights(present: np.ndarray, answers: np.ndarray) -> np.ndarray:
+    """Logistic weights for features scaled by their log-count ratios (Wang and Manning, 2012).
+
+    The scaling lets a rare feature that occurs in only one class decide a document on its own.
+    """
+    rates = [(present[answers == value].sum(axis=0) + 1) / (np.sum(answers == value) + 2) for value in (0, 1)]
+    scales = np.log(rates[1] / (1 - rates[1])) - np.log(rates[0] / (1 - rates[0]))
+    return _logistic(present * scales, answers) * np.append(scales, 1)
+
+
 def _logistic(inputs: np.ndarray, targets: np.ndarray, prior: float = 0.0) -> np.ndarray:
     """Logistic weights, the intercept last, by damped Newton steps with a pull towards `prior`."""
     inputs = np.column_stack([inputs, np.ones(len(inputs))])
     centre = np.append(np.full(inputs.shape[1] - 1, prior), 0.0)
-    pull = np.append(np.full(inputs.shape[1] - 1, 0.5), 0.05)
+    pull = np.append(np.ones(inputs.shape[1] - 1), 0.05)
 
     def loss(weights):
         logits = inputs @ weights

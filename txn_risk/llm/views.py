@@ -15,6 +15,7 @@ from txn_risk.llm.batches import GOLDEN, Words, coded, flat_bytes, mixed, ranges
 
 FEATURE_BITS = 22
 STEPS_PER_DOUBLING = 4
+STEM_BYTES = (3, 4, 5, 6, 7)
 SHAPE_SHARES = (1 / 64, 1 / 16, 1 / 8, 1 / 4, 1 / 2)
 
 
@@ -63,10 +64,11 @@ def both_views(batch: pa.Array, metadata: pa.Array) -> tuple[Features, Features]
 
 
 def _content(words: Words) -> Features:
-    """Which words occur, how common each shape of word is, and how often a word repeats the one before."""
+    """Which words and stems occur, how common each shape of word is, and how often a word follows itself."""
     size, counts = len(words.counts), words.counts
     rows = np.repeat(np.arange(size), counts)
-    codes, hashes = coded(pc.ascii_lower(words.array().view(pa.large_string())))
+    lowered = pc.ascii_lower(words.array().view(pa.large_string()))
+    codes, hashes = coded(lowered)
     stutters = rows[1:][(codes[1:] == codes[:-1]) & (rows[1:] == rows[:-1])]
 
     classes = np.arange(256)
@@ -78,7 +80,19 @@ def _content(words: Words) -> Features:
     shape_rows, shapes = np.divmod(pairs, 2**17)
     reached = np.searchsorted(SHAPE_SHARES, (n - 1) / counts[shape_rows], "right")
     shape_steps = np.repeat(shapes, reached) * len(SHAPE_SHARES) + ranges(np.zeros_like(reached), reached)
-    return Features.of(size, [(rows, hashes), (np.repeat(shape_rows, reached), shape_steps)])
+    return Features.of(size, [(rows, hashes), (np.repeat(shape_rows, reached), shape_steps), *_stems(lowered, rows)])
+
+
+def _stems(words: pa.Array, rows: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The beginnings of the words, which inflection and trailing punctuation leave alone."""
+    data, bounds = flat_bytes(words)
+    padded = np.append(data, np.zeros(8, np.uint8))
+    first_eight = np.ndarray(len(data), ">u8", padded, strides=1)[bounds[:-1]].astype(np.uint64)
+    stems = []
+    for length in STEM_BYTES:
+        long_enough = np.flatnonzero(np.diff(bounds) > length)
+        stems.append((rows[long_enough], first_eight[long_enough] >> np.uint64(64 - 8 * length)))
+    return stems
 
 
 def _metadata(batch: pa.Array, words: Words, metadata: pa.Array) -> Features:
