@@ -58,10 +58,9 @@ def without_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     trimmed = remove_repeats(docs, window).where(~changed | (F.col("n_removed") < F.col("n_words")))
     others = F.struct(*[named(name) for name in docs.columns if name != "text"])
     rest = docs.select(F.col("doc_id").cast("long"), others.alias("rest"), F.col("text").isNotNull().alias("has_text"))
-    updated = {
-        "text": F.when(F.col("has_text"), F.col("text")),
-        "n_chars": F.when(changed, F.length("text")).otherwise(F.col("rest")["n_chars"]),
-    }
+    updated = {"text": F.when(F.col("has_text"), F.col("text"))}
+    if "n_chars" in docs.columns:
+        updated["n_chars"] = F.when(changed, F.length("text")).otherwise(F.col("rest.n_chars"))
     joined = trimmed.join(rest.hint("shuffle_hash"), "doc_id")
     return joined.select(*[updated.get(name, F.col("rest")[name]).alias(name) for name in docs.columns])
 
