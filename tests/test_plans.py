@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from txn_risk.operators.messages import accepted, checked_transaction_messages
 from txn_risk.operators.predictions import current_predictions
@@ -48,3 +49,11 @@ def test_the_review_queue_is_cut_before_its_shuffle(spark, data_dir):
 def test_windows_run_within_slices_or_over_their_totals(spark, data_dir, name):
     windows = re.findall(r"- Window .*", plan_of(all_queries()[name](spark, data_dir), "simple"))
     assert windows and all("slice_no" in window for window in windows)
+
+
+@pytest.mark.parametrize("name", ["threshold_curve", "union_shuffle"])
+def test_each_slice_keeps_a_task_of_its_own_and_only_totals_are_broadcast(spark, data_dir, many_partitions, name):
+    result = all_queries()[name](spark, data_dir)
+    assert re.findall(r"BroadcastHashJoin .*, (\w+, Build\w+)", plan_of(result, "simple")) == ["LeftOuter, BuildRight"]
+    sizes = [row[1] for row in result.checkpoint().groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 2 * min(sizes)

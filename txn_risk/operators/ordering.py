@@ -2,8 +2,8 @@
 
 A window sorts each of its groups in one task, and here a group is often a whole table: all rows of
 a model, or the entire training set. So the rows are first cut into consecutive slices of similar
-size. Each slice is scanned on its own, starting from what the slices before it add up to. Only one
-row per slice and group is ever brought together.
+size. Each slice is scanned on its own, starting from what the slices before it add up to. Only a
+group that crosses a slice's edge needs such a start, so at most two rows per slice are broadcast.
 
 Group keys must not be null, and the order must have no ties within a group.
 """
@@ -42,15 +42,18 @@ def running_sums(
             *keys,
             SLICE,
             *[F.sum(name).over(_before(keys, [SLICE])).alias(f"running_{name}") for name in columns],
-            *[F.sum(name).over(_whole(keys)).alias(f"total_{name}") for name in columns],
+            *[F.sum(name).over(_whole(keys, [SLICE])).alias(f"total_{name}") for name in columns],
+            F.count("*").over(_whole(keys, [SLICE])).alias("slices"),
         )
     )
     so_far = _ordered([*keys, SLICE], order).rowsBetween(Window.unboundedPreceding, 0)
-    running = {
-        f"running_{name}": F.coalesce(f"running_{name}", F.lit(0)) + F.sum(name).over(so_far)
+    running = {f"running_{name}": F.zeroifnull(f"running_{name}") + F.sum(name).over(so_far) for name in columns}
+    totals = {
+        f"total_{name}": F.coalesce(f"total_{name}", F.sum(name).over(_whole([*keys, SLICE], order)))
         for name in columns
     }
-    return slices.join(carried, [*keys, SLICE]).withColumns(running).drop(SLICE)
+    started = _with_carried(slices, carried.where("slices > 1").drop("slices"), keys)
+    return started.withColumns(running | totals).drop(SLICE)
 
 
 def numbered(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
@@ -68,7 +71,7 @@ def preceding_max(rows: DataFrame, order: Order, column: str, name: str) -> Data
         .select(SLICE, F.max(column).over(_before([], [SLICE])).alias(name))
     )
     in_slice = F.max(column).over(_before([SLICE], order))
-    return slices.join(carried, SLICE).withColumn(name, F.greatest(name, in_slice)).drop(SLICE)
+    return _with_carried(slices, carried, []).withColumn(name, F.greatest(name, in_slice)).drop(SLICE)
 
 
 def with_rank_in(rows: DataFrame, array: str, value: str, longest: int, name: str) -> DataFrame:
@@ -84,6 +87,12 @@ def with_rank_in(rows: DataFrame, array: str, value: str, longest: int, name: st
     return rows
 
 
+def _with_carried(slices: DataFrame, carried: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give every slice a task of its own, which hashing their numbers would not, and its starting values."""
+    placed = slices.repartitionById(max(1, slices.rdd.getNumPartitions()), SLICE)
+    return placed.join(F.broadcast(carried), [*keys, SLICE], "left")
+
+
 def _ordered(keys: Sequence[str], order: Order) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order)
 
@@ -92,5 +101,5 @@ def _before(keys: Sequence[str], order: Order) -> WindowSpec:
     return _ordered(keys, order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _whole(keys: Sequence[str]) -> WindowSpec:
-    return _ordered(keys, [SLICE]).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+def _whole(keys: Sequence[str], order: Order) -> WindowSpec:
+    return _ordered(keys, order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
