@@ -5,6 +5,7 @@ import math
 import random
 
 from tests.support import assert_same_rows
+from txn_risk.functions.payloads import MAX_NESTING
 from txn_risk.operators.messages import decode, decode_published, encode
 from txn_risk.schemas import ddl
 
@@ -16,6 +17,7 @@ VALUES = [
     *["true", "false", "null", "[]", "[1]", "{}", '{"amt": 2}', '{"checksum_mark": 0}'],
     *['""', '" "', '"4.5"', '"5"', '"true"', '"NaN"', '"{}"', '"12e34"', '"caf\\u00e9 \\"\\n"', '"😀"'],
     *["01", "+1", "1.", ".5", "1x", "nan", "True", "'a'", '"\\x"', '"\t"', "[1,]", "{a: 1}", "", "-"],
+    *["+INF", "-INF", "+Infinity", "[-INF]", '"+INF"', '"\\" -INF"'],
 ]
 
 
@@ -54,6 +56,18 @@ def test_each_field_is_judged_by_its_own_json_type(spark):
     assert_decodes_like_python(spark, payloads)
 
 
+def test_long_numbers_and_deep_lists_in_unknown_fields_do_not_matter(spark):
+    values = ["9" * 1200, "[" * 999 + "]" * 999]
+    assert_decodes_like_python(spark, [f'{{"amt": 1, "{name}": {value}}}' for name in ("x", "category") for value in values])
+
+
+def test_nesting_at_and_beyond_the_limit_stops_no_job(spark):
+    depths = (MAX_NESTING - 1, 100_000)
+    payloads = [(f'{{"amt": 1, "{name}": {"[" * n}{"]" * n}}}',) for name in ("x", "category") for n in depths]
+    decoded = decode(spark.createDataFrame(payloads, "payload string"), "payload", FIELDS)
+    assert [(row.is_malformed, row.amt) for row in decoded.collect()] == [(False, 1.0), (True, None)] * 2
+
+
 def test_the_last_of_a_repeated_name_counts(spark):
     some = ["5", '"x"', "null", "2.5", "[]"]
     payloads = [f'{{"{name}": {a}, "{name}": {b}}}' for name in FIELDS for a in some for b in some]

@@ -15,10 +15,16 @@ from pyspark.sql import functions as F
 from txn_risk.functions.binding import using
 from txn_risk.schemas import ddl
 
+# A payload beyond these limits counts as malformed. Without them, one message could stall or crash a task.
+MAX_NUMBER_LENGTH = 20_000
+MAX_NESTING = 1500
+
 _MARK = "checksum_mark"
 _STRICT = {
     "allowSingleQuotes": "false",
     "maxStringLen": str(2**31 - 1),
+    "maxNumLen": str(MAX_NUMBER_LENGTH),
+    "maxNestingDepth": str(MAX_NESTING + 2),
     "columnNameOfCorruptRecord": "faulty",
 }
 _UTC_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"}
@@ -26,6 +32,8 @@ _UTC_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"}
 # Text that `from_json` may have made from an object, a list, a boolean or a number.
 _MAYBE_NOT_TEXT = r'\A(?:[\[{"]|(?:true|false|NaN|-?Infinity|-?[\d.]++(?:[eE][+-]?\d++)?)\z)'
 
+_QUOTED = r'"(?:[^"\\]++|\\.)*+"'
+
 _VARIANT_TYPES = {"string": "STRING", "int": "BIGINT", "bigint": "BIGINT", "double": "BIGINT|DECIMAL|DOUBLE"}
 
 
@@ -37,7 +45,7 @@ def decode_payload(payload: Column, fields: Mapping[str, str]) -> Column:
     """
     checksum = F.xxhash64(payload)
     mark = F.concat(F.lit(f'{{"{_MARK}":'), checksum, F.lit("}"))
-    text = F.try_validate_utf8(payload.cast("string"))
+    text = using(F.try_validate_utf8(payload.cast("string")), lambda valid: F.when(~_has_odd_infinity(valid), valid))
     listed = F.concat(F.lit("["), mark, F.lit(","), text, F.lit(","), mark, F.lit("]"))
 
     def settled(quick: Column) -> Column:
@@ -59,6 +67,12 @@ def decode_own_payload(payload: Column, fields: Mapping[str, str]) -> Column:
     return F.from_json(payload.cast("string"), ddl(fields), {**_STRICT, **_UTC_TIMES})
 
 
+def _has_odd_infinity(text: Column) -> Column:
+    """Spark's parser also takes +INF, -INF and +Infinity for numbers."""
+    is_suspect = text.contains("INF") | text.contains("+Inf")
+    return is_suspect & F.regexp_replace(text, _QUOTED, "").rlike(r"INF|\+Inf")
+
+
 def _list_of(fields: Mapping[str, str]) -> str:
     return f"array<struct<{ddl({**fields, _MARK: 'bigint'})}>>"
 
@@ -86,4 +100,7 @@ def _read_carefully(listed: Column, checksum: Column, fields: Mapping[str, str])
 
 
 def _typed_variant(value: Column, kind: str) -> Column:
-    return F.when(F.schema_of_variant(value).rlike(f"^({_VARIANT_TYPES[kind]})"), value.try_cast(kind))
+    # Lists and objects are ruled out first: describing a deeply nested one would overflow the stack.
+    is_scalar = value.try_cast("array<int>").isNull() & value.try_cast("map<string, int>").isNull()
+    json_type = F.when(is_scalar, F.schema_of_variant(value))
+    return F.when(json_type.rlike(f"^({_VARIANT_TYPES[kind]})"), value.try_cast(kind))
