@@ -47,6 +47,16 @@ def test_quoting_and_field_counts(spark):
     assert {row.line_text: (row.category, row.errors) for row in parsed} == cases
 
 
+def test_files_and_archived_lines_agree_on_byte_order_marks_and_carriage_returns(spark, tmp_path):
+    texts = ["\ufeff" + ",".join(COLUMNS), line("a"), line("b", category='"x\ry"')]
+    lines = archived(spark, one=texts)
+    restore_exports(lines, f"{tmp_path}/restored")
+    (tmp_path / "windows.csv").write_bytes("\r\n".join([*texts, ""]).encode())
+    for source in (lines, read_lines(spark, tmp_path / "restored"), read_lines(spark, tmp_path / "windows.csv")):
+        parsed = parse_exports(source).select("trans_num", "category", "is_fraud", "errors")
+        assert_same_rows(parsed, [("a", "books", 0, ""), ("b", "x\ry", 0, "")])
+
+
 def test_only_plainly_written_numbers_count(spark):
     amounts = {"1e2": 100.0, "+.5": 0.5, "7.": 7.0, '"3"': 3.0, " 3": None, "3d": None, "NaN": None, "0x1p3": None}
     labels = {"+1": 1, "-1": -1, "007": 7, "1.0": None, "2147483648": None, "": None, "true": None}

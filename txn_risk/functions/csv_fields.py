@@ -23,7 +23,8 @@ def header_layout(header: Column, names: Iterable[str]) -> Column:
         places = F.transform(F.lit(list(names)), lambda name: F.array_position(found, name).cast("int") - 1)
         return F.struct(F.array_size(found).alias("width"), places.alias("places"))
 
-    return using(F.transform(_split(header), _unquote), layout)
+    without_byte_order_mark = F.regexp_replace(header, r"\A\uFEFF", "")
+    return using(F.transform(_split(without_byte_order_mark), _unquote), layout)
 
 
 def decode_line(line: Column, layout: Column, fields: Mapping[str, str]) -> Column:

@@ -70,6 +70,8 @@ def apply_statements(history: DataFrame, statements: DataFrame) -> DataFrame:
 
 def _headers(lines: DataFrame, source: str) -> DataFrame:
     """Per file, which line is the header and where it puts each known column."""
+    if source == "part":
+        lines = lines.where(F.col("line_no.block_start") == 0)
     first = lines.groupBy(source).agg(F.min(F.struct("line_no", "line_text")).alias("header"))
     layout = header_layout(F.col("header.line_text"), HISTORY_FIELDS)
     return first.select(source, F.col("header.line_no").alias("header_no"), layout.alias("layout"))

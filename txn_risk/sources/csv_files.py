@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from txn_risk.session import materialize
 from txn_risk.sources.files import Folder
+from txn_risk.sources.inputs import ANY_FILE_AGE
 
 LINES_PER_PART = 500_000
 
@@ -26,8 +27,7 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None =
     reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # Exports are often copied in with their original dates, and must not be skipped as too old.
-    return _lines(reader.option("maxFileAge", "36500d"), Folder(spark, folder))
+    return _lines(reader.option("maxFileAge", ANY_FILE_AGE), Folder(spark, folder))
 
 
 def with_line_order(lines: DataFrame) -> DataFrame:
@@ -61,9 +61,10 @@ def _lines(reader, source: Folder) -> DataFrame:
     if source.names(f"{_EXPORT}="):
         reader = reader.schema(f"value string, {_EXPORT} string, part_no string")
         file_name = F.coalesce(F.url_decode(_EXPORT), F.lit(""))
-    return reader.text(source.path).select(
+    # A carriage return ends a line only before a line feed; alone, it may stand in a quoted field.
+    return reader.text(source.path, lineSep="\n").select(
         file_name.alias("file_name"),
         F.col("_metadata.file_path").alias("part"),
         F.col("_metadata.file_block_start").alias("block_start"),
-        F.col("value").alias("line_text"),
+        F.regexp_replace("value", r"\r\z", "").alias("line_text"),
     )

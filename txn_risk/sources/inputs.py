@@ -9,7 +9,8 @@ from txn_risk.schemas import INPUT_TABLES
 from txn_risk.sources.files import Folder
 from txn_risk.sources.tables import current_path
 
-MIN_FILES_PER_BATCH = 64
+ANY_FILE_AGE = "36500d"
+"""Files are often copied in with their original dates. By default Spark would skip those over a week old."""
 
 
 def input_path(data_dir: str, table: str) -> str:
@@ -31,16 +32,16 @@ def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 def stream_files(
     spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A Parquet folder, or a single file, as a stream that reads the oldest files first.
+    """A Parquet folder, or a single file, as a stream.
 
-    By default a micro-batch takes enough files to give every core one.
+    The files of one write have no order, so by default a micro-batch takes all that are unread. Give
+    `files_per_batch` only where older files hold earlier rows, as in a replay, or where order does not matter.
     """
     source = Folder(spark, path)
-    limit = files_per_batch or max(MIN_FILES_PER_BATCH, spark.sparkContext.defaultParallelism)
-    # Files left over from a cached listing would make some batches smaller than asked for.
-    reader = spark.readStream.schema(schema).options(
-        recursiveFileLookup=True, maxFilesPerTrigger=limit, maxCachedFiles=0
-    )
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge=ANY_FILE_AGE)
+    if files_per_batch:
+        # Files left over from a cached listing would make some batches smaller than asked for.
+        reader = reader.options(maxFilesPerTrigger=files_per_batch, maxCachedFiles=0)
     # A file stream accepts a folder or a pattern, so a single file is named by a pattern.
     as_pattern = re.sub(r"[^/]+$", r"{\g<0>}", source.path)
     return reader.parquet(as_pattern if source.is_file() else source.path)
