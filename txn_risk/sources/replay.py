@@ -4,9 +4,11 @@ An archive is stored in no particular order, but deduplication and watermarks de
 stream reads the oldest files first, so the rows are sorted into files that are dated in sequence.
 """
 
+import itertools
 import math
 import time
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,20 +22,20 @@ from txn_risk.sources.tables import publishing
 from txn_risk.sources.topics import FolderTopic
 
 ROWS_PER_FILE = 200_000
-MAX_FILES_PER_BATCH = 64
+DATING_THREADS = 32
 
 
 class Replay:
     """A folder from which a stream receives archived rows in arrival order.
 
-    It is read `files_per_batch` files at a time, so a micro-batch has a fixed greatest size however
-    large the archive is.
+    A micro-batch takes one file per core, so it grows with the cluster and not with the archive. On storage
+    whose file times cannot be set, it takes all unread files instead, which gives the same results.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.folder = Folder(spark, path)
         self.path = self.folder.path
-        self.files_per_batch = min(spark.sparkContext.defaultParallelism, MAX_FILES_PER_BATCH)
+        self.files_per_batch = spark.sparkContext.defaultParallelism
 
     @property
     def topic(self) -> FolderTopic:
@@ -42,12 +44,14 @@ class Replay:
 
     def deliver(self, rows: DataFrame, order: Sequence[str] = ARRIVAL_ORDER, min_batches: int = 2) -> None:
         """Make `rows` available behind everything delivered so far."""
-        files = max(min_batches * self.files_per_batch, math.ceil(rows.count() / ROWS_PER_FILE))
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        files = max(min_batches * cores, math.ceil(rows.count() / ROWS_PER_FILE))
         earlier = self.folder.names("delivery=")
         clock = max([int(time.time() * 1000), *map(self._last_stamp, earlier)])
         with publishing(self.folder, f"delivery={len(earlier) + 1}") as path:
             rows.repartitionByRange(files, *order).write.parquet(path)
-            _date_in_sequence(Folder(rows.sparkSession, path), after=clock)
+            if not _date_in_sequence(Folder(rows.sparkSession, path), after=clock):
+                self.files_per_batch = None
 
     def interleave(self, *tables: DataFrame, min_batches: int = 2) -> list[DataFrame]:
         """Deliver stored tables along one shared `arrived_at` clock, and return a stream of each."""
@@ -76,9 +80,12 @@ def _parts(files: Folder) -> list[str]:
     return sorted(files.names("part-"), key=lambda name: int(name.split("-")[1]))
 
 
-def _date_in_sequence(files: Folder, after: int) -> None:
-    """Date the files whole seconds apart, which is all that some file systems keep."""
-    for second, name in enumerate(_parts(files), start=after // 1000 + 1):
+def _date_in_sequence(files: Folder, after: int) -> bool:
+    """Date the files whole seconds apart, which is all that some file systems keep. False if they cannot be."""
+
+    def date(name: str, second: int) -> bool:
         files.stamp(name, second * 1000)
-        if files.modified_at(name) != second * 1000:
-            raise OSError(f"a replay needs settable file times, which {files.path} does not have")
+        return files.modified_at(name) == second * 1000
+
+    with ThreadPoolExecutor(DATING_THREADS) as pool:
+        return all(pool.map(date, _parts(files), itertools.count(after // 1000 + 1)))
