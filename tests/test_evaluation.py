@@ -92,11 +92,17 @@ def test_summaries_stay_small_and_accurate_however_scores_crowd(spark, tmp_path)
         assert best[name].f1 == pytest.approx(exact, abs=0.002)
 
 
-def test_summaries_of_separate_runs_can_be_added(spark, tmp_path):
-    rows = scored(spark, m=random_pairs(500, 2))
-    is_early = F.col("scored_at") < "2025-03-11"
-    parts = [jobs.summarise_scores(rows.where(days), tmp_path) for days in (is_early, ~is_early)]
-    assert_same_rows(parts[0].unionByName(parts[1]), jobs.summarise_scores(rows, tmp_path))
+def test_summaries_of_separate_runs_keep_every_day_and_stay_accurate(spark, tmp_path):
+    # The first two days' scores are all low, so their cuts do not suit the later ones.
+    pairs = [(score / 50 if n % 5 < 2 else score, label) for n, (score, label) in enumerate(random_pairs(2000, 2))]
+    rows, is_early = scored(spark, m=pairs), F.col("scored_at") < "2025-03-11"
+    scores, labels = map(np.array, zip(*pairs))
+    jobs.summarise_scores(rows.where(is_early), tmp_path)
+    for days in (~is_early, is_early):
+        found = score_summaries.estimated_areas(jobs.summarise_scores(rows.where(days), tmp_path)).first()
+        assert (found.frauds, found.frauds + found.legitimate) == (labels.sum(), len(labels))
+        assert found.roc_auc == pytest.approx(brute_force.roc_auc(scores, labels), abs=0.001)
+        assert found.average_precision == pytest.approx(brute_force.average_precision(scores, labels), abs=0.006)
 
 
 def test_estimates_on_the_prediction_log(spark, data_dir):

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txn_risk.functions.times import day_of
 from txn_risk.operators import calibration, delivery, labels, monitoring, score_summaries
 from txn_risk.operators.evaluation import METRICS, evaluate
 from txn_risk.operators.messages import accepted, checked_transaction_messages
@@ -10,7 +11,7 @@ from txn_risk.operators.predictions import current_predictions, labelled_predict
 from txn_risk.schemas import LABEL, SCORE
 from txn_risk.session import cached, concurrently, materialize
 from txn_risk.sources.runs import RunTable
-from txn_risk.sources.tables import AppendTable, VersionedTable
+from txn_risk.sources.tables import AppendTable, PartitionedTable, VersionedTable
 
 DASHBOARD_PANELS = ("figures", "volume")
 
@@ -46,19 +47,29 @@ def record_evaluation(log: DataFrame, path: str) -> DataFrame:
 
 
 def summarise_scores(log: DataFrame, output: str) -> DataFrame:
-    """Store a bounded summary per model and day in `output/summaries`, and return it.
+    """Store a bounded summary per model and day in `output/summaries`, and return those of all days so far.
 
-    The bins are chosen on the first run and kept in `output/cuts`, so that the summaries of later
-    runs can be added to earlier ones.
+    A run replaces only the days that `log` has. Days add up because they share their bins. If new frauds
+    crowd into a bin, all days are binned anew from `output/scores`, which nothing else reads.
     """
     spark = log.sparkSession
-    predictions = materialize(labelled_predictions(log).select("model_name", "scored_at", SCORE, LABEL))
-    stored = VersionedTable(spark, f"{output}/cuts")
-    cuts = score_summaries.score_cuts(predictions)
+    scores = materialize(labelled_predictions(log).select("model_name", day_of("scored_at").alias("day"), SCORE, LABEL))
+    kept, stored = PartitionedTable(spark, f"{output}/scores", "day"), VersionedTable(spark, f"{output}/summaries")
+    kept.replace_partitions(scores)
+
+    summaries = None
     if stored.versions():
-        cuts = stored.read().unionByName(cuts.join(stored.read(), "model_name", "left_anti"))
-    summaries = score_summaries.daily_summaries(predictions, stored.replace(cuts))
-    return VersionedTable(spark, f"{output}/summaries").replace(summaries)
+        cuts, earlier = (spark.read.parquet(f"{stored.path_of()}/{name}") for name in ("cuts", "bins"))
+        other_days = earlier.join(scores.select("day").distinct(), "day", "left_anti")
+        summaries = materialize(score_summaries.daily_summaries(scores, cuts).unionByName(other_days))
+        scores = kept.read(scores.schema)
+    if summaries is None or score_summaries.has_crowded_bin(summaries):
+        cuts = materialize(score_summaries.score_cuts(scores))
+        summaries = score_summaries.daily_summaries(scores, cuts)
+    with stored.next_version() as path:
+        cuts.write.parquet(f"{path}/cuts")
+        summaries.write.parquet(f"{path}/bins")
+    return spark.read.parquet(f"{stored.path_of()}/bins")
 
 
 def fit_calibration(log: DataFrame, path: str) -> DataFrame:

@@ -32,7 +32,7 @@ def score_payments(history: DataFrame, model: Scorer, output: str, dates: Sequen
     table = PartitionedTable(spark, f"{output}/predictions", "transaction_date")
     concurrently(
         spark,
-        lambda: table.replace_partitions(scored),
+        lambda: table.replace_partitions(scored, dates),
         lambda: quarantine(history, f"{output}/quarantine"),
     )
     return table.read(scored.schema).select(*scored.columns)

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from txn_risk.functions.metrics import share
 from txn_risk.functions.quantiles import approx_quantiles
-from txn_risk.functions.times import day_of
 from txn_risk.operators.evaluation import CLASSES, class_counts, ranking_areas, sums
 from txn_risk.operators.joins import join_lookup
 from txn_risk.operators.ordering import with_rank_in
 from txn_risk.schemas import LABEL, SCORE
 
 FRAUD_QUANTILES = 2048
+CROWDED_SHARE = 1.5 / FRAUD_QUANTILES
 
 
 def score_cuts(predictions: DataFrame, quantiles: int = FRAUD_QUANTILES) -> DataFrame:
@@ -29,9 +29,8 @@ def score_cuts(predictions: DataFrame, quantiles: int = FRAUD_QUANTILES) -> Data
     return frauds.groupBy("model_name").agg(F.array_distinct(cuts).alias("cuts"))
 
 
-def daily_summaries(predictions: DataFrame, cuts: DataFrame) -> DataFrame:
-    """Class counts and lowest score per model, day and bin. Days with the same cuts add up."""
-    scores = predictions.select("model_name", day_of("scored_at").alias("day"), SCORE, LABEL)
+def daily_summaries(scores: DataFrame, cuts: DataFrame) -> DataFrame:
+    """Class counts and lowest score per model, `day` and bin. Days with the same cuts add up."""
     with_cuts = join_lookup(scores, cuts, ["model_name"], ["day", SCORE], "left")
     ranked = with_rank_in(with_cuts, "cuts", SCORE, FRAUD_QUANTILES + 1, "cuts_reached")
     on_a_cut = F.get("cuts", F.col("cuts_reached") - 1).eqNullSafe(F.col(SCORE))
@@ -41,6 +40,12 @@ def daily_summaries(predictions: DataFrame, cuts: DataFrame) -> DataFrame:
     )
 
 
+def has_crowded_bin(summaries: DataFrame) -> bool:
+    """Whether some model has so many frauds between two cuts that the error bounds would grow by over half."""
+    between_cuts = _swept(summaries).where(F.col("bin_no") % 2 == 0)
+    return not between_cuts.where(F.col("frauds") > CROWDED_SHARE * F.col("total_frauds")).isEmpty()
+
+
 def estimated_areas(summaries: DataFrame) -> DataFrame:
     """Per model, exact class counts and estimated ranking areas over the given days."""
     return _swept(summaries).groupBy("model_name").agg(*sums(*CLASSES), *ranking_areas())

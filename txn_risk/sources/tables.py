@@ -5,8 +5,9 @@ see half a write, an interrupted job leaves the table as it was, and nothing is
 """
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from datetime import date
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -96,9 +97,12 @@ class PartitionedTable:
         self.writes = VersionedTable(spark, path)
         self.column = column
 
-    def replace_partitions(self, rows: DataFrame) -> None:
+    def replace_partitions(self, rows: DataFrame, days: Iterable[date] = ()) -> None:
+        """Replace the partitions that `rows` has, and those of `days` even if no row is left for them."""
         with self.writes.next_version() as path:
             rows.write.partitionBy(self.column).parquet(path)
+            for day in days:
+                Folder(rows.sparkSession, f"{path}/{self.column}={day}").create()
 
     def read(self, schema: Schema = None) -> DataFrame:
         """Every partition from the latest write that holds it."""
