@@ -1,11 +1,14 @@
 """Logistic results against an independent Newton solution; boosted ones by held-out quality."""
 
 import csv
+import inspect
 import math
 from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.brute_force import NewtonLogistic
@@ -21,10 +24,11 @@ from txn_risk.models.stored import FraudModel
 from txn_risk.operators.messages import accepted
 from txn_risk.operators.scoring import checked_requests
 from txn_risk.operators.transactions import examples
+from txn_risk.plans.catalog import all_queries
 from txn_risk.plans.training import queries, steps
 from txn_risk.schemas import LABEL
 from txn_risk.sources.history import read_history
-from txn_risk.sources.inputs import read_input
+from txn_risk.sources.inputs import input_path, read_input
 from txn_risk.sources.registry import Registry
 from txn_risk.sources.runs import RunTable
 from txn_risk.sources.tables import VersionedTable
@@ -199,11 +203,54 @@ def test_the_preprocessor_handles_constants_unseen_values_and_code_point_order(s
     categories = ["B", "a", "a ", "～", "😀"]
     train = [payment(text, category=text, amt=float(n)) for n, text in enumerate(categories)]
     saved = save_preprocessor(examples(history(spark, train)), tmp_path)
-    assert Preprocessor.from_table(VersionedTable(spark, tmp_path).read()) == saved
-    assert [slot.match_text for slot in saved.slots[6:]] == [*categories, "F"]
-    encoded = saved.encode(examples(history(spark, [payment("t", category="new", amt=4.0)]))).first()
-    assert list(encoded.linear_input) == pytest.approx([math.sqrt(2), *[0] * 10, 1], abs=1e-9)
-    assert (encoded.tree_input[0], encoded.category_slot, encoded.gender_slot) == (4, None, 11)
+    carried = Preprocessor.from_table(VersionedTable(spark, tmp_path).read())
+    assert [slot.match_text for slot in carried.slots[6:]] == [*categories, "F"]
+    assert carried.slots[6:] == Preprocessor.fit(examples(history(spark, train))).slots[6:]
+    for layout in (saved, carried):
+        encoded = layout.encode(examples(history(spark, [payment("t", category="new", amt=4.0)]))).first()
+        assert list(encoded.linear_input) == pytest.approx([math.sqrt(2), *[0] * 10, 1], abs=1e-9)
+        assert (encoded.tree_input[0], encoded.category_slot, encoded.gender_slot) == (4, None, 11)
+
+
+def test_a_vocabulary_too_large_for_any_model_is_still_laid_out(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("txn_risk.models.preprocessing.MAX_MODEL_PARTS", 1000)
+    count, name = 150_000, F.lpad("id", 6, "0")
+    values = {key: F.lit(value) for key, value in payment("").items()} | {"trans_num": name, "category": name}
+    spark.range(count).withColumns(values).write.parquet(input_path(tmp_path, "card_transactions"))
+
+    def rows_where(query, condition):
+        return all_queries()[query](spark, tmp_path).where(condition).count()
+
+    assert rows_where("fit_preprocessor", "slot = 6 + try_cast(match_text AS int)") == count
+    assert rows_where("standard_scale", "z_amt = 0") == count
+    assert rows_where("one_hot", "category_slot = 6 + int(trans_num)") == count
+    assert rows_where("design_matrices", f"gender_slot = {count + 6} AND width = {count + 7}") == count
+    assert rows_where("tree_preprocessor", "true") == 8 * count
+
+
+def test_boosted_trees_do_not_depend_on_the_number_of_cores(spark, data_root, monkeypatch):
+    training = TrainingSet.from_history(read_input(spark, data_root / "sf0.1", "card_transactions"))
+    forests = []
+    for cores in (2, 64):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        spread = replace(training, rows=training.rows.repartition(min(cores, 7)))
+        forests.append(BoostedLearner(trees=3).fit(spread).model.nodes)
+        assert training.task_count(min_rows=15_000) > 2
+    assert [node[:-1] for node in forests[0]] == [node[:-1] for node in forests[1]]
+    assert [node.leaf for node in forests[0]] == pytest.approx([node.leaf for node in forests[1]])
+
+
+def test_the_side_by_side_queries_use_the_full_model_unless_given_another(spark, data_dir, train, held_out):
+    for query in (steps.boosted_fit, steps.tune_threshold, steps.train_evaluate):
+        assert inspect.signature(query).parameters["boosting"].default.trees == 300
+    _, labels, scores = zip(*steps.boosted_fit(spark, data_dir, SMALL_BOOSTING).collect())
+    assert len(scores) == len(train) and brute_force.roc_auc(scores, labels) > 0.95
+    tuned = {row.learner: row for row in steps.tune_threshold(spark, data_dir, SMALL_BOOSTING).collect()}
+    judged = {row.learner: row for row in steps.train_evaluate(spark, data_dir, SMALL_BOOSTING).collect()}
+    assert tuned.keys() == judged.keys() == {"logistic", "boosted"}
+    for name, row in judged.items():
+        assert tuned[name].f1 > 0.15 and row.roc_auc > 0.7
+        assert row.tn + row.fp + row.fn + row.tp == len(held_out)
 
 
 def test_a_release_from_csv_files_leaves_every_record(spark, tmp_path):

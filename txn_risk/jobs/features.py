@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txn_risk.models.preprocessing import Preprocessor
+from txn_risk.models.layout_table import LayoutTable
 from txn_risk.operators.messages import first_feature_events
 from txn_risk.operators.sampling import split_by_time
 from txn_risk.operators.transactions import all_transactions, examples, in_dataset, valid_transactions
-from txn_risk.schemas import FEATURES, LABEL, TEXT_FEATURES
+from txn_risk.schemas import FEATURES, LABEL
 from txn_risk.session import materialize
 from txn_risk.sources.tables import AppendTable, VersionedTable
 
@@ -39,18 +39,14 @@ def write_split(train: DataFrame, path: str) -> DataFrame:
     return VersionedTable(train.sparkSession, path).replace(split, "split")
 
 
-def save_preprocessor(training_examples: DataFrame, path: str) -> Preprocessor:
-    """Learn the input layout and store it; `Preprocessor.from_table` reads it back."""
-    spark = training_examples.sparkSession
-    preprocessor = Preprocessor.fit(training_examples)
-    VersionedTable(spark, path).replace(preprocessor.to_table(spark))
-    return preprocessor
+def save_preprocessor(training_examples: DataFrame, path: str) -> LayoutTable:
+    """Learn the input layout, store it, and return it as read back."""
+    learned = LayoutTable.fit(training_examples)
+    return LayoutTable(VersionedTable(training_examples.sparkSession, path).replace(learned.slots))
 
 
 def write_design_matrices(history: DataFrame, output: str) -> DataFrame:
     """Store both learners' vectors for all examples, laid out by the training rows alone."""
     rows = materialize(examples(history, "dataset"))
-    preprocessor = save_preprocessor(in_dataset(rows, "train"), f"{output}/preprocessor")
-    encoded = preprocessor.encode(rows).drop(*[f"{name}_block" for name in TEXT_FEATURES])
-    sized = encoded.withColumn("width", F.lit(len(preprocessor.slots)))
-    return VersionedTable(history.sparkSession, f"{output}/matrices").replace(sized)
+    layout = save_preprocessor(in_dataset(rows, "train"), f"{output}/preprocessor")
+    return VersionedTable(history.sparkSession, f"{output}/matrices").replace(layout.encode(rows))

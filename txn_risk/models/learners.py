@@ -24,9 +24,6 @@ log = logging.getLogger(__name__)
 
 MAX_ROWS_PER_TASK = 2_000_000
 
-TREES_PER_CHECKPOINT = 4
-"""Every task carries the lineage of the trees since the last checkpoint, so it is kept short."""
-
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -50,10 +47,12 @@ class TrainingSet:
         return cls(rows, balance, preprocessor)
 
     def task_count(self, min_rows: int) -> int:
-        """Fitting makes hundreds of passes and pays for every task in each, so few rows get few tasks."""
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        worthwhile = min(cores, math.ceil(self.balance.rows / min_rows))
-        return max(worthwhile, math.ceil(self.balance.rows / MAX_ROWS_PER_TASK))
+        """Fitting makes hundreds of passes and pays for every task in each, so few rows get few tasks.
+
+        MLlib samples within tasks, so the count follows from the rows alone and never from the cluster.
+        """
+        most = self.balance.rows / min_rows
+        return math.ceil(max(min(most, 2 * math.sqrt(most)), self.balance.rows / MAX_ROWS_PER_TASK))
 
     def instances(self, rows: DataFrame, vector: str, weight: Column) -> DataFrame:
         """Rows of the training set as MLlib's `features`, `label` and `weight`."""
@@ -127,6 +126,8 @@ class BoostedLearner:
     column_sampling: float = 0.8
     bins: int = 256
     seed: int = 42
+    trees_per_checkpoint: int = 4
+    """Tasks carry the lineage since the last checkpoint. Raise this where writing per-row state costs more."""
 
     def fit(self, training: TrainingSet) -> Fit:
         """Fit, and convert the trees to the stored form."""
@@ -145,7 +146,7 @@ class BoostedLearner:
             featureSubsetStrategy=str(float(self.column_sampling)),
             maxBins=self.bins,
             seed=self.seed,
-            checkpointInterval=TREES_PER_CHECKPOINT,
+            checkpointInterval=self.trees_per_checkpoint,
         ).fit(instances)
 
         def with_fitted_score(rows: DataFrame) -> DataFrame:

@@ -1,17 +1,18 @@
 """The layout of a model's input vector: six numeric features, then one-hot category and gender."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txn_risk.schemas import NUMERIC_FEATURES, TEXT_FEATURES
-from txn_risk.session import concurrently, small_table
+from txn_risk.session import concurrently
 
-MAX_VOCABULARY = 100_000
-"""Every text value becomes a model input, so far more than this points to a faulty feed."""
+MAX_MODEL_PARTS = 1_000_000
+"""The most inputs, or terms and nodes, that a model may have, since it is sent to every executor."""
 
 LAYOUT = "slot int, feature string, match_text string, center double, spread double"
 
@@ -27,7 +28,7 @@ class Slot(NamedTuple):
 
 @dataclass(frozen=True)
 class Preprocessor:
-    """Scaling statistics and vocabulary, learned from training rows alone."""
+    """The scaling statistics and vocabulary that a learner carries. `LayoutTable` has no limit on their size."""
 
     slots: tuple[Slot, ...]
 
@@ -35,7 +36,7 @@ class Preprocessor:
     def fit(cls, rows: DataFrame) -> "Preprocessor":
         """Learn from rows with the eight features. Text values are laid out in code-point order."""
         numeric, text = concurrently(
-            rows.sparkSession, lambda: _numeric_slots(rows), lambda: _text_slots(rows)
+            rows.sparkSession, lambda: numeric_slots(rows), lambda: _text_slots(rows)
         )
         if not text:
             raise ValueError("there are no rows to learn the model's inputs from")
@@ -43,26 +44,14 @@ class Preprocessor:
 
     @classmethod
     def from_table(cls, layout: DataFrame) -> "Preprocessor":
-        """The inverse of `to_table`."""
-        return cls(tuple(Slot(*row[1:]) for row in sorted(layout.collect())))
-
-    def to_table(self, spark: SparkSession) -> DataFrame:
-        """One row per slot, numbered from 0."""
-        records = ({"slot": number, **slot._asdict()} for number, slot in enumerate(self.slots))
-        return small_table(spark, records, LAYOUT)
+        """The rows of a `LayoutTable`, brought into memory."""
+        return cls(tuple(Slot(*row[1:]) for row in _within_model_size(layout.orderBy("slot"))))
 
     def block(self, feature: str) -> range:
         """The numbers of a feature's slots."""
         numbers = [number for number, slot in enumerate(self.slots) if slot.feature == feature]
         return range(numbers[0], numbers[-1] + 1)
 
-    def standardized(self, rows: DataFrame) -> DataFrame:
-        """Add `z_<feature>`: each numeric feature, centred and scaled as in training."""
-        numeric = self.slots[: len(NUMERIC_FEATURES)]
-        return rows.withColumns(
-            {f"z_{s.feature}": (F.col(s.feature) - s.center) / s.spread for s in numeric}
-        )
-
     def one_hot(self, rows: DataFrame) -> DataFrame:
         """Add `<feature>_block`, a sparse indicator vector, and `<feature>_slot`, where its 1 is.
 
@@ -80,7 +69,7 @@ class Preprocessor:
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add both learners' vectors: `linear_input` is standardised and `tree_input` is not."""
-        encoded = self.one_hot(self.standardized(rows))
+        encoded = self.one_hot(standardized(rows, self.slots[: len(NUMERIC_FEATURES)]))
         blocks = [f"{name}_block" for name in TEXT_FEATURES]
         for output, prefix in (("linear_input", "z_"), ("tree_input", "")):
             numeric = [prefix + name for name in NUMERIC_FEATURES]
@@ -88,7 +77,12 @@ class Preprocessor:
         return encoded
 
 
-def _numeric_slots(rows: DataFrame) -> list[Slot]:
+def standardized(rows: DataFrame, scaling: Sequence[Slot]) -> DataFrame:
+    """Add `z_<feature>`: each numeric feature, centred and scaled as in training."""
+    return rows.withColumns({f"z_{s.feature}": (F.col(s.feature) - s.center) / s.spread for s in scaling})
+
+
+def numeric_slots(rows: DataFrame) -> list[Slot]:
     """MLlib's scaler would divide by the sample deviation; this uses the population's."""
 
     def statistics(name: str) -> Column:
@@ -99,9 +93,18 @@ def _numeric_slots(rows: DataFrame) -> list[Slot]:
     return [Slot(name, None, *pair) for name, pair in zip(NUMERIC_FEATURES, found)]
 
 
+def text_values(rows: DataFrame) -> DataFrame:
+    """Each distinct `feature` and `match_text` among the text features."""
+    return rows.unpivot([], list(TEXT_FEATURES), "feature", "match_text").distinct()
+
+
 def _text_slots(rows: DataFrame) -> list[Slot]:
-    values = rows.unpivot([], list(TEXT_FEATURES), "feature", "match_text").distinct()
-    found = values.orderBy("feature", "match_text").take(MAX_VOCABULARY + 1)
-    if len(found) > MAX_VOCABULARY:
-        raise ValueError(f"more than {MAX_VOCABULARY} distinct categories cannot be one-hot encoded")
+    found = _within_model_size(text_values(rows).orderBy("feature", "match_text"))
     return [Slot(*row) for name in TEXT_FEATURES for row in found if row.feature == name]
+
+
+def _within_model_size(slots: DataFrame) -> list:
+    found = slots.take(MAX_MODEL_PARTS + 1)
+    if len(found) > MAX_MODEL_PARTS:
+        raise ValueError(f"a model cannot have more than {MAX_MODEL_PARTS} inputs")
+    return found

@@ -66,6 +66,16 @@ def shuffled(rows: DataFrame, key: str, seed: int) -> DataFrame:
     return numbered(tickets, [], ["ticket", key]).drop("ticket")
 
 
+def shuffled_union(first: DataFrame, second: DataFrame, seed: int) -> DataFrame:
+    """All rows of both tables, duplicates included, with a random `position` from 1 to n.
+
+    Rows are first numbered by their content, so that each copy draws a ticket of its own.
+    """
+    both = first.unionByName(second).withColumn("copy", F.monotonically_increasing_id())
+    listed = numbered(both, [], both.columns).select(*first.columns, F.col("position").alias("ordinal"))
+    return shuffled(listed, "ordinal", seed).select(*first.columns, "position")
+
+
 def balanced_sample(rows: DataFrame, key: str, seed: int, count: int | None = None) -> DataFrame:
     """Draw `count` labelled rows without replacement, half of them fraud, and shuffle them.
 

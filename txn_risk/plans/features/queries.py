@@ -40,7 +40,7 @@ def batch_stream_feature_parity(spark: SparkSession, data_dir: str) -> DataFrame
 def fit_preprocessor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The layout of the model input, with the scaling and vocabulary of the training set."""
     train = materialize(examples(data.history(spark, data_dir, "train")))
-    return jobs.save_preprocessor(train, new_workspace(spark, "preprocessor")).to_table(spark)
+    return jobs.save_preprocessor(train, new_workspace(spark, "preprocessor")).slots
 
 
 def design_matrices(spark: SparkSession, data_dir: str) -> DataFrame:

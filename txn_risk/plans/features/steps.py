@@ -1,11 +1,11 @@
 """Single features, and single stages of encoding them."""
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txn_risk.functions.times import parse_date
-from txn_risk.models.preprocessing import Preprocessor
+from txn_risk.models.layout_table import LayoutTable
+from txn_risk.models.preprocessing import numeric_slots, standardized
 from txn_risk.operators.transactions import all_transactions, examples, in_dataset, valid_transactions
 from txn_risk.plans import data
 from txn_risk.schemas import FEATURES, LABEL, NUMERIC_FEATURES
@@ -45,14 +45,14 @@ def batch_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each example's numeric features, standardised with the training set's statistics."""
-    rows, preprocessor = _prepared(spark, data_dir)
-    return preprocessor.standardized(rows).select("trans_num", *[f"z_{name}" for name in NUMERIC_FEATURES])
+    rows, train = _all_and_training(spark, data_dir)
+    return standardized(rows, numeric_slots(train)).select("trans_num", *[f"z_{name}" for name in NUMERIC_FEATURES])
 
 
 def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The slots that each example's category and gender switch on; null if unseen in training."""
-    rows, preprocessor = _prepared(spark, data_dir)
-    return preprocessor.one_hot(rows).select("trans_num", "category_slot", "gender_slot")
+    rows, train = _all_and_training(spark, data_dir)
+    return LayoutTable.fit(train).one_hot(rows).select("trans_num", "category_slot", "gender_slot")
 
 
 def linear_preprocessor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,13 +65,12 @@ def tree_preprocessor(spark: SparkSession, data_dir: str) -> DataFrame:
     return _entries(spark, data_dir, "tree_input")
 
 
-def _prepared(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Preprocessor]:
+def _all_and_training(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     rows = materialize(examples(data.history(spark, data_dir), "dataset"))
-    return rows, Preprocessor.fit(in_dataset(rows, "train"))
+    return rows, in_dataset(rows, "train")
 
 
 def _entries(spark: SparkSession, data_dir: str, vector: str) -> DataFrame:
-    rows, preprocessor = _prepared(spark, data_dir)
-    entries = F.posexplode(vector_to_array(vector)).alias("slot", "value")
-    listed = preprocessor.encode(rows).select("trans_num", entries)
-    return listed.where((F.col("slot") < len(NUMERIC_FEATURES)) | (F.col("value") != 0))
+    rows, train = _all_and_training(spark, data_dir)
+    sparse = LayoutTable.fit(train).encode(rows).select("trans_num", F.unwrap_udt(vector).alias("sparse"))
+    return sparse.select("trans_num", F.inline(F.arrays_zip("sparse.indices", "sparse.values")).alias("slot", "value"))

@@ -1,10 +1,11 @@
-"""Single stages of training, and quick side-by-side runs of both learners."""
+"""Single stages of training, and side-by-side runs of both learners."""
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txn_risk.functions.validation import passes, transaction_checks
 from txn_risk.jobs import training as jobs
 from txn_risk.models.learners import BoostedLearner, Learner, LogisticLearner, TrainingSet
 from txn_risk.operators import sampling
@@ -14,11 +15,6 @@ from txn_risk.schemas import LABEL, SCORE
 from txn_risk.session import concurrently, materialize, new_workspace, small_table
 from txn_risk.sources.runs import METRIC_COLUMNS
 
-QUICK_BOOSTING = BoostedLearner(trees=20)
-"""Enough trees for a first look. `train_evaluate_boosted` fits the full model."""
-
-_BOTH_LEARNERS = (LogisticLearner(), QUICK_BOOSTING)
-
 
 def class_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training set's class sizes, and how many legitimate payments there are per fraud."""
@@ -39,8 +35,10 @@ def balanced_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def union_shuffle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fraud and the legitimate payments together, in one repeatable random order."""
-    return sampling.shuffled(_labels(spark, data_dir), "trans_num", data.SEED).drop("group_rows")
+    """The valid fraud rows and the valid legitimate ones, repeats included, in one repeatable random order."""
+    valid = data.history(spark, data_dir).where(passes(transaction_checks()))
+    rows = valid.select("trans_num", F.col("is_fraud").alias(LABEL))
+    return sampling.shuffled_union(rows.where(F.col(LABEL) == 1), rows.where(F.col(LABEL) == 0), data.SEED)
 
 
 def logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,22 +46,22 @@ def logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fitted_scores(spark, data_dir, LogisticLearner())
 
 
-def boosted_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A 20-tree model's scores of the rows that it was fitted on."""
-    return _fitted_scores(spark, data_dir, QUICK_BOOSTING)
+def boosted_fit(spark: SparkSession, data_dir: str, boosting: BoostedLearner = BoostedLearner()) -> DataFrame:
+    """The boosted model's scores of the rows that it was fitted on."""
+    return _fitted_scores(spark, data_dir, boosting)
 
 
-def tune_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tuned thresholds of the logistic and a 20-tree model, side by side."""
+def tune_threshold(spark: SparkSession, data_dir: str, boosting: BoostedLearner = BoostedLearner()) -> DataFrame:
+    """The tuned thresholds of the logistic and the boosted model, side by side."""
     tune = partial(jobs.tune_threshold, data.history(spark, data_dir, "train"))
-    return _for_both_learners(spark, tune, jobs.THRESHOLD_RECORD)
+    return _for_both_learners(spark, boosting, tune, jobs.THRESHOLD_RECORD)
 
 
-def train_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The held-out metrics of the logistic and a 20-tree model at their tuned thresholds."""
+def train_evaluate(spark: SparkSession, data_dir: str, boosting: BoostedLearner = BoostedLearner()) -> DataFrame:
+    """The held-out metrics of the logistic and the boosted model at their tuned thresholds."""
     datasets = [data.history(spark, data_dir, dataset) for dataset in ("train", "test")]
     release = partial(jobs.tune_and_release, *datasets)
-    return _for_both_learners(spark, release, f"learner string, {METRIC_COLUMNS}")
+    return _for_both_learners(spark, boosting, release, f"learner string, {METRIC_COLUMNS}")
 
 
 def _labels(spark: SparkSession, data_dir: str, dataset: str | None = None) -> DataFrame:
@@ -75,7 +73,7 @@ def _fitted_scores(spark: SparkSession, data_dir: str, learner: Learner) -> Data
     return training.rows.select("trans_num", LABEL, learner.fit(training).model.score().alias(SCORE))
 
 
-def _for_both_learners(spark: SparkSession, job, schema: str) -> DataFrame:
-    runs = [partial(job, learner, new_workspace(spark, learner.name)) for learner in _BOTH_LEARNERS]
+def _for_both_learners(spark: SparkSession, boosting: BoostedLearner, job, schema: str) -> DataFrame:
+    runs = [partial(job, learner, new_workspace(spark, learner.name)) for learner in (LogisticLearner(), boosting)]
     records = [{"learner": run.model.name, **run.figures} for run in concurrently(spark, *runs)]
     return small_table(spark, records, schema)

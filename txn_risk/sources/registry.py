@@ -5,15 +5,13 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txn_risk.models.preprocessing import MAX_MODEL_PARTS
 from txn_risk.models.stored import FraudModel
 from txn_risk.schemas import MODEL_REGISTRY
 from txn_risk.session import small_table
 from txn_risk.sources.inputs import read_table
 from txn_risk.sources.tables import VersionedTable
 
-MAX_MODEL_PARTS = 1_000_000
-"""The most terms and nodes that a model may have, since it is sent to every executor."""
-
 
 @dataclass(frozen=True)
 class Registry:
