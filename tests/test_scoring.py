@@ -5,10 +5,12 @@ import math
 import random
 from dataclasses import replace
 from datetime import date
+from itertools import combinations
 
 import numpy as np
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.builders import FEATURE_VALUES, PAYMENT, AmountRule, history, payment, random_payments, table
@@ -17,9 +19,10 @@ from txn_risk.jobs.releases import promote_if_better
 from txn_risk.jobs.scoring import answer_requests, score_payments
 from txn_risk.models.forest import Node
 from txn_risk.models.stored import FraudModel, Term
+from txn_risk.operators import explanations
 from txn_risk.operators.model_analysis import feature_importance, is_improvement, loss_by_tree_count
 from txn_risk.operators.transactions import examples
-from txn_risk.plans.scoring.queries import permutation_importance
+from txn_risk.plans.scoring.queries import alert_reasons, permutation_importance
 from txn_risk.schemas import FEATURE_FIELDS, LABEL, ddl
 from txn_risk.session import small_table
 from txn_risk.sources.registry import Registry
@@ -82,6 +85,57 @@ def test_scores_equal_a_walk_through_the_model(spark, trees, depth, leaf_chance,
     assert [row.score for row in rows] == pytest.approx([brute_force.model_score(model, row) for row in rows])
 
 
+def test_one_feature_may_be_split_both_as_text_and_as_a_number(spark):
+    splits = [Node(0, 0, "transaction_hour", "3", 0.5, 1, 2), Node(0, 1, "transaction_hour", None, 6.0, 3, 4)]
+    model = FraudModel("mixed", 0.5, nodes=(*splits, *(Node(0, number, leaf=float(number)) for number in (2, 3, 4))))
+    margins = spark.createDataFrame([(1,), (3,), (9,)], "transaction_hour int").withColumn("margin", model.margin())
+    assert_same_rows(margins, [(1, 3.0), (3, 2.0), (9, 4.0)])
+
+
+def test_a_large_vocabulary_is_looked_up_exactly(spark):
+    model = FraudModel("wide", 0.5, terms=tuple(Term("category", f"é{n}", 0.0, 1.0, n / 7) for n in range(20_000)))
+    rows = spark.range(-1, 20_001).withColumn("category", F.concat(F.lit("é"), F.nullif("id", F.lit(-1))))
+    expected = F.when(F.col("id").between(0, 19_999), F.col("id") / 7).otherwise(0)
+    assert rows.where(model.margin() == expected).count() == 20_002
+
+
+def test_contributions_are_the_shapley_values(spark):
+    chance = random.Random(5)
+    model = FraudModel("random", 0.55, 0.1, TERMS, random_nodes(chance, 10, 4))
+    payments = random_features(spark, chance, 30).withColumn("trans_num", F.monotonically_increasing_id())
+    typical = FEATURE_VALUES | {"amt": 4.0}
+    read, expected = sorted(model.features_read), []
+
+    def margin(row, switched):
+        score = brute_force.model_score(model, typical | {name: row[name] for name in switched})
+        return math.log(score / (1 - score))
+
+    for row in payments.collect():
+        for name in FEATURE_FIELDS if brute_force.model_score(model, row) >= 0.55 else ():
+            others = [other for other in read if other != name]
+            by_size = [
+                np.mean([margin(row, [*before, name]) - margin(row, before) for before in combinations(others, size)])
+                for size in range(len(others) + 1)
+            ]
+            expected.append((row.trans_num, name, float(np.mean(by_size)), margin(row, [])))
+    assert 0 < len(expected) < 30 * 8
+    assert_same_rows(explanations.alert_reasons(payments, model, typical).drop("fraud_score"), expected)
+
+
+def test_the_typical_payment_has_lower_medians_and_the_lowest_of_tied_texts(spark, many_partitions):
+    rows = [payment(str(n), amt=float(n), category=text) for n, text in enumerate(["b", "a", "b", "a", "B", "c"])]
+    typical = explanations.typical_payment(examples(history(spark, rows)))
+    assert (typical["amt"], typical["category"], typical["city_pop"]) == (2.0, "a", 1200)
+    with pytest.raises(ValueError, match="no payments"):
+        explanations.typical_payment(examples(history(spark, [])))
+
+
+def test_every_flagged_payment_is_explained_in_full(spark, data_dir):
+    flagged = {record["trans_num"]: record["fraud_score"] for record in sql_records(data_dir, "score_history", "is_fraud")}
+    totals = alert_reasons(spark, data_dir).groupBy("trans_num", "base_margin").sum("contribution").collect()
+    assert flagged and {name: 1 / (1 + math.exp(-base - total)) for name, base, total in totals} == pytest.approx(flagged)
+
+
 def test_loss_by_tree_count_equals_scoring_each_prefix(spark):
     chance = random.Random(3)
     model = FraudModel("random", 0.55, 0.1, TERMS, random_nodes(chance, 66, 3))
@@ -147,6 +201,8 @@ def test_rescoring_a_day_leaves_the_other_days(spark, tmp_path):
     stored = score_payments(payments, AmountRule("new"), tmp_path, [date(2025, 1, 2)])
     expected = [(date(2025, 1, 1), "old"), (date(2025, 1, 2), "new")]
     assert_same_rows(stored.select("transaction_date", "model_name"), expected)
+    withdrawn = score_payments(payments.where("trans_num = 't2'"), AmountRule("new"), tmp_path, [date(2025, 1, 1)])
+    assert_same_rows(withdrawn.select("transaction_date", "model_name"), expected[1:])
 
 
 def by_amount(alias, version, weight):

@@ -33,12 +33,17 @@ class Node(NamedTuple):
     other_node: int | None = None
     leaf: float | None = None
 
+    @property
+    def input(self) -> str:
+        """The name of the array that a split reads. One feature may be read both as a number and as text."""
+        return self.feature if self.match_text is None else f"{self.feature}_text"
+
 
 class Forest:
     """Trees of any depth, prepared for scoring.
 
-    Inputs are one array per name in `inputs`. A text feature is given as the position, from 1, of
-    its value in `texts[feature]`, or 0 for any other value.
+    Inputs are one array per name in `inputs`, which maps the names to their features. A text is given as
+    its position, from 1, in `texts[name]`, or 0 for any other value.
     """
 
     def __init__(self, nodes: Sequence[Node]):
@@ -46,8 +51,8 @@ class Forest:
         for node in nodes:
             trees[node.tree_no][node.node_no] = node
             if node.leaf is None and node.match_text is not None:
-                texts[node.feature].add(node.match_text)
-        self.inputs = sorted({node.feature for node in nodes if node.leaf is None})
+                texts[node.input].add(node.match_text)
+        self.inputs = {node.input: node.feature for node in nodes if node.leaf is None}
         self.texts = {feature: sorted(values) for feature, values in texts.items()}
         self.tree_count = len(trees)
         ordered = [trees[number] for number in sorted(trees)]
@@ -105,8 +110,8 @@ class _TreeGroup:
         self.word_starts = np.arange(words) * (WORD_BITS + 1)
 
         self.cuts, self.reachable = {}, {}
-        for feature in {node.feature for node, _, _ in splits}:
-            self._tabulate(feature, [s for s in splits if s[0].feature == feature], texts.get(feature))
+        for feature in {node.input for node, _, _ in splits}:
+            self._tabulate(feature, [s for s in splits if s[0].input == feature], texts.get(feature))
 
     def _tabulate(self, feature: str, splits: list, texts: list[str] | None) -> None:
         """One table row per text, or per interval between cuts, judged by a sample value from it."""

@@ -5,6 +5,8 @@ vocabulary folded in, plus its decision threshold. Loading one runs no code, and
 particular version of the library that fitted it.
 """
 
+import json
+import zlib
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
@@ -83,14 +85,16 @@ class FraudModel:
     @property
     def features_read(self) -> set[str]:
         """The features that can affect a score."""
-        return {term.feature for term in self.terms if term.weight} | set(self.forest.inputs)
+        return {term.feature for term in self.terms if term.weight} | set(self.forest.inputs.values())
 
     def score(self) -> Column:
         """The fraud score, from 0 to 1, of a row that has all eight features."""
+        return 1 / (1 + F.exp(-self.margin()))
+
+    def margin(self) -> Column:
+        """The log odds behind the score."""
         margin = self.linear_margin()
-        if self.nodes:
-            margin += _tree_margin(self.forest)(self.tree_inputs())
-        return 1 / (1 + F.exp(-margin))
+        return margin + _tree_margin(self.forest)(self.tree_inputs()) if self.nodes else margin
 
     def linear_margin(self) -> Column:
         """The intercept plus the terms. All terms of a text feature become one lookup."""
@@ -103,16 +107,16 @@ class FraudModel:
                 by_text = gains.setdefault(term.feature, {})
                 by_text[term.match_text] = by_text.get(term.match_text, 0) + term.of(1) - term.of(0)
         for feature, by_text in gains.items():
-            margin += F.get(F.lit([0.0, *by_text.values()]), _position(feature, list(by_text)))
+            margin += _looked_up(feature, by_text, "double")
         return margin + constant
 
     def tree_inputs(self) -> Column:
         """What the trees read, as a struct of numbers; text never leaves the JVM."""
-        texts = self.forest.texts
-        inputs = [
-            (_position(name, texts[name]) if name in texts else F.col(name).cast("double")).alias(name)
-            for name in self.forest.inputs
-        ]
+        inputs = []
+        for name, feature in self.forest.inputs.items():
+            positions = {text: at for at, text in enumerate(self.forest.texts.get(name, ()), 1)}
+            value = _looked_up(feature, positions, "int") if positions else F.col(feature).cast("double")
+            inputs.append(value.alias(name))
         return F.struct(*inputs or [F.col("amt")])
 
 
@@ -130,6 +134,15 @@ def _tree_margin(forest: Forest):
     return tree_margin
 
 
-def _position(feature: str, texts: list[str]) -> Column:
-    position = F.array_position(F.lit(texts), F.col(feature).cast("string"))
-    return F.coalesce(position.cast("int"), F.lit(0))
+def _looked_up(feature: str, values: Mapping[str, float], kind: str) -> Column:
+    """The value for a row's text, or 0. Spark searches a map entry by entry, so it gets one map per checksum."""
+    buckets = [{} for _ in values]
+    for text, value in values.items():
+        buckets[zlib.crc32(text.encode()) % len(buckets)][text] = value
+    text = F.col(feature).cast("string")
+    # As keys and values, because the JSON reader limits the length of a name.
+    listed = json.dumps([{"texts": list(bucket), "values": list(bucket.values())} for bucket in buckets])
+    table = F.from_json(F.lit(listed), f"array<struct<texts array<string>, values array<{kind}>>>")
+    bucket = F.get(table, (F.crc32(text.cast("binary")) % len(buckets)).cast("int"))
+    found = F.get(bucket["values"], F.array_position(bucket["texts"], text).cast("int") - 1)
+    return F.coalesce(found, F.lit(0).cast(kind))

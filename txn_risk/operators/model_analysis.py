@@ -16,10 +16,7 @@ from txn_risk.operators.scoring import Scorer, scored_by_each
 from txn_risk.schemas import FEATURES, LABEL, SCORE
 from txn_risk.session import materialize, small_table
 
-# One shuffle of a few frauds is noisy, so a small class is shuffled several times: until there
-# are this many scores per fraud, or this many in all.
-SHUFFLED_SCORES_PER_FRAUD = 32
-ENOUGH_SHUFFLED_SCORES = 1_000_000
+SHUFFLES = 32
 
 _NO_ROWS = {**dict.fromkeys(METRICS, 0), "roc_auc": None, "average_precision": None}
 
@@ -69,21 +66,22 @@ def loss_by_tree_count(examples: DataFrame, model: FraudModel) -> DataFrame:
     )
 
 
-def feature_importance(examples: DataFrame, model: FraudModel, seed: int) -> DataFrame:
+def feature_importance(examples: DataFrame, model: FraudModel, seed: int, shuffles: int = SHUFFLES) -> DataFrame:
     """The ROC area that the model loses when one feature's values are shuffled among all rows.
 
-    The rows are put in one random order, and each borrows the value from a row further along.
+    The rows are put in one random order, and each borrows the value from a row further along. One
+    shuffle of a few frauds is noisy, so each is scored `shuffles` times, and the legitimate rows often enough
+    to give as many scores.
     """
     ordered = materialize(shuffled(examples, "trans_num", seed).drop("trans_num"))
     frauds, legitimate = ordered.agg(*class_counts()).first()
     roc_auc = {}
     if frauds and legitimate:
-        wanted = min(SHUFFLED_SCORES_PER_FRAUD * frauds, ENOUGH_SHUFFLED_SCORES)
         class_rows = F.when(F.col(LABEL) == 1, frauds).otherwise(legitimate)
-        shuffles = F.least(F.ceil(wanted / class_rows), F.col("group_rows"))
+        repeats = F.least(F.ceil(shuffles * frauds / class_rows), F.col("group_rows"))
         variants = ordered.select(F.lit("").alias("shuffled"), LABEL, *FEATURES)
         if model.features_read:
-            variants = variants.unionByName(_borrowing(ordered, shuffles, sorted(model.features_read)))
+            variants = variants.unionByName(_borrowing(ordered, repeats, sorted(model.features_read)))
         found = areas(variants.withColumn(SCORE, model.score()), ["shuffled"]).collect()
         roc_auc = {row.shuffled: row.roc_auc for row in found}
     baseline = roc_auc.get("")

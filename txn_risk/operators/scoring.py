@@ -11,7 +11,7 @@ from txn_risk.functions.metrics import reaches
 from txn_risk.functions.times import time_literal, utc_now
 from txn_risk.functions.validation import transaction_checks
 from txn_risk.models.stored import FraudModel
-from txn_risk.operators.messages import decode_and_check
+from txn_risk.operators.messages import accepted, decode_and_check, rejected
 from txn_risk.operators.transactions import with_features
 from txn_risk.schemas import (
     DECISION,
@@ -72,10 +72,9 @@ def checked_requests(requests: DataFrame) -> DataFrame:
 
 
 def responses(checked: DataFrame, model: Scorer) -> DataFrame:
-    """One answer per request: a prediction, or its `errors` and nulls."""
-    is_valid = F.col("errors") == ""
-    answer = [F.when(is_valid, F.col(name)).alias(name) for name in PREDICTION_FIELDS]
-    return with_prediction(checked, model).select("request_id", "errors", *answer)
+    """One answer per request: a prediction, or its `errors` and nulls. Only valid requests reach the model."""
+    answered = with_prediction(accepted(checked), model).select("request_id", "errors", *PREDICTION_FIELDS)
+    return answered.unionByName(rejected(checked).select("request_id", "errors"), allowMissingColumns=True)
 
 
 def scored_by_release(rows: DataFrame, releases: Sequence[FraudModel], sent_at: str) -> DataFrame:

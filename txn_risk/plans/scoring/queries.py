@@ -5,13 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from txn_risk.jobs.releases import promote_if_better
 from txn_risk.jobs.scoring import answer_requests, score_payments
 from txn_risk.models.stored import CANDIDATE, PRODUCTION
-from txn_risk.operators import model_analysis
+from txn_risk.operators import explanations, model_analysis
 from txn_risk.operators.breakdowns import merchant_profile
 from txn_risk.operators.scoring import with_prediction
-from txn_risk.operators.transactions import examples, valid_transactions
+from txn_risk.operators.transactions import examples, in_dataset, valid_transactions
 from txn_risk.plans import data
 from txn_risk.schemas import FEATURES, LABEL
-from txn_risk.session import new_workspace, small_table
+from txn_risk.session import materialize, new_workspace, small_table
 from txn_risk.sources.inputs import read_input
 from txn_risk.sources.runs import METRIC_COLUMNS
 
@@ -41,6 +41,13 @@ def merchant_alert_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return merchant_profile(with_prediction(payments, data.registry(spark, data_dir).load(PRODUCTION)))
 
 
+def alert_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each feature contributed to each payment that the candidate flags, against a typical payment."""
+    payments = materialize(valid_transactions(data.history(spark, data_dir), "dataset", *FEATURES))
+    typical = explanations.typical_payment(in_dataset(payments, "train"))
+    return explanations.alert_reasons(payments, data.registry(spark, data_dir).load(CANDIDATE), typical)
+
+
 def compare_registered_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out quality of every registered model, each at its own threshold."""
     models = data.registry(spark, data_dir).load_all()
@@ -66,10 +73,10 @@ def boosting_round_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_analysis.loss_by_tree_count(_held_out(spark, data_dir), model)
 
 
-def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def permutation_importance(spark: SparkSession, data_dir: str, shuffles: int = model_analysis.SHUFFLES) -> DataFrame:
     """How much held-out ROC area the production model loses when a feature is shuffled."""
     model = data.registry(spark, data_dir).load(PRODUCTION)
-    return model_analysis.feature_importance(_held_out(spark, data_dir), model, data.SEED)
+    return model_analysis.feature_importance(_held_out(spark, data_dir), model, data.SEED, shuffles)
 
 
 def _held_out(spark: SparkSession, data_dir: str) -> DataFrame:
