@@ -53,6 +53,7 @@ USES = {
         "dashboard --log {out}/log --errors {out}/live/rejects --output {out}/dashboard",
         "stream-confusion --log {out}/log --output {out}/confusion --checkpoint {out}/c3",
         "stream-upsert --log {out}/log --output {out}/current --checkpoint {out}/c4",
+        "stream-histograms --log {out}/log --output {out}/histograms --checkpoint {out}/c6",
         "stream-hourly --log {out}/log --output {out}/hours --checkpoint {out}/c5",
         "hours",
     ],
@@ -71,7 +72,8 @@ USES = {
     ],
     "stream-retrain": [
         "stream-retrain --source {transaction_messages} --reports {label_reports} --train {card_transactions} "
-        '--registry {model_registry} --settings {{"trees":2}} --output {out} --checkpoint {out}/c',
+        '--registry {model_registry} --learner boosted --settings {{"trees":2}} --days 30 --output {out} '
+        '--checkpoint {out}/c',
         "predictions",
     ],
 }
@@ -112,6 +114,12 @@ def test_a_command_leaves_rows_in_its_output(spark, run, tmp_path, lines):
     assert spark.read.parquet(f"{tmp_path}/{table}").count() > 0
 
 
+def test_a_sample_without_a_seed_is_fresh_each_time(spark, run, tmp_path):
+    for _ in range(3):
+        run("publish-sample --test {card_transactions} --count 4 --sink {out}/sample")
+    assert FolderTopic(spark, tmp_path / "sample").read().select("msg_key").distinct().count() > 4
+
+
 def test_a_query_can_be_written_out(spark, run, tmp_path):
     run("query --name prediction_totals --data {data} --output {out}/totals")
     assert spark.read.parquet(f"{tmp_path}/totals").first().total_predictions > 0

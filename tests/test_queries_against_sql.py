@@ -68,5 +68,4 @@ def test_live_predictions_match_but_for_their_time(spark, data_dir, name, stated
 def test_the_live_dashboard_matches_but_for_its_latency(spark, data_dir):
     figures = QUERIES["stream_dashboard"](spark, data_dir)
     assert_matches_sql(figures.drop("latency_p95"), data_dir, "untimed_dashboard")
-    # Archived messages have waited longer than the last bound.
-    assert figures.first().latency_p95 == 10
+    assert 0 < figures.first().latency_p95 < 10

@@ -1,22 +1,33 @@
 """The streaming jobs across batch boundaries, restarts and crashes. Broken payloads are made up."""
 
 import json
+import os
 import random
+import time
+from datetime import timedelta
+from pathlib import Path
 from types import SimpleNamespace
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests import builders
 from tests.builders import FEATURE_VALUES, PAYMENT, AmountRule, logged, message, minute, report
-from tests.support import assert_same_rows, sql_records
-from txn_risk.models.learners import LogisticLearner
+from tests.support import assert_matches_sql, assert_same_rows, sql_records
+from txn_risk.functions.histograms import LATENCY_HISTOGRAM, SCORE_HISTOGRAM
 from txn_risk.models.stored import FraudModel, Term
+from txn_risk.operators.monitoring import dashboard_figures, histogram_rows, timed
 from txn_risk.plans.streams.queries import stream_retrain_and_swap
+from txn_risk.plans.streams.steps import stream_watermark
 from txn_risk.schemas import INPUT_TABLES
-from txn_risk.sources.inputs import stream_files
+from txn_risk.sources.files import Folder
+from txn_risk.sources.inputs import input_path, stream_files
 from txn_risk.sources.registry import Registry
+from txn_risk.sources.replay import Replay
 from txn_risk.sources.tables import AppendTable
 from txn_risk.sources.topics import FolderTopic
 from txn_risk.streaming import dedup, predictions, scoring, transactions
@@ -37,6 +48,13 @@ class Bench:
     def arrive(self, records, table="transaction_messages"):
         self.table(table).append(builders.table(self.spark, table, records).coalesce(2))
 
+    def scatter(self, records, table="transaction_messages", files=200):
+        """Add the records as many files that are in no order."""
+        rows = builders.table(self.spark, table, random.Random(0).sample(records, len(records))).toArrow()
+        Path(self.output, table).mkdir(parents=True)
+        for number in range(files):
+            pq.write_table(rows.take(list(range(number, len(rows), files))), f"{self.output}/{table}/{number}.parquet")
+
     def stream(self, table):
         return stream_files(self.spark, f"{self.output}/{table}", INPUT_TABLES[table])
 
@@ -115,12 +133,102 @@ def test_dispositions_equal_one_pass_in_arrival_order(bench):
     assert_same_rows(bench.rows("dispositions", "msg_offset", "disposition"), expected)
 
 
-def test_ids_are_forgotten_once_they_cannot_matter():
-    state = SimpleNamespace(exists=True, get=(["stale", "recent"], [69, 70]))
+def test_ids_are_forgotten_once_they_cannot_matter_and_older_input_is_then_refused():
+    state = SimpleNamespace(exists=True, get=(["stale", "recent"], [69, 70], 0))
     state.update = lambda value: setattr(state, "get", value)
-    arrival = {"event_id": "new", "msg_time": 95, "arrived_at": 100, "msg_partition": 0, "msg_offset": 0}
-    list(dedup._judge(iter([pd.DataFrame([arrival | {"disposition": None}])]), state, window=10, retention=30))
-    assert state.get == (["recent", "new"], [70, 95])
+
+    def judge(sent, arrived):
+        arrival = {"event_id": "new", "msg_time": sent, "arrived_at": arrived, "msg_partition": 0, "msg_offset": 0}
+        return list(dedup._judge(iter([pd.DataFrame([arrival])]), state, window=10, retention=30))
+
+    judge(95, 100)
+    assert state.get == (["recent", "new"], [70, 95], 69)
+    with pytest.raises(RuntimeError, match="not in arrival order"):
+        judge(79, 80)
+
+
+def test_a_flood_of_one_id_is_thinned_before_the_state_and_carries_no_payload(spark):
+    sent = [message(n, "ignored", sent=n % 7, arrived=8) for n in range(3000)]
+    event_id = F.when(F.col("msg_offset") % 3 == 0, "hot").otherwise(F.col("msg_offset").cast("string"))
+    batch = builders.messages(spark, sent).repartition(4).withColumns({"event_id": event_id, "disposition": F.lit(None)})
+    hopeful = dedup.contenders(batch)
+    assert hopeful.columns == ["event_id", "msg_time", "arrived_at", "msg_partition", "msg_offset"]
+    assert hopeful.where("event_id = 'hot'").count() <= 4 * 7 and hopeful.where("event_id != 'hot'").count() == 2000
+
+
+def test_many_unordered_files_give_the_results_of_one_batch(spark, bench):
+    bench.scatter([message(n, f"e{n // 2}", n) for n in range(600)])
+    transactions.deduplicate(bench.source, bench.sink, bench.output, bench.options)
+    expected = [(n, "repeat" if n % 2 else "kept") for n in range(600)]
+    assert_same_rows(bench.rows("dispositions", "msg_offset", "disposition"), expected)
+
+    bench.scatter([logged(n, 0.9, None, at=n * DAY) for n in range(400)], "prediction_log")
+    bench.scatter([report(n, str(n), 1, at=(n + 1) * DAY) for n in range(400)], "label_reports")
+    hours = f"{bench.output}/hours"
+    predictions.track_hours(bench.stream("prediction_log"), hours, StreamOptions(f"{hours}-checkpoint"))
+    assert predictions.hourly_metrics_table(spark, hours).read().agg(F.sum("predictions")).first()[0] == 400
+    on_rocksdb = StreamOptions(f"{bench.output}/match-checkpoint", state_store="rocksdb")
+    predictions.match_reports(bench.stream("prediction_log"), bench.stream("label_reports"), bench.output, on_rocksdb, 2)
+    assert_same_rows(bench.rows("matches", "report_id"), [(n,) for n in range(400)])
+
+
+def test_a_timely_row_behind_the_watermark_stops_the_job(bench):
+    def run(at):
+        bench.arrive([logged("a", 0.1, 0, at=at)], "prediction_log")
+        predictions.track_hours(bench.stream("prediction_log"), f"{bench.output}/hours", bench.options)
+
+    run(5 * DAY)
+    run(6 * DAY)
+    with pytest.raises(RuntimeError, match="lost at least 1 rows.*not in arrival order"):
+        run(0)
+
+
+def test_a_file_with_an_old_date_is_read_on_resuming(bench):
+    bench.arrive([message(0, "a")])
+    transactions.archive(bench.source, f"{bench.output}/archive", bench.options)
+    load = bench.table("transaction_messages").append(builders.messages(bench.spark, [message(1, "b")]))
+    for file in Path(load).iterdir():
+        os.utime(file, (0, time.time() - 30 * DAY * 60))
+    transactions.archive(bench.source, f"{bench.output}/archive", bench.options)
+    assert_same_rows(bench.rows("archive", "msg_offset"), [(0,), (1,)])
+
+
+def test_a_replay_on_storage_without_file_times_is_read_whole(bench, monkeypatch):
+    monkeypatch.setattr(Folder, "stamp", lambda *arguments: None)
+    replay = Replay(bench.spark, f"{bench.output}/replay")
+    replay.deliver(builders.messages(bench.spark, [message(n, "a", n) for n in range(50)]))
+    assert replay.topic.files_per_batch is None and replay.topic.read().count() == 50
+
+
+def test_the_built_in_watermark_drops_and_counts_late_and_repeated_messages(bench):
+    runs = [
+        [message(0, "a"), message(1, "a", 1), message(2, "future", 9 * DAY, arrived=2)],
+        [message(3, "b", 100)],
+        [message(4, "c", 200)],
+        [message(5, "late", 50, arrived=201), message(6, "a", 201), message(7, "c", 202)],
+    ]
+    for arrivals in runs:
+        bench.arrive(arrivals)
+        transactions.deduplicate_any_copy(bench.source, bench.sink, bench.output, bench.options)
+    forwarded = sorted(json.loads(row.msg_value)["event_id"] for row in bench.sink.read().collect())
+    assert forwarded == ["a", "a", "b", "c", "future"]
+    counts = bench.rows("counts", "batch_no", "dropped_by_watermark", "dropped_as_repeats")
+    assert_same_rows(counts, [(0, 0, 1), (1, 0, 0), (2, 0, 0), (3, 1, 1)])
+
+
+def test_the_watermark_query_accounts_for_every_valid_message(spark, data_root):
+    result = stream_watermark(spark, data_root / "sf0.1")
+    assert_matches_sql(result.select("event_id", "messages"), data_root / "sf0.1", "valid_message_counts")
+    totals = result.groupBy("dropped_by_watermark", "dropped_as_repeats").sum("messages", "forwarded")
+    ((behind, repeats, messages, forwarded),) = totals.collect()
+    assert behind > 0 and repeats > 0 and messages == forwarded + behind + repeats
+
+
+def test_the_console_can_show_some_rows_or_all(spark, capsys):
+    rows = spark.range(30).select(F.concat(F.lit("payment-"), "id"))
+    for shown, expected in ((3, 3), (None, 30)):
+        console_sink(shown)(rows.toDF("id"), "load")
+        assert capsys.readouterr().out.count("payment-") == expected
 
 
 def test_a_crash_between_two_sinks_is_completed_without_doubling(bench, capsys):
@@ -179,6 +287,44 @@ def test_scoring_names_every_missing_feature_and_goes_on(bench):
     assert_same_rows(bench.rows("rejects", "msg_offset", "reason"), [(0, "city_pop,customer_age")])
 
 
+def test_the_logged_latency_is_the_time_spent_scoring_and_not_the_age_of_a_message(bench):
+    class SlowRule(AmountRule):
+        def score(self):
+            def wait(amounts: pa.Array) -> pa.Array:
+                time.sleep(1.2)
+                return amounts
+
+            return F.arrow_udf(wait, "double")("amt") / 1000
+
+    bench.arrive([feature_message(0), feature_message(1)])
+    started = time.perf_counter()
+    scoring.score_features(bench.source, SlowRule(), bench.sink, bench.output, bench.options)
+    elapsed = time.perf_counter() - started
+    predictions.keep_log(bench.sink, f"{bench.output}/log", StreamOptions(f"{bench.output}/log-checkpoint"))
+    log = bench.table("log").read()
+    assert all(1.2 <= row.latency_seconds < elapsed < row.message_age_seconds for row in log.collect())
+    assert dashboard_figures(log, bench.table("rejects").read()).first().latency_p95 > 1
+
+
+def test_running_histograms_equal_the_batch_ones_after_a_crash_and_a_restart(spark, bench, monkeypatch):
+    chance, path = random.Random(1), f"{bench.output}/histograms"
+    table = predictions.histogram_table(spark, path)
+
+    def run():
+        latencies = chance.choices([None, 0.005, 0.3, 20.0], k=40)
+        rows = [logged("a", chance.random(), 0, worker=chance.choice("vw"), latency_seconds=s) for s in latencies]
+        bench.arrive(rows, "prediction_log")
+        predictions.track_histograms(bench.stream("prediction_log"), path, bench.options)
+
+    with crash_once_after(monkeypatch, type(table), "upsert"):
+        run()
+    run()
+    log = bench.table("prediction_log").read()
+    scores = histogram_rows(log, "model_name", SCORE_HISTOGRAM, F.sum("fraud_score").alias("total"))
+    latencies = histogram_rows(timed(log), "worker", LATENCY_HISTOGRAM, F.sum("latency_seconds").alias("total"))
+    assert_same_rows(table.read().where("series IS NOT NULL").drop("metric", "p95", "values"), scores.union(latencies))
+
+
 def test_a_release_is_taken_up_without_a_restart(spark, bench, monkeypatch):
     def release(version, at):
         return FraudModel("flat", 0.5, intercept=version - 2.5, alias=None, version=version, registered_at=minute(at))
@@ -271,14 +417,14 @@ def test_reports_match_in_either_order_until_both_sides_expire(bench):
         progress = predictions.match_reports(*streams, bench.output, bench.options)
     assert_same_rows(bench.rows("matches", "event_id", "report_id", "outcome"), [("b", 1, "fp"), ("a", 6, "tp")])
     assert_same_rows(bench.rows("late", "model_name"), [("slow",)])
-    only_the_last_of_each_side = 2 + 1 + predictions.MATCH_SALTS
+    only_the_last_of_each_side = 2 + 1 + predictions.LEAST_MATCH_SALTS
     assert sum(state.numRowsTotal for state in progress[-1].stateOperators) == only_the_last_of_each_side
 
 
 def test_the_scorer_swaps_in_a_better_model_and_keeps_it_after_a_restart(spark, bench):
     backwards = FraudModel("backwards", 0.5, terms=(Term("amt", None, 0, 100, -1.0),), alias="production", version=4)
     history = builders.history(spark, builders.random_payments(400, seed=1))
-    policy = RetrainingPolicy(LogisticLearner(), min_new_frauds=5)
+    policy = RetrainingPolicy(period=timedelta(hours=1))
 
     def run(payments, at, with_reports):
         fields = [{name: record[name] for name in PAYMENT} for record in payments]
@@ -291,11 +437,33 @@ def test_the_scorer_swaps_in_a_better_model_and_keeps_it_after_a_restart(spark,
 
     run(builders.random_payments(200, seed=2), at=0, with_reports=True)
     scorer = run(builders.random_payments(50, seed=3), at=1000, with_reports=False)
-    (trial,) = scorer.trials.read().collect()
+    (trial,) = scorer.trials.read().where("model_version IS NOT NULL").collect()
     assert (trial.promoted, trial.train_rows, trial.holdout_rows) == (True, 400, 200)
     assert trial.average_precision > 0.3 > trial.incumbent_average_precision
     assert_same_rows(scorer.predictions.read().groupBy("model_version").count(), [(4, 200), (5, 50)])
-    assert trial.judged_through == minute(0)
+    assert trial.held_at == minute(975)
+    registry = Registry.open(spark, f"{bench.output}/registry")
+    assert (registry.load("production").version, registry.load_version(4).alias) == (5, None)
+
+
+def test_the_retraining_query_swaps_at_the_same_message_whatever_the_batch_size(spark, tmp_path):
+    backwards = FraudModel("backwards", 0.5, terms=(Term("amt", None, 0, 100, -1.0),), alias="production", version=4)
+    payments = list(enumerate(builders.random_payments(450, seed=2)))
+    tables = {
+        "card_transactions": builders.random_payments(400, seed=1),
+        "transaction_messages": [message(n, f"e{n}", 15 + n / 2.5, fields={k: row[k] for k in PAYMENT}) for n, row in payments],
+        "label_reports": [report(n, f"e{n}", row["is_fraud"], 16 + n / 2.5) for n, row in payments],
+        "model_registry": [backwards.to_record()],
+    }
+    for name, records in tables.items():
+        builders.table(spark, name, records).write.parquet(input_path(tmp_path, name))
+    policy = RetrainingPolicy(period=timedelta(hours=1))
+    few, many = (
+        dict(stream_retrain_and_swap(spark, tmp_path, policy, batches).select("msg_offset", "model_version").collect())
+        for batches in (1, 4)
+    )
+    assert few == many and len(few) == 450
+    assert (few[0], few[149], few[150]) == (4, 4, 5)
 
 
 def test_retraining_over_the_archive_scores_each_kept_message_once_and_never_goes_back(spark, data_root):

@@ -14,7 +14,7 @@ from txn_risk.commands import COMMANDS
 from txn_risk.models.learners import LEARNERS
 from txn_risk.plans.catalog import all_queries
 from txn_risk.session import build_session
-from txn_risk.streaming.runner import StreamOptions
+from txn_risk.streaming.runner import STATE_STORES, StreamOptions
 
 _PAYMENTS = "a Parquet table, or CSV files with a header"
 _TOPIC = "kafka://host:port/name, or a folder"
@@ -22,12 +22,14 @@ _TOPIC = "kafka://host:port/name, or a folder"
 OPTIONS = {
     "alias": {"help": "alias of the model to load"},
     "archive": {"help": f"stored transaction messages: {_TOPIC}"},
-    "batch_size": {"type": int, "help": "most Kafka messages, or files, per micro-batch"},
+    "batch_size": {"type": int, "help": "most Kafka messages per micro-batch, or files if they are dated in order"},
     "checkpoint": {"help": "folder for the stream's progress and state"},
     "console": {"action": "store_true", "help": "also show the events on the console"},
+    "console_rows": {"type": int, "help": "rows shown per micro-batch; 0 for all"},
     "count": {"type": int, "help": "size of the sample"},
     "data": {"help": "folder of input tables, each as <table>.parquet"},
     "dates": {"nargs": "+", "type": date.fromisoformat, "help": "score and replace only these days"},
+    "days": {"type": float, "help": "days of arrivals between two trials of a new model"},
     "errors": {"help": "table of scoring errors"},
     "exports": {"help": "folder of CSV exports"},
     "features": {"help": f"feature topic: {_TOPIC}"},
@@ -41,10 +43,12 @@ OPTIONS = {
     "registry": {"help": "a model registry, or the 'model' folder of a training run"},
     "reports": {"help": "table of fraud reports"},
     "requests": {"help": "table of scoring requests"},
+    "salts": {"type": int, "help": "tasks over which one event's predictions are spread"},
     "seed": {"type": int, "help": "seed of the draw"},
     "settings": {"type": json.loads, "help": 'learner settings as JSON, say {"trees": 50}'},
     "sink": {"help": f"topic to publish to: {_TOPIC}"},
     "source": {"help": f"topic to read: {_TOPIC}"},
+    "state_store": {"choices": sorted(STATE_STORES), "help": "where state is kept; RocksDB on a cluster"},
     "table": {"help": "also append the events to this typed table"},
     "test": {"help": f"held-out payments: {_PAYMENTS}"},
     "threshold": {"type": float, "help": "decision threshold"},

@@ -1,8 +1,10 @@
 """The jobs as commands that take locations. Each parameter becomes a command-line option."""
 
 import json
+import random
 from collections.abc import Callable
 from dataclasses import replace
+from datetime import timedelta
 
 from txn_risk.jobs import features as feature_jobs
 from txn_risk.jobs import history as history_jobs
@@ -23,7 +25,7 @@ from txn_risk.streaming import predictions as prediction_stream
 from txn_risk.streaming import scoring as feature_stream
 from txn_risk.streaming import transactions as transaction_stream
 from txn_risk.streaming.retraining import RetrainingPolicy, SelfUpdatingScorer
-from txn_risk.streaming.runner import console_sink
+from txn_risk.streaming.runner import CONSOLE_ROWS, console_sink
 
 COMMANDS: dict[str, Callable] = {}
 
@@ -87,10 +89,11 @@ def publish(spark, history, sink, output):
 
 
 @command
-def publish_sample(spark, test, sink, count=10, seed=100):
-    """Publish a shuffled sample of held-out payments, half of them fraud."""
+def publish_sample(spark, test, sink, count=10, seed=None):
+    """Publish a shuffled sample of held-out payments, half of them fraud. Without --seed, a fresh one."""
+    seed = random.randrange(2**31) if seed is None else seed
     history_jobs.publish_sample(read_history(spark, test, "test"), open_topic(spark, sink), count, seed)
-    print(f"published {count} events")
+    print(f"published {count} events, drawn with seed {seed}")
 
 
 @command
@@ -211,13 +214,13 @@ def stream_dedup(spark, source, sink, output, options):
 
 
 @command
-def stream_features(spark, source, sink, output, options, table=None, console=False):
+def stream_features(spark, source, sink, output, options, table=None, console=False, console_rows=CONSOLE_ROWS):
     """Turn transaction messages into deduplicated feature events."""
     sinks = [transaction_stream.feature_topic_sink(open_topic(spark, sink))]
     if table:
         sinks.append(AppendTable(spark, table).append)
     if console:
-        sinks.append(console_sink())
+        sinks.append(console_sink(console_rows))
     transaction_stream.deliver_features(open_topic(spark, source), output, options, *sinks)
 
 
@@ -248,9 +251,11 @@ def stream_rejects(spark, source, features, output, options):
 
 
 @command
-def stream_retrain(spark, source, reports, train, registry, output, options, alias=PRODUCTION, settings=None):
+def stream_retrain(
+    spark, source, reports, train, registry, output, options, alias=PRODUCTION, learner="logistic", settings=None, days=7
+):
     """Score transaction messages, retrain as labels come in, and switch to better models."""
-    policy = RetrainingPolicy(replace(RetrainingPolicy.learner, **(settings or {})))
+    policy = RetrainingPolicy(_learner(learner, settings), period=timedelta(days=days))
     history = read_history(spark, train, "train")
     scorer = SelfUpdatingScorer(history, Registry.open(spark, registry), alias, output, policy)
     messages = open_topic(spark, source).stream(options.batch_size)
@@ -269,6 +274,12 @@ def stream_confusion(spark, log, output, options):
     prediction_stream.count_outcomes(_log_stream(spark, log, options), output, options)
 
 
+@command
+def stream_histograms(spark, log, output, options):
+    """Keep running score and latency histograms, and the 95th percentile of latency."""
+    prediction_stream.track_histograms(_log_stream(spark, log, options), output, options)
+
+
 @command
 def stream_hourly(spark, log, output, options):
     """Keep hourly figures per model."""
@@ -282,10 +293,10 @@ def stream_upsert(spark, log, output, options):
 
 
 @command
-def stream_match(spark, log, reports, output, options):
+def stream_match(spark, log, reports, output, options, salts=None):
     """Grade predictions as their fraud reports come in."""
     verdicts = stream_files(spark, reports, LABEL_REPORTS, options.batch_size)
-    prediction_stream.match_reports(_log_stream(spark, log, options), verdicts, output, options)
+    prediction_stream.match_reports(_log_stream(spark, log, options), verdicts, output, options, salts)
 
 
 def _payments(spark, path, output, dataset=None):

@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txn_risk.functions.histograms import LATENCY_HISTOGRAM, Histogram
+from txn_risk.functions.histograms import LATENCY_HISTOGRAM, SCORE_HISTOGRAM, Histogram
 from txn_risk.functions.metrics import OUTCOMES, has_outcome, outcome_counts
 from txn_risk.functions.quantiles import approx_quantiles
 from txn_risk.functions.times import day_of, floor_time, hour_of, time_literal
@@ -101,6 +101,47 @@ def histogram_rows(rows: DataFrame, key: str, histogram: Histogram, summary: Col
     return totals.select(key, histogram.buckets(), totals.columns[-1])
 
 
+def series_counts(log: DataFrame) -> DataFrame:
+    """Per `metric` and `series`, the bucket counts and the sum of its values. It also works on a stream.
+
+    Scores have a series per model and latencies one per worker; the null series holds all of a metric's values.
+    """
+    observed = [
+        F.transform(
+            F.array_distinct(F.array(key, F.lit(None))),
+            lambda series: F.struct(F.lit(metric).alias("metric"), series.alias("series"), F.col(value).alias("value")),
+        )
+        for metric, key, value in (("score", "model_name", SCORE), ("latency", "worker", "latency_seconds"))
+    ]
+    values = log.select(F.inline(F.concat(*observed))).where(F.col("value").isNotNull())
+    values = values.withColumns({SCORE: F.col("value"), "latency_seconds": F.col("value")})
+    return values.groupBy("metric", "series").agg(
+        F.count("*").alias("values"),
+        F.sum("value").alias("value_sum"),
+        F.when(F.col("metric") == "score", F.array(*SCORE_HISTOGRAM.counts()))
+        .otherwise(F.array(*LATENCY_HISTOGRAM.counts()))
+        .alias("counts"),
+    )
+
+
+def series_buckets(counts: DataFrame) -> DataFrame:
+    """`series_counts` as one row per bucket, with the series' 95th percentile if it is one of latency."""
+    is_latency = F.col("metric") == "latency"
+    named = {name: F.get("counts", at) for at, name in enumerate(LATENCY_HISTOGRAM.count_names)}
+    bounds = F.when(is_latency, F.lit(list(LATENCY_HISTOGRAM.bounds))).otherwise(F.lit(list(SCORE_HISTOGRAM.bounds)))
+    series = counts.withColumns(named).withColumn("p95", F.when(is_latency, LATENCY_HISTOGRAM.quantile(0.95)))
+    return series.select("*", F.posexplode("counts").alias("at", "cumulative_count")).select(
+        "metric",
+        "series",
+        (F.col("at") + 1).alias("bucket_no"),
+        F.get(bounds, F.col("at")).alias("upper_bound"),
+        "cumulative_count",
+        "value_sum",
+        "p95",
+        "values",
+    )
+
+
 def hourly_latency(log: DataFrame) -> DataFrame:
     """The histogram's 95th percentile of latency for each hour, and for all hours up to it."""
     names = LATENCY_HISTOGRAM.count_names

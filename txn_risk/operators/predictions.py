@@ -9,7 +9,7 @@ from txn_risk.functions.validation import is_label
 from txn_risk.operators.messages import decode_published
 from txn_risk.operators.rows import last_by
 from txn_risk.operators.transactions import valid_transactions
-from txn_risk.schemas import DECISION, LABEL, PREDICTION_EVENT, PREDICTION_FIELDS, SCORE
+from txn_risk.schemas import DECISION, LABEL, PREDICTION_FIELDS, PUBLISHED_PREDICTION_EVENT, SCORE
 
 PREDICTION_KEY = ("event_id", "model_name")
 
@@ -17,18 +17,19 @@ PREDICTION_KEY = ("event_id", "model_name")
 def log_rows(published: DataFrame) -> DataFrame:
     """Messages of a prediction topic as rows of the prediction log.
 
-    Spark scores whole batches and has no time per row, so the latency runs from the sending of the
-    scored message and includes its wait. The partition that it came from stands for the worker.
+    The latency is the time spent scoring the row's micro-batch, or null if the publisher did not time it.
+    `message_age_seconds` also includes the wait before that. The source partition stands for the worker.
     """
-    events = decode_published(published, PREDICTION_EVENT, "arrived_at")
+    events = decode_published(published, PUBLISHED_PREDICTION_EVENT, "arrived_at")
     return events.select(
         "event_id",
         *PREDICTION_FIELDS,
         LABEL,
         "scored_at",
-        F.greatest(seconds_between("msg_time", "scored_at"), F.lit(0.0)).alias("latency_seconds"),
+        "latency_seconds",
         F.concat(F.lit("partition-"), "msg_partition").alias("worker"),
         "arrived_at",
+        seconds_between("msg_time", "scored_at").alias("message_age_seconds"),
     )
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +17,19 @@ def without_copies(rows: DataFrame, *key: str) -> DataFrame:
     return rows.dropDuplicates([*key, *text])
 
 
+def with_fewer_copies(rows: DataFrame) -> DataFrame:
+    """Drop the exact copies that share an Arrow batch.
+
+    A stream's `dropDuplicates` has no partial step, so without this a flood of copies would meet in one task.
+    """
+
+    def thinned(batches):
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(thinned, rows.schema)
+
+
 def first_by(rows: DataFrame, key: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """The first whole row of each key. Each task reduces its share, so a hot key is harmless."""
     return _pick(rows, key, order, F.min_by)

@@ -24,7 +24,7 @@ from txn_risk.schemas import (
 from txn_risk.sources.inputs import input_path
 from txn_risk.sources.replay import arrival_halves
 from txn_risk.streaming import predictions, scoring, transactions
-from txn_risk.streaming.retraining import SelfUpdatingScorer
+from txn_risk.streaming.retraining import RetrainingPolicy, SelfUpdatingScorer
 from txn_risk.streaming.runner import StreamOptions, console_sink, selecting
 
 PLANNED_STOP = datetime(2025, 4, 17, 12)
@@ -157,6 +157,17 @@ def stream_live_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.confusion_table(spark, path).read()
 
 
+def stream_live_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The running score and latency histograms, and the 95th percentile of latency, at the end of the stream.
+
+    The command `stream-histograms` runs this job on locations of your choice.
+    """
+    run = ArchiveRun(spark, data_dir)
+    path = f"{run.output}/histograms"
+    predictions.track_histograms(run.stored_stream("prediction_log"), path, run.options)
+    return predictions.histogram_table(spark, path).read().drop("values")
+
+
 def stream_hourly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's hourly volume, scores, mistakes and latency, from predictions that came on time.
 
@@ -190,7 +201,9 @@ def stream_label_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.table("matches").read()
 
 
-def stream_retrain_and_swap(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_retrain_and_swap(
+    spark: SparkSession, data_dir: str, policy: RetrainingPolicy = RetrainingPolicy(), min_batches: int = 3
+) -> DataFrame:
     """Every kept transaction message, scored by the model that had won the last trial before it.
 
     Scoring starts with the production model; `model_version` shows where a retrained one took over.
@@ -199,9 +212,9 @@ def stream_retrain_and_swap(spark: SparkSession, data_dir: str) -> DataFrame:
     run = ArchiveRun(spark, data_dir)
     archives = map(run.archive, ("transaction_messages", "label_reports"))
     scorer = SelfUpdatingScorer(
-        data.history(spark, data_dir, "train"), data.registry(spark, data_dir), PRODUCTION, run.output
+        data.history(spark, data_dir, "train"), data.registry(spark, data_dir), PRODUCTION, run.output, policy
     )
-    scorer.run(*run.replay.interleave(*archives, min_batches=3), run.options)
+    scorer.run(*run.replay.interleave(*archives, min_batches=min_batches), run.options)
     return scorer.predictions.read().select(*ARRIVAL_ORDER, "event_id", *PREDICTION_FIELDS, "model_version", LABEL)
 
 

@@ -1,9 +1,13 @@
 """Setting up one run of a streaming job over the archived tables of a data folder."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 
+from txn_risk.functions.times import week_of
 from txn_risk.schemas import INPUT_TABLES
 from txn_risk.session import new_workspace
+from txn_risk.sources.files import Folder
 from txn_risk.sources.inputs import input_path, read_input, stream_files
 from txn_risk.sources.replay import Replay
 from txn_risk.sources.tables import AppendTable
@@ -42,6 +46,15 @@ class ArchiveRun:
         self.replay.deliver(self.archive("transaction_messages"))
         return self.replay.topic
 
+    def weekly_deliveries(self, table: str) -> Iterator[FolderTopic]:
+        """Yield one topic again and again, each time with the next week of an archive's arrivals added."""
+        staged, delivered = (Folder(self.spark, f"{self.output}/{name}") for name in ("staged", "delivered"))
+        self.archive(table).withColumn("week", week_of("arrived_at")).write.partitionBy("week").parquet(staged.path)
+        delivered.create()
+        for week in staged.names("week="):
+            (staged / week).rename_to(delivered / week)
+            yield self.topic("delivered")
+
     def topic(self, name: str) -> FolderTopic:
         return FolderTopic(self.spark, f"{self.output}/{name}")
 

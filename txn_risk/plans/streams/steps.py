@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txn_risk.operators.messages import checked_feature_messages, decode
+from txn_risk.operators.evaluation import sums
+from txn_risk.operators.messages import accepted, checked_feature_messages, checked_transaction_messages, decode
 from txn_risk.plans.streams.runs import ArchiveRun
-from txn_risk.schemas import ARRIVAL_ORDER, FEATURE_EVENT
-from txn_risk.streaming import transactions
-from txn_risk.streaming.runner import console_sink as show_on_console
+from txn_risk.schemas import ARRIVAL_ORDER, FEATURE_EVENT, MESSAGES
+from txn_risk.streaming import runner, transactions
 
 
 def topic_source(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,15 +19,23 @@ def topic_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per event id: whether it got past the ten-minute watermark, and its late messages."""
+    """Per event id, its valid `messages` and how many Spark's watermark deduplication `forwarded`.
+
+    Every row also has the stream's totals `dropped_by_watermark` and `dropped_as_repeats`. A watermark moves
+    between micro-batches, so each week of arrivals is one batch, on a cluster of any size.
+    """
     run = ArchiveRun(spark, data_dir)
-    transactions.deduplicate_any_copy(run.replayed_transactions(), run.topic("passed"), run.output, run.options)
-    passed = decode(run.topic("passed").read(), "msg_value", {"event_id": "string"})
-    both = passed.select("event_id", F.lit(True).alias("passed")).unionByName(
-        run.table("late").read().select("event_id", F.lit(False).alias("passed"))
-    )
+    for source in run.weekly_deliveries("transaction_messages"):
+        transactions.deduplicate_any_copy(source, run.topic("passed"), run.output, run.options)
+    valid = accepted(checked_transaction_messages(run.archive("transaction_messages")))
+    passed = decode(run.table("passed").read(MESSAGES), "msg_value", {"event_id": "string"})
+    both = valid.select("event_id", F.lit(False).alias("passed")).union(passed.select("event_id", F.lit(True)))
+    counts = run.table("counts").read(transactions.WATERMARK_COUNTS)
+    totals = counts.agg(*sums("dropped_by_watermark", "dropped_as_repeats")).first().asDict()
     return both.groupBy("event_id").agg(
-        F.bool_or("passed").alias("forwarded"), F.count_if(~F.col("passed")).alias("late_messages")
+        F.count_if(~F.col("passed")).alias("messages"),
+        F.count_if("passed").alias("forwarded"),
+        *[F.lit(total).cast("bigint").alias(name) for name, total in totals.items()],
     )
 
 
@@ -40,8 +48,11 @@ def topic_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked.select(F.col("msg_key").cast("string"), *FEATURE_EVENT, "errors")
 
 
-def console_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the feature stream on the console, and return how many messages met each fate."""
+def console_sink(spark: SparkSession, data_dir: str, rows_shown: int | None = runner.CONSOLE_ROWS) -> DataFrame:
+    """Show the feature stream on the console, and return how many messages met each fate.
+
+    `rows_shown` is per micro-batch, and None shows all. The counts always cover every message.
+    """
     run = ArchiveRun(spark, data_dir)
-    transactions.deliver_features(run.replayed_transactions(), run.output, run.options, show_on_console())
+    transactions.deliver_features(run.replayed_transactions(), run.output, run.options, runner.console_sink(rows_shown))
     return transactions.outcome_totals(run.table("counts").read())

@@ -1,3 +1,2 @@
-SELECT event_id, bool_or(NOT is_late) AS forwarded, count(*) FILTER (is_late) AS late_messages
-FROM @valid_messages
-GROUP BY event_id
+-- What reaches the watermark. What gets past it depends on the micro-batches, which SQL does not have.
+SELECT event_id, count(*) AS messages FROM @valid_messages GROUP BY event_id

@@ -68,6 +68,7 @@ PREDICTION_EVENT = {
     "scored_at": "timestamp_ntz",
     "msg_time": "timestamp_ntz",
 }
+PUBLISHED_PREDICTION_EVENT = {**PREDICTION_EVENT, "latency_seconds": "double"}
 
 MESSAGE_POSITION = ("msg_partition", "msg_offset")
 ARRIVAL_ORDER = ("arrived_at", *MESSAGE_POSITION)

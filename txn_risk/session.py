@@ -41,7 +41,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not _is_local(spark):
+        if not is_local(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="txn-risk-")
     if context.getCheckpointDir() is None:
@@ -87,7 +87,7 @@ def shuffle_width(spark: SparkSession) -> int:
     if chosen := spark.conf.get(setting, None):
         return int(chosen)
     cores = spark.sparkContext.defaultParallelism
-    return cores if _is_local(spark) else max(cores, int(spark.conf.get(setting)))
+    return cores if is_local(spark) else max(cores, int(spark.conf.get(setting)))
 
 
 def small_table(spark: SparkSession, records: Iterable[Mapping], schema: StructType | str) -> DataFrame:
@@ -97,5 +97,5 @@ def small_table(spark: SparkSession, records: Iterable[Mapping], schema: StructT
     return spark.createDataFrame(table, struct)
 
 
-def _is_local(spark: SparkSession) -> bool:
+def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.split("[")[0] == "local"

@@ -5,25 +5,26 @@ when it forgets an id depend on where micro-batches end. Here the verdict follow
 alone: a message is a repeat if it was sent at most ten minutes after the last kept message of its
 id, taking messages in arrival order.
 
-Ids are hashed into shards that each keep one state row, so Python is entered once per shard and
-not once per id. A shard sees only its part of one micro-batch, which `batch_size` bounds.
+Only ids, times and positions go to the state, and only of the messages that could be kept. Everything
+else stays in the JVM and meets its verdict afterwards. Ids are hashed into shards that each keep one
+state row, so Python is entered once per shard and not once per id.
 """
 
 from collections.abc import Iterator
 from datetime import timedelta
 from functools import partial
-from itertools import islice
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from txn_risk.functions.times import epoch_micros, from_epoch_micros
 from txn_risk.operators.messages import LATENESS_ALLOWANCE
-from txn_risk.schemas import ARRIVAL_ORDER, MESSAGE_POSITION
+from txn_risk.schemas import ARRIVAL_ORDER
 from txn_risk.session import shuffle_width
-from txn_risk.sources.files import Folder
+from txn_risk.streaming.runner import OUT_OF_ORDER_ADVICE, fixed_by_first_run
 
 KEPT, REPEAT, LATE, INVALID = "kept", "repeat", "late", "invalid"
 
@@ -34,58 +35,95 @@ PARTITION_LAG = timedelta(minutes=10)
 """Ids are remembered this much longer, in case one topic partition is read behind the others."""
 
 _TIMES = ("msg_time", "arrived_at")
-_JUDGED_BY = ["event_id", "disposition", *_TIMES, *MESSAGE_POSITION]
+_JUDGED_BY = ["event_id", "msg_time", *ARRIVAL_ORDER]
 _MICROSECOND = timedelta(microseconds=1)
+_LONG_AGO = -(2**62)
 
 
 def with_verdicts(messages: DataFrame, checkpoint: str, window: timedelta = REPEAT_WINDOW) -> DataFrame:
-    """Set `disposition` to 'kept' or 'repeat' wherever it is null; other rows pass through."""
+    """The stream, with an extra row for each message to keep among those whose `disposition` is null.
+
+    `apply_verdicts` folds these rows into their messages, one micro-batch at a time.
+    """
     retention = window + LATENESS_ALLOWANCE + PARTITION_LAG
     judge = partial(_judge, window=window // _MICROSECOND, retention=retention // _MICROSECOND)
-    # Rows that are already decided, such as a flood without ids, are spread evenly.
-    home = F.when(F.col("disposition").isNull(), F.xxhash64("event_id"))
-    shards = _shard_count(messages.sparkSession, checkpoint)
-    sharded = messages.withColumns({name: epoch_micros(name) for name in _TIMES}).withColumn(
-        "shard", F.pmod(home.otherwise(F.xxhash64(*MESSAGE_POSITION)), F.lit(shards))
-    )
-    judged = sharded.groupBy("shard").applyInPandasWithState(
-        lambda _, frames, state: judge(frames, state),
-        outputStructType=sharded.schema,
-        stateStructType="event_ids array<string>, kept_at array<bigint>",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+    spark = messages.sparkSession
+    shards = fixed_by_first_run(spark, checkpoint, "shards", SHARDS_PER_PARTITION * shuffle_width(spark))
+    hopeful = contenders(messages)
+    verdicts = (
+        hopeful.withColumn("shard", F.pmod(F.xxhash64("event_id"), F.lit(shards)))
+        .groupBy("shard")
+        .applyInPandasWithState(
+            lambda _, frames, state: judge(frames, state),
+            outputStructType=hopeful.schema,
+            stateStructType="event_ids array<string>, kept_at array<bigint>, last_forgotten bigint",
+            outputMode="append",
+            timeoutConf=GroupStateTimeout.NoTimeout,
+        )
+        .withColumns({"disposition": F.lit(KEPT), **{name: from_epoch_micros(name) for name in _TIMES}})
     )
-    return judged.drop("shard").withColumns({name: from_epoch_micros(name) for name in _TIMES})
-
-
-def _judge(
-    frames: Iterator[pd.DataFrame], state: GroupState, window: int, retention: int
-) -> Iterator[pd.DataFrame]:
-    """Judge one shard's messages of one micro-batch. Only ids and times are sorted."""
-    frames = list(frames)
-    arrivals = pd.concat([frame[_JUDGED_BY] for frame in frames], ignore_index=True)
-    undecided = arrivals[arrivals["disposition"].isna()].sort_values(list(ARRIVAL_ORDER))
-    dispositions = arrivals["disposition"].tolist()
-    kept_at = dict(zip(*state.get)) if state.exists else {}
-    for row, event_id, sent_at in zip(undecided.index, undecided["event_id"], undecided["msg_time"]):
-        if event_id in kept_at and sent_at <= kept_at[event_id] + window:
-            dispositions[row] = REPEAT
-        else:
-            dispositions[row], kept_at[event_id] = KEPT, sent_at
+    return messages.unionByName(verdicts, allowMissingColumns=True)
+
+
+def apply_verdicts(batch: DataFrame) -> DataFrame:
+    """A micro-batch of `with_verdicts` as one row per message, with 'kept' or 'repeat' filled in."""
+    is_verdict = F.col("disposition").eqNullSafe(KEPT)
+    same_message = Window.partitionBy(*_JUDGED_BY).orderBy(~is_verdict, "disposition")
+    decided = F.coalesce("disposition", F.when(F.lag(is_verdict).over(same_message), KEPT).otherwise(REPEAT))
+    return batch.withColumn("disposition", F.when(~is_verdict, decided)).where(F.col("disposition").isNotNull())
 
-    # Whatever could still repeat a message older than this will be late when it arrives.
-    oldest = arrivals.groupby("msg_partition")["arrived_at"].max().min() - retention
-    remembered = {event_id: sent_at for event_id, sent_at in kept_at.items() if sent_at >= oldest}
-    state.update((list(remembered), list(remembered.values())))
 
-    remaining = iter(dispositions)
-    for frame in frames:
-        yield frame.assign(disposition=list(islice(remaining, len(frame))))
+def contenders(messages: DataFrame) -> DataFrame:
+    """What the state must see of the undecided messages. A flood of copies is thinned before any shuffle."""
+    undecided = messages.where(F.col("disposition").isNull()).select(*_JUDGED_BY)
+    narrow = undecided.withColumns({name: epoch_micros(name) for name in _TIMES})
+    return narrow.mapInPandas(lambda frames: (_rising(frame)[0] for frame in frames), narrow.schema)
 
 
-def _shard_count(spark: SparkSession, checkpoint: str) -> int:
-    """Chosen on the first run and noted in the checkpoint, since ids must stay in their shard."""
-    folder = Folder(spark, checkpoint)
-    if not folder.names("shards="):
-        (folder / f"shards={SHARDS_PER_PARTITION * shuffle_width(spark)}").create()
-    return int(folder.names("shards=")[0].removeprefix("shards="))
+def _rising(arrivals: pd.DataFrame) -> tuple[pd.DataFrame, np.ndarray]:
+    """The messages sent later than all earlier arrivals of their id; any other is surely a repeat.
+
+    They are returned by id and arrival, along with a number for each one's id.
+    """
+    ids = pd.factorize(arrivals["event_id"])[0]
+    order = np.lexsort([*(arrivals[name].to_numpy() for name in reversed(ARRIVAL_ORDER)), ids])
+    ranks = np.unique(arrivals["msg_time"].to_numpy(), return_inverse=True)[1]
+    latest_so_far = np.maximum.accumulate((ids * len(ids) + ranks)[order])
+    rising = order[np.diff(latest_so_far, prepend=-1) > 0]
+    return arrivals.iloc[rising], ids[rising]
+
+
+def _judge(frames: Iterator[pd.DataFrame], state: GroupState, window: int, retention: int) -> Iterator[pd.DataFrame]:
+    """Yield the messages to keep among one shard's contenders of one micro-batch."""
+    arrivals = pd.concat(list(frames), ignore_index=True)[_JUDGED_BY]
+    event_ids, kept_at, last_forgotten = state.get if state.exists else ([], [], _LONG_AGO)
+    if arrivals["msg_time"].min() <= last_forgotten + window:
+        raise RuntimeError(f"messages came after the ids that they may repeat were forgotten. {OUT_OF_ORDER_ADVICE}")
+    # Whatever could still repeat a message older than this will be late when it arrives.
+    oldest = arrivals.groupby("msg_partition")["arrived_at"].max().min() - retention
+
+    if event_ids:
+        memory = {"event_id": event_ids, "msg_time": kept_at, **dict(zip(ARRIVAL_ORDER, (_LONG_AGO, 0, 0)))}
+        arrivals = pd.concat([pd.DataFrame(memory), arrivals], ignore_index=True)
+    rising, ids = _rising(arrivals)
+    kept = rising[_spaced_apart(ids, rising["msg_time"].to_numpy(), window)]
+
+    last = kept.drop_duplicates("event_id", keep="last")
+    times = last["msg_time"].to_numpy()
+    stays = times >= oldest
+    forgotten = int(times[~stays].max(initial=last_forgotten))
+    state.update((last["event_id"].to_numpy()[stays].tolist(), times[stays].tolist(), forgotten))
+    yield kept[kept["arrived_at"] != _LONG_AGO]
+
+
+def _spaced_apart(ids: np.ndarray, times: np.ndarray, window: int) -> np.ndarray:
+    """Mark each id's first time, then the first that is over `window` later, and so on. All ids step together."""
+    distinct = np.unique(times)
+    base = ids * (len(distinct) + 1)
+    following = np.searchsorted(base + distinct.searchsorted(times), base + distinct.searchsorted(times + window, "right"))
+    same_id = np.append(ids, -1)[following] == ids
+    marked, at = np.zeros(len(ids), bool), np.flatnonzero(np.diff(ids, prepend=-1))
+    while len(at):
+        marked[at] = True
+        at = following[at[same_id[at]]]
+    return marked

@@ -1,5 +1,6 @@
 """The jobs that follow the stream of logged predictions and the stream of fraud reports."""
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,21 +9,21 @@ from pyspark.sql import functions as F
 from txn_risk.functions.metrics import outcome
 from txn_risk.functions.times import as_utc
 from txn_risk.operators.labels import decided
-from txn_risk.operators.monitoring import confusion_cells, mistake_totals
+from txn_risk.operators.monitoring import confusion_cells, mistake_totals, series_buckets, series_counts
 from txn_risk.operators.predictions import PREDICTION_KEY, log_rows
-from txn_risk.operators.rows import last_by
+from txn_risk.operators.rows import last_by, with_fewer_copies
 from txn_risk.schemas import DECISION, LABEL, SCORE
+from txn_risk.session import shuffle_width
 from txn_risk.sources.tables import AppendTable, UpsertTable
 from txn_risk.sources.topics import Topic
-from txn_risk.streaming.runner import StreamOptions, as_one_file, run_stream, selecting
+from txn_risk.streaming.runner import StreamOptions, as_one_file, fixed_by_first_run, run_stream, selecting
 from txn_risk.streaming.watermarks import split_by_lateness
 
 METRICS_ALLOWANCE = timedelta(minutes=10)
 MATCH_ALLOWANCE = timedelta(days=7)
 REPORT_WINDOW = timedelta(days=30)
 
-MATCH_SALTS = 4
-"""One event's predictions are joined in this many tasks. It cannot change for a checkpoint."""
+LEAST_MATCH_SALTS = 4
 
 _LATEST = (SCORE, DECISION, "decision_threshold", "model_alias", LABEL, "scored_at")
 
@@ -45,6 +46,17 @@ def count_outcomes(log: DataFrame, output: str, options: StreamOptions) -> None:
     run_stream(confusion_cells(log, "model_name"), options, as_one_file(table.upsert), mode="update")
 
 
+def histogram_table(spark: SparkSession, path: str) -> UpsertTable:
+    """The current buckets of every score and latency series: those that have counted the most `values`."""
+    return UpsertTable(spark, path, lambda rows: last_by(rows, ["metric", "series", "bucket_no"], ["values"]))
+
+
+def track_histograms(log: DataFrame, output: str, options: StreamOptions) -> None:
+    """Keep `histogram_table` current. The counts are the stream's state, so no row is read twice."""
+    table = histogram_table(log.sparkSession, output)
+    run_stream(series_counts(log), options, selecting(series_buckets, as_one_file(table.upsert)), mode="update")
+
+
 def hourly_metrics_table(spark: SparkSession, path: str) -> UpsertTable:
     """One row per model and hour. Counts only grow, so the row with the most is the current one."""
     return UpsertTable(
@@ -92,25 +104,37 @@ def upsert_predictions(log: DataFrame, output: str, options: StreamOptions) -> N
     run_stream(log.select(*PREDICTION_KEY, *_LATEST), options, selecting(changes, table.upsert), cache=False)
 
 
-def match_reports(log: DataFrame, reports: DataFrame, output: str, options: StreamOptions) -> list:
+def match_reports(
+    log: DataFrame, reports: DataFrame, output: str, options: StreamOptions, salts: int | None = None
+) -> list:
     """Append to `output/matches` each prediction with each decided report of the next 30 days.
 
     Either may arrive first. Rows that arrive over a week late go to `output/late`, which is what
     allows both sides of the join to be forgotten.
+
+    One event's predictions are spread over `salts` tasks, and each report is kept once per salt. The default,
+    the root of the number of partitions, balances the two costs. A checkpoint keeps its first run's number.
     """
-    predictions, late_predictions = split_by_lateness(log, "scored_at", MATCH_ALLOWANCE)
-    verdicts, late_verdicts = split_by_lateness(decided(reports), "reported_at", MATCH_ALLOWANCE)
+    spark = log.sparkSession
+    salts = salts or max(LEAST_MATCH_SALTS, math.isqrt(shuffle_width(spark)))
+    salts = fixed_by_first_run(spark, options.checkpoint, "salts", salts)
     prediction = (*PREDICTION_KEY, "scored_at", DECISION)
     report = ("event_id", "report_id", "verdict", "reported_at")
+    predictions, late_predictions = split_by_lateness(
+        log.select(*prediction, "arrived_at"), "scored_at", MATCH_ALLOWANCE, with_fewer_copies
+    )
+    verdicts, late_verdicts = split_by_lateness(
+        decided(reports).select(*report, "arrived_at"), "reported_at", MATCH_ALLOWANCE, with_fewer_copies
+    )
     left = (
         predictions.select(*prediction, F.col("event_time").alias("scored"))
         .dropDuplicates([*PREDICTION_KEY, "scored"])
-        .withColumn("salt", F.pmod(F.hash("model_name", "scored_at"), F.lit(MATCH_SALTS)))
+        .withColumn("salt", F.pmod(F.hash("model_name", "scored_at"), F.lit(salts)))
     )
     right = (
         verdicts.select(*report, F.col("event_time").alias("reported"))
         .dropDuplicates(["report_id", "reported"])
-        .withColumn("report_salt", F.explode(F.lit(list(range(MATCH_SALTS)))))
+        .withColumn("report_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
         .withColumnRenamed("event_id", "reported_event")
     )
     same_event = (F.col("event_id") == F.col("reported_event")) & (F.col("salt") == F.col("report_salt"))

@@ -1,13 +1,14 @@
 """A scorer that retrains as labels accumulate, and switches to each model that proves better."""
 
 from dataclasses import dataclass, replace
+from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txn_risk.functions.times import time_literal
+from txn_risk.functions.times import floor_time, time_literal
 from txn_risk.functions.validation import is_label
-from txn_risk.models.learners import BoostedLearner, Learner, TrainingSet
+from txn_risk.models.learners import Learner, LogisticLearner, TrainingSet
 from txn_risk.models.stored import FraudModel
 from txn_risk.operators.evaluation import best_thresholds, class_counts, class_tallies
 from txn_risk.operators.labels import PRECEDENCE, decided, with_corrected_label
@@ -19,37 +20,40 @@ from txn_risk.operators.transactions import valid_transactions
 from txn_risk.schemas import ARRIVAL_ORDER, FEATURES, LABEL, MODEL_REGISTRY, SCORE
 from txn_risk.session import materialize, small_table
 from txn_risk.sources.registry import Registry
-from txn_risk.sources.tables import AppendTable
+from txn_risk.sources.tables import AppendTable, VersionedTable
+from txn_risk.streaming.dedup import apply_verdicts
 from txn_risk.streaming.runner import StreamOptions, run_stream, selecting
 from txn_risk.streaming.transactions import judged_messages, kept
 
 TRIALS = (
-    "judged_through timestamp_ntz, train_rows bigint, holdout_rows bigint, holdout_frauds bigint, "
+    "held_at timestamp_ntz, train_rows bigint, holdout_rows bigint, holdout_frauds bigint, "
     "incumbent_version bigint, incumbent_average_precision double, average_precision double, "
     f"promoted boolean, {MODEL_REGISTRY}"
 )
 
-_REPORT = ("event_id", *PRECEDENCE, "verdict")
+_REPORT = ("event_id", *PRECEDENCE, "verdict", "arrived_at")
 
 
 @dataclass(frozen=True)
 class RetrainingPolicy:
-    """How a challenger is fitted, and how many new frauds it takes to judge one."""
+    """How a challenger is fitted, how many new frauds it takes to judge one, and how often to try."""
 
-    learner: Learner = BoostedLearner(trees=30, max_depth=3, learning_rate=0.3)
+    learner: Learner = LogisticLearner()
     min_new_frauds: int = 5
+    period: timedelta = timedelta(days=7)
 
 
 class SelfUpdatingScorer:
-    """Scores the transaction stream, and holds a trial whenever enough new fraud is known.
+    """Scores the transaction stream, and holds a trial at the start of each period of arrival time.
 
-    In a trial, the labelled events that arrived since the last one are held out. A challenger is
-    fitted on the history and all older events, with labels corrected by the reports so far. It
-    takes over from the next micro-batch if its average precision on the held-out events, which
-    neither model has seen, is higher; its threshold is tuned on them.
+    A trial sees only what arrived before that moment, so micro-batch sizes do not affect it. The labelled
+    events since the last challenger are held out. A new one is fitted on the history and all older
+    events, with labels corrected by the reports. It scores from then on if its average precision on the
+    held-out events, which neither model has seen, is higher; its threshold is tuned on them.
 
-    `output/trials` records every trial with its challenger, so a restart resumes with the right
-    model. The other outputs are `predictions`, `reports` and `rejects`.
+    `output/trials` records every trial with its challenger, so a restart resumes with the right model.
+    In `output/registry` the latest winner holds the alias. The other outputs are `predictions`, `reports`
+    and `rejects`.
     """
 
     def __init__(
@@ -62,9 +66,10 @@ class SelfUpdatingScorer:
     ):
         self.spark = history.sparkSession
         self.history = valid_transactions(history, *FEATURES, LABEL)
+        self.first_registry = registry
         self.first_model = registry.load(alias)
-        self.last_registered_version = registry.last_version()
         self.policy = policy
+        self.registry_path = f"{output}/registry"
         self.predictions, self.reports, self.rejects, self.trials = (
             AppendTable(self.spark, f"{output}/{name}")
             for name in ("predictions", "reports", "rejects", "trials")
@@ -72,59 +77,79 @@ class SelfUpdatingScorer:
 
     def run(self, messages: DataFrame, reports: DataFrame, options: StreamOptions) -> None:
         """Follow a stream of transaction messages and a stream of label reports."""
-        rows = judged_messages(messages, options.checkpoint).unionByName(
-            decided(reports).select(*_REPORT), allowMissingColumns=True
-        )
-        run_stream(rows, options, self._handle, selecting(reject_records, self.rejects.append))
-
-    def active_model(self) -> FraudModel:
-        """The winner of the latest trial that had one, or else the model that scoring began with."""
-        winners = self.trials.read(TRIALS).where("promoted")
+        reports = decided(reports).select(*_REPORT, F.lit("report").alias("disposition"))
+        rows = judged_messages(messages, options.checkpoint).unionByName(reports, allowMissingColumns=True)
+        rejects = selecting(reject_records, self.rejects.append)
+        self._update_registry()
+        run_stream(rows, options, self._handle, rejects, prepare=apply_verdicts)
+
+    def model_at(self, moment: datetime) -> FraudModel:
+        """The latest winner up to `moment`, or else the model that scoring began with."""
+        winners = self.trials.read(TRIALS).where(F.col("promoted") & (F.col("held_at") <= time_literal(moment)))
         latest = winners.orderBy(F.desc("model_version")).first()
         return FraudModel.from_record(latest) if latest else self.first_model
 
     def _handle(self, batch: DataFrame, load: str) -> None:
-        model = self.active_model()
+        self.reports.append(batch.where(F.col("disposition") == "report").select(*_REPORT), load)
         events = kept(batch).select("event_id", *FEATURES, LABEL, *ARRIVAL_ORDER)
+        period = floor_time("arrived_at", self.policy.period)
+        starts = sorted(row[0] for row in events.select(period).distinct().collect())
+        for start in starts:
+            name = f"{start:%Y%m%dT%H%M%S}"
+            if not self.trials.has(name):
+                self.trials.append(small_table(self.spark, [self._hold_trial(start)], TRIALS), name)
+                self._update_registry()
+            self._score(events.where(period == time_literal(start)), self.model_at(start), f"{load}-{name}")
+        if not starts:
+            self._score(events, self.first_model, load)
+
+    def _score(self, events: DataFrame, model: FraudModel, load: str) -> None:
         scored = with_prediction(events, model).withColumn("model_version", F.lit(model.version).cast("bigint"))
         self.predictions.append(scored, load)
-        self.reports.append(batch.select(*_REPORT).dropna(), load)
-        if not self.trials.has(load) and (trial := self._hold_trial(model)):
-            self.trials.append(small_table(self.spark, [trial], TRIALS), load)
 
-    def _known_examples(self) -> DataFrame:
-        """Every labelled payment once; `arrived_at` is null for those of the history."""
-        streamed = self.predictions.read().withColumnRenamed("event_id", "trans_num")
+    def _update_registry(self) -> None:
+        """Publish the registry with all winners, unless it has the latest one already."""
+        winners = self.trials.read(TRIALS).where("promoted").select(*self.first_registry.rows.columns)
+        latest = Registry(winners).last_version() or self.first_model.version
+        is_saved = VersionedTable(self.spark, self.registry_path).versions()
+        if not is_saved or Registry.open(self.spark, self.registry_path).last_version() < latest:
+            everything = Registry(self.first_registry.rows.unionByName(winners))
+            everything.with_alias(self.first_model.alias, latest).save(self.registry_path)
+
+    def _known_examples(self, moment: datetime) -> DataFrame:
+        """Every payment with a label before `moment`, once; `arrived_at` is null for those of the history."""
+        in_time = F.col("arrived_at") < time_literal(moment)
+        streamed = self.predictions.read().where(in_time).withColumnRenamed("event_id", "trans_num")
         both = self.history.unionByName(
             streamed.select(*self.history.columns, *ARRIVAL_ORDER), allowMissingColumns=True
         )
-        corrected = with_corrected_label(first_by(both, ["trans_num"], ARRIVAL_ORDER), self.reports.read())
-        return corrected.where(is_label(LABEL))
-
-    def _hold_trial(self, incumbent: FraudModel) -> dict | None:
-        """The record of a trial, or None if there is not enough to hold one yet."""
-        earlier = self.trials.read(TRIALS)
-        judged_through, last_version = earlier.agg(F.max("judged_through"), F.max("model_version")).first()
+        payments = first_by(both, ["trans_num"], ARRIVAL_ORDER)
+        return with_corrected_label(payments, self.reports.read().where(in_time)).where(is_label(LABEL))
+
+    def _hold_trial(self, moment: datetime) -> dict:
+        """The record of a trial. It has no challenger if too little is known to judge one."""
+        record = {"held_at": moment, "promoted": False}
+        if not self.predictions.folder.names("load="):
+            return record
+        challenged = self.trials.read(TRIALS).where(F.col("model_version").isNotNull())
+        last_moment, last_version = challenged.agg(F.max("held_at"), F.max("model_version")).first()
         is_new = F.col("arrived_at").isNotNull()
-        if judged_through:
-            is_new &= F.col("arrived_at") > time_literal(judged_through)
-        if self._count_frauds(is_new) < self.policy.min_new_frauds:
-            return None
-
-        known = materialize(self._known_examples())
-        holdout, older = known.where(is_new), known.where(~is_new)
-        frauds, legitimate, newest = holdout.agg(*class_counts(), F.max("arrived_at")).first()
-        if not (frauds and legitimate and all(older.agg(*class_counts()).first())):
-            return None
-
-        training = TrainingSet.of(older)
-        challenger = self._challenger(training, holdout, max(last_version or 0, self.last_registered_version) + 1)
+        if last_moment:
+            is_new &= F.col("arrived_at") >= time_literal(last_moment)
+
+        known = materialize(self._known_examples(moment))
+        classes = {new: counts for new, *counts in known.groupBy(is_new).agg(*class_counts()).collect()}
+        frauds, legitimate = classes.get(True, (0, 0))
+        record |= {"holdout_rows": frauds + legitimate, "holdout_frauds": frauds}
+        if frauds < self.policy.min_new_frauds or not all([frauds, legitimate, *classes.get(False, [0])]):
+            return record
+
+        holdout, training, incumbent = known.where(is_new), TrainingSet.of(known.where(~is_new)), self.model_at(moment)
+        version = max(last_version or 0, self.first_registry.last_version()) + 1
+        challenger = replace(self._challenger(training, holdout), version=version, registered_at=moment)
         ours, theirs = (found["average_precision"] for found in measure(holdout, [challenger, incumbent]))
-        return {
-            "judged_through": newest,
+        return record | {
             "train_rows": training.balance.rows,
-            "holdout_rows": frauds + legitimate,
-            "holdout_frauds": frauds,
             "incumbent_version": incumbent.version,
             "incumbent_average_precision": theirs,
             "average_precision": ours,
@@ -132,13 +157,7 @@ class SelfUpdatingScorer:
             **challenger.to_record(),
         }
 
-    def _count_frauds(self, is_new: Column) -> int:
-        """A cheap first look, which leaves the history unread for most micro-batches."""
-        recent = self.predictions.read().where(is_new).withColumnRenamed("event_id", "trans_num")
-        return with_corrected_label(recent, self.reports.read()).where(F.col(LABEL) == 1).count()
-
-    def _challenger(self, training: TrainingSet, holdout: DataFrame, version: int) -> FraudModel:
+    def _challenger(self, training: TrainingSet, holdout: DataFrame) -> FraudModel:
         fitted = self.policy.learner.fit(training).model
         tuned = best_thresholds(class_tallies(holdout.withColumn(SCORE, fitted.score()), [])).first()
-        name, alias = f"{fitted.name}_retrained", self.first_model.alias
-        return replace(fitted, name=name, alias=alias, version=version, threshold=tuned.threshold)
+        return replace(fitted, name=f"{fitted.name}_retrained", alias=self.first_model.alias, threshold=tuned.threshold)

@@ -7,12 +7,27 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from txn_risk.session import cached, concurrently, shuffle_width
+from txn_risk.session import cached, concurrently, is_local, shuffle_width
+from txn_risk.sources.files import Folder
 
 Sink = Callable[[DataFrame, str], object]
 """Writes a micro-batch under a load name. Given the same name again, it must change nothing."""
 
+CONSOLE_ROWS = 20
+
+OUT_OF_ORDER_ADVICE = (
+    "The input is not in arrival order: start again without a batch size, or from the output of 'replay'."
+)
+
+STATE_STORES = {
+    "heap": "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider",
+    "rocksdb": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_PROGRESS_SECONDS = 1
 _STARTING = threading.Lock()
 
 
@@ -25,18 +40,38 @@ class StreamOptions:
     """The most that one micro-batch reads: messages from Kafka, files from a folder."""
     interval: str | None = None
     """Keep running and poll this often, say '5 seconds'. By default, stop when nothing is left."""
-
-
-def run_stream(rows: DataFrame, options: StreamOptions, *sinks: Sink, mode: str = "append", cache: bool = True) -> list:
-    """Feed each micro-batch to all sinks, and return the latest progress reports.
+    state_store: str | None = None
+    """One of `STATE_STORES`. By default the session's own setting, or else RocksDB on a cluster."""
+
+
+def refuse_dropped_rows(progress: StreamingQueryProgress) -> None:
+    """Fail if a watermark dropped rows. The jobs set late rows aside themselves, so these were on time."""
+    if dropped := sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators):
+        raise RuntimeError(
+            f"micro-batch {progress.batchId} lost at least {dropped} rows that came behind the watermark. "
+            + OUT_OF_ORDER_ADVICE
+        )
+
+
+def run_stream(
+    rows: DataFrame,
+    options: StreamOptions,
+    *sinks: Sink,
+    mode: str = "append",
+    cache: bool = True,
+    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    on_progress: Callable[[StreamingQueryProgress], object] = refuse_dropped_rows,
+) -> list:
+    """Feed each micro-batch, after `prepare`, to all sinks, and return the latest progress reports.
 
     Spark records a batch as done only after all sinks have returned, and runs it again after a
     crash. Its load name stays the same, so sinks that had finished skip it and the others catch up.
     `cache` may be turned off for a stream without state whose only sink reads each batch once.
+    `on_progress` gets the report of every finished batch, and stops the stream if it raises.
     """
 
     def write(batch: DataFrame, number: int) -> None:
-        spark = batch.sparkSession
+        spark, batch = batch.sparkSession, prepare(batch)
         # The id belongs to the checkpoint, so streams that share an output never share a name.
         load = f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{number:08d}"
         with cached(batch) if cache else nullcontext():
@@ -50,17 +85,34 @@ def run_stream(rows: DataFrame, options: StreamOptions, *sinks: Sink, mode: str
         # No output waits for a watermark, so old state can leave with the next real batch.
         "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     }
+    if options.state_store or not (is_local(rows.sparkSession) or rows.sparkSession.conf.get(_STATE_STORE_SETTING, None)):
+        settings[_STATE_STORE_SETTING] = STATE_STORES[options.state_store or "rocksdb"]
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
     writer = rows.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(write)
     with _STARTING, _overriding(rows.sparkSession, settings):
         query = writer.start(checkpointLocation=options.checkpoint)
     try:
-        query.awaitTermination()
+        reported, ended = -1, False
+        while not ended:
+            ended = query.awaitTermination(_PROGRESS_SECONDS)
+            if (last := query.lastProgress) and last.batchId > reported:
+                for progress in query.recentProgress:
+                    if progress.batchId > reported and "addBatch" in progress.durationMs:
+                        reported = progress.batchId
+                        on_progress(progress)
     finally:
         query.stop()
     return query.recentProgress
 
 
+def fixed_by_first_run(spark: SparkSession, checkpoint: str, name: str, value: int) -> int:
+    """A number on which a stream's state depends. The first run's `value` is noted in the checkpoint."""
+    folder = Folder(spark, checkpoint)
+    if not folder.names(f"{name}="):
+        (folder / f"{name}={value}").create()
+    return int(folder.names(f"{name}=")[0].removeprefix(f"{name}="))
+
+
 def selecting(select: Callable[[DataFrame], DataFrame], sink: Sink) -> Sink:
     """A sink that receives `select(batch)` in place of the batch."""
     return lambda batch, load: sink(select(batch), load)
@@ -71,9 +123,17 @@ def as_one_file(sink: Sink) -> Sink:
     return selecting(lambda totals: totals.coalesce(1), sink)
 
 
-def console_sink(rows_shown: int = 20) -> Sink:
-    """Print the start of each micro-batch, with no value cut short."""
-    return lambda batch, load: batch.show(rows_shown, truncate=False)
+def console_sink(rows_shown: int | None = CONSOLE_ROWS) -> Sink:
+    """Print the start of each micro-batch, or with None or 0 all of it, with no value cut short."""
+
+    def show(batch: DataFrame, load: str) -> None:
+        if rows_shown:
+            batch.show(rows_shown, truncate=False)
+        else:
+            for row in batch.toLocalIterator():
+                print(row)
+
+    return show
 
 
 @contextmanager

@@ -1,12 +1,17 @@
 """The jobs that read the feature topic, and the one that gathers both topics' rejects."""
 
+import time
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txn_risk.models.stored import FraudModel
 from txn_risk.operators import messages as msg
 from txn_risk.operators.scoring import Scorer, prediction_events, scored_by_release
-from txn_risk.schemas import DECISION, MESSAGE_POSITION, PREDICTION_EVENT, SCORE
+from txn_risk.schemas import DECISION, MESSAGE_POSITION, PUBLISHED_PREDICTION_EVENT, SCORE
+from txn_risk.session import cached
 from txn_risk.sources.registry import Registry
 from txn_risk.sources.tables import AppendTable
 from txn_risk.sources.topics import Topic
@@ -16,10 +21,20 @@ from txn_risk.streaming.runner import Sink, StreamOptions, run_stream, selecting
 def score_features(source: Topic, model: Scorer, sink: Topic, output: str, options: StreamOptions) -> None:
     """Publish a prediction for every feature message, and keep unusable ones in `output/rejects`."""
 
-    def predictions(events: DataFrame) -> DataFrame:
-        return msg.encode(prediction_events(events, model), PREDICTION_EVENT)
+    def publish(events: DataFrame, load: str) -> None:
+        with timed_predictions(events, model) as scored:
+            sink.publish(msg.encode(scored, PUBLISHED_PREDICTION_EVENT), load)
+
+    _run(source, output, options, publish)
+
 
-    _run(source, output, options, selecting(predictions, sink.publish))
+@contextmanager
+def timed_predictions(events: DataFrame, model: Scorer) -> Iterator[DataFrame]:
+    """Score a micro-batch once. Its rows are scored together, so the time that took is each one's latency."""
+    with cached(prediction_events(events, model)) as scored:
+        started = time.perf_counter()
+        scored.write.save(format="noop", mode="append")
+        yield scored.withColumn("latency_seconds", F.lit(time.perf_counter() - started))
 
 
 def score_across_releases(

@@ -1,13 +1,14 @@
 """The jobs that read the raw transaction topic: ingest, deduplicate, featurise and score."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from txn_risk.functions.metrics import decision_name
-from txn_risk.functions.times import utc_now
+from txn_risk.functions.times import as_instant
 from txn_risk.functions.validation import presence_checks
 from txn_risk.operators import messages as msg
-from txn_risk.operators.scoring import Scorer, with_prediction
+from txn_risk.operators.scoring import Scorer
 from txn_risk.operators.transactions import with_features
 from txn_risk.schemas import (
     ARRIVAL_ORDER,
@@ -15,18 +16,20 @@ from txn_risk.schemas import (
     FEATURES,
     LABEL,
     MESSAGE_POSITION,
-    PREDICTION_EVENT,
     PUBLISHED_FEATURE_EVENT,
+    PUBLISHED_PREDICTION_EVENT,
     TRANSACTION_EVENT,
 )
+from txn_risk.session import concurrently, small_table
 from txn_risk.sources.tables import AppendTable
 from txn_risk.sources.topics import Topic
-from txn_risk.streaming.dedup import INVALID, KEPT, LATE, with_verdicts
+from txn_risk.streaming.dedup import INVALID, KEPT, LATE, apply_verdicts, with_verdicts
 from txn_risk.streaming.runner import Sink, StreamOptions, as_one_file, run_stream, selecting
-from txn_risk.streaming.watermarks import split_by_lateness
+from txn_risk.streaming.scoring import timed_predictions
 
 INGESTED_FIELDS = {name: TRANSACTION_EVENT[name] for name in ("event_id", "amt", "category", LABEL)}
 FEATURE_ROW = ("event_id", *FEATURES, LABEL, *MESSAGE_POSITION, "msg_time")
+WATERMARK_COUNTS = "batch_no bigint, dropped_by_watermark bigint, dropped_as_repeats bigint, ids_remembered bigint"
 
 _BYTES = ("msg_key", "msg_value")
 
@@ -55,7 +58,7 @@ def ingest(source: Topic, output: str, options: StreamOptions) -> None:
 
 
 def judged_messages(stream: DataFrame, checkpoint: str, keep_bytes: bool = False) -> DataFrame:
-    """Every message with its features and a `disposition`: invalid, late, repeat or kept.
+    """Every message with its features and, after `apply_verdicts`, a `disposition`: invalid, late, repeat or kept.
 
     Invalid and late messages never suppress another; `errors` says why they were set aside. Only
     they keep their bytes through the shuffle, unless `keep_bytes` is set.
@@ -87,26 +90,33 @@ def deduplicate(source: Topic, sink: Topic, output: str, options: StreamOptions)
         valid = batch.where(F.col("disposition") != INVALID)
         return valid.select(*ARRIVAL_ORDER, "event_id", "disposition")
 
-    _run(judged, output, options, selecting(kept, sink.publish), selecting(accounted, ledger.append))
+    sinks = (selecting(kept, sink.publish), selecting(accounted, ledger.append), _counting(judged, output))
+    _run(judged, output, options, *sinks)
 
 
 def deduplicate_any_copy(source: Topic, sink: Topic, output: str, options: StreamOptions) -> None:
-    """Forward valid messages through Spark's own watermark deduplication; late ones go to `output/late`.
+    """Forward valid messages through a ten-minute watermark and Spark's own deduplication.
 
-    It never leaves the JVM. Use it instead of `deduplicate` when it does not matter which copy
-    survives, or exactly when an id is forgotten.
+    It never leaves the JVM. Use it instead of `deduplicate` when it does not matter which copy survives,
+    or that micro-batches decide what is late. What each one dropped is counted in `output/counts`.
     """
     valid = msg.accepted(msg.checked_transaction_messages(source.stream(options.batch_size)))
-    narrow = valid.select("event_id", *ARRIVAL_ORDER, "msg_time", *_BYTES)
-    on_time, late = split_by_lateness(narrow, "msg_time", msg.LATENESS_ALLOWANCE)
-    rows = on_time.dropDuplicatesWithinWatermark(["event_id"]).unionByName(late).drop("event_time")
-    set_aside = AppendTable(rows.sparkSession, f"{output}/late")
-    run_stream(
-        rows,
-        options,
-        selecting(lambda batch: batch.where(~msg.is_late()), sink.publish),
-        selecting(lambda batch: batch.where(msg.is_late()), set_aside.append),
-    )
+    # A message dated in the future must not drag the watermark past everything else.
+    timed = valid.select("event_id", as_instant(F.least("msg_time", "arrived_at")).alias("event_time"), *_BYTES)
+    watermarked = timed.withWatermark("event_time", f"{int(msg.LATENESS_ALLOWANCE.total_seconds())} seconds")
+    counts = AppendTable(valid.sparkSession, f"{output}/counts")
+
+    def record(progress: StreamingQueryProgress) -> None:
+        (state,) = progress.stateOperators
+        figures = {
+            "batch_no": progress.batchId,
+            "dropped_by_watermark": state.numRowsDroppedByWatermark,
+            "dropped_as_repeats": state.customMetrics["numDroppedDuplicateRows"],
+            "ids_remembered": state.numRowsTotal,
+        }
+        counts.append(small_table(valid.sparkSession, [figures], WATERMARK_COUNTS), f"{progress.id}-{progress.batchId}")
+
+    run_stream(watermarked.dropDuplicatesWithinWatermark(["event_id"]), options, sink.publish, on_progress=record)
 
 
 def deliver_features(source: Topic, output: str, options: StreamOptions, *sinks: Sink) -> list:
@@ -116,7 +126,7 @@ def deliver_features(source: Topic, output: str, options: StreamOptions, *sinks:
     def feature_rows(batch: DataFrame) -> DataFrame:
         return kept(batch).select(*FEATURE_ROW)
 
-    return _run(judged, output, options, *[selecting(feature_rows, sink) for sink in sinks])
+    return _run(judged, output, options, *[selecting(feature_rows, sink) for sink in sinks], _counting(judged, output))
 
 
 def feature_topic_sink(topic: Topic) -> Sink:
@@ -141,11 +151,16 @@ def score_transactions(
 ) -> None:
     """The whole real-time path in one query: from raw messages to published predictions."""
     judged = judged_messages(source.stream(options.batch_size), options.checkpoint)
-    scored = with_prediction(judged, model).withColumn("scored_at", utc_now())
-    disposition = F.col("disposition")
-    outcome = F.when(disposition == KEPT, decision_name(F.col(DECISION))).otherwise(disposition)
-    publish = selecting(lambda batch: msg.encode(kept(batch), PREDICTION_EVENT), sink.publish)
-    _run(scored, output, options, publish, outcome=outcome)
+    count = _counting(judged, output)
+
+    def score(batch: DataFrame, load: str) -> None:
+        with timed_predictions(kept(batch), model) as scored:
+            unscored = batch.where(F.col("disposition") != KEPT).select("disposition")
+            outcomes = unscored.union(scored.select(decision_name(F.col(DECISION))))
+            messages = msg.encode(scored, PUBLISHED_PREDICTION_EVENT)
+            concurrently(batch.sparkSession, lambda: sink.publish(messages, load), lambda: count(outcomes, load))
+
+    _run(judged, output, options, score)
 
 
 def outcome_totals(counts: DataFrame) -> DataFrame:
@@ -153,15 +168,16 @@ def outcome_totals(counts: DataFrame) -> DataFrame:
     return counts.groupBy("outcome").agg(F.sum("messages").alias("messages"))
 
 
-def _run(
-    judged: DataFrame, output: str, options: StreamOptions, *sinks: Sink, outcome: Column | None = None
-) -> list:
-    """Besides the sinks, keep set-aside messages in `rejects` and each batch's tally in `counts`."""
-    rejects, counts = (AppendTable(judged.sparkSession, f"{output}/{name}") for name in ("rejects", "counts"))
-    counted_by = (F.col("disposition") if outcome is None else outcome).alias("outcome")
+def _counting(judged: DataFrame, output: str) -> Sink:
+    """A sink that appends each batch's tally of dispositions to `output/counts`."""
 
     def tally(batch: DataFrame) -> DataFrame:
-        return batch.groupBy(counted_by).agg(F.count("*").alias("messages"))
+        return batch.groupBy(F.col("disposition").alias("outcome")).agg(F.count("*").alias("messages"))
+
+    return selecting(tally, as_one_file(AppendTable(judged.sparkSession, f"{output}/counts").append))
+
 
-    bookkeeping = (selecting(msg.reject_records, rejects.append), selecting(tally, as_one_file(counts.append)))
-    return run_stream(judged, options, *sinks, *bookkeeping)
+def _run(judged: DataFrame, output: str, options: StreamOptions, *sinks: Sink) -> list:
+    """Besides feeding the sinks, keep the messages that were set aside in `output/rejects`."""
+    rejects = selecting(msg.reject_records, AppendTable(judged.sparkSession, f"{output}/rejects").append)
+    return run_stream(judged, options, *sinks, rejects, prepare=apply_verdicts)

@@ -1,5 +1,6 @@
 """Watermarks that free state without deciding which rows count."""
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -8,16 +9,18 @@ from pyspark.sql import functions as F
 from txn_risk.functions.times import as_instant
 
 
-def split_by_lateness(stream: DataFrame, time: str, allowance: timedelta) -> tuple[DataFrame, DataFrame]:
-    """The rows that arrived within `allowance` of their `time`, and the others.
+def split_by_lateness(
+    stream: DataFrame, time: str, allowance: timedelta, thin: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that arrived within `allowance` of their `time`, passed through `thin`, and the others.
 
     Both get a watermarked `event_time`: their own time, and their arrival. Spark follows the slower
     of the two, so in a query that uses both, a row dated in the future cannot push the watermark
-    past rows that are on time. The watermark then only frees state and never drops a row.
+    past rows that are on time. The watermark then only frees state, as long as rows come in arrival order.
     """
     delay = f"{int(allowance.total_seconds()) + 1} seconds"
     on_time = (
-        stream.where(F.col("arrived_at") <= F.col(time) + allowance)
+        thin(stream.where(F.col("arrived_at") <= F.col(time) + allowance))
         .withColumn("event_time", as_instant(time))
         .withWatermark("event_time", delay)
     )
