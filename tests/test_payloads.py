@@ -58,7 +58,8 @@ def test_each_field_is_judged_by_its_own_json_type(spark):
 
 def test_long_numbers_and_deep_lists_in_unknown_fields_do_not_matter(spark):
     values = ["9" * 1200, "[" * 999 + "]" * 999]
-    assert_decodes_like_python(spark, [f'{{"amt": 1, "{name}": {value}}}' for name in ("x", "category") for value in values])
+    payloads = [f'{{"amt": 1, "{name}": {value}}}' for name in ("x", "category") for value in values]
+    assert_decodes_like_python(spark, payloads)
 
 
 def test_nesting_at_and_beyond_the_limit_stops_no_job(spark):

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support import plan_of
 from txn_risk.operators.messages import accepted, checked_transaction_messages
 from txn_risk.operators.predictions import current_predictions
 from txn_risk.operators.transactions import examples
@@ -13,10 +14,6 @@ from txn_risk.plans.catalog import all_queries
 from txn_risk.sources.inputs import read_input
 
 
-def plan_of(rows, mode="formatted") -> str:
-    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), mode)
-
-
 def test_examples_read_no_identifier_and_filter_in_the_scan(spark, data_dir):
     plan = plan_of(examples(data.history(spark, data_dir, "train")))
     assert not re.search("cc_num|cardholder|street", plan)

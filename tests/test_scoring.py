@@ -131,9 +131,10 @@ def test_the_typical_payment_has_lower_medians_and_the_lowest_of_tied_texts(spar
 
 
 def test_every_flagged_payment_is_explained_in_full(spark, data_dir):
-    flagged = {record["trans_num"]: record["fraud_score"] for record in sql_records(data_dir, "score_history", "is_fraud")}
+    flagged = {row["trans_num"]: row["fraud_score"] for row in sql_records(data_dir, "score_history", "is_fraud")}
     totals = alert_reasons(spark, data_dir).groupBy("trans_num", "base_margin").sum("contribution").collect()
-    assert flagged and {name: 1 / (1 + math.exp(-base - total)) for name, base, total in totals} == pytest.approx(flagged)
+    explained = {name: 1 / (1 + math.exp(-base - total)) for name, base, total in totals}
+    assert flagged and explained == pytest.approx(flagged)
 
 
 def test_loss_by_tree_count_equals_scoring_each_prefix(spark):

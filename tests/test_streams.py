@@ -150,8 +150,8 @@ def test_ids_are_forgotten_once_they_cannot_matter_and_older_input_is_then_refus
 def test_a_flood_of_one_id_is_thinned_before_the_state_and_carries_no_payload(spark):
     sent = [message(n, "ignored", sent=n % 7, arrived=8) for n in range(3000)]
     event_id = F.when(F.col("msg_offset") % 3 == 0, "hot").otherwise(F.col("msg_offset").cast("string"))
-    batch = builders.messages(spark, sent).repartition(4).withColumns({"event_id": event_id, "disposition": F.lit(None)})
-    hopeful = dedup.contenders(batch)
+    batch = builders.messages(spark, sent).withColumns({"event_id": event_id, "disposition": F.lit(None)})
+    hopeful = dedup.contenders(batch.repartition(4))
     assert hopeful.columns == ["event_id", "msg_time", "arrived_at", "msg_partition", "msg_offset"]
     assert hopeful.where("event_id = 'hot'").count() <= 4 * 7 and hopeful.where("event_id != 'hot'").count() == 2000
 
@@ -168,7 +168,8 @@ def test_many_unordered_files_give_the_results_of_one_batch(spark, bench):
     predictions.track_hours(bench.stream("prediction_log"), hours, StreamOptions(f"{hours}-checkpoint"))
     assert predictions.hourly_metrics_table(spark, hours).read().agg(F.sum("predictions")).first()[0] == 400
     on_rocksdb = StreamOptions(f"{bench.output}/match-checkpoint", state_store="rocksdb")
-    predictions.match_reports(bench.stream("prediction_log"), bench.stream("label_reports"), bench.output, on_rocksdb, 2)
+    streams = bench.stream("prediction_log"), bench.stream("label_reports")
+    predictions.match_reports(*streams, bench.output, on_rocksdb, salts=2)
     assert_same_rows(bench.rows("matches", "report_id"), [(n,) for n in range(400)])
 
 
@@ -449,9 +450,10 @@ def test_the_scorer_swaps_in_a_better_model_and_keeps_it_after_a_restart(spark,
 def test_the_retraining_query_swaps_at_the_same_message_whatever_the_batch_size(spark, tmp_path):
     backwards = FraudModel("backwards", 0.5, terms=(Term("amt", None, 0, 100, -1.0),), alias="production", version=4)
     payments = list(enumerate(builders.random_payments(450, seed=2)))
+    sent = [message(n, f"e{n}", 15 + n / 2.5, fields={name: row[name] for name in PAYMENT}) for n, row in payments]
     tables = {
         "card_transactions": builders.random_payments(400, seed=1),
-        "transaction_messages": [message(n, f"e{n}", 15 + n / 2.5, fields={k: row[k] for k in PAYMENT}) for n, row in payments],
+        "transaction_messages": sent,
         "label_reports": [report(n, f"e{n}", row["is_fraud"], 16 + n / 2.5) for n, row in payments],
         "model_registry": [backwards.to_record()],
     }

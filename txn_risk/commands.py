@@ -252,7 +252,17 @@ def stream_rejects(spark, source, features, output, options):
 
 @command
 def stream_retrain(
-    spark, source, reports, train, registry, output, options, alias=PRODUCTION, learner="logistic", settings=None, days=7
+    spark,
+    source,
+    reports,
+    train,
+    registry,
+    output,
+    options,
+    alias=PRODUCTION,
+    learner="logistic",
+    settings=None,
+    days=7,
 ):
     """Score transaction messages, retrain as labels come in, and switch to better models."""
     policy = RetrainingPolicy(_learner(learner, settings), period=timedelta(days=days))

@@ -34,7 +34,8 @@ class LayoutTable:
         records = ({"slot": number, **slot._asdict()} for number, slot in enumerate(numeric_slots(rows)))
         values = text_values(rows).withColumn("block", F.array_position(F.lit(list(TEXT_FEATURES)), F.col("feature")))
         slot = (F.col("position") + len(NUMERIC_FEATURES) - 1).cast("int")
-        texts = numbered(values, [], ["block", "match_text"]).select(slot, "feature", "match_text", F.lit(0.0), F.lit(1.0))
+        ordered = numbered(values, [], ["block", "match_text"])
+        texts = ordered.select(slot, "feature", "match_text", F.lit(0.0), F.lit(1.0))
         return cls(materialize(small_table(rows.sparkSession, records, LAYOUT).union(texts)))
 
     def one_hot(self, rows: DataFrame) -> DataFrame:

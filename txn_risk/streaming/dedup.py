@@ -120,7 +120,8 @@ def _spaced_apart(ids: np.ndarray, times: np.ndarray, window: int) -> np.ndarray
     """Mark each id's first time, then the first that is over `window` later, and so on. All ids step together."""
     distinct = np.unique(times)
     base = ids * (len(distinct) + 1)
-    following = np.searchsorted(base + distinct.searchsorted(times), base + distinct.searchsorted(times + window, "right"))
+    places = base + distinct.searchsorted(times)
+    following = places.searchsorted(base + distinct.searchsorted(times + window, "right"))
     same_id = np.append(ids, -1)[following] == ids
     marked, at = np.zeros(len(ids), bool), np.flatnonzero(np.diff(ids, prepend=-1))
     while len(at):

@@ -85,7 +85,8 @@ def run_stream(
         # No output waits for a watermark, so old state can leave with the next real batch.
         "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     }
-    if options.state_store or not (is_local(rows.sparkSession) or rows.sparkSession.conf.get(_STATE_STORE_SETTING, None)):
+    session_has_store = rows.sparkSession.conf.get(_STATE_STORE_SETTING, None)
+    if options.state_store or not (session_has_store or is_local(rows.sparkSession)):
         settings[_STATE_STORE_SETTING] = STATE_STORES[options.state_store or "rocksdb"]
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
     writer = rows.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(write)
