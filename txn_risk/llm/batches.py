@@ -4,6 +4,7 @@ Python workers live outside the JVM's memory accounting. Each array derived from
 times its size, so batches are cut by bytes here instead of by rows. A text is never split.
 """
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
@@ -11,7 +12,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -59,6 +61,16 @@ def chunked_function(compute: Callable, fields: str, max_bytes: int = CHUNK_BYTE
     return F.arrow_udf(apply, schema)
 
 
+def broadcast(spark: SparkSession, value: object) -> Broadcast:
+    """Send a value to every worker once, together with its classes, so that none needs this package."""
+
+    class WithClasses:
+        def __reduce__(self):
+            return pickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(WithClasses())
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all strings or binaries in a row, and the offsets between the values."""
     _, offsets, data = (values := values.cast(pa.large_binary())).buffers()

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txn_risk.llm.batches import chunk_slices, chunked_function, flat_bytes, offsets_of, ranges, sums_between
+from txn_risk.llm.batches import broadcast, chunk_slices, chunked_function, flat_bytes, offsets_of, ranges, sums_between
 from txn_risk.llm.documents import bounded_sample, text_of
 
 UNDETERMINED = "und"
@@ -45,7 +45,7 @@ class LanguageModel:
 
     def prediction(self, spark: SparkSession, text: Column, min_confidence: float = MIN_CONFIDENCE) -> Column:
         """A struct of `lang_pred`, `score` and `rejected` for a text that is not null."""
-        model = spark.sparkContext.broadcast(self)
+        model = broadcast(spark, self)
 
         def predict(batch):
             languages, scores = model.value.predict(batch)

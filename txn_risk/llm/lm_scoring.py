@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from txn_risk.llm.batches import CHUNK_BYTES, Words, chunked_function, chunks
+from txn_risk.llm.batches import CHUNK_BYTES, Words, broadcast, chunked_function, chunks
 from txn_risk.llm.documents import text_of
 from txn_risk.session import materialize
 
@@ -49,7 +49,7 @@ def score_documents(docs: DataFrame, models: Sequence[CountModel]) -> DataFrame:
     row counts each time. Models of an empty table still give every text a finite score.
     """
     parts = [model.common_part() for model in models]
-    shared = docs.sparkSession.sparkContext.broadcast(parts)
+    shared = broadcast(docs.sparkSession, parts)
     fields = ["n_tokens long"]
     for number, part in enumerate(parts):
         fields += [*(f"{name}_{number} double" for name in part.SUMS), f"rare_{number} array<{part.KEY_TYPE}>"]

@@ -10,7 +10,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from txn_risk.llm.batches import SPACE, binary_array, flat_bytes, offsets_of
+from txn_risk.llm.batches import SPACE, binary_array, broadcast, flat_bytes, offsets_of
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 MAX_VOCABULARY_BYTES = 64 * 2**20
@@ -33,7 +33,7 @@ def shared_encoder(spark: SparkSession, vocabulary: str | None = None) -> Broadc
     path = Path(vocabulary or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
     if path.stat().st_size > MAX_VOCABULARY_BYTES:
         raise ValueError(f"{path} is too large for a tokenizer file")
-    return spark.sparkContext.broadcast(TextEncoder(path.read_text(encoding="utf-8")))
+    return broadcast(spark, TextEncoder(path.read_text(encoding="utf-8")))
 
 
 class TextEncoder:
