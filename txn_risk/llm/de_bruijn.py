@@ -61,8 +61,9 @@ def repeated_paths(docs: DataFrame, k: int, label_bits: int = 32) -> DataFrame:
         for chunk in chunks(batches):
             yield from _deal_edges(_Edges.of(chunk, k), crowded, buckets, label_bits)
 
-    fragments = docs.mapInArrow(deal, BLOCKS).groupBy("bucket").applyInArrow(_compact_bucket, FRAGMENTS)
-    return _glue(materialize(fragments))
+    # Sorting makes a task that is run again after a loss cut the same chunks, whose blocks others already have.
+    blocks = docs.sortWithinPartitions("doc_id").mapInArrow(deal, BLOCKS)
+    return _glue(materialize(blocks.groupBy("bucket").applyInArrow(_compact_bucket, FRAGMENTS)))
 
 
 def loop_turns(same_as_next: np.ndarray, starts: np.ndarray, positions: np.ndarray, k: int) -> np.ndarray:
