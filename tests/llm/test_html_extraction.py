@@ -16,10 +16,11 @@ from txn_risk.llm.site_style_tree import extract_main_text, style_tree
 LINKS = "".join(f'<li><a href="/{name}">{name}</a></li>' for name in ("Home", "News", "About us"))
 NOTICE = "We keep a few small files on your device, and by reading on you agree to that and to our terms."
 
-# The first three name none of their parts, so only the style tree can tell them from the article.
+# The first four name none of their parts, so only the style tree can tell them from the article.
 TEMPLATES = {
     "bare": "<div>{notice}</div><div><h1>{title}</h1>{body}<div>{notice}</div></div><div>{rotating}</div>",
     "inside": "<article><h1>{title}</h1><div class=x7>{notice}</div>{body}<div class=q>{rotating}</div></article>",
+    "talk": "<div class=a><h1>{title}</h1>{body}</div><div class=b><div><p>{unique}</div><div><p>{medium}</div></div>",
     "table": "<table><tr><td><ul>{links}</ul>{notice}<td><h1>{title}</h1>{body}<td><p>{unique}</table>",
     "semantic": (
         "<header><h1>Site</h1><nav><ul>{links}</ul></nav></header><main><article><header><h1>{title}</h1></header>"
@@ -49,6 +50,7 @@ def site(name, count, copies=1):
             number=number,
             rotating=chance.choice(adverts),
             unique=prose(chance, 8),
+            medium=prose(chance, 60),
             long=prose(chance, 300),
         )
         for copy in range(copies):
@@ -86,6 +88,8 @@ def test_odd_pages(spark):
     rows = [
         *site("semantic", 1),
         *site("classes", 1),
+        *site("bare", 8),
+        (6, "https://bare8.example.org/empty", f"<div>{NOTICE}</div>", ""),
         *[(7, "http://twins.example.org", "<article><h1>T</h1><p>Same</article>", "T\nSame")] * 5,
         (None, None, "<p>No address", "No address"),
         (2, "not an address", None, ""),
@@ -105,10 +109,11 @@ def test_odd_pages(spark):
         ('<title>T</title><script>x = "</p>"</script><style>p {}</style><!-- <p>no --><p title="a > b">yes', "yes"),
         ("<article><p>A</p><ul><li>B<li>C</ul><table><tr><td>D<td>E</table>F</article>", "A\nB\nC\nD\nE\nF"),
         ("<p>seen</p></div></span><p hidden>no<p style='display: none'>no</p><script>never closed", "seen"),
+        ("<form><nav>menu</nav>one<br>line<br>\n<br>two</form>", "one line\ntwo"),
         ("<div>" * 5000 + "deep" + "</div>" * 5000, "deep"),
         ("<p>cut <a href='" + "<a x=" * 20_000, "cut"),
     ],
-    ids=["references", "inline tags", "unseen parts", "lists and tables", "hidden", "deep", "cut off in a tag"],
+    ids=["references", "inline tags", "unseen parts", "lists and tables", "hidden", "in a form", "deep", "cut off"],
 )
 def test_broken_and_unusual_markup(markup, text):
     assert main_text(Page(markup), {}) == text

@@ -62,8 +62,8 @@ class Element:
 class Page:
     """A page's `elements`, parents first, and its `blocks` as (element number, text) in page order.
 
-    Unclosed and stray tags are repaired much as a browser would. Elements nested deeper than `MAX_DEPTH`
-    count as part of their ancestor at that depth, and lose no text.
+    Unclosed and stray tags are repaired much as a browser would. One line break is white space, and two
+    end a block. Elements nested deeper than `MAX_DEPTH` count as part of their ancestor there, and lose no text.
     """
 
     def __init__(self, html: str):
@@ -71,9 +71,10 @@ class Page:
         self.blocks: list[tuple[int, str]] = []
         self._open = [("body", 0)]
         self._open_tags = Counter()
+        self._never_closed = set()
         self._siblings = Counter()
         self._text: list[str] = []
-        self._in_link = False
+        self._in_link = self._after_break = False
 
         position = 0
         while markup := _MARKUP.search(html, position):
@@ -94,13 +95,14 @@ class Page:
         self._end_block()
 
     def _after_element(self, html: str, position: int, tag: str) -> int:
-        if not self._open_tags[tag] and (end := re.compile(rf"</{tag}\s*>", re.IGNORECASE).search(html, position)):
+        if tag not in self._never_closed and (end := re.compile(rf"(?i)</{tag}\s*>").search(html, position)):
             return end.end()
-        self._open_tags[tag] = 1
+        self._never_closed.add(tag)
         return len(html) if tag in RAW else position
 
     def _add_text(self, raw: str) -> None:
         self._text.append(text := unescape(raw))
+        self._after_break = self._after_break and text.isspace()
         if self._in_link:
             self.elements[self._open[-1][1]].link_chars += len(text.strip())
 
@@ -125,10 +127,11 @@ class Page:
             parent = self._open[-1][1]
             if tag == "a":
                 self._in_link = "href" in attributes.lower()
+            elif tag == "hr" or (tag == "br" and self._after_break):
+                self._end_block()
             elif tag == "br":
                 self._text.append(" ")
-            elif tag == "hr":
-                self._end_block()
+                self._after_break = True
         self.elements[parent].style.append(tag)
 
     def _new_element(self, tag: str, attributes: str, parent: int) -> int:

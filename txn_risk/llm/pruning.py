@@ -4,6 +4,7 @@ Entropy cannot see everything. A site with one page shows no variation at all, a
 vary as much as articles do. So a node's measured importance is weighted by what its markup says it is.
 """
 
+import math
 from collections.abc import Mapping
 from typing import NamedTuple
 
@@ -13,6 +14,7 @@ NOISE_THRESHOLD = 0.55
 STORY_WEIGHT = 2.0
 OUTSIDE_WEIGHT = 0.25
 DOMINANT_SHARE = 0.6
+HEADLINE_WEIGHT = 3.0
 
 # Tags, ARIA roles and words of class names or ids that mark the parts around an article.
 FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
@@ -31,18 +33,22 @@ class Node(NamedTuple):
 
     importance: float
     mean_chars: float
+    page_share: float
 
 
 def main_text(page: Page, tree: Mapping[int, Node], threshold: float = NOISE_THRESHOLD) -> str:
     """The page's blocks without those whose importance is under `threshold` times that of its main text."""
     elements = page.elements
-    nodes = [tree.get(element.path) or Node(1.0, element.chars) for element in elements]
+    nodes = [tree.get(element.path) or Node(1.0, element.chars, 0.0) for element in elements]
     weights = _markup_weights(elements, nodes)
     importance = [node.importance for node in nodes]
 
     # Measuring against the main text keeps a site intact that serves every article under several addresses.
     main = max(range(len(nodes)), key=lambda at: weights[at] * importance[at] * elements[at].chars)
     least = threshold * importance[main]
+    if importance[main] < threshold and nodes[main].page_share > 0.5:
+        # This may be a page that has nothing but the template, so the site's main text sets the measure.
+        least = threshold * max(tree.values(), key=math.prod).importance
     kept = [weight > 0 and weight * min(value, importance[main]) >= least for weight, value in zip(weights, importance)]
     return "\n".join(text for number, text in page.blocks if kept[number])
 
@@ -55,7 +61,12 @@ def _markup_weights(elements: list[Element], nodes: list[Node]) -> list[float]:
         for element, node, share, dropped in zip(elements, nodes, prose, furniture)
     ]
     declared = _declared_story(elements, mass, furniture)
-    story = _downwards(elements, declared or _dominant_branch(elements, mass))
+    heaviest = nodes[mass.index(max(mass))]
+    headlines = [
+        element.tag == "h1" and amount > 0 and node.importance >= NOISE_THRESHOLD * heaviest.importance
+        for element, node, amount in zip(elements, nodes, mass)
+    ]
+    story = _downwards(elements, declared or _dominant_branch(elements, mass, headlines))
     has_headline = any(inside and element.tag == "h1" for element, inside in zip(elements, story))
 
     weights = []
@@ -82,8 +93,13 @@ def _furniture(elements: list[Element]) -> list[bool]:
     for at, element in enumerate(elements):
         marked = element.tag in FURNITURE_TAGS or not FURNITURE_NAMES.isdisjoint(element.names)
         if element.tag == "header" or "header" in element.names:
-            marked = marked or not (in_story[at] and headlines[at])
+            marked = marked or not in_story[at] or not (headlines[at] or HEADINGS.intersection(element.style))
         marks.append(marked and not (mains[at] or headlines[at] and (articles[at] or 2 * chars[at] > chars[0])))
+
+    if all(dropped for element, dropped in zip(elements, _downwards(elements, marks)) if element.chars):
+        nested = _upwards(elements, marks)
+        for at, element in enumerate(elements):
+            marks[at] &= not (element.tag in ("div", "form") and nested[at] > 1 and 2 * chars[at] > chars[0])
     return marks
 
 
@@ -101,9 +117,10 @@ def _declared_story(elements: list[Element], mass: list[float], furniture: list[
     return None
 
 
-def _dominant_branch(elements: list[Element], mass: list[float]) -> list[bool]:
+def _dominant_branch(elements: list[Element], mass: list[float], headlines: list[bool]) -> list[bool]:
     """Follow the layout down while one branch has most of the information, and no prose stands beside it."""
-    total = _upwards(elements, mass)
+    headed = _upwards(elements, headlines)
+    total = [amount * (HEADLINE_WEIGHT if count else 1) for amount, count in zip(_upwards(elements, mass), headed)]
     children = [[] for _ in elements]
     for at, element in enumerate(elements[1:], 1):
         children[element.parent].append(at)
@@ -112,7 +129,8 @@ def _dominant_branch(elements: list[Element], mass: list[float]) -> list[bool]:
         best = max(children[story], key=total.__getitem__)
         beside = [elements[at] for at in children[story] if total[at] > 0 and at != best]
         continued = any(_continues(other, elements[best]) for other in beside)
-        if elements[best].tag in FLOW - {"tr"} or total[best] <= DOMINANT_SHARE * total[story] or continued:
+        rivals = mass[story] + sum(total[at] for at in children[story])
+        if elements[best].tag in FLOW - {"tr"} or total[best] <= DOMINANT_SHARE * rivals or continued:
             break
         story = best
     return [at == story for at in range(len(elements))]

@@ -90,7 +90,9 @@ def _templates(tree: DataFrame) -> DataFrame:
     """
     sizes = tree.where(F.col("path") == ROOT).select("site", F.col("pages").alias("site_pages"))
     recurring = tree.where("pages > 1 AND mean_chars > 0").join(sizes, "site")
-    recurring = materialize(recurring.where(F.col("pages") >= TEMPLATE_SHARE * F.col("site_pages")))
+    recurring = recurring.withColumn("page_share", F.col("pages") / F.col("site_pages"))
+    # Stored before grouping, so that adaptive execution is free to split a huge site in the join.
+    recurring = materialize(recurring.where(F.col("page_share") >= TEMPLATE_SHARE))
     return recurring.groupBy("site").agg(F.collect_list(F.struct("path", *Node._fields)).alias("nodes"))
 
 
