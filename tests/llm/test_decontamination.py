@@ -6,8 +6,7 @@ import re
 import pytest
 
 from tests.llm.corpora import documents, odd_texts, prose, with_clashing_columns
-from tests.support import assert_same_rows
-from tests.test_plans import plan_of
+from tests.support import assert_same_rows, plan_of
 from txn_risk.llm.decontamination import benchmark_matches, without_benchmark_items
 from txn_risk.llm.queries import benchmark_leaks, read_table
 

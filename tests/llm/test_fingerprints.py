@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, odd_texts, prose, with_clashing_columns, words_of
-from tests.test_plans import plan_of
+from tests.support import plan_of
 from txn_risk.llm import fingerprints as sketches
 
 
@@ -53,7 +53,8 @@ def test_a_sketch_is_the_lowest_hashes_of_the_whole_text(spark):
 def test_merged_parts_equal_the_sketch_of_the_whole(spark):
     words = prose(random.Random(2), 3000).split()
     parts = [(1, " ".join(words[at : at + 304])) for at in range(0, 3000, 300)]
-    merged = sketches.merge_groups(sketches.fingerprints(documents(spark, [*parts, parts[0], (None, None)])), ["doc_id"])
+    sketched = sketches.fingerprints(documents(spark, [*parts, parts[0], (None, None)]))
+    merged = sketches.merge_groups(sketched, ["doc_id"])
     whole = sketches.fingerprints(documents(spark, [(1, " ".join(words))])).first().sketch
     assert dict(merged.collect()) == {1: whole, None: []}
     plan = plan_of(merged, "simple")

@@ -75,7 +75,8 @@ def test_empty_tables(spark):
 def test_the_chances_after_any_context_add_up_to_one(spark):
     model = PpmModel(documents(spark, [(1, prose(random.Random(1), 300))]))
     contexts = [int.from_bytes(context) for context in (b"kaki", b"zzki", b"zzzi", b"zzzz", b"\xff" * 4)]
-    grams = spark.createDataFrame([(context << 8 | symbol,) for context in contexts for symbol in range(256)], "key long")
+    keys = [(context << 8 | symbol,) for context in contexts for symbol in range(256)]
+    grams = spark.createDataFrame(keys, "key long")
     totals = model.priced(grams).groupBy(F.shiftright("key", 8)).agg(F.sum(F.pow(10, "log10_p")))
     assert_same_rows(totals, [(context, 1.0) for context in contexts])
 

@@ -37,7 +37,8 @@ def test_the_text_view_teaches_the_metadata_view_a_source_that_no_label_covers(s
 def test_odd_rows_and_labels_all_get_a_score(spark):
     rows = [*enumerate(odd_texts()), (3, "One"), (None, "no id")]
     docs = with_clashing_columns(documents(spark, rows))
-    labels = labels_of(spark, [(0, 0), (1, 0), (3, 1), (3, 1), (4, 0), (4, 1), (5, None), (6, 7), (7, 1), (None, 1), (99, 0)])
+    unusable = [(4, 0), (4, 1), (5, None), (6, 7), (None, 1), (99, 0)]
+    labels = labels_of(spark, [(0, 0), (1, 0), (3, 1), (3, 1), (7, 1), *unusable])
     scored = CoTrainer().fit(docs, labels).score(docs).collect()
     assert len(scored) == len(rows) and all(0 < value < 1 for row in scored for value in row[1:])
     assert len({row for row in scored if row.doc_id == 3}) == 1

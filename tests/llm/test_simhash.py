@@ -47,7 +47,8 @@ def clustered_points(seed):
     chance = random.Random(seed)
     points = [chance.getrandbits(64) for _ in range(1500)]
     for _ in range(1500):
-        points.append(chance.choice(points[-200:]) ^ sum(1 << bit for bit in chance.sample(range(64), chance.randint(1, 5))))
+        neighbour = chance.choice(points[-200:])
+        points.append(neighbour ^ sum(1 << bit for bit in chance.sample(range(64), chance.randint(1, 5))))
     return list({*points, *(points[0] ^ value << 40 for value in range(400))})
 
 
@@ -85,9 +86,11 @@ def test_odd_rows_and_large_groups_of_copies(spark):
 
     firsts = [(doc_id, one_per_id(rows)[doc_id] or None) for doc_id, _, first in expected if doc_id == first]
     assert_same_rows(without_near_copies(docs), with_clashing_columns(documents(spark, firsts)))
-    assert without_near_copies(documents(spark, []).select("text", "doc_id")).toArrow().column_names == ["text", "doc_id"]
+    nothing = without_near_copies(documents(spark, []).select("text", "doc_id"))
+    assert (nothing.columns, nothing.count()) == (["text", "doc_id"], 0)
 
 
 def test_the_query_over_the_documents(spark, data_dir):
     expected = brute_force(read_table(spark, data_dir, "documents").select("doc_id", "text").collect())
-    assert_same_rows(near_copies(spark, data_dir), [(doc_id, f"{value:016x}", first) for doc_id, value, first in expected])
+    in_hex = [(doc_id, f"{value:016x}", first) for doc_id, value, first in expected]
+    assert_same_rows(near_copies(spark, data_dir), in_hex)

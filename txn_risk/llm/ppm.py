@@ -97,7 +97,8 @@ class CommonGrams:
         grams, offsets = grams_of(words, self.order)
         found = self.grams.get_indexer(grams)
         rare = np.flatnonzero(found < 0)
-        return [sums_between(self.log10_p.take(found), offsets), list_array(grams[rare], np.searchsorted(rare, offsets))]
+        rare_grams = list_array(grams[rare], np.searchsorted(rare, offsets))
+        return [sums_between(self.log10_p.take(found), offsets), rare_grams]
 
 
 @dataclass(frozen=True)

@@ -183,7 +183,9 @@ def _fit_label(views: list[Features], taught: np.ndarray, calibrating: np.ndarra
         raw = ViewClassifier(features, _weights(examples.matrix(features), answers[training]))
         logits = raw.logits(view.subset(held))
         slope, shift = _logistic(logits[:, None], targets, prior=1.0)
-        classifiers.append(ViewClassifier(features, np.append(slope * raw.weights[:-1], slope * raw.weights[-1] + shift)))
+        calibrated = slope * raw.weights
+        calibrated[-1] += shift
+        classifiers.append(ViewClassifier(features, calibrated))
         held_logits.append(slope * logits + shift)
     weights = _logistic(np.column_stack(held_logits), targets, prior=1 / len(views))
     return LabelModel(tuple(classifiers), weights, tuple(np.isfinite(taught[:, labelled:]).sum(axis=1).tolist()))

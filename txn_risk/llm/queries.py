@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txn_risk.llm.decontamination import benchmark_matches
-from txn_risk.llm.documents import in_fold
-from txn_risk.llm.fingerprints import WORD
+from txn_risk.llm.documents import in_fold, text_of
+from txn_risk.llm.fingerprints import WORD, distinct_count, merge_groups, sketch
 from txn_risk.llm.language_id import LanguageLearner, identify_languages
 from txn_risk.llm.lm_scoring import score_documents
 from txn_risk.llm.packing import Packer
@@ -43,6 +43,12 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return trimmed.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
 
 
+def source_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each source's fingerprint, merged from those of its documents, and its number of distinct shingles."""
+    sketched = read_table(spark, data_dir, "documents").select("source", sketch(text_of()).alias("sketch"))
+    return merge_groups(sketched, ["source"]).withColumn("distinct_shingles", distinct_count(F.col("sketch")))
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     return extract_main_text(read_table(spark, data_dir, "pages"))

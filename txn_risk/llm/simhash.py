@@ -47,7 +47,7 @@ def near_copy_groups(
     prints = materialize(identified(texts(docs)).select("doc_id", fingerprint))
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
     roots = lowest_reachable(spanning_links(distinct, max_distance, shard_size))
-    groups = distinct.join(roots, "node", "left").select("fingerprint", F.coalesce("lower", "node").alias("component_id"))
+    groups = distinct.join(roots, "node", "left").withColumn("component_id", F.coalesce("lower", "node"))
     return salted_join(prints, groups, ["fingerprint"], ["doc_id"]).select("doc_id", "fingerprint", "component_id")
 
 

@@ -37,9 +37,9 @@ class Features:
     @classmethod
     def stacked(cls, parts: list["Features"]) -> "Features":
         starts = np.cumsum([0, *(part.size for part in parts)], dtype=np.int32)
-        rows = [part.rows + start for part, start in zip(parts, starts)]
         none = np.zeros(0, np.int32)
-        return cls(int(starts[-1]), np.concatenate([none, *rows]), np.concatenate([none, *(part.ids for part in parts)]))
+        rows = np.concatenate([none, *(part.rows + start for part, start in zip(parts, starts))])
+        return cls(int(starts[-1]), rows, np.concatenate([none, *(part.ids for part in parts)]))
 
     def distinct(self) -> "Features":
         pairs = np.unique_counts(self.rows.astype(np.int64) << FEATURE_BITS | self.ids).values
