@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import documents, odd_texts, one_per_id, prose, with_clashing_columns, words_of
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, plan_of
 from txn_risk.llm import de_bruijn
 from txn_risk.llm.queries import read_table, repeated_passages
 from txn_risk.llm.substring_dedup import remove_repeats, without_repeats
@@ -84,7 +84,7 @@ def test_cleaned_documents_keep_their_columns_and_layout(spark):
     docs = with_clashing_columns(documents(spark, [*rows, rows[1], (None, "no id")]))
     kept = [rows[0], (2, "Intro.\n\nEnd\tof it."), (4, None), (5, " Last")]
     cleaned = without_repeats(docs, window=3)
-    assert cleaned.dtypes == docs.dtypes
+    assert cleaned.dtypes == docs.dtypes and plan_of(cleaned, "simple").count("ArrowEvalPython") == 1
     assert_same_rows(cleaned, with_clashing_columns(documents(spark, kept)))
     assert_same_rows(without_repeats(docs.select("doc_id", "text"), window=3), kept)
 

@@ -22,7 +22,7 @@ PIECES = [*"ab1.'  \n\n\t\r\x0b\x00\x1c\x85\xa0 ᠎  　éà😀", "'s", "
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_ids_equal_those_of_the_whole_text(tokenizer_dir, monkeypatch, name):
-    monkeypatch.setattr(tokenization, "MAX_REMEMBERED_WORDS", 500)
+    monkeypatch.setattr(tokenization, "MAX_REMEMBERED_BYTES", 50_000)
     definition, chance = (tokenizer_dir / name).read_text(encoding="utf-8"), random.Random(1)
     encoder, library = tokenization.TextEncoder(definition), Tokenizer.from_str(definition)
     for longest in (0, 1, 3, 30, 30):

@@ -13,52 +13,71 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 CHUNK_BYTES = 2 * 2**20
+BATCH_BYTES = 2 * CHUNK_BYTES
+ROW_BYTES = 64
 SPACE = ord(" ")
 
 # Odd 64-bit multipliers: the golden ratio, and the two of the SplitMix64 finaliser.
 GOLDEN, MIX_1, MIX_2 = map(np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
 
 
-def chunk_slices(values: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
-    """Consecutive slices of `values`, each with at most `max_bytes` or else a single value."""
-    ends = offsets_of(pc.binary_length(values).to_numpy() + 1)
-    start = 0
-    while start < len(values):
-        stop = max(start + 1, int(np.searchsorted(ends, ends[start] + max_bytes, "right")) - 1)
-        yield slice(start, stop)
-        start = stop
+def chunk_slices(values: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
+    """Consecutive slices of `values` with about `chunk_bytes` each."""
+    offsets = offsets_of(pc.binary_length(values).to_numpy() + ROW_BYTES)
+    count = max(1, round(offsets[-1] / chunk_bytes))
+    cuts = np.unique(np.searchsorted(offsets, np.arange(count + 1) * offsets[-1] // count)).tolist()
+    return map(slice, cuts, cuts[1:])
 
 
-def chunks(batches: Iterable[pa.RecordBatch], max_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in smaller batches, cut by the size of their `text`."""
-    for batch in batches:
-        for part in chunk_slices(batch["text"], max_bytes):
-            yield batch[part]
+def map_chunks(
+    rows: DataFrame,
+    function: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]],
+    schema: StructType | str,
+    chunk_bytes: int = CHUNK_BYTES,
+) -> DataFrame:
+    """The batches that `function` yields for each chunk of the rows, which are cut by the size of their `text`."""
 
+    def apply(batches):
+        for batch in batches:
+            for part in chunk_slices(batch["text"], chunk_bytes):
+                yield from function(batch[part])
 
-def chunked_function(compute: Callable, fields: str, max_bytes: int = CHUNK_BYTES) -> Callable[..., Column]:
+    _limit_batches(rows.sparkSession)
+    return rows.mapInArrow(apply, schema)
+
+
+def chunked_function(compute: Callable, fields: str, chunk_bytes: int = CHUNK_BYTES) -> Callable[..., Column]:
     """A column function that returns a struct of `fields`.
 
     `compute` gets one Arrow array per argument, the texts first, and returns one array per field.
     """
+    _limit_batches(SparkSession.active())
     schema = StructType.fromDDL(fields)
     arrow_fields = list(to_arrow_type(schema))
 
     def apply(*columns: pa.Array) -> pa.Array:
         results = [pa.array([], pa.struct(arrow_fields))]
-        for part in chunk_slices(columns[0], max_bytes):
+        for part in chunk_slices(columns[0], chunk_bytes):
             values = compute(*[column[part] for column in columns])
             arrays = [pa.array(value).cast(field.type) for value, field in zip(values, arrow_fields, strict=True)]
             results.append(pa.StructArray.from_arrays(arrays, fields=arrow_fields))
         return pa.concat_arrays(results)
 
-    return F.arrow_udf(apply, schema)
+    # Without this mark, a filter on the result would get a copy of the function, and a second worker to run it.
+    return F.arrow_udf(apply, schema).asNondeterministic()
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Unless the session has chosen a size, keep Spark from sending 64 MB at once. Both sides hold several copies."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, BATCH_BYTES)
 
 
 def broadcast(spark: SparkSession, value: object) -> Broadcast:

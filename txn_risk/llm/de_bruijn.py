@@ -25,9 +25,9 @@ from txn_risk.llm.batches import (
     GOLDEN,
     Words,
     binary_array,
-    chunks,
     coded,
     flat_bytes,
+    map_chunks,
     mixed,
     offsets_of,
     ranges,
@@ -57,12 +57,11 @@ def repeated_paths(docs: DataFrame, k: int, label_bits: int = 32) -> DataFrame:
     buckets = max(shuffle_width(docs.sparkSession), math.ceil(size / TEXT_BYTES_PER_BUCKET))
     crowded = _crowded_minimizers(docs.sample(min(1.0, BALANCE_SAMPLE_BYTES / max(size, 1)), seed=0), k)
 
-    def deal(batches):
-        for chunk in chunks(batches):
-            yield from _deal_edges(_Edges.of(chunk, k), crowded, buckets, label_bits)
+    def deal(chunk):
+        return _deal_edges(_Edges.of(chunk, k), crowded, buckets, label_bits)
 
     # Sorting makes a task that is run again after a loss cut the same chunks, whose blocks others already have.
-    blocks = docs.sortWithinPartitions("doc_id").mapInArrow(deal, BLOCKS)
+    blocks = map_chunks(docs.sortWithinPartitions("doc_id"), deal, BLOCKS)
     return _glue(materialize(blocks.groupBy("bucket").applyInArrow(_compact_bucket, FRAGMENTS)))
 
 
@@ -118,12 +117,10 @@ class _Edges:
 def _crowded_minimizers(sample: DataFrame, k: int) -> pa.Array:
     """The minimizers of common phrases, which would overfill a bucket. They affect balance, not results."""
 
-    def count(batches):
-        for chunk in chunks(batches):
-            minimizers, edges = np.unique(_Edges.of(chunk, k).minimizer, return_counts=True)
-            yield pa.record_batch([minimizers, edges], ["minimizer", "edges"])
+    def count(chunk):
+        yield pa.record_batch(list(np.unique_counts(_Edges.of(chunk, k).minimizer)), ["minimizer", "n"])
 
-    counts = sample.mapInArrow(count, "minimizer long, edges long").groupBy("minimizer").agg(F.sum("edges").alias("n"))
+    counts = map_chunks(sample, count, "minimizer long, n long").groupBy("minimizer").agg(F.sum("n").alias("n"))
     crowded = counts.where(F.col("n") >= CROWDED_EDGES).orderBy(F.desc("n")).limit(MAX_CROWDED_MINIMIZERS)
     return pa.array([row.minimizer for row in crowded.collect()], pa.int64())
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from txn_risk.llm.batches import CHUNK_BYTES, Words, broadcast, chunked_function, chunks
+from txn_risk.llm.batches import BATCH_BYTES, Words, broadcast, chunked_function, map_chunks
 from txn_risk.llm.documents import text_of
 from txn_risk.session import materialize
 
@@ -77,11 +77,10 @@ def count_keys(docs: DataFrame, count: Callable[[Words], Sequence], key_type: st
     schema = StructType.fromDDL(f"key {key_type}, n long")
     arrow_schema = to_arrow_schema(schema)
 
-    def count_chunks(batches):
-        for chunk in chunks(batches, 2 * CHUNK_BYTES):
-            yield pa.record_batch(list(count(_words(chunk["text"]))), ["key", "n"]).cast(arrow_schema)
+    def count_chunk(chunk):
+        yield pa.record_batch(list(count(_words(chunk["text"]))), ["key", "n"]).cast(arrow_schema)
 
-    counted = docs.select(text_of().alias("text")).mapInArrow(count_chunks, schema)
+    counted = map_chunks(docs.select(text_of().alias("text")), count_chunk, schema, BATCH_BYTES)
     return materialize(counted.groupBy("key").agg(F.sum("n").alias("n")))
 
 

@@ -15,9 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txn_risk.llm.batches import binary_array, chunks, ranges
+from txn_risk.llm.batches import binary_array, map_chunks, ranges
 from txn_risk.llm.documents import identified, texts
-from txn_risk.llm.tokenization import shared_encoder
+from txn_risk.llm.tokenization import ENCODING_CHUNK_BYTES, shared_encoder
 from txn_risk.session import materialize
 
 PIECE_KEY = ["doc_id", "piece"]
@@ -52,19 +52,18 @@ class Packer:
         """
         encoder, capacity = shared_encoder(docs.sparkSession, vocabulary), self.capacity
 
-        def cut_batches(batches):
-            for chunk in chunks(batches):
-                ids, offsets = encoder.value.encode(chunk["text"], end_id)
-                sizes = np.diff(offsets)
-                counts = -(-sizes // capacity)
-                row, piece = np.repeat(np.arange(len(sizes)), counts), ranges(np.zeros_like(counts), counts)
-                end = sizes[row] - (counts[row] - 1 - piece) * capacity
-                start = np.maximum(end - capacity, 0)
-                token_ids = binary_array(ids, np.append(offsets[row] + start, len(ids))).cast(pa.binary())
-                columns = [chunk["doc_id"].take(row), piece.astype(np.int32), start, end - start, token_ids]
-                yield pa.record_batch(columns, ["doc_id", "piece", "start", "length", "token_ids"])
-
-        return materialize(identified(texts(docs)).mapInArrow(cut_batches, PIECES))
+        def cut_chunk(chunk):
+            ids, offsets = encoder.value.encode(chunk["text"], end_id)
+            sizes = np.diff(offsets)
+            counts = -(-sizes // capacity)
+            row, piece = np.repeat(np.arange(len(sizes)), counts), ranges(np.zeros_like(counts), counts)
+            end = sizes[row] - (counts[row] - 1 - piece) * capacity
+            start = np.maximum(end - capacity, 0)
+            token_ids = binary_array(ids, np.append(offsets[row] + start, len(ids))).cast(pa.binary())
+            columns = [chunk["doc_id"].take(row), piece.astype(np.int32), start, end - start, token_ids]
+            yield pa.record_batch(columns, ["doc_id", "piece", "start", "length", "token_ids"])
+
+        return materialize(map_chunks(identified(texts(docs)), cut_chunk, PIECES, ENCODING_CHUNK_BYTES))
 
     def place(self, pieces: DataFrame) -> DataFrame:
         """Add each piece's `sequence_id` and its `offset` there, which leaves no gaps.

@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txn_risk.llm.batches import chunked_function, chunks
+from txn_risk.llm.batches import chunked_function, map_chunks
 from txn_risk.llm.documents import text_of
 from txn_risk.llm.dom import Page
 from txn_risk.llm.pruning import NOISE_THRESHOLD, Node, main_text
@@ -63,7 +63,7 @@ def style_tree(pages: DataFrame) -> DataFrame:
     """
     hosted = pages.select(_site().alias("site"), text_of("html").alias("text")).where(F.col("site").isNotNull())
     node = ["site", "path", "parent"]
-    features = hosted.mapInArrow(_count_features, FEATURES).groupBy(*node, "is_style", "feature")
+    features = map_chunks(hosted, _count_features, FEATURES).groupBy(*node, "is_style", "feature")
     features = features.agg(F.sum("n").alias("n"), F.sum("n_log_n").alias("n_log_n"), F.max("chars").alias("chars"))
 
     n, chars, is_style = F.col("n"), F.col("chars"), F.col("is_style")
@@ -101,18 +101,17 @@ def _site() -> Column:
     return F.when(host != "", F.xxhash64(host))
 
 
-def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_features(chunk: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Merge a chunk's pages: how often each node has each style and each block of text."""
-    for chunk in chunks(batches):
-        totals = defaultdict(lambda: [0, 0.0])
-        for site, html in zip(chunk["site"].to_pylist(), chunk["text"].to_pylist()):
-            for feature, n in _page_features(Page(html)).items():
-                total = totals[site, *feature]
-                total[0] += n
-                total[1] += n * math.log(n)
-        *keys, chars = zip(*totals)
-        names = [declaration.split()[0] for declaration in FEATURES.split(",")]
-        yield pa.record_batch([pa.array(column) for column in (*keys, *zip(*totals.values()), chars)], names)
+    totals = defaultdict(lambda: [0, 0.0])
+    for site, html in zip(chunk["site"].to_pylist(), chunk["text"].to_pylist()):
+        for feature, n in _page_features(Page(html)).items():
+            total = totals[site, *feature]
+            total[0] += n
+            total[1] += n * math.log(n)
+    *keys, chars = zip(*totals)
+    names = [declaration.split()[0] for declaration in FEATURES.split(",")]
+    yield pa.record_batch([pa.array(column) for column in (*keys, *zip(*totals.values()), chars)], names)
 
 
 def _page_features(page: Page) -> Counter:

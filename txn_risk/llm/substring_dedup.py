@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txn_risk.llm.batches import SPACE, Words, chunked_function, chunks, offsets_of
+from txn_risk.llm.batches import SPACE, Words, chunked_function, map_chunks, offsets_of
 from txn_risk.llm.de_bruijn import loop_turns, repeated_paths
 from txn_risk.llm.documents import identified, named, texts
 
@@ -84,13 +84,12 @@ def _stretches(chunk: pa.RecordBatch, window: int) -> pa.RecordBatch:
 def _spelled(paths: DataFrame, docs: DataFrame, window: int) -> DataFrame:
     """Add each path's `source_words`."""
 
-    def spell(batches):
-        for chunk in chunks(batches):
-            stretches = _stretches(chunk, window).select(["doc_id", "start", "edges", "words"])
-            yield stretches.rename_columns([*PATH, "source_words"])
+    def spell(chunk):
+        stretches = _stretches(chunk, window).select(["doc_id", "start", "edges", "words"])
+        yield stretches.rename_columns([*PATH, "source_words"])
 
     sources = _with_rows(docs, paths.toDF("doc_id", "start", "edges"))
-    return sources.mapInArrow(spell, "source_id long, source_start int, edges int, source_words binary")
+    return map_chunks(sources, spell, "source_id long, source_start int, edges int, source_words binary")
 
 
 def _verified(claims: DataFrame, docs: DataFrame, window: int) -> DataFrame:
@@ -100,16 +99,15 @@ def _verified(claims: DataFrame, docs: DataFrame, window: int) -> DataFrame:
     occurrences of its words then went astray too, so comparing the strays with each other settles them.
     """
 
-    def verify(batches):
-        for chunk in chunks(batches):
-            stretches = _stretches(chunk, window)
-            names = ("doc_id", "start", "edges", "words", "source_id", "source_words")
-            columns = [stretches[name].to_numpy(zero_copy_only=False).tolist() for name in names]
-            verdicts = [verdict for claim in zip(*columns) for verdict in _compare(*claim, window)]
-            yield pa.RecordBatch.from_struct_array(pa.array(verdicts, pa.struct(VERDICT)))
+    def verify(chunk):
+        stretches = _stretches(chunk, window)
+        names = ("doc_id", "start", "edges", "words", "source_id", "source_words")
+        columns = [stretches[name].to_numpy(zero_copy_only=False).tolist() for name in names]
+        verdicts = [verdict for claim in zip(*columns) for verdict in _compare(*claim, window)]
+        yield pa.RecordBatch.from_struct_array(pa.array(verdicts, pa.struct(VERDICT)))
 
     claimed = _with_rows(docs, claims.drop("source_start"))
-    verdicts = claimed.mapInArrow(verify, "doc_id long, start int, edges int, stray binary")
+    verdicts = map_chunks(claimed, verify, "doc_id long, start int, edges int, stray binary")
     confirmed = F.col("stray").isNull()
     first_id = F.min("doc_id").over(Window.partitionBy("stray", F.when(confirmed, F.col("doc_id"))))
     repeats = verdicts.withColumn("first_id", first_id).where(confirmed | (F.col("first_id") < F.col("doc_id")))

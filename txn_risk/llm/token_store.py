@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from txn_risk.llm.batches import chunked_function, list_array
 from txn_risk.llm.documents import identified, texts
-from txn_risk.llm.tokenization import shared_encoder
+from txn_risk.llm.tokenization import ENCODING_CHUNK_BYTES, shared_encoder
 from txn_risk.operators.ordering import running_sums
 
 TOKENS = "doc_id long, n_tokens long, token_ids array<int>"
@@ -73,7 +73,7 @@ class TokenStore:
         # Texts are put in order before they are encoded: they are smaller than their ids, and sampling
         # the range boundaries would otherwise encode everything twice.
         ordered = identified(texts(docs)).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-        encoded = chunked_function(encode, "n_tokens long, token_ids array<int>")("text")
+        encoded = chunked_function(encode, "n_tokens long, token_ids array<int>", ENCODING_CHUNK_BYTES)("text")
         tokens = ordered.select("doc_id", encoded.alias("encoded")).select("doc_id", "encoded.*")
         tokens.write.options(**options).parquet(f"{self.path}/tokens")
 

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -14,10 +15,12 @@ from txn_risk.llm.batches import SPACE, binary_array, broadcast, flat_bytes, off
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 MAX_VOCABULARY_BYTES = 64 * 2**20
-MAX_REMEMBERED_WORDS = 600_000
-WORDS_PER_CALL = 64
+MAX_REMEMBERED_BYTES = 24 * 2**20
+WORDS_PER_STRING = 256
+ENCODING_CHUNK_BYTES = 4 * 2**20
 
 ID = np.dtype("<u4")
+ENCODED_WORDS = pa.schema([("word", pa.binary()), ("ids", pa.binary())])
 
 # The last two bytes of every white-space character beyond ASCII.
 WIDE_SPACE_ENDINGS = [int.from_bytes(chr(c).encode()[-2:]) for c in range(0x80, 0x3001) if chr(c).isspace()]
@@ -49,7 +52,7 @@ class TextEncoder:
         self._by_word = _encodes_words_apart(json.loads(definition))
         self._tokenizer = None
         self._token_bytes = None
-        self._remembered: dict[bytes, bytes] = {}
+        self._remembered: list[pa.RecordBatch] = []
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each text's followed by `end_id`, and the offsets between texts."""
@@ -68,33 +71,37 @@ class TextEncoder:
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
 
-    def _ask_library(self, inputs: list, split: bool = False) -> tuple[np.ndarray, np.ndarray]:
-        encodings = self._tokenizer.encode_batch_fast(inputs, is_pretokenized=split, add_special_tokens=False)
+    def _ask_library(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         ids = pa.array([encoding.ids for encoding in encodings], pa.large_list(pa.uint32()))
         return ids.values.to_numpy(), ids.offsets.to_numpy()
 
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_offsets = flat_bytes(texts)
         cuts = _word_cuts(data, text_offsets)
-        words = binary_array(data, cuts).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        packed = np.fromiter(map(self._remembered.get, distinct), object, len(distinct))
-        new = np.flatnonzero(~packed.astype(bool))
-        packed[new] = self._encode_words(distinct[new].tolist())
-        new = new[: MAX_REMEMBERED_WORDS - len(self._remembered)]
-        self._remembered.update(zip(distinct[new], packed[new]))
-
-        ids, word_offsets = flat_bytes(pa.array(packed, pa.large_binary()).take(words.indices))
+        words = binary_array(data, cuts).cast(pa.binary()).dictionary_encode()
+        ids, word_offsets = flat_bytes(self._ids_of(words.dictionary).take(words.indices))
         return ids.view(ID), word_offsets[np.searchsorted(cuts, text_offsets)] // ID.itemsize
 
-    def _encode_words(self, words: list[bytes]) -> np.ndarray:
-        """Each word's ids as bytes. The tokens' own lengths tell where one word's ids end."""
-        decoded = list(map(bytes.decode, words))
-        groups = [decoded[at : at + WORDS_PER_CALL] for at in range(0, len(words), WORDS_PER_CALL)]
-        ids, _ = self._ask_library(groups, split=True)
-        ends = offsets_of(np.fromiter(map(len, words), np.int64, len(words)))
-        offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), ends)
-        return binary_array(ids, offsets).to_numpy(zero_copy_only=False)
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        """Each word's ids as bytes. They are remembered in arrays, which take a fifth of a dictionary's memory."""
+        remembered = pa.Table.from_batches(self._remembered, ENCODED_WORDS)
+        known = remembered.filter(pc.is_in(remembered["word"], distinct))
+        new = self._encode_words(distinct.filter(pc.invert(pc.is_in(distinct, known["word"]))))
+        if len(new) and remembered.nbytes + new.nbytes <= MAX_REMEMBERED_BYTES:
+            self._remembered.append(new)
+        both = pa.Table.from_batches([*known.to_batches(), new])
+        return both["ids"].combine_chunks().take(pc.index_in(distinct, both["word"]))
+
+    def _encode_words(self, words: pa.Array) -> pa.RecordBatch:
+        """Give the library strings of words that it will cut apart again. Token lengths tell where each ends."""
+        data, bounds = flat_bytes(words)
+        joinable = np.isin(bounds, _word_cuts(data, bounds[:0]))
+        joinable[::WORDS_PER_STRING] = joinable[-1] = False
+        strings = binary_array(data, bounds[~joinable]).cast(pa.string()).to_pylist()
+        ids = np.concatenate([np.zeros(0, ID), *(self._ask_library([string])[0] for string in strings)])
+        offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), bounds)
+        return pa.record_batch([words, binary_array(ids, offsets).cast(pa.binary())], ENCODED_WORDS)
 
 
 def _word_cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
