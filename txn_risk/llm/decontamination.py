@@ -46,9 +46,9 @@ def without_benchmark_items(
     docs: DataFrame, items: DataFrame, min_containment: float = MIN_CONTAINMENT, width: int = SHINGLE_WORDS
 ) -> DataFrame:
     """The rows of `docs` that have no `benchmark_matches`, unchanged."""
-    leaks = materialize(_matches(docs, items, min_containment, width).select("doc_key").distinct())
+    leaks = _matches(docs, items, min_containment, width).select("doc_key").distinct()
     keyed = docs.select(_key("doc_id").alias("doc_key"), F.struct("*").alias("row"))
-    return keyed.join(leaks.hint("shuffle_hash"), "doc_key", "left_anti").select("row.*")
+    return join_lookup(keyed, leaks, ["doc_key"], ["doc_key"], "left_anti").select("row.*")
 
 
 def _matches(docs: DataFrame, items: DataFrame, min_containment: float, width: int) -> DataFrame:
@@ -58,7 +58,7 @@ def _matches(docs: DataFrame, items: DataFrame, min_containment: float, width: i
     items = materialize(_signed(items, min_containment, width))
     candidates = _candidates(docs, items, width).groupBy("doc_key").agg(F.collect_list("item_key").alias("item_keys"))
 
-    suspects = materialize(docs.join(candidates.hint("shuffle_hash"), "doc_key"))
+    suspects = materialize(join_lookup(docs, candidates, ["doc_key"], ["doc_key"]))
     pairs = suspects.withColumn("doc_shingles", shingle_texts(_words(), width))
     pairs = pairs.select("doc_key", "doc_id", "doc_shingles", F.explode("item_keys").alias("item_key"))
     pairs = join_lookup(pairs, items.select("item_key", "item_id", "shingles", "needed"), ["item_key"], ["doc_key"])
