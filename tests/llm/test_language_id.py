@@ -29,7 +29,7 @@ def model(spark):
 
 def test_unseen_texts_are_identified_in_any_case(model):
     _, texts, languages = zip(*labelled(50, 2))
-    found, scores = model.predict(pa.array([*texts, *(text.title() for text in texts)]))
+    found, scores, _ = model.predict(pa.array([*texts, *(text.title() for text in texts)]))
     assert model.languages == ("aa", "bb", "cc")
     assert list(found) == 2 * list(languages) and scores.min() > 0.8
 
@@ -43,6 +43,13 @@ def test_unknown_scripts_and_texts_without_letters_are_rejected(spark, model):
     assert_same_rows(in_known_language(docs, model), docs.where("doc_id = 5"))
 
 
+def test_a_mixture_of_two_known_languages_is_not_rejected(model):
+    chance = random.Random(5)
+    texts = [f"{prose(chance, 300, 'aa')} {prose(chance, words, 'bb')}" for words in range(100, 500)]
+    _, scores, rejected = model.predict(pa.array(texts))
+    assert scores.min() < 0.55 and not rejected.any()
+
+
 def test_a_very_long_text_is_judged_whole_and_repeated_rows_alike(spark, model):
     chance = random.Random(3)
     text = f"{prose(chance, 40_000, 'aa')} {prose(chance, 120_000, 'bb')}"
@@ -59,7 +66,7 @@ def test_scores_of_confusable_languages_are_calibrated(spark):
 
     fitted = LEARNER.fit(documents(spark, [(n, text(lang, 150), lang) for n in range(150) for lang in "xy"]))
     truth = chance.choices("xy", k=3000)
-    found, scores = fitted.predict(pa.array([text(lang, chance.choice([3, 10, 40])) for lang in truth]))
+    found, scores, _ = fitted.predict(pa.array([text(lang, chance.choice([3, 10, 40])) for lang in truth]))
     accuracy = np.mean(found == np.array(truth))
     assert 0.75 < accuracy < 0.95 and scores.mean() == pytest.approx(accuracy, abs=0.06)
 

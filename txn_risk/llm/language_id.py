@@ -16,7 +16,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txn_risk.llm.batches import broadcast, chunk_slices, chunked_function, flat_bytes, offsets_of, ranges, sums_between
+from txn_risk.llm.batches import (
+    BATCH_BYTES,
+    broadcast,
+    chunk_slices,
+    chunked_function,
+    flat_bytes,
+    offsets_of,
+    ranges,
+    sums_between,
+)
 from txn_risk.llm.documents import bounded_sample, text_of
 
 UNDETERMINED = "und"
@@ -46,18 +55,24 @@ class LanguageModel:
     def prediction(self, spark: SparkSession, text: Column, min_confidence: float = MIN_CONFIDENCE) -> Column:
         """A struct of `lang_pred`, `score` and `rejected` for a text that is not null."""
         model = broadcast(spark, self)
-
-        def predict(batch):
-            languages, scores = model.value.predict(batch)
-            return languages, scores, (scores == 0) | (scores < min_confidence)
-
-        return chunked_function(predict, "lang_pred string, score double, rejected boolean", 32 * CHUNK_BYTES)(text)
-
-    def predict(self, batch: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's most probable known language and its calibrated probability."""
-        languages, scores = np.full(len(batch), UNDETERMINED, object), np.zeros(len(batch))
+        fields = "lang_pred string, score double, rejected boolean"
+        return chunked_function(lambda batch: model.value.predict(batch, min_confidence), fields, BATCH_BYTES)(text)
+
+    def predict(self, batch: pa.Array, min_confidence: float = MIN_CONFIDENCE) -> tuple[np.ndarray, ...]:
+        """Each text's most probable known language, that probability, and whether the text is rejected.
+
+        Its two likeliest languages count together towards `min_confidence`, so a long quotation does no harm.
+        """
+        chances = np.column_stack([np.zeros(len(batch)), self.chances(batch)])
+        confidence = np.sort(chances, axis=1)[:, -2:].sum(axis=1)
+        names = np.array([UNDETERMINED, *self.languages], object)
+        return names[chances.argmax(axis=1)], chances.max(axis=1), (confidence == 0) | (confidence < min_confidence)
+
+    def chances(self, batch: pa.Array) -> np.ndarray:
+        """The calibrated probability of each known language for each text; all 0 if it has no letter."""
+        chances = np.zeros((len(batch), len(self.languages)))
         if not self.languages:
-            return languages, scores
+            return chances
         # With few languages it is cheaper to apply the output layer before averaging than after.
         folded = len(self.bias) < len(self.weights)
         table = np.ascontiguousarray((self.embeddings @ self.weights if folded else self.embeddings).T)
@@ -66,9 +81,8 @@ class LanguageModel:
             means, lengths = _averaged(table, buckets, offsets), np.diff(offsets)
             logits = (means if folded else means @ self.weights) + self.bias
             known = _softmax(_tempered(logits, lengths, self.sharpness, self.half_sure_length))[:, :-1]
-            languages[part] = np.where(lengths > 0, np.array(self.languages, object)[known.argmax(1)], UNDETERMINED)
-            scores[part] = np.where(lengths > 0, known.max(1), 0.0)
-        return languages, scores
+            chances[part] = np.maximum(known, np.finfo(float).tiny) * (lengths > 0)[:, None]
+        return chances
 
 
 @dataclass(frozen=True)
@@ -133,7 +147,7 @@ class LanguageLearner:
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
-    """`doc_id`, `lang_pred`, its probability `score`, and whether that is too low to accept: `rejected`.
+    """`doc_id`, `lang_pred`, its probability `score`, and whether the text is `rejected` as too doubtful.
 
     There is one row per input row, whatever its id, and a text of any length is read whole. A null text
     or one without a letter is 'und' with the score 0, and rejected; so is every text if the model learned
