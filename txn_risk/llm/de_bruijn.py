@@ -44,7 +44,7 @@ MAX_CROWDED_MINIMIZERS = 100_000
 RUN = np.dtype([("doc_id", "<i8"), ("start", "<i4"), ("edges", "<i4")])
 FRAGMENT = np.dtype([*RUN.descr, ("source_id", "<i8"), ("source_start", "<i4")])
 FRAGMENTS = "doc_id long, start int, edges int, source_id long, source_start int"
-BLOCKS = "bucket long, runs binary, labels binary, fragments binary"
+BLOCKS = "bucket int, runs binary, labels binary, fragments binary"
 
 
 def repeated_paths(docs: DataFrame, k: int, label_bits: int = 32) -> DataFrame:
@@ -54,14 +54,15 @@ def repeated_paths(docs: DataFrame, k: int, label_bits: int = 32) -> DataFrame:
     of `source_id`, which is never a later document. Ids must be unique and texts not null.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(shuffle_width(docs.sparkSession), math.ceil(size / TEXT_BYTES_PER_BUCKET))
+    tasks = shuffle_width(docs.sparkSession)
+    buckets = tasks * max(1, math.ceil(size / (tasks * TEXT_BYTES_PER_BUCKET)))
     crowded = _crowded_minimizers(docs.sample(min(1.0, BALANCE_SAMPLE_BYTES / max(size, 1)), seed=0), k)
 
     def deal(chunk):
         return _deal_edges(_Edges.of(chunk, k), crowded, buckets, label_bits)
 
     # Sorting makes a task that is run again after a loss cut the same chunks, whose blocks others already have.
-    blocks = map_chunks(docs.sortWithinPartitions("doc_id"), deal, BLOCKS)
+    blocks = map_chunks(docs.sortWithinPartitions("doc_id"), deal, BLOCKS).repartitionById(tasks, "bucket")
     return _glue(materialize(blocks.groupBy("bucket").applyInArrow(_compact_bucket, FRAGMENTS)))
 
 
@@ -134,14 +135,14 @@ def _deal_edges(edges: _Edges, crowded: pa.Array, buckets: int, label_bits: int)
     later, first = edges.seen_in_earlier_document()
     if len(later):
         settled = _fragments(edges.doc_id, edges.start, later, first)
-        bucket = int(mixed(edges.doc_id[:1].view(np.uint64))[0]) % buckets
-        yield pa.record_batch({"bucket": [bucket], "runs": [b""], "labels": [b""], "fragments": [settled.tobytes()]})
+        bucket = (mixed(edges.doc_id[:1].view(np.uint64)) % np.uint64(buckets)).astype(np.int32)
+        yield pa.record_batch({"bucket": bucket, "runs": [b""], "labels": [b""], "fragments": [settled.tobytes()]})
 
     is_crowded = pc.is_in(pa.array(edges.minimizer), crowded).to_numpy(zero_copy_only=False)
     route = mixed(np.where(is_crowded, edges.hash, edges.minimizer.view(np.uint64))) % np.uint64(buckets)
     sent = np.delete(np.arange(len(route)), later)
     sent = sent[np.argsort(route[sent].astype(np.min_scalar_type(buckets)), kind="stable")]
-    bucket, doc_id, start = route[sent].astype(np.int64), edges.doc_id[sent], edges.start[sent]
+    bucket, doc_id, start = route[sent].astype(np.int32), edges.doc_id[sent], edges.start[sent]
 
     by_bucket, by_run = run_offsets(bucket), run_offsets(bucket, doc_id, start - np.arange(len(sent)))
     runs = np.rec.fromarrays([doc_id[by_run[:-1]], start[by_run[:-1]], np.diff(by_run)], dtype=RUN)
