@@ -35,17 +35,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, label_bits: int
     Rows without an id are left out, and rows that share one count once, with the greatest text. An empty
     table gives no rows.
     """
-    if window < 1 or not 1 <= label_bits <= 32:
-        raise ValueError("window must be positive, and label_bits from 1 to 32")
-    # All three joins below see the texts through this one plan, so Spark shuffles them only once.
-    docs = identified(texts(docs))
-    paths = repeated_paths(docs, window, label_bits)
-    claims = paths.join(_spelled(paths.select(*PATH).distinct(), docs, window), PATH)
-    repeats = _verified(claims, docs, window)
-
-    trim = chunked_function(lambda batch, found: _trim(batch, found, window), TRIMMED)
-    trimmed = _with_rows(docs, repeats, "left").select("doc_id", trim("text", "rows").alias("trimmed"))
-    return trimmed.select("doc_id", "trimmed.*")
+    return _trimmed(_with_repeats(identified(texts(docs)), window, label_bits), window)
 
 
 def without_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -54,15 +44,32 @@ def without_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     A document that loses all its words goes. One that loses none is unchanged, even if it is null or empty.
     """
     docs = identified(docs)
-    changed = F.col("n_removed") > 0
-    trimmed = remove_repeats(docs, window).where(~changed | (F.col("n_removed") < F.col("n_words")))
     others = F.struct(*[named(name) for name in docs.columns if name != "text"])
     rest = docs.select(F.col("doc_id").cast("long"), others.alias("rest"), F.col("text").isNotNull().alias("has_text"))
+    # Joined before trimming, while Spark still knows that the texts are dealt by id.
+    trimmed = _trimmed(_with_repeats(texts(docs), window).join(rest.hint("shuffle_hash"), "doc_id"), window)
+
+    changed = F.col("n_removed") > 0
     updated = {"text": F.when(F.col("has_text"), F.col("text"))}
     if "n_chars" in docs.columns:
         updated["n_chars"] = F.when(changed, F.length("text")).otherwise(F.col("rest.n_chars"))
-    joined = trimmed.join(rest.hint("shuffle_hash"), "doc_id")
-    return joined.select(*[updated.get(name, F.col("rest")[name]).alias(name) for name in docs.columns])
+    kept = trimmed.where(~changed | (F.col("n_removed") < F.col("n_words")))
+    return kept.select(*[updated.get(name, F.col("rest")[name]).alias(name) for name in docs.columns])
+
+
+def _with_repeats(docs: DataFrame, window: int, label_bits: int = 32) -> DataFrame:
+    """Add `rows`, each document's runs of repeated windows. The three joins share one shuffle of the texts."""
+    if window < 1 or not 1 <= label_bits <= 32:
+        raise ValueError("window must be positive, and label_bits from 1 to 32")
+    paths = repeated_paths(docs, window, label_bits)
+    claims = paths.join(_spelled(paths.select(*PATH).distinct(), docs, window), PATH)
+    return _with_rows(docs, _verified(claims, docs, window), "left")
+
+
+def _trimmed(docs: DataFrame, window: int) -> DataFrame:
+    trim = chunked_function(lambda batch, found: _trim(batch, found, window), TRIMMED)
+    others = docs.drop("text", "rows").columns
+    return docs.select(*others, trim("text", "rows").alias("trimmed")).select(*others, "trimmed.*")
 
 
 def _with_rows(docs: DataFrame, rows: DataFrame, how: str = "inner") -> DataFrame:
