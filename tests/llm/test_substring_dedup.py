@@ -67,8 +67,9 @@ def test_odd_texts_and_ids(spark):
 
 def test_fragments_from_many_buckets_compact_into_one_path(spark):
     passage = prose(random.Random(1), 500)
-    docs = documents(spark, [(1, f"a b {passage}")], 1).union(documents(spark, [(2, f"c {passage} d")], 1))
-    assert_same_rows(de_bruijn.repeated_paths(docs.select("doc_id", "text"), 13), [(2, 1, 488, 1, 2)])
+    docs = documents(spark, [(1, f"a b {passage}"), (2, f"c {passage} d")]).select("doc_id", "text")
+    apart = docs.repartitionById(2, docs.doc_id.cast("int"))
+    assert_same_rows(de_bruijn.repeated_paths(apart, 13), [(2, 1, 488, 1, 2, False)])
 
 
 def test_a_passage_in_every_document_of_a_chunk_is_shuffled_once():

@@ -43,7 +43,7 @@ MAX_CROWDED_MINIMIZERS = 100_000
 
 RUN = np.dtype([("doc_id", "<i8"), ("start", "<i4"), ("edges", "<i4")])
 FRAGMENT = np.dtype([*RUN.descr, ("source_id", "<i8"), ("source_start", "<i4")])
-FRAGMENTS = "doc_id long, start int, edges int, source_id long, source_start int"
+FRAGMENTS = "doc_id long, start int, edges int, source_id long, source_start int, verified boolean"
 BLOCKS = "bucket int, runs binary, labels binary, fragments binary"
 
 
@@ -51,7 +51,8 @@ def repeated_paths(docs: DataFrame, k: int, label_bits: int = 32) -> DataFrame:
     """Each stretch of a document that follows a repeated path, other than the path's own source.
 
     The `edges` windows from word `start` of `doc_id` have the same hashes as those from `source_start`
-    of `source_id`, which is never a later document. Ids must be unique and texts not null.
+    of `source_id`, which is never a later document. A path is `verified` if its source lay in the same chunk,
+    where the words were compared at once. Ids must be unique and texts not null.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     tasks = shuffle_width(docs.sparkSession)
@@ -173,7 +174,8 @@ def _compact_bucket(blocks: pa.Table) -> pa.Table:
     shared[first[doc_id[first] != doc_id]] = True
     later = np.flatnonzero(shared[first] & (first != np.arange(len(first))))
     fragments = np.concatenate([settled, _fragments(doc_id, start, later, first[later])])
-    return pa.table({name: np.ascontiguousarray(fragments[name]) for name in FRAGMENT.names})
+    columns = {name: np.ascontiguousarray(fragments[name]) for name in FRAGMENT.names}
+    return pa.table(columns | {"verified": np.arange(len(fragments)) < len(settled)})
 
 
 def _fragments(doc_id: np.ndarray, start: np.ndarray, later: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -187,7 +189,7 @@ def _fragments(doc_id: np.ndarray, start: np.ndarray, later: np.ndarray, first:
 
 def _glue(fragments: DataFrame) -> DataFrame:
     """Join each fragment's last node with the next one's first. The nodes left over are the paths' ends."""
-    walk = ["doc_id", "source_id", "shift"]
+    walk = ["doc_id", "source_id", "shift", "verified"]
     fragments = fragments.withColumn("shift", F.col("start") - F.col("source_start"))
     entries = fragments.select(*walk, F.col("source_start").alias("node"), F.lit(True).alias("enters"))
     exits = fragments.select(*walk, (F.col("source_start") + F.col("edges")).alias("node"), F.lit(True).alias("leaves"))
@@ -199,6 +201,7 @@ def _glue(fragments: DataFrame) -> DataFrame:
         (F.col("last_node") - F.col("node")).alias("edges"),
         "source_id",
         F.col("node").alias("source_start"),
+        "verified",
     )
 
 

@@ -1,7 +1,7 @@
 """Removing the passages that an earlier document already has.
 
-`de_bruijn` proposes the repeated paths. Here each path is spelled out once from its source coordinates,
-compared word for word with every stretch that claims it, and cut from the later documents.
+`de_bruijn` proposes the repeated paths. Each that is known only by its hashes is spelled out once from its
+source coordinates and compared word for word with every stretch that claims it. Later documents then lose them.
 """
 
 from collections.abc import Iterator
@@ -62,8 +62,10 @@ def _with_repeats(docs: DataFrame, window: int, label_bits: int = 32) -> DataFra
     if window < 1 or not 1 <= label_bits <= 32:
         raise ValueError("window must be positive, and label_bits from 1 to 32")
     paths = repeated_paths(docs, window, label_bits)
-    claims = paths.join(_spelled(paths.select(*PATH).distinct(), docs, window), PATH)
-    return _with_rows(docs, _verified(claims, docs, window), "left")
+    certain = paths.where("verified").select("doc_id", "start", "edges")
+    claimed = paths.where(~F.col("verified")).drop("verified")
+    claims = claimed.join(_spelled(claimed.select(*PATH).distinct(), docs, window), PATH)
+    return _with_rows(docs, _verified(claims, docs, window).union(certain), "left")
 
 
 def _trimmed(docs: DataFrame, window: int) -> DataFrame:
