@@ -34,6 +34,33 @@ def test_the_text_view_teaches_the_metadata_view_a_source_that_no_label_covers(s
     assert accuracy(together, "quality_score") > 0.99 and min(together.labels["quality"].pseudo_labels) > 0
 
 
+def test_a_stem_that_recurs_is_told_from_one_that_a_long_text_has_by_chance(spark):
+    chance = random.Random(2)
+
+    def text(doc_id):
+        length, uses = [(40, 3), (40, 1), (1500, 3), (40, 0)][doc_id % 4]
+        return " ".join([prose(chance, length), *(f"zzyzzy{prose(chance, 1)}" for _ in range(uses))])
+
+    docs = documents(spark, [(doc_id, text(doc_id)) for doc_id in range(300)])
+    labels = labels_of(spark, ((doc_id, int(doc_id % 4 > 0)) for doc_id in range(200)))
+    unseen = CoTrainer(exchanges=0).fit(docs, labels).score(docs).where("doc_id >= 200").collect()
+    assert {row.doc_id for row in unseen if row.quality_by_content < 0.5} == set(range(200, 300, 4))
+
+
+def test_the_few_telling_words_of_a_small_language_are_not_crowded_out(spark):
+    chance = random.Random(3)
+
+    def text(doc_id):
+        junk = "qwxqwx" if doc_id % 100 == 1 else "zzyzzyva vvwvvwax xxjxxjez" if doc_id % 4 == 0 else ""
+        return f"{prose(chance, chance.randint(30, 90))} {junk}"
+
+    junk_ids = {doc_id for doc_id in range(800) if doc_id % 100 == 1 or doc_id % 4 == 0}
+    docs = documents(spark, [(doc_id, text(doc_id)) for doc_id in range(800)])
+    labels = labels_of(spark, ((doc_id, int(doc_id not in junk_ids)) for doc_id in range(400)))
+    scored = CoTrainer(exchanges=0).fit(docs, labels).score(docs).collect()
+    assert {row.doc_id for row in scored if row.quality_by_content < 0.5} == junk_ids
+
+
 def test_odd_rows_and_labels_all_get_a_score(spark):
     rows = [*enumerate(odd_texts()), (3, "One"), (None, "no id")]
     docs = with_clashing_columns(documents(spark, rows))
@@ -59,7 +86,7 @@ def test_held_out_labels_are_predicted_and_the_scores_are_calibrated(spark, data
     model = CoTrainer().fit(docs, labels.where(~in_fold(3, 0)), ["quality", "toxic"])
     held_out = model.score(docs).join(labels.where(in_fold(3, 0)), "doc_id").toPandas()
     # Toxicity is the harder label: some toxic documents have no insult, or only ones that training never saw.
-    for name, least_recall in (("quality", 0.95), ("toxic", 0.75)):
+    for name, least_recall in (("quality", 0.95), ("toxic", 0.9)):
         truth, scores = held_out[name], held_out[f"{name}_score"]
         assert np.mean(scores[truth == 1] > 0.5) > least_recall and np.mean(scores[truth == 0] < 0.5) > 0.95
         assert scores.mean() == pytest.approx(truth.mean(), abs=0.01)

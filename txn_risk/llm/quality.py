@@ -2,7 +2,7 @@
 
 Each label gets one classifier per view: text content and page metadata. In every exchange, Spark scores
 all unlabelled documents, and those that one classifier is surest of become training examples for the
-other. Labelled documents that neither trains on calibrate both, and decide how the two are combined.
+other. Cross-validated scores of the labelled documents calibrate both, and decide how the two are combined.
 """
 
 from collections.abc import Sequence
@@ -22,8 +22,8 @@ from txn_risk.session import materialize
 VIEWS = ("content", "metadata")
 METADATA_COLUMNS = ("source", "lang")
 
-CALIBRATION_ONE_IN = 4
-LEAST_FEATURES, MOST_FEATURES = 16, 256
+CALIBRATION_FOLDS = 4
+LEAST_FEATURES, MOST_FEATURES, SHORTLIST = 16, 256, 2048
 NEWTON_STEPS = 25
 
 
@@ -102,13 +102,11 @@ class CoTrainer:
         sample = bounded_sample(rows.where(F.col("known").isNotNull()), self.max_labelled, self.max_bytes)
         sample = sample.toArrow().sort_by("ticket")
         views, truth = _views_of(sample), np.array(sample["known"].to_pylist(), float).reshape(-1, len(names))
-        calibrating = np.arange(len(sample)) % CALIBRATION_ONE_IN == CALIBRATION_ONE_IN - 1
         # What each view's classifier is told about each example and label; NaN for nothing.
         taught = np.stack([truth] * len(VIEWS))
 
         def fitted() -> QualityModel:
-            held = np.append(calibrating, np.zeros(taught.shape[1] - len(truth), bool))
-            models = [_fit_label(views, taught[:, :, at], held, len(truth)) for at in range(len(names))]
+            models = [_fit_label(views, taught[:, :, at], len(truth)) for at in range(len(names))]
             return QualityModel(dict(zip(names, models)), self.metadata)
 
         shares = (np.nansum(truth, axis=0) + 1) / (np.isfinite(truth).sum(axis=0) + 2)
@@ -165,48 +163,78 @@ def _agreed(labels: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def _views_of(rows: pa.Table) -> list[Features]:
     text, metadata = (rows[name].combine_chunks() for name in ("text", "metadata"))
-    parts = [[view.distinct() for view in both_views(text[part], metadata[part])] for part in chunk_slices(text)]
+    parts = [[view.counted()[0] for view in both_views(text[part], metadata[part])] for part in chunk_slices(text)]
     return [Features.stacked([part[view] for part in parts]) for view in range(len(VIEWS))]
 
 
-def _fit_label(views: list[Features], taught: np.ndarray, calibrating: np.ndarray, labelled: int) -> LabelModel:
-    held = calibrating & np.isfinite(taught[0])
+def _fit_label(views: list[Features], taught: np.ndarray, labelled: int) -> LabelModel:
+    """Fit each view on what it was `taught`. Only the first `labelled` examples have true labels, and calibrate."""
+    true = np.flatnonzero(np.isfinite(taught[0, :labelled]))
+    folds = np.full(taught.shape[1], -1)
+    folds[true] = np.arange(len(true)) % CALIBRATION_FOLDS
     # Platt's soft targets keep a few well-separated examples from claiming certainty.
-    positives, negatives = taught[0][held].sum(), (1 - taught[0][held]).sum()
-    targets = np.where(taught[0][held] == 1, (positives + 1) / (positives + 2), 1 / (negatives + 2))
+    positives, negatives = taught[0, true].sum(), (1 - taught[0, true]).sum()
+    targets = np.where(taught[0, true] == 1, (positives + 1) / (positives + 2), 1 / (negatives + 2))
 
     classifiers, held_logits = [], []
     for view, answers in zip(views, taught):
-        training = ~calibrating & np.isfinite(answers)
-        examples = view.subset(training)
-        features = _telling_features(examples, answers[training])
-        raw = ViewClassifier(features, _weights(examples.matrix(features), answers[training]))
-        logits = raw.logits(view.subset(held))
+        logits = np.zeros(len(true))
+        for fold in range(CALIBRATION_FOLDS):
+            without_fold = _fit_view(view, np.where(folds == fold, np.nan, answers))
+            logits[folds[true] == fold] = without_fold.logits(view.subset(folds == fold))
         slope, shift = _logistic(logits[:, None], targets, prior=1.0)
+        raw = _fit_view(view, answers)
         calibrated = slope * raw.weights
         calibrated[-1] += shift
-        classifiers.append(ViewClassifier(features, calibrated))
+        classifiers.append(ViewClassifier(raw.features, calibrated))
         held_logits.append(slope * logits + shift)
     weights = _logistic(np.column_stack(held_logits), targets, prior=1 / len(views))
     return LabelModel(tuple(classifiers), weights, tuple(np.isfinite(taught[:, labelled:]).sum(axis=1).tolist()))
 
 
-def _telling_features(examples: Features, answers: np.ndarray) -> np.ndarray:
-    """The features whose link with the label, by the G-test, is too strong for chance among so many."""
+def _fit_view(view: Features, answers: np.ndarray) -> ViewClassifier:
+    """An uncalibrated model of the features whose link with the label is too strong for chance among so many."""
+    examples, answers = view.subset(np.isfinite(answers)), answers[np.isfinite(answers)]
+    positive = answers == 1
     having = np.bincount(examples.ids, minlength=2**FEATURE_BITS)
     seen = np.flatnonzero(having > 1)
-    if not len(seen):
-        return seen
-    both = np.bincount(examples.ids[(answers == 1)[examples.rows]], minlength=2**FEATURE_BITS)[seen]
-    having, total, positives = having[seen], len(answers), answers.sum()
+    having = having[seen]
+    both = np.bincount(examples.ids[positive[examples.rows]], minlength=2**FEATURE_BITS)[seen]
+    strength, by_chance = _g_test(both, having, positive.sum(), len(answers)), 2 * np.log(max(len(seen), 2))
+    shortlist = seen[np.argsort(-strength, kind="stable")[:SHORTLIST]]
+
+    present = examples.matrix(shortlist)
+    chosen = np.arange(len(shortlist)) < np.clip((strength > by_chance).sum(), LEAST_FEATURES, MOST_FEATURES)
+    chosen[_covering(present, positive, by_chance)] = True
+    return ViewClassifier(shortlist[chosen], _weights(present[:, chosen], answers))
+
+
+def _covering(present: np.ndarray, positive: np.ndarray, by_chance: float) -> list[int]:
+    """The columns of a decision list: take the strongest, set aside the examples that it singles out, and repeat.
+
+    This finds the few telling words of a small language, which look weak beside those of a large one.
+    """
+    columns, left = [], np.ones(len(positive), bool)
+    having, both = present.sum(axis=0), present[positive].sum(axis=0)
+    while len(columns) < MOST_FEATURES:
+        strength = _g_test(both, having, (left & positive).sum(), left.sum())
+        if strength.max(initial=0) <= by_chance:
+            break
+        columns.append(best := int(strength.argmax()))
+        aside = min(left & present[:, best], left & ~present[:, best], key=np.sum)
+        having, both = having - present[aside].sum(axis=0), both - present[aside & positive].sum(axis=0)
+        left &= ~aside
+    return columns
+
+
+def _g_test(both: np.ndarray, having: np.ndarray, positives: int, total: int) -> np.ndarray:
+    """The G statistic of each feature, which `having` of all examples have, and `both` of the positive ones."""
 
     def n_log_n(*counts):
         return sum(count * np.log(np.maximum(count, 1)) for count in counts)
 
     cells = n_log_n(both, having - both, positives - both, total - having - positives + both, total)
-    strength = 2 * (cells - n_log_n(having, total - having, positives, total - positives))
-    wanted = np.clip((strength > 2 * np.log(len(seen))).sum(), LEAST_FEATURES, MOST_FEATURES)
-    return seen[np.argsort(-strength, kind="stable")[:wanted]]
+    return 2 * (cells - n_log_n(having, total - having, positives, total - positives))
 
 
 def _weights(present: np.ndarray, answers: np.ndarray) -> np.ndarray:

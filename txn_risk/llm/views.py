@@ -17,6 +17,7 @@ FEATURE_BITS = 22
 STEPS_PER_DOUBLING = 4
 STEM_BYTES = (3, 4, 5, 6, 7)
 SHAPE_SHARES = (1 / 64, 1 / 16, 1 / 8, 1 / 4, 1 / 2)
+RECURRING_SHARE = 1 / 256
 
 
 @dataclass(frozen=True)
@@ -41,9 +42,11 @@ class Features:
         rows = np.concatenate([none, *(part.rows + start for part, start in zip(parts, starts))])
         return cls(int(starts[-1]), rows, np.concatenate([none, *(part.ids for part in parts)]))
 
-    def distinct(self) -> "Features":
-        pairs = np.unique_counts(self.rows.astype(np.int64) << FEATURE_BITS | self.ids).values
-        return Features(self.size, *(half.astype(np.int32) for half in np.divmod(pairs, 2**FEATURE_BITS)))
+    def counted(self) -> tuple["Features", np.ndarray]:
+        """Each pair once, and how often it was listed."""
+        pairs, n = np.unique_counts(self.rows.astype(np.int64) << FEATURE_BITS | self.ids)
+        rows, ids = pairs >> FEATURE_BITS, pairs & (2**FEATURE_BITS - 1)
+        return Features(self.size, rows.astype(np.int32), ids.astype(np.int32)), n
 
     def subset(self, chosen: np.ndarray) -> "Features":
         kept = chosen[self.rows]
@@ -64,7 +67,10 @@ def both_views(batch: pa.Array, metadata: pa.Array) -> tuple[Features, Features]
 
 
 def _content(words: Words) -> Features:
-    """Which words and stems occur, how common each shape of word is, and how often a word follows itself."""
+    """Which words and stems occur and recur, how common each shape of word is, and how often a word follows itself.
+
+    A long text has almost any stem somewhere. To recur, one must come twice and make up `RECURRING_SHARE` of the words.
+    """
     size, counts = len(words.counts), words.counts
     rows = np.repeat(np.arange(size), counts)
     lowered = pc.ascii_lower(words.array().view(pa.large_string()))
@@ -80,7 +86,11 @@ def _content(words: Words) -> Features:
     shape_rows, shapes = np.divmod(pairs, 2**17)
     reached = np.searchsorted(SHAPE_SHARES, (n - 1) / counts[shape_rows], "right")
     shape_steps = np.repeat(shapes, reached) * len(SHAPE_SHARES) + ranges(np.zeros_like(reached), reached)
-    return Features.of(size, [(rows, hashes), (np.repeat(shape_rows, reached), shape_steps), *_stems(lowered, rows)])
+
+    terms, uses = Features.of(size, [(rows, hashes), *_stems(lowered, rows)]).counted()
+    recurs = uses >= np.maximum(RECURRING_SHARE * counts, 2)[terms.rows]
+    kinds = [(terms.rows, terms.ids), (terms.rows[recurs], terms.ids[recurs])]
+    return Features.of(size, [*kinds, (np.repeat(shape_rows, reached), shape_steps)])
 
 
 def _stems(words: pa.Array, rows: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -90,7 +100,7 @@ def _stems(words: pa.Array, rows: np.ndarray) -> list[tuple[np.ndarray, np.ndarr
     first_eight = np.ndarray(len(data), ">u8", padded, strides=1)[bounds[:-1]].astype(np.uint64)
     stems = []
     for length in STEM_BYTES:
-        long_enough = np.flatnonzero(np.diff(bounds) > length)
+        long_enough = np.flatnonzero(np.diff(bounds) >= length)
         stems.append((rows[long_enough], first_eight[long_enough] >> np.uint64(64 - 8 * length)))
     return stems
 
