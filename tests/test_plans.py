@@ -8,20 +8,22 @@ from pyspark.sql import functions as F
 from tests.support import plan_of
 from txn_risk.operators.messages import accepted, checked_transaction_messages
 from txn_risk.operators.predictions import current_predictions
-from txn_risk.operators.transactions import examples
+from txn_risk.operators.transactions import examples, screened_examples
 from txn_risk.plans import data
 from txn_risk.plans.catalog import all_queries
 from txn_risk.sources.inputs import read_input
 
 
-def test_examples_read_no_identifier_and_filter_in_the_scan(spark, data_dir):
-    plan = plan_of(examples(data.history(spark, data_dir, "train")))
+@pytest.mark.parametrize("prepare", [examples, screened_examples])
+def test_examples_read_no_identifier_and_filter_in_the_scan(spark, data_dir, prepare):
+    plan = plan_of(prepare(data.history(spark, data_dir, "train")))
     assert not re.search("cc_num|cardholder|street", plan)
     assert re.search(r"PushedFilters: .*EqualTo\(dataset,train\)", plan)
 
 
 def test_repeats_collapse_by_hash_before_a_single_shuffle(spark, data_dir):
-    for rows in (examples(data.history(spark, data_dir)), current_predictions(data.prediction_log(spark, data_dir))):
+    history, log = data.history(spark, data_dir), data.prediction_log(spark, data_dir)
+    for rows in (examples(history), screened_examples(history), current_predictions(log)):
         steps = re.findall(r"- (\w+Aggregate|Exchange|Sort)\b", plan_of(rows, "simple"))
         assert steps == ["HashAggregate", "Exchange", "HashAggregate"]
 

@@ -13,7 +13,9 @@ from txn_risk.jobs.history import validate_history
 from txn_risk.operators.transactions import (
     all_transactions,
     checked_transactions,
+    examples,
     rejected_transactions,
+    screened_examples,
     valid_transactions,
 )
 from txn_risk.schemas import FEATURES, TRANSACTION_FIELDS
@@ -74,9 +76,7 @@ def test_each_rule_names_its_field(spark):
 
 def test_all_faults_are_listed_in_field_order(spark):
     empty = history(spark, [{"trans_num": "t", "dataset": "train", "is_fraud": 2}])
-    assert rejected_transactions(empty, need_label=True).first().errors == ",".join(
-        [*TRANSACTION_FIELDS, "is_fraud"]
-    )
+    assert screened_examples(empty).first().rejected.errors == ",".join([*TRANSACTION_FIELDS, "is_fraud"])
 
 
 def test_validation_stores_every_payment_once(spark, tmp_path):
@@ -163,3 +163,12 @@ def test_time_arithmetic_ignores_the_session_zone(spark):
         )
         for at in moments
     ]
+
+
+def test_screening_finds_the_examples_and_rejects_each_other_payment_once(spark):
+    faults = {"amt": float("nan"), "lat": float("inf"), "dob": "1990-02-30", "is_fraud": 2}
+    payments = history(spark, 2 * [payment("good"), *(payment(name, **{name: bad}) for name, bad in faults.items())])
+    screened = screened_examples(payments)
+    assert screened.where("rejected IS NULL").drop("rejected").collect() == examples(payments).collect()
+    rejected = screened.where("rejected IS NOT NULL").select("rejected.trans_num", "rejected.errors")
+    assert sorted(rejected.collect()) == [(name, name) for name in sorted(faults)]

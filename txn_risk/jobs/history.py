@@ -12,9 +12,9 @@ from txn_risk.sources.tables import VersionedTable
 from txn_risk.sources.topics import Topic
 
 
-def quarantine(history: DataFrame, path: str, need_label: bool = False) -> None:
+def quarantine(history: DataFrame, path: str) -> None:
     """Write the payments that a job cannot use, each with the fields that are at fault."""
-    rejected = transactions.rejected_transactions(history, need_label)
+    rejected = transactions.rejected_transactions(history)
     VersionedTable(history.sparkSession, path).replace(rejected)
 
 

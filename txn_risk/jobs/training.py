@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from txn_risk.functions.times import month_of
 from txn_risk.functions.validation import is_label
-from txn_risk.jobs.history import quarantine
 from txn_risk.models.learners import Fit, Learner, TrainingSet
 from txn_risk.models.stored import FraudModel
 from txn_risk.operators.evaluation import best_thresholds, class_counts, class_tallies, evaluate
@@ -21,7 +20,7 @@ from txn_risk.operators.labels import with_corrected_label
 from txn_risk.operators.model_analysis import measure
 from txn_risk.operators.sampling import fit_and_validation
 from txn_risk.operators.scoring import with_prediction
-from txn_risk.operators.transactions import examples, valid_transactions
+from txn_risk.operators.transactions import examples, screened_examples, valid_transactions
 from txn_risk.schemas import FEATURES, LABEL, PREDICTION_FIELDS, SCORE
 from txn_risk.session import concurrently, materialize, small_table
 from txn_risk.sources.registry import Registry
@@ -166,12 +165,10 @@ def retrain_on_reports(
 
 def _usable(payments: DataFrame, output: str, dataset: str) -> DataFrame:
     """The examples among the payments, computed once. The other payments are quarantined."""
-    rows, _ = concurrently(
-        payments.sparkSession,
-        lambda: materialize(examples(payments, "transaction_time")),
-        lambda: quarantine(payments, f"{output}/quarantine/{dataset}", need_label=True),
-    )
-    return rows
+    rows = materialize(screened_examples(payments, "transaction_time"))
+    rejected = rows.where(F.col("rejected").isNotNull()).select("rejected.*")
+    VersionedTable(payments.sparkSession, f"{output}/quarantine/{dataset}").replace(rejected)
+    return rows.where(F.col("rejected").isNull()).drop("rejected")
 
 
 def _tune(rows: DataFrame, learner: Learner, output: str) -> Outcome:

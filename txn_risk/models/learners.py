@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from txn_risk.models.forest import Node
-from txn_risk.models.preprocessing import Preprocessor, Slot
+from txn_risk.models.preprocessing import Preprocessor, Slot, scaling_statistics, text_slots
 from txn_risk.models.stored import FraudModel, Term
 from txn_risk.operators.sampling import ClassBalance
 from txn_risk.operators.transactions import examples
@@ -41,10 +41,9 @@ class TrainingSet:
     @classmethod
     def of(cls, rows: DataFrame) -> "TrainingSet":
         """Prepare examples that are cheap to read again; fails if a class is missing."""
-        balance, preprocessor = concurrently(
-            rows.sparkSession, lambda: ClassBalance.of(rows), lambda: Preprocessor.fit(rows)
-        )
-        return cls(rows, balance, preprocessor)
+        figures = rows.agg(ClassBalance.sizes(), scaling_statistics())
+        (sizes, scaling), text = concurrently(rows.sparkSession, figures.first, lambda: text_slots(rows))
+        return cls(rows, ClassBalance(*sizes), Preprocessor((*(Slot(*found) for found in scaling), *text)))
 
     def task_count(self, min_rows: int) -> int:
         """Fitting makes hundreds of passes and pays for every task in each, so few rows get few tasks.

@@ -36,7 +36,7 @@ class Preprocessor:
     def fit(cls, rows: DataFrame) -> "Preprocessor":
         """Learn from rows with the eight features. Text values are laid out in code-point order."""
         numeric, text = concurrently(
-            rows.sparkSession, lambda: numeric_slots(rows), lambda: _text_slots(rows)
+            rows.sparkSession, lambda: numeric_slots(rows), lambda: text_slots(rows)
         )
         if not text:
             raise ValueError("there are no rows to learn the model's inputs from")
@@ -83,14 +83,19 @@ def standardized(rows: DataFrame, scaling: Sequence[Slot]) -> DataFrame:
 
 
 def numeric_slots(rows: DataFrame) -> list[Slot]:
-    """MLlib's scaler would divide by the sample deviation; this uses the population's."""
+    """The slots of the numeric features, with their `scaling_statistics`."""
+    return [Slot(*found) for found in rows.agg(scaling_statistics()).first()[0]]
+
+
+def scaling_statistics() -> Column:
+    """The numeric slots as one aggregate. Unlike MLlib's scaler, it uses the population's deviation."""
 
     def statistics(name: str) -> Column:
         varies = (F.min(name) < F.max(name)) & (F.stddev_pop(name) > 0)
-        return F.struct(F.avg(name), F.when(varies, F.stddev_pop(name)).otherwise(1.0))
+        spread = F.when(varies, F.stddev_pop(name)).otherwise(1.0)
+        return F.struct(F.lit(name), F.lit(None).cast("string"), F.avg(name), spread)
 
-    found = rows.agg(*map(statistics, NUMERIC_FEATURES)).first()
-    return [Slot(name, None, *pair) for name, pair in zip(NUMERIC_FEATURES, found)]
+    return F.array(*map(statistics, NUMERIC_FEATURES))
 
 
 def text_values(rows: DataFrame) -> DataFrame:
@@ -98,7 +103,8 @@ def text_values(rows: DataFrame) -> DataFrame:
     return rows.unpivot([], list(TEXT_FEATURES), "feature", "match_text").distinct()
 
 
-def _text_slots(rows: DataFrame) -> list[Slot]:
+def text_slots(rows: DataFrame) -> list[Slot]:
+    """One slot per text value, feature by feature and in code-point order."""
     found = _within_model_size(text_values(rows).orderBy("feature", "match_text"))
     return [Slot(*row) for name in TEXT_FEATURES for row in found if row.feature == name]
 

@@ -33,7 +33,12 @@ class ClassBalance:
     @classmethod
     def of(cls, rows: DataFrame) -> "ClassBalance":
         """Count the classes of labelled rows."""
-        return cls(*rows.agg(*[F.count_if(F.col(LABEL) == label) for label in (0, 1)]).first())
+        return cls(*rows.agg(cls.sizes()).first()[0])
+
+    @staticmethod
+    def sizes() -> Column:
+        """Both counts as one aggregate, so that they can share a pass with others."""
+        return F.array(*[F.count_if(F.col(LABEL) == label) for label in (0, 1)])
 
     @property
     def rows(self) -> int:

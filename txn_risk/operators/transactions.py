@@ -72,15 +72,22 @@ def checked_transactions(history: DataFrame) -> DataFrame:
     return counted.withColumn("errors", failures(transaction_checks()))
 
 
-def rejected_transactions(history: DataFrame, need_label: bool = False) -> DataFrame:
-    """Each unusable payment once, without personal identifiers and with its `errors`."""
+def rejected_transactions(history: DataFrame) -> DataFrame:
+    """Each invalid payment once, without personal identifiers and with its `errors`."""
     checks = transaction_checks()
-    if need_label:
-        checks["is_fraud"] = is_label("is_fraud")
     failing = history.select(*HISTORY_FIELDS).where(fails(checks))
     return without_copies(failing, "trans_num").withColumn("errors", failures(checks))
 
 
+def screened_examples(history: DataFrame, *columns: str) -> DataFrame:
+    """The `examples` and all other payments from one pass. The others have a `rejected` record with their `errors`."""
+    checks = transaction_checks() | {"is_fraud": is_label("is_fraud")}
+    checked = history.select(*HISTORY_FIELDS, failures(checks).alias("errors"))
+    rejected = F.when(F.col("errors") != "", F.struct(*checked.columns)).alias("rejected")
+    described = with_features(checked).withColumn(LABEL, F.col("is_fraud"))
+    return without_copies(described.select("trans_num", *FEATURES, LABEL, *columns, rejected), "trans_num", "rejected")
+
+
 def transaction_events(history: DataFrame) -> DataFrame:
     """Each valid payment as the event that is published for it: id, ten fields and label."""
     payments = valid_transactions(history, *TRANSACTION_FIELDS, LABEL)
