@@ -1,12 +1,15 @@
 """Co-training by held-out accuracy. The junk and the insult are made up."""
 
 import random
+import re
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, odd_texts, prose, with_clashing_columns
+from tests.support import plan_of, setting
+from txn_risk.llm import quality
 from txn_risk.llm.documents import in_fold
 from txn_risk.llm.quality import CoTrainer
 from txn_risk.llm.queries import quality_scores, read_table
@@ -61,6 +64,17 @@ def test_the_few_telling_words_of_a_small_language_are_not_crowded_out(spark):
     assert {row.doc_id for row in scored if row.quality_by_content < 0.5} == junk_ids
 
 
+def test_labels_that_are_too_many_to_broadcast_are_never_joined_with_texts(spark, monkeypatch):
+    docs = documents(spark, [(doc_id, f"text {doc_id}") for doc_id in range(20)]).select("doc_id", "text")
+    plans, materialize = [], quality.materialize
+    monkeypatch.setattr(quality, "materialize", lambda rows: plans.append(plan_of(rows)) or materialize(rows))
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        CoTrainer(exchanges=1).fit(docs, labels_of(spark, [(1, 1), (2, 0)]))
+    shuffled_by_id = re.findall(r"Exchange\nInput (.*)\nArguments: hashpartitioning\(doc_id", "".join(plans))
+    assert any("quality_by_content" in columns for columns in shuffled_by_id)
+    assert not any("text" in columns for columns in shuffled_by_id)
+
+
 def test_odd_rows_and_labels_all_get_a_score(spark):
     rows = [*enumerate(odd_texts()), (3, "One"), (None, "no id")]
     docs = with_clashing_columns(documents(spark, rows))

@@ -3,6 +3,7 @@
 Each label gets one classifier per view: text content and page metadata. In every exchange, Spark scores
 all unlabelled documents, and those that one classifier is surest of become training examples for the
 other. Cross-validated scores of the labelled documents calibrate both, and decide how the two are combined.
+Labels are joined with ids and scores alone, so the corpus is never shuffled, however many there are.
 """
 
 from collections.abc import Sequence
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from txn_risk.llm.batches import chunk_slices, chunked_function
 from txn_risk.llm.documents import bounded_sample, named, text_of
 from txn_risk.llm.views import FEATURE_BITS, Features, both_views
-from txn_risk.operators.joins import join_lookup
+from txn_risk.operators.joins import salted_join
 from txn_risk.session import materialize
 
 VIEWS = ("content", "metadata")
@@ -97,10 +98,9 @@ class CoTrainer:
 
         Null and other values are no label, and neither are rows that contradict each other.
         """
-        rows = _described(docs, self.metadata)
-        rows = join_lookup(rows, _agreed(labels, names), ["doc_id"], ["text"], "left")
-        sample = bounded_sample(rows.where(F.col("known").isNotNull()), self.max_labelled, self.max_bytes)
-        sample = sample.toArrow().sort_by("ticket")
+        rows = _described(docs, self.metadata).withColumn("key", F.xxhash64("text", "metadata"))
+        known = materialize(_agreed(labels, names))
+        sample = self._labelled_sample(rows, known)
         views, truth = _views_of(sample), np.array(sample["known"].to_pylist(), float).reshape(-1, len(names))
         # What each view's classifier is told about each example and label; NaN for nothing.
         taught = np.stack([truth] * len(VIEWS))
@@ -110,10 +110,9 @@ class CoTrainer:
             return QualityModel(dict(zip(names, models)), self.metadata)
 
         shares = (np.nansum(truth, axis=0) + 1) / (np.isfinite(truth).sum(axis=0) + 2)
-        unlabelled = rows.where(F.col("known").isNull()).withColumn("key", F.xxhash64("text", "metadata"))
         model = fitted()
         for _ in range(self.exchanges):
-            chosen = self._most_confident(unlabelled, model, shares)
+            chosen = self._most_confident(rows, known, model, shares)
             if not len(chosen):
                 break
             lessons = np.full((len(VIEWS), len(chosen), len(names)), np.nan)
@@ -122,12 +121,19 @@ class CoTrainer:
                     lessons[1 - vote["teacher"], row, vote["label"]] = vote["value"]
             views = [Features.stacked(list(pair)) for pair in zip(views, _views_of(chosen))]
             taught = np.concatenate([taught, lessons], axis=1)
-            unlabelled = unlabelled.where(f"key NOT IN ({', '.join(map(str, chosen['key'].to_pylist()))})")
+            rows = rows.where(f"key NOT IN ({', '.join(map(str, chosen['key'].to_pylist()))})")
             model = fitted()
         return model
 
-    def _most_confident(self, unlabelled: DataFrame, model: QualityModel, shares: np.ndarray) -> pa.Table:
-        """The distinct documents that some classifier is surest of, each with the `votes` cast on it."""
+    def _labelled_sample(self, rows: DataFrame, known: DataFrame) -> pa.Table:
+        """A bounded sample of the labelled rows, in random order. It is drawn by id before any text is read."""
+        present = known.join(rows.select("doc_id").distinct(), "doc_id", "left_semi")
+        drawn = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(self.max_labelled)
+        labelled = materialize(rows.join(F.broadcast(drawn), "doc_id"))
+        return bounded_sample(labelled, self.max_labelled, self.max_bytes).toArrow().sort_by("ticket")
+
+    def _most_confident(self, rows: DataFrame, known: DataFrame, model: QualityModel, shares: np.ndarray) -> pa.Table:
+        """The distinct unlabelled documents that some classifier is surest of, each with the `votes` cast on it."""
         ballots = [
             F.struct(
                 F.struct(F.lit(at).alias("label"), F.lit(teacher).alias("teacher"), F.lit(value).alias("value")),
@@ -138,14 +144,15 @@ class CoTrainer:
             for teacher, view in enumerate(VIEWS)
             for value in (0, 1)
         ]
-        scored = unlabelled.select("key", model._chances().alias("chances"))
+        scored = rows.select("doc_id", "key", model._chances().alias("chances"))
+        scored = salted_join(scored, known.select("doc_id"), ["doc_id"], ["key"], "left_anti")
         votes = scored.select("key", F.inline(F.array(*ballots)).alias("vote", "confidence", "quota"))
         # Spark applies the fixed limit before the shuffle too, so each task sends only its own best.
         rank = F.row_number().over(Window.partitionBy("vote").orderBy(F.desc("confidence"), "key"))
         confident = votes.where(F.col("confidence") >= self.min_confidence).distinct().withColumn("rank", rank)
         best = confident.where((F.col("rank") <= self.pseudo_labels) & (F.col("rank") <= F.col("quota")))
         best = materialize(best.groupBy("key").agg(F.sort_array(F.collect_list("vote")).alias("votes")))
-        chosen = materialize(unlabelled.join(F.broadcast(best), "key").drop("doc_id", "known").distinct())
+        chosen = materialize(rows.join(F.broadcast(best), "key").drop("doc_id").distinct())
         return bounded_sample(chosen, len(ballots) * self.pseudo_labels, self.max_bytes // 4).toArrow().sort_by("key")
 
 

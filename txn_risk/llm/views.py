@@ -87,10 +87,11 @@ def _content(words: Words) -> Features:
     reached = np.searchsorted(SHAPE_SHARES, (n - 1) / counts[shape_rows], "right")
     shape_steps = np.repeat(shapes, reached) * len(SHAPE_SHARES) + ranges(np.zeros_like(reached), reached)
 
-    terms, uses = Features.of(size, [(rows, hashes), *_stems(lowered, rows)]).counted()
-    recurs = uses >= np.maximum(RECURRING_SHARE * counts, 2)[terms.rows]
-    kinds = [(terms.rows, terms.ids), (terms.rows[recurs], terms.ids[recurs])]
-    return Features.of(size, [*kinds, (np.repeat(shape_rows, reached), shape_steps)])
+    kinds = [(rows, hashes), (np.repeat(shape_rows, reached), shape_steps), *_stems(lowered, rows)]
+    found, uses = Features.of(size, kinds).counted()
+    recurs = uses >= np.maximum(RECURRING_SHARE * counts, 2)[found.rows]
+    mirrored = 2**FEATURE_BITS - 1 - found.ids[recurs]
+    return Features(size, np.append(found.rows, found.rows[recurs]), np.append(found.ids, mirrored))
 
 
 def _stems(words: pa.Array, rows: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
