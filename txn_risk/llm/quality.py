@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from txn_risk.llm.batches import chunk_slices, chunked_function
 from txn_risk.llm.documents import bounded_sample, named, text_of
-from txn_risk.llm.views import FEATURE_BITS, Features, both_views
+from txn_risk.llm.views import Features, both_views
 from txn_risk.operators.joins import salted_join
 from txn_risk.session import materialize
 
@@ -26,6 +26,7 @@ METADATA_COLUMNS = ("source", "lang")
 CALIBRATION_FOLDS = 4
 LEAST_FEATURES, MOST_FEATURES, SHORTLIST = 16, 256, 2048
 NEWTON_STEPS = 25
+CHUNK_BYTES = 2**19
 
 
 @dataclass(frozen=True)
@@ -74,7 +75,7 @@ class QualityModel:
 
         kinds = ("score", *(f"by_{view}" for view in VIEWS))
         fields = ", ".join(f"{label}_{kind} double" for label in self.labels for kind in kinds)
-        return chunked_function(compute, fields)("text", "metadata")
+        return chunked_function(compute, fields, CHUNK_BYTES)("text", "metadata")
 
 
 @dataclass(frozen=True)
@@ -170,7 +171,8 @@ def _agreed(labels: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def _views_of(rows: pa.Table) -> list[Features]:
     text, metadata = (rows[name].combine_chunks() for name in ("text", "metadata"))
-    parts = [[view.counted()[0] for view in both_views(text[part], metadata[part])] for part in chunk_slices(text)]
+    described = (both_views(text[part], metadata[part]) for part in chunk_slices(text, CHUNK_BYTES))
+    parts = [[view.counted()[0] for view in views] for views in described]
     return [Features.stacked([part[view] for part in parts]) for view in range(len(VIEWS))]
 
 
@@ -187,10 +189,10 @@ def _fit_label(views: list[Features], taught: np.ndarray, labelled: int) -> Labe
     for view, answers in zip(views, taught):
         logits = np.zeros(len(true))
         for fold in range(CALIBRATION_FOLDS):
-            without_fold = _fit_view(view, np.where(folds == fold, np.nan, answers))
-            logits[folds[true] == fold] = without_fold.logits(view.subset(folds == fold))
+            _, without_fold = _fit_view(view, np.where(folds == fold, np.nan, answers))
+            logits[folds[true] == fold] = without_fold[folds == fold]
         slope, shift = _logistic(logits[:, None], targets, prior=1.0)
-        raw = _fit_view(view, answers)
+        raw, _ = _fit_view(view, answers)
         calibrated = slope * raw.weights
         calibrated[-1] += shift
         classifiers.append(ViewClassifier(raw.features, calibrated))
@@ -199,21 +201,24 @@ def _fit_label(views: list[Features], taught: np.ndarray, labelled: int) -> Labe
     return LabelModel(tuple(classifiers), weights, tuple(np.isfinite(taught[:, labelled:]).sum(axis=1).tolist()))
 
 
-def _fit_view(view: Features, answers: np.ndarray) -> ViewClassifier:
-    """An uncalibrated model of the features whose link with the label is too strong for chance among so many."""
-    examples, answers = view.subset(np.isfinite(answers)), answers[np.isfinite(answers)]
-    positive = answers == 1
-    having = np.bincount(examples.ids, minlength=2**FEATURE_BITS)
+def _fit_view(view: Features, answers: np.ndarray) -> tuple[ViewClassifier, np.ndarray]:
+    """An uncalibrated model of the rows that have an answer, and its logits for all rows.
+
+    It uses the features whose link with the label is too strong for chance among so many.
+    """
+    training, positive = np.isfinite(answers), answers == 1
+    having = view.frequencies(training)
     seen = np.flatnonzero(having > 1)
-    having = having[seen]
-    both = np.bincount(examples.ids[positive[examples.rows]], minlength=2**FEATURE_BITS)[seen]
-    strength, by_chance = _g_test(both, having, positive.sum(), len(answers)), 2 * np.log(max(len(seen), 2))
+    having, both = having[seen], view.frequencies(positive)[seen]
+    strength, by_chance = _g_test(both, having, positive.sum(), training.sum()), 2 * np.log(max(len(seen), 2))
     shortlist = seen[np.argsort(-strength, kind="stable")[:SHORTLIST]]
 
-    present = examples.matrix(shortlist)
+    present = view.matrix(shortlist)
     chosen = np.arange(len(shortlist)) < np.clip((strength > by_chance).sum(), LEAST_FEATURES, MOST_FEATURES)
-    chosen[_covering(present, positive, by_chance)] = True
-    return ViewClassifier(shortlist[chosen], _weights(present[:, chosen], answers))
+    chosen[_covering(present[training], positive[training], by_chance)] = True
+    present = present[:, chosen]
+    weights = _weights(present[training], answers[training])
+    return ViewClassifier(shortlist[chosen], weights), _logits(present, weights)
 
 
 def _covering(present: np.ndarray, positive: np.ndarray, by_chance: float) -> list[int]:

@@ -5,6 +5,7 @@ but no word. A quantity is described by all the steps of a log scale that it rea
 model can find its own thresholds.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,6 +15,7 @@ import pyarrow.compute as pc
 from txn_risk.llm.batches import GOLDEN, Words, coded, flat_bytes, mixed, ranges, sums_between
 
 FEATURE_BITS = 22
+PAIRS_PER_BLOCK = 2**18
 STEPS_PER_DOUBLING = 4
 STEM_BYTES = (3, 4, 5, 6, 7)
 SHAPE_SHARES = (1 / 64, 1 / 16, 1 / 8, 1 / 4, 1 / 2)
@@ -48,17 +50,25 @@ class Features:
         rows, ids = pairs >> FEATURE_BITS, pairs & (2**FEATURE_BITS - 1)
         return Features(self.size, rows.astype(np.int32), ids.astype(np.int32)), n
 
-    def subset(self, chosen: np.ndarray) -> "Features":
-        kept = chosen[self.rows]
-        return Features(int(chosen.sum()), (np.cumsum(chosen, dtype=np.int32) - 1)[self.rows[kept]], self.ids[kept])
+    def frequencies(self, chosen: np.ndarray) -> np.ndarray:
+        """How often each feature is listed for the `chosen` rows."""
+        counts = np.zeros(2**FEATURE_BITS, np.int32)
+        for rows, ids in self._blocks():
+            np.add.at(counts, ids[chosen[rows]], np.int32(1))
+        return counts
 
     def matrix(self, wanted: np.ndarray) -> np.ndarray:
         """Whether each row has each of the `wanted` features."""
-        columns = pc.index_in(pa.array(self.ids), pa.array(wanted, pa.int32())).fill_null(len(wanted)).to_numpy()
-        present = np.zeros((self.size, len(wanted) + 1), bool)
-        present[self.rows, columns] = True
+        present, wanted = np.zeros((self.size, len(wanted) + 1), bool), pa.array(wanted, pa.int32())
+        for rows, ids in self._blocks():
+            present[rows, pc.index_in(pa.array(ids), wanted).fill_null(len(wanted)).to_numpy()] = True
         return present[:, :-1]
 
+    def _blocks(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The pairs a few at a time. Indexing with all at once would take several times their memory."""
+        for start in range(0, len(self.ids), PAIRS_PER_BLOCK):
+            yield self.rows[start : start + PAIRS_PER_BLOCK], self.ids[start : start + PAIRS_PER_BLOCK]
+
 
 def both_views(batch: pa.Array, metadata: pa.Array) -> tuple[Features, Features]:
     """The content and metadata features of texts, given a list of hashed metadata values for each."""
