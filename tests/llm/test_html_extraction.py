@@ -3,15 +3,18 @@
 import html
 import random
 import re
+from functools import partial
 
 import pytest
 
 from tests.llm.corpora import prose, with_clashing_columns
 from tests.support import assert_same_rows
+from txn_risk.llm import site_style_tree
 from txn_risk.llm.dom import Page
 from txn_risk.llm.pruning import main_text
 from txn_risk.llm.queries import page_texts, read_table
 from txn_risk.llm.site_style_tree import extract_main_text, style_tree
+from txn_risk.operators.joins import join_lookup
 
 LINKS = "".join(f'<li><a href="/{name}">{name}</a></li>' for name in ("Home", "News", "About us"))
 NOTICE = "We keep a few small files on your device, and by reading on you agree to that and to our terms."
@@ -71,6 +74,20 @@ def test_only_the_articles_are_left(spark, copies):
     assert_extracts(spark, [row for name in TEMPLATES for row in site(name, 20, copies)])
 
 
+@pytest.mark.parametrize("broadcast", [True, False], ids=["broadcast joins", "salted joins"])
+def test_templates_on_a_hundredth_of_a_hot_host_are_removed(spark, monkeypatch, broadcast):
+    if not broadcast:
+        monkeypatch.setattr(site_style_tree, "join_lookup", partial(join_lookup, max_broadcast_bytes=0))
+    rows = [*site("semantic", 1960), *site("bare", 20), *site("inside", 10, copies=2)]
+    assert_extracts(spark, [(page_id, "https://hot.example.org/", *rest) for page_id, _, *rest in rows])
+
+
+def test_a_rare_main_text_sets_the_measure_for_pages_with_only_the_template(spark):
+    chance, url, notice = random.Random(3), "https://sparse.example.org/", f"<div>{NOTICE}</div>"
+    articles = [(1, url, f"{notice}<article><p>{text}", text) for text in (prose(chance, 80), prose(chance, 80))]
+    assert_extracts(spark, [*articles, *[(2, url, notice, "")] * 200])
+
+
 def test_unnamed_notices_are_found_by_the_tree_and_not_by_the_markup():
     for name in ("bare", "inside"):
         assert NOTICE in main_text(Page(next(site(name, 1))[2]), {})

@@ -37,18 +37,26 @@ def extract_main_text(pages: DataFrame, threshold: float = NOISE_THRESHOLD) -> D
     by line feeds. There is one row per input row, whatever its id. Null or empty markup gives an empty
     text. A page whose address names no host is a site of its own, and is judged by its markup alone.
     """
-    templates = _templates(style_tree(pages))
+    recurring = _recurring_nodes(style_tree(pages))
+    templates = recurring.where("listed").groupBy("site").agg(F.collect_list("node").alias("nodes"))
     pages = pages.select("page_id", "url", _site().alias("site"), text_of("html").alias("text"))
+    pages = pages.withColumn("markup", F.xxhash64("text"))
+    rare = _rare_nodes(pages, recurring.where("NOT listed"))
 
-    def prune(batch, sites, site_nodes):
+    def by_path(nodes):
+        return {node.pop("path"): Node(**node) for node in nodes.as_py() or []}
+
+    def prune(batch, sites, site_nodes, rare_nodes):
         trees, results = {}, []
         for at, (html, site) in enumerate(zip(batch.to_pylist(), sites.to_pylist())):
             if site not in trees:
-                trees[site] = {node.pop("path"): Node(**node) for node in site_nodes[at].as_py() or []}
-            results.append(main_text(Page(html), trees[site], threshold))
+                trees[site] = by_path(site_nodes[at])
+            own = by_path(rare_nodes[at])
+            results.append(main_text(Page(html), trees[site] | own if own else trees[site], threshold))
         return [results]
 
-    text = chunked_function(prune, "text string")("text", "site", "nodes")["text"]
+    text = chunked_function(prune, "text string")("text", "site", "nodes", "rare_nodes")["text"]
+    pages = join_lookup(pages, rare, ["site", "markup"], ["page_id", "url"], "left")
     extracted = join_lookup(pages, templates, ["site"], ["page_id", "url"], "left").withColumn("text", text)
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
@@ -82,18 +90,42 @@ def style_tree(pages: DataFrame) -> DataFrame:
     return materialize(nodes.withColumns(measures).drop("style_n_log_n", "block_entropy"))
 
 
-def _templates(tree: DataFrame) -> DataFrame:
-    """Each site's list of the nodes that recur on its pages.
+def _recurring_nodes(tree: DataFrame) -> DataFrame:
+    """Every `node` with text that is on several pages of its `site`. One seen once is wholly important anyway.
 
-    A node on under `TEMPLATE_SHARE` of them is no part of a template, and counts as wholly important, like
-    one seen once. The list thus has at most 50 times the nodes of the site's average page.
+    A node is `listed`, and so sent to all pages of the site, if it is on `TEMPLATE_SHARE` of them. The list
+    thus has about 50 times the nodes of the average page at most. The node of the site's main text is always
+    listed, because pages that lack it are measured against it too. The share decides no result.
     """
-    sizes = tree.where(F.col("path") == ROOT).select("site", F.col("pages").alias("site_pages"))
-    recurring = tree.where("pages > 1 AND mean_chars > 0").join(sizes, "site")
-    recurring = recurring.withColumn("page_share", F.col("pages") / F.col("site_pages"))
+    recurs = (F.col("pages") > 1) & (F.col("mean_chars") > 0)
+    mass = F.col("importance") * F.col("mean_chars") * F.col("pages")
+    sites = tree.groupBy("site").agg(
+        F.max(F.when(F.col("path") == ROOT, F.col("pages"))).alias("site_pages"),
+        F.max(F.when(recurs, F.struct(mass, "path")))["path"].alias("main_path"),
+    )
+    recurring = tree.where(recurs).join(sites, "site").withColumn("page_share", F.col("pages") / F.col("site_pages"))
+    listed = (F.col("page_share") >= TEMPLATE_SHARE) | (F.col("path") == F.col("main_path"))
     # Stored before grouping, so that adaptive execution is free to split a huge site in the join.
-    recurring = materialize(recurring.where(F.col("page_share") >= TEMPLATE_SHARE))
-    return recurring.groupBy("site").agg(F.collect_list(F.struct("path", *Node._fields)).alias("nodes"))
+    return materialize(recurring.select("site", F.struct("path", *Node._fields).alias("node"), listed.alias("listed")))
+
+
+def _rare_nodes(pages: DataFrame, unlisted: DataFrame) -> DataFrame:
+    """Per `site` and hash of a page's `markup`, the `rare_nodes`: those of `unlisted` at which the page has text.
+
+    Only the pages of sites that have such nodes are parsed for this.
+    """
+
+    def text_paths(batch):
+        paths = [{element.path for element in Page(html).elements if element.chars} for html in batch.to_pylist()]
+        return [pa.array(map(sorted, paths), pa.list_(pa.int64()))]
+
+    pages = join_lookup(pages, unlisted.select("site").distinct(), ["site"], ["page_id", "url"], "left_semi")
+    paths = chunked_function(text_paths, "paths array<long>")("text")["paths"]
+    # Stored, because a salted join reads its rows twice.
+    places = materialize(pages.select("site", "markup", paths.alias("paths")).distinct())
+    places = places.select("site", "markup", F.explode("paths").alias("path"))
+    found = join_lookup(places, unlisted.select("site", "node.path", "node"), ["site", "path"], ["markup"])
+    return found.groupBy("site", "markup").agg(F.collect_list("node").alias("rare_nodes"))
 
 
 def _site() -> Column:
