@@ -136,6 +136,12 @@ def test_broken_and_unusual_markup(markup, text):
     assert main_text(Page(markup), {}) == text
 
 
+@pytest.mark.parametrize("depth", [130, 5000])
+def test_parts_below_many_unclosed_tags_are_judged_one_by_one(depth):
+    parts = "<nav>Menu</nav><article><h1>Title</h1><p>Story</article><div id=comments>Reply</div><footer>End</footer>"
+    assert main_text(Page("<div>" * depth + parts), {}) == "Title\nStory"
+
+
 def test_the_query_finds_the_article_of_every_page(spark, data_dir):
     expected = []
     for page_id, url, markup in read_table(spark, data_dir, "pages").collect():

@@ -7,7 +7,6 @@ from html import unescape
 
 import xxhash
 
-MAX_DEPTH = 128
 MAX_ORDINAL = 12
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -63,7 +62,7 @@ class Page:
     """A page's `elements`, parents first, and its `blocks` as (element number, text) in page order.
 
     Unclosed and stray tags are repaired much as a browser would. One line break is white space, and two
-    end a block. Elements nested deeper than `MAX_DEPTH` count as part of their ancestor there, and lose no text.
+    end a block. Elements may be nested to any depth.
     """
 
     def __init__(self, html: str):
@@ -120,8 +119,7 @@ class Page:
             while (top := self._open[-1][0]) == "p" or top in HEADINGS or top in IMPLIED_ENDS.get(tag, ()):
                 self._pop()
             parent = self._open[-1][1]
-            number = self._new_element(tag, attributes, parent) if len(self._open) < MAX_DEPTH else parent
-            self._open.append((tag, number))
+            self._open.append((tag, self._new_element(tag, attributes, parent)))
             self._open_tags[tag] += 1
         else:
             parent = self._open[-1][1]
