@@ -45,7 +45,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold 80% of a benchmark item's 5-word shingles. All other rows pass unchanged."""
+    """Drop the documents that hold 80% of a benchmark item's 5-word shingles, or the whole of a shorter item.
+
+    All other rows pass unchanged.
+    """
     return without_benchmark_items(docs, read_table(spark, sf_dir, "benchmark"))
 
 

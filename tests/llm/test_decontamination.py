@@ -48,15 +48,35 @@ def test_odd_rows_and_disguised_leaks(spark):
     leak = prose(random.Random(2), 20)
     items = [(1, leak), (1, leak), (None, leak), (2, None), (3, ""), (4, "two words")]
     leaking = [(20, f"{odd_texts()[-1]} ({leak})"), (21, leak.upper().replace(" ", ",\n")), (None, leak), (3, leak)]
-    clean = [*enumerate(odd_texts()), (None, "harmless"), (4, "two Words")]
-    docs = with_clashing_columns(documents(spark, [*leaking, leaking[1], *clean]))
+    short = [(4, "two Words")] * 2
+    clean = [row for row in [*enumerate(odd_texts()), (None, "harmless")] if row not in short]
+    docs = with_clashing_columns(documents(spark, [*leaking, leaking[1], *short, *clean]))
     matches = benchmark_matches(docs, with_clashing_columns(benchmark(spark, items)))
-    assert_same_rows(matches, [(doc_id, item_id, 16, 16, 1.0) for doc_id, _ in leaking for item_id in (1, None)])
+    expected = [(doc_id, item_id, 16, 16, 1.0) for doc_id, _ in leaking for item_id in (1, None)]
+    assert_same_rows(matches, [*expected, (4, 4, 1, 1, 1.0)])
     assert "Python" not in plan_of(matches)
     kept = without_benchmark_items(docs, benchmark(spark, items))
     assert_same_rows(kept, with_clashing_columns(documents(spark, clean)))
 
 
+def test_a_short_item_matches_where_all_its_words_stand_in_a_row(spark):
+    items = list(enumerate(["Zebra", "red fox", "old grey owl", "who won in 1966?", "a b c d e f", "?!"]))
+    leaking = [(at, f"so it began: {text.upper()}, and went on") for at, text in items[:5]] + [(5, "red fox")]
+    clean = [(6, "zebras"), (7, "fox red"), (8, "old grey barn owl"), (9, "who won in 1967?!"), (10, "a b c d")]
+    docs = documents(spark, leaking + clean)
+    expected = [*[(at, at, 1, 1, 1.0) for at in range(4)], (4, 4, 2, 2, 1.0), (5, 1, 1, 1, 1.0)]
+    assert_same_rows(benchmark_matches(docs, benchmark(spark, items)), expected)
+    assert_same_rows(without_benchmark_items(docs, benchmark(spark, items)), documents(spark, clean))
+
+
+def test_items_in_scripts_without_spaces_are_found_inside_a_sentence(spark):
+    # These questions are made up for the test.
+    items = [(0, "哪条河最长，为什么？"), (1, "コーヒーはどこですか"), (2, "แมวกินอะไร"), (3, "谁赢了")]
+    rows = [(0, "他问哪条河最长为什么呢"), (1, "あのコーヒーはどこですかと"), (2, "ถามว่าแมวกินอะไรบ้าง"), (3, "abc谁赢了2次")]
+    matches = benchmark_matches(documents(spark, [*rows, (4, "哪条河最短，谁输了")]), benchmark(spark, items))
+    assert_same_rows(matches, [(at, at, size, size, 1.0) for at, size in enumerate([4, 6, 6, 1])])
+
+
 def test_empty_tables(spark):
     text = [(1, "a b c d e f")]
     assert benchmark_matches(documents(spark, []), benchmark(spark, text)).count() == 0

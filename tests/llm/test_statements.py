@@ -18,10 +18,11 @@ def odd_dir(tmp_path):
     chance = random.Random(5)
     item, other = prose(chance, 40), prose(chance, 40, "bb")
     texts = [*odd_texts(), f"{prose(chance, 30)} {item}", item.upper(), item, item, other[:100]]
-    rows = [*enumerate(texts), (None, item), (3, f"{other} {item}"), (10, item)]
+    rows = [*enumerate(texts), (None, item), (3, f"{other} {item}"), (10, item), (20, "问abc哪条河最长呢 コーヒー2つ")]
+    items = [item, other, None, "One", item, "two words", "abc哪条河最长？", "コーヒー"]
     tables = {
         "documents": [{"doc_id": doc_id, "text": text} for doc_id, text in rows],
-        "benchmark": [{"item_id": at % 4, "text": text} for at, text in enumerate([item, other, None, "One", item])],
+        "benchmark": [{"item_id": at % 4, "text": text} for at, text in enumerate(items)],
     }
     for name, records in tables.items():
         pq.write_table(pa.Table.from_pylist(records), tmp_path / f"{name}.parquet")

@@ -9,8 +9,12 @@ As in LSH Ensemble (Zhu et al., 2016), the index is partitioned by set size and
 by its upper bound. Its signatures are longer than the number of shingles that a match may lack, so no
 match is missed. A document probes only the partitions whose items it is large enough to contain, and only
 with hashes as low as their signatures'. Candidates are then verified on the shingles themselves.
+
+An item too short for a shingle is one shingle of all its words. Documents are read at each width that occurs.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +28,10 @@ SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
 LEAST_HITS = 2
 
-WORD = r"[a-z\p{L}\p{N}\p{M}]+"
+# Scripts that put no spaces between words, and the two kana length marks, which Unicode assigns to no script.
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\x{30FC}\x{FF70}"
+LETTER = r"\p{L}\p{N}\p{M}"
+WORD = f"[a-z[{LETTER}&&[^{UNSPACED}]]]+|[{LETTER}]"
 
 
 def benchmark_matches(
@@ -33,11 +40,12 @@ def benchmark_matches(
     """Every document and item such that the document has at least `min_containment` of the item's shingles.
 
     Returns `doc_id`, `item_id`, `shared_shingles`, `item_shingles` and `containment`. Words are runs of
-    letters and digits in lower case, so punctuation and layout cannot hide a leak.
+    letters and digits in lower case, so punctuation and layout cannot hide a leak. In a script without
+    spaces, such as Chinese, Japanese or Thai, each character is a word.
 
-    A null text, or one of fewer than `width` words, has no shingle and matches nothing: so short a phrase
-    is no evidence. Texts of any length are read whole. Null ids are reported as they are, repeated rows
-    give one match, and an empty table gives none.
+    An item of fewer than `width` words matches the documents that have all of them in a row. A null text,
+    or one without a word, matches nothing. Texts of any length are read whole. Null ids are reported as
+    they are, repeated rows give one match, and an empty table gives none.
     """
     return _matches(docs, items, min_containment, width).drop("doc_key").distinct()
 
@@ -56,10 +64,18 @@ def _matches(docs: DataFrame, items: DataFrame, min_containment: float, width: i
         raise ValueError("min_containment must be above 0 and at most 1")
     docs = docs.select(_key("doc_id").alias("doc_key"), "doc_id", text_of().alias("text"))
     items = materialize(_signed(items, min_containment, width))
-    candidates = _candidates(docs, items, width).groupBy("doc_key").agg(F.collect_list("item_key").alias("item_keys"))
+    # One row per power of two and per shorter width, so fewer than 32 + `width`.
+    partitions = items.groupBy("width", "size_bound").agg(F.min("needed"), F.max(F.array_max("signature"))).collect()
+    bounds = {}
+    for item_width, _, smallest, highest in partitions:
+        bounds.setdefault(item_width, []).append((smallest, highest))
+    candidates = _candidates(docs, items, bounds).groupBy("doc_key").agg(F.collect_list("item_key").alias("item_keys"))
+
+    def doc_shingles(words: Column) -> Column:
+        return F.flatten(F.array(*[shingle_texts(words, each) for each in bounds]).cast("array<array<string>>"))
 
     suspects = materialize(join_lookup(docs, candidates, ["doc_key"], ["doc_key"]))
-    pairs = suspects.withColumn("doc_shingles", shingle_texts(_words(), width))
+    pairs = suspects.withColumn("doc_shingles", using(_words(), doc_shingles))
     pairs = pairs.select("doc_key", "doc_id", "doc_shingles", F.explode("item_keys").alias("item_key"))
     pairs = join_lookup(pairs, items.select("item_key", "item_id", "shingles", "needed"), ["item_key"], ["doc_key"])
     # Exploding a single value keeps the filter below from computing the intersection a second time.
@@ -71,32 +87,44 @@ def _matches(docs: DataFrame, items: DataFrame, min_containment: float, width: i
 
 
 def _signed(items: DataFrame, min_containment: float, width: int) -> DataFrame:
-    """Each distinct item with its shingles, its size partition and its MinHash signature."""
+    """Each distinct item with its shingles, their `width`, its size partition and its MinHash signature."""
 
     def needed(size: Column) -> Column:
         return F.ceil(size * min_containment - 1e-9).cast("int")
 
+    def at_own_width(shingles: Callable[[Column, int], Column]) -> Column:
+        choices = [F.when(F.col("width") == each, shingles(F.col("words"), each)) for each in range(1, width + 1)]
+        return F.array_distinct(F.coalesce(*choices))
+
     items = items.select(_key("item_id").alias("item_key"), "item_id", text_of().alias("text")).distinct()
-    items = items.withColumn("shingles", F.array_distinct(shingle_texts(_words(), width)))
+    items = items.withColumn("words", _words()).withColumn("width", F.least(F.size("words"), F.lit(width)))
+    items = items.where(F.col("width") > 0).withColumn("shingles", at_own_width(shingle_texts))
     size, upper = F.size("shingles"), F.col("size_bound")
-    items = items.where(size > 0).withColumn("size_bound", F.pow(2, F.ceil(F.log2(size))).cast("int"))
-    hashes = F.sort_array(F.array_distinct(shingle_hashes(_words(), width)))
+    items = items.withColumn("size_bound", F.pow(2, F.ceil(F.log2(size))).cast("int"))
+    hashes = F.sort_array(at_own_width(shingle_hashes))
     items = items.withColumn("signature", F.slice(hashes, 1, upper - needed(upper) + LEAST_HITS))
     hits = F.size("signature") - (size - needed(size))
-    return items.withColumns({"needed": needed(size), "needed_hits": hits}).drop("text")
+    return items.withColumns({"needed": needed(size), "needed_hits": hits}).drop("text", "words")
+
+
+def _candidates(docs: DataFrame, items: DataFrame, bounds: dict[int, list[tuple[int, int]]]) -> DataFrame:
+    """The pairs in which the document has enough of the item's signature for a match to be possible.
+
+    `bounds` gives, per width and size partition, the fewest shingles that a match needs and the highest hash.
+    """
 
+    def probes_at(words: Column, width: int) -> Column:
+        def low_enough(hashes: Column) -> Column:
+            ceilings = [F.when(F.size(hashes) >= smallest, F.lit(highest)) for smallest, highest in bounds[width]]
+            ceiling = F.array_max(F.array(*ceilings).cast("array<long>"))
+            return using(ceiling, lambda limit: F.filter(hashes, lambda value: value <= limit))
 
-def _candidates(docs: DataFrame, items: DataFrame, width: int) -> DataFrame:
-    """The pairs in which the document has enough of the item's signature for a match to be possible."""
-    # One row per power of two, so at most 32.
-    partitions = items.groupBy("size_bound").agg(F.min("needed"), F.max(F.array_max("signature"))).collect()
+        return using(shingle_hashes(words, width), low_enough)
 
-    def probes(hashes: Column) -> Column:
-        ceilings = [F.when(F.size(hashes) >= smallest, F.lit(highest)) for _, smallest, highest in partitions]
-        ceiling = F.array_max(F.array(*ceilings).cast("array<long>"))
-        return using(ceiling, lambda limit: F.filter(hashes, lambda value: value <= limit))
+    def probes(words: Column) -> Column:
+        return F.flatten(F.array(*[probes_at(words, width) for width in bounds]).cast("array<array<long>>"))
 
-    probing = docs.select("doc_key", F.explode(using(shingle_hashes(_words(), width), probes)).alias("hash"))
+    probing = docs.select("doc_key", F.explode(using(_words(), probes)).alias("hash"))
     index = items.select("item_key", "needed_hits", F.explode("signature").alias("hash"))
     hits = join_lookup(probing, index, ["hash"], ["doc_key"]).groupBy("doc_key", "item_key", "needed_hits")
     return hits.agg(F.size(F.collect_set("hash")).alias("hits")).where(F.col("hits") >= F.col("needed_hits"))

@@ -23,15 +23,24 @@ GROUP BY doc_id, n_words
 """
 
 BENCHMARK_LEAKS = r"""
-WITH texts AS MATERIALIZED (
-    SELECT row_number() OVER () AS row_no, is_item, id, regexp_extract_all(lower(text), '[\p{L}\p{N}\p{M}]+') AS words
+WITH spaced AS (
+    SELECT is_item, id, regexp_replace(
+        text, '[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\x{30FC}\x{FF70}]', ' \0 ', 'g'
+    ) AS text
     FROM (SELECT false AS is_item, doc_id AS id, text FROM documents UNION SELECT true, item_id, text FROM benchmark)
+), texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, is_item, id, regexp_extract_all(lower(text), '[\p{L}\p{N}\p{M}]+') AS words
+    FROM spaced
 ), words AS (
-    SELECT * EXCLUDE words, generate_subscripts(words, 1) AS place, unnest(words) AS word FROM texts
+    SELECT * EXCLUDE words, len(words) AS n_words, generate_subscripts(words, 1) AS place, unnest(words) AS word
+    FROM texts
+), widths AS (
+    SELECT DISTINCT least(len(words), 5) AS width FROM texts WHERE is_item AND len(words) > 0
 ), shingles AS MATERIALIZED (
-    SELECT DISTINCT row_no, is_item, id, string_agg(word, ' ') OVER ahead AS shingle FROM words
-    WINDOW ahead AS (PARTITION BY row_no ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
-    QUALIFY count(*) OVER ahead = 5
+    SELECT DISTINCT row_no, is_item, id, string_agg(word, ' ') OVER ahead AS shingle FROM words, widths
+    WHERE NOT is_item OR width = least(n_words, 5)
+    WINDOW ahead AS (PARTITION BY row_no, width ORDER BY place ROWS BETWEEN CURRENT ROW AND (width - 1) FOLLOWING)
+    QUALIFY count(*) OVER ahead = width
 ), items AS (
     SELECT *, count(*) OVER (PARTITION BY row_no) AS item_shingles FROM shingles WHERE is_item
 )
