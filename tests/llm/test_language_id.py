@@ -86,6 +86,19 @@ def test_the_sample_keeps_its_bounds_and_the_rare_class(spark):
     assert bounded_sample(documents(spark, rows), 60, 255).count() == 25
 
 
+def test_the_sample_draws_on_past_documents_that_do_not_fit(spark):
+    rows = [(n, "x" * (600 if n < 300 else 10)) for n in range(330)]
+    sample = bounded_sample(documents(spark, rows), 25, 1000).collect()
+    assert sorted(len(row.text) for row in sample) == [10] * 24 + [600]
+
+
+def test_long_documents_crowd_no_class_out_of_the_sample(spark):
+    texts = [("x" * 900, "uneven")] * 3 + [("x" * 10, "uneven")] + [("x" * 400, "long")] * 2
+    rows = [(n, *row) for n, row in enumerate(texts + [("x" * 10, "short")] * 500)]
+    sample = bounded_sample(documents(spark, rows), 100, 1000, "lang").collect()
+    assert sorted((row.lang, len(row.text)) for row in sample) == [("long", 400), *[("short", 10)] * 59, ("uneven", 10)]
+
+
 def test_held_out_documents_are_identified(spark, data_dir):
     truth = dict(read_table(spark, data_dir, "documents").select("doc_id", "lang").collect())
     rows = document_languages(spark, data_dir).collect()

@@ -7,6 +7,8 @@ add their own, so other columns never get in the way, whatever their names.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txn_risk.session import materialize, small_table
+
 MAX_STRATA = 10_000
 
 
@@ -47,22 +49,58 @@ def in_fold(folds: int, fold: int) -> Column:
 def bounded_sample(rows: DataFrame, max_rows: int, max_bytes: int, stratum: str | None = None) -> DataFrame:
     """A repeatable sample of distinct whole rows: at most `max_rows`, with at most `max_bytes` of `text`.
 
-    The added `ticket` gives them a random order. With `stratum`, each value of that column gets about
-    the same number of rows, so that a rare class is not crowded out.
+    The added `ticket` gives them a random order. A row that does not fit is skipped, and the draw goes on
+    until no other fits. With `stratum`, each value of that column is drawn about equally often and has its
+    own part of the bytes, so that a rare class is not crowded out. What it leaves unused goes to the others.
     """
     ticket = F.shiftrightunsigned(F.xxhash64(*map(named, rows.columns)), 11) / 2.0**53
+    size, strata = F.octet_length("text"), []
     if stratum:
-        sizes = rows.groupBy(stratum).count().limit(MAX_STRATA + 1).collect()
-        if len(sizes) > MAX_STRATA:
+        strata = rows.groupBy(stratum).agg(F.count("*"), F.min(F.when(size > 0, size))).limit(MAX_STRATA + 1).collect()
+        if len(strata) > MAX_STRATA:
             raise ValueError(f"{stratum} has over {MAX_STRATA} values; is it really a class label?")
-        if sizes:
-            ticket *= F.create_map(*[F.lit(value) for size in sizes for value in size])[F.col(stratum)]
-    rows = rows.withColumn("ticket", ticket).where(F.octet_length("text") <= max_bytes)
-
-    last, used = -1.0, 0
-    for drawn, size in rows.select("ticket", F.octet_length("text")).distinct().orderBy("ticket").take(max_rows):
-        used += size
-        if used > max_bytes:
+        if strata:
+            ticket *= _value_for(F.col(stratum), {value: count for value, count, _ in strata})
+    rows = rows.withColumn("ticket", ticket).where(size <= max_bytes)
+    pool = F.col(stratum) if stratum else F.lit(0)
+    lots = materialize(rows.select("ticket", size.alias("size"), pool.alias("pool")).distinct())
+
+    def among(tickets: dict[float, int], table: DataFrame, how: str) -> DataFrame:
+        listed = small_table(rows.sparkSession, [{"ticket": drawn} for drawn in tickets], "ticket double")
+        return table.join(F.broadcast(listed), table["ticket"] == listed["ticket"], how)
+
+    taken = {}
+    if strata:
+        taken = _draw(lots, max_rows, _split({value: shortest or 0 for value, _, shortest in strata}, max_bytes))
+        lots = among(taken, lots, "left_anti").withColumn("pool", F.lit(0))
+    taken |= _draw(lots, max_rows - len(taken), {0: max_bytes - sum(taken.values())})
+    return among(taken, rows, "left_semi").distinct()
+
+
+def _split(shortest: dict, max_bytes: int) -> dict:
+    """Each stratum's bytes: room for its `shortest` text while the bytes last, and an equal part of the rest."""
+    reserved = {}
+    for size, value in sorted((size, value) for value, size in shortest.items()):
+        reserved[value] = size if size <= max_bytes else 0
+        max_bytes -= reserved[value]
+    return {value: size + max_bytes // len(reserved) for value, size in reserved.items()}
+
+
+def _draw(lots: DataFrame, max_rows: int, room: dict) -> dict[float, int]:
+    """The `ticket` and `size` of the first `max_rows` lots that fit the `room` then left in their `pool`."""
+    taken, room, last = {}, dict(room), -1.0
+    while len(taken) < max_rows:
+        fitting = lots.where((F.col("ticket") > last) & (F.col("size") <= _value_for(F.col("pool"), room)))
+        drawn = fitting.orderBy("ticket").take(max_rows)
+        for ticket, size, pool in drawn:
+            if size <= room[pool] and len(taken) < max_rows:
+                taken[ticket] = size
+                room[pool] -= size
+        if len(drawn) < max_rows:
             break
-        last = drawn
-    return rows.where(F.col("ticket") <= last).distinct()
+        last = drawn[-1].ticket
+    return taken
+
+
+def _value_for(key: Column, values: dict) -> Column:
+    return F.create_map(*[F.lit(part) for pair in values.items() for part in pair])[key]
