@@ -35,7 +35,7 @@ def train_and_register(
 
 
 def check_conversion(fit: Fit, rows: DataFrame) -> None:
-    """Fail unless the stored form scores every row as the model that MLlib fitted does."""
+    """Fail unless the stored form scores every row as the fitted model does."""
     if fit.with_fitted_score is None:
         return
     both = fit.with_fitted_score(rows).withColumn("stored_score", fit.model.score())

@@ -1 +1 @@
-"""Fitting fraud models with MLlib, and the portable form in which they are stored and scored."""
+"""Fitting fraud models, and the portable form in which they are stored and scored."""

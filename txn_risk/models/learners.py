@@ -1,24 +1,26 @@
-"""The two class-weighted learners. MLlib does the fitting; the result is a `FraudModel`."""
+"""The two class-weighted learners. The result of either is a `FraudModel`."""
 
 import logging
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from contextlib import closing
 from dataclasses import asdict, dataclass
+from functools import partial
 from statistics import fmean
 from typing import ClassVar
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.ml.classification import LogisticRegression
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txn_risk.models.forest import Node
+from txn_risk.models.binning import ROWS_PER_BLOCK, Bins
+from txn_risk.models.boosting import Booster, with_tree_score
 from txn_risk.models.preprocessing import Preprocessor, Slot, scaling_statistics, text_slots
 from txn_risk.models.stored import FraudModel, Term
 from txn_risk.operators.sampling import ClassBalance
 from txn_risk.operators.transactions import examples
 from txn_risk.schemas import LABEL, TEXT_FEATURES
-from txn_risk.session import concurrently, materialize, new_workspace
+from txn_risk.session import concurrently, materialize
 
 log = logging.getLogger(__name__)
 
@@ -46,10 +48,7 @@ class TrainingSet:
         return cls(rows, ClassBalance(*sizes), Preprocessor((*(Slot(*found) for found in scaling), *text)))
 
     def task_count(self, min_rows: int) -> int:
-        """Fitting makes hundreds of passes and pays for every task in each, so few rows get few tasks.
-
-        MLlib samples within tasks, so the count follows from the rows alone and never from the cluster.
-        """
+        """Fitting makes hundreds of passes and pays for every task in each, so few rows get few tasks."""
         most = self.balance.rows / min_rows
         return math.ceil(max(min(most, 2 * math.sqrt(most)), self.balance.rows / MAX_ROWS_PER_TASK))
 
@@ -67,7 +66,7 @@ class Fit:
     model: FraudModel
     parameters: dict
     with_fitted_score: Callable[[DataFrame], DataFrame] | None = None
-    """Adds `fitted_score` from MLlib's own model, against which a conversion can be checked."""
+    """Adds `fitted_score` from the learner's own form of the model, against which a conversion can be checked."""
 
 
 @dataclass(frozen=True)
@@ -130,36 +129,40 @@ class BoostedLearner:
 
     def fit(self, training: TrainingSet) -> Fit:
         """Fit, and convert the trees to the stored form."""
-        balance, layout = training.balance, training.preprocessor
-        # Seeded row sampling is repeatable only if every row always has the same place.
-        placed = training.rows.repartition(training.task_count(min_rows=15_000), "trans_num")
-        rows = placed.sortWithinPartitions("trans_num")
-        # Without the cut in lineage, each of thousands of stages would ship the whole query plan.
-        instances = materialize(training.instances(rows, "tree_input", balance.boosting_weight()))
-        fitted = GBTClassifier(
-            weightCol="weight",
-            maxIter=self.trees,
-            maxDepth=self.max_depth,
-            stepSize=self.learning_rate,
-            subsamplingRate=self.row_sampling,
-            featureSubsetStrategy=str(float(self.column_sampling)),
-            maxBins=self.bins,
-            seed=self.seed,
-            checkpointInterval=self.trees_per_checkpoint,
-        ).fit(instances)
-
-        def with_fitted_score(rows: DataFrame) -> DataFrame:
-            scored = fitted.transform(layout.encode(rows).withColumnRenamed("tree_input", "features"))
-            return scored.select(*rows.columns, vector_to_array("probability")[1].alias("fitted_score"))
-
-        nodes = _stored_nodes(training.rows.sparkSession, fitted, layout.slots)
-        fraud_weight = balance.legitimate / balance.frauds
+        self._check_settings()
+        bins = Bins.fit(training.rows, training.preprocessor, self.bins)
+        fraud_weight = training.balance.legitimate / training.balance.frauds
+        trees = []
+        with closing(Booster(training.rows, bins, fraud_weight, self.seed, self._task_count(training))) as booster:
+            while len(trees) < self.trees:
+                # The steps of MLlib's GBTClassifier, in log odds: a full Newton step first, then shrunken ones.
+                step = 8 * self.learning_rate if trees else 4.0
+                trees.append(booster.add_tree(self.max_depth, step, self.row_sampling, self.column_sampling))
+                if self.trees_per_checkpoint > 0 and len(trees) % self.trees_per_checkpoint == 0:
+                    booster.checkpoint()
+
+        nodes = tuple(node for number, tree in enumerate(trees) for node in tree.stored_nodes(number, bins))
         return Fit(
             FraudModel(self.name, self.default_threshold, nodes=nodes),
             {"learner": self.name, **asdict(self), "fraud_weight": fraud_weight},
-            with_fitted_score,
+            partial(with_tree_score, bins=bins, trees=trees, name="fitted_score"),
         )
 
+    def _check_settings(self) -> None:
+        for name in ("learning_rate", "row_sampling", "column_sampling"):
+            if not 0 < getattr(self, name) <= 1:
+                raise ValueError(f"{name} must be above 0 and at most 1, not {getattr(self, name)}")
+        for name, least in (("trees", 1), ("max_depth", 0), ("bins", 2)):
+            if getattr(self, name) < least:
+                raise ValueError(f"{name} must be at least {least}, not {getattr(self, name)}")
+
+    @staticmethod
+    def _task_count(training: TrainingSet) -> int:
+        """Each pass waits for its last task, so the tasks fill the cores in as few waves as their size allows."""
+        cores = training.rows.sparkSession.sparkContext.defaultParallelism
+        waves = math.ceil(training.balance.rows / (cores * MAX_ROWS_PER_TASK))
+        return min(training.task_count(min_rows=ROWS_PER_BLOCK), cores * waves)
+
 
 Learner = LogisticLearner | BoostedLearner
 LEARNERS = {learner.name: learner for learner in (LogisticLearner, BoostedLearner)}
@@ -177,29 +180,3 @@ def _centred(intercept: float, weights: list[float], layout: Preprocessor):
         intercept += mean
         weights = [weight - mean if slot in block else weight for slot, weight in enumerate(weights)]
     return intercept, weights
-
-
-def _stored_nodes(
-    spark: SparkSession, fitted: GBTClassificationModel, slots: Sequence[Slot]
-) -> tuple[Node, ...]:
-    """MLlib's trees as nodes, taken from its saved form; their number is set by trees and depth."""
-    path = new_workspace(spark, "boosted-trees")
-    fitted.save(path)
-    # MLlib's probability is the logistic function of twice its margin.
-    scales = [2 * weight for weight in fitted.treeWeights]
-    saved = spark.read.parquet(f"{path}/data").select("treeID", "nodeData").collect()
-    return tuple(sorted(_stored_node(tree, node, scales[tree], slots) for tree, node in saved))
-
-
-def _stored_node(tree: int, node: Row, scale: float, slots: Sequence[Slot]) -> Node:
-    if node.leftChild < 0:
-        return Node(tree, node.id, leaf=scale * node.prediction)
-    slot = slots[node.split.featureIndex]
-    (left_value,) = node.split.leftCategoriesOrThreshold
-    children = (node.leftChild, node.rightChild)
-    if slot.match_text is None:
-        # MLlib goes left on x <= value; stored nodes go below on x < cut.
-        cut = math.nextafter(left_value, math.inf)
-        return Node(tree, node.id, slot.feature, None, cut, *children)
-    below, other = children if left_value < 1 else reversed(children)
-    return Node(tree, node.id, slot.feature, slot.match_text, 0.5, below, other)
