@@ -1,6 +1,7 @@
 """Boosting against MLlib's own, and what a fit may cost. All payments are made up for the tests."""
 
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import numpy as np
@@ -10,6 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from tests.builders import history, random_payments
+from txn_risk.jobs.training import compare_learners
 from txn_risk.models.binning import Bins
 from txn_risk.models.boosting import Booster
 from txn_risk.models.learners import BoostedLearner, TrainingSet
@@ -79,3 +81,12 @@ def test_a_fit_holds_few_bytes_per_row_and_frees_them(spark, training, monkeypat
     BoostedLearner(trees=9, max_depth=2).fit(training)
     assert all(size < 20 * training.balance.rows and checkpoints == 1 for size, checkpoints in held)
     assert (len(saved), remaining(), cached_bytes()) == (3, 0, 0)
+
+
+def test_the_trials_of_a_search_share_their_bins(spark, tmp_path, monkeypatch):
+    calls = []
+    counted = SimpleNamespace(fit=lambda *arguments: calls.append(arguments) or Bins.fit(*arguments))
+    monkeypatch.setattr("txn_risk.models.learners.Bins", counted)
+    learners = [BoostedLearner(trees=2, max_depth=depth) for depth in (1, 2, 3)]
+    trials = compare_learners(history(spark, random_payments(500, seed=4)), learners, tmp_path)
+    assert ([trial["max_depth"] for trial in trials], len(calls)) == ([1, 2, 3], 1)

@@ -2,9 +2,10 @@
 
 import logging
 import math
+import threading
 from collections.abc import Callable
 from contextlib import closing
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 from functools import partial
 from statistics import fmean
 from typing import ClassVar
@@ -34,6 +35,8 @@ class TrainingSet:
     rows: DataFrame
     balance: ClassBalance
     preprocessor: Preprocessor
+    _bins: dict[int, Bins] = field(default_factory=dict, init=False, repr=False, compare=False)
+    _binning: threading.Lock = field(default_factory=threading.Lock, init=False, repr=False, compare=False)
 
     @classmethod
     def from_history(cls, history: DataFrame) -> "TrainingSet":
@@ -47,6 +50,13 @@ class TrainingSet:
         (sizes, scaling), text = concurrently(rows.sparkSession, figures.first, lambda: text_slots(rows))
         return cls(rows, ClassBalance(*sizes), Preprocessor((*(Slot(*found) for found in scaling), *text)))
 
+    def bins(self, most: int) -> Bins:
+        """The features' bins. Finding them sorts every value, so all fits on these rows share the result."""
+        with self._binning:
+            if most not in self._bins:
+                self._bins[most] = Bins.fit(self.rows, self.preprocessor, most)
+            return self._bins[most]
+
     def task_count(self, min_rows: int) -> int:
         """Fitting makes hundreds of passes and pays for every task in each, so few rows get few tasks."""
         most = self.balance.rows / min_rows
@@ -130,7 +140,7 @@ class BoostedLearner:
     def fit(self, training: TrainingSet) -> Fit:
         """Fit, and convert the trees to the stored form."""
         self._check_settings()
-        bins = Bins.fit(training.rows, training.preprocessor, self.bins)
+        bins = training.bins(self.bins)
         fraud_weight = training.balance.legitimate / training.balance.frauds
         trees = []
         with closing(Booster(training.rows, bins, fraud_weight, self.seed, self._task_count(training))) as booster:
