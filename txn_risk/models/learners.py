@@ -64,7 +64,7 @@ class TrainingSet:
 
     def instances(self, rows: DataFrame, vector: str, weight: Column) -> DataFrame:
         """Rows of the training set as MLlib's `features`, `label` and `weight`."""
-        return self.preprocessor.encode(rows).select(
+        return self.preprocessor.with_vector(rows, vector).select(
             F.col(vector).alias("features"), F.col(LABEL).alias("label"), weight.alias("weight")
         )
 

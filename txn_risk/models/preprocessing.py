@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,8 +15,13 @@ from txn_risk.session import concurrently
 MAX_MODEL_PARTS = 1_000_000
 """The most inputs, or terms and nodes, that a model may have, since it is sent to every executor."""
 
+MAX_DENSE_SLOTS = 100
+"""Up to this many inputs, writing every zero is cheaper than MLlib's chain of sparse encoders."""
+
 LAYOUT = "slot int, feature string, match_text string, center double, spread double"
 
+_PREFIXES = {"linear_input": "z_", "tree_input": ""}
+
 
 class Slot(NamedTuple):
     """One input: a numeric feature with its scaling, or the indicator of one text value."""
@@ -71,11 +77,21 @@ class Preprocessor:
         """Add both learners' vectors: `linear_input` is standardised and `tree_input` is not."""
         encoded = self.one_hot(standardized(rows, self.slots[: len(NUMERIC_FEATURES)]))
         blocks = [f"{name}_block" for name in TEXT_FEATURES]
-        for output, prefix in (("linear_input", "z_"), ("tree_input", "")):
+        for output, prefix in _PREFIXES.items():
             numeric = [prefix + name for name in NUMERIC_FEATURES]
             encoded = VectorAssembler(inputCols=numeric + blocks, outputCol=output).transform(encoded)
         return encoded
 
+    def with_vector(self, rows: DataFrame, vector: str) -> DataFrame:
+        """Add the named one of the vectors of `encode`, with the same values but dense if it is short."""
+        if len(self.slots) > MAX_DENSE_SLOTS:
+            return self.encode(rows)
+        numeric, text = self.slots[: len(NUMERIC_FEATURES)], self.slots[len(NUMERIC_FEATURES) :]
+        numbers = [F.col(_PREFIXES[vector] + slot.feature) for slot in numeric]
+        indicators = [F.col(slot.feature).eqNullSafe(slot.match_text) for slot in text]
+        values = F.array(*[value.cast("double") for value in numbers + indicators])
+        return standardized(rows, numeric).withColumn(vector, array_to_vector(values))
+
 
 def standardized(rows: DataFrame, scaling: Sequence[Slot]) -> DataFrame:
     """Add `z_<feature>`: each numeric feature, centred and scaled as in training."""

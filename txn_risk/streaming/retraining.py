@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -116,14 +117,18 @@ class SelfUpdatingScorer:
             everything = Registry(self.first_registry.rows.unionByName(winners))
             everything.with_alias(self.first_model.alias, latest).save(self.registry_path)
 
+    @cached_property
+    def _booked(self) -> DataFrame:
+        """The history is the same in every trial, so it is validated and freed of repeats only once."""
+        return materialize(self.history.dropDuplicates(["trans_num"]))
+
     def _known_examples(self, moment: datetime) -> DataFrame:
         """Every payment with a label before `moment`, once; `arrived_at` is null for those of the history."""
         in_time = F.col("arrived_at") < time_literal(moment)
         streamed = self.predictions.read().where(in_time).withColumnRenamed("event_id", "trans_num")
-        both = self.history.unionByName(
-            streamed.select(*self.history.columns, *ARRIVAL_ORDER), allowMissingColumns=True
-        )
-        payments = first_by(both, ["trans_num"], ARRIVAL_ORDER)
+        first = first_by(streamed.select(*self.history.columns, *ARRIVAL_ORDER), ["trans_num"], ARRIVAL_ORDER)
+        unbooked = first.join(self._booked.select("trans_num"), "trans_num", "left_anti")
+        payments = self._booked.unionByName(unbooked, allowMissingColumns=True)
         return with_corrected_label(payments, self.reports.read().where(in_time)).where(is_label(LABEL))
 
     def _hold_trial(self, moment: datetime) -> dict:
@@ -137,7 +142,7 @@ class SelfUpdatingScorer:
         if last_moment:
             is_new &= F.col("arrived_at") >= time_literal(last_moment)
 
-        known = materialize(self._known_examples(moment))
+        known = materialize(self._known_examples(moment).select("trans_num", *FEATURES, LABEL, "arrived_at"))
         classes = {new: counts for new, *counts in known.groupBy(is_new).agg(*class_counts()).collect()}
         frauds, legitimate = classes.get(True, (0, 0))
         record |= {"holdout_rows": frauds + legitimate, "holdout_frauds": frauds}
