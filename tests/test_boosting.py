@@ -1,5 +1,6 @@
 """Boosting against MLlib's own, and what a fit may cost. All payments are made up for the tests."""
 
+import gc
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import history, random_payments
 from txn_risk.jobs.training import compare_learners
+from txn_risk.models import boosting
 from txn_risk.models.binning import Bins
 from txn_risk.models.boosting import Booster
 from txn_risk.models.learners import BoostedLearner, TrainingSet
@@ -90,3 +92,15 @@ def test_the_trials_of_a_search_share_their_bins(spark, tmp_path, monkeypatch):
     learners = [BoostedLearner(trees=2, max_depth=depth) for depth in (1, 2, 3)]
     trials = compare_learners(history(spark, random_payments(500, seed=4)), learners, tmp_path)
     assert ([trial["max_depth"] for trial in trials], len(calls)) == ([1, 2, 3], 1)
+
+
+def test_a_pass_leaves_its_worker_few_objects_to_search_for_garbage(training, monkeypatch):
+    bin_sums = boosting._bin_sums
+
+    def watched(*arguments):
+        yield from bin_sums(*arguments)
+        if (objects := len(gc.get_objects())) > 15_000:
+            raise RuntimeError(f"the worker will walk {objects} objects after this task")
+
+    monkeypatch.setattr(boosting, "_bin_sums", watched)
+    assert BoostedLearner(trees=2, max_depth=2).fit(training).model.nodes

@@ -21,6 +21,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from txn_risk.models.binning import Bins, in_blocks
 from txn_risk.models.forest import Node
+from txn_risk.models.workers import prepare_for_short_tasks
 from txn_risk.schemas import LABEL
 from txn_risk.session import shared_folder
 
@@ -195,6 +196,7 @@ def _bin_sums(
     splits: Mapping, nodes: Sequence[int], draw: tuple[int, int], widths: Sequence[int], fraud_weight: float, blocks
 ) -> Iterator[np.ndarray]:
     """One task's share of `Booster._sums`. An odd factor permutes the tickets, and the low ones are drawn."""
+    prepare_for_short_tasks()
     factor, last_drawn = draw
     sums = np.zeros((len(nodes), 3, sum(widths)))
     by_node = dict(zip(nodes, sums))
@@ -218,6 +220,7 @@ def _bin_sums(
 
 
 def _advanced(splits: Mapping, leaves: Mapping[int, float], block: tuple) -> tuple:
+    prepare_for_short_tasks()
     codes, fraud_count, tickets, margins = block
     margins = margins.copy()
     _add_leaves(splits, leaves, codes, margins)
