@@ -15,6 +15,7 @@ from tests.builders import history, random_payments
 from txn_risk.jobs.training import compare_learners
 from txn_risk.models import boosting
 from txn_risk.models.binning import Bins
+from txn_risk.models.blocks import places
 from txn_risk.models.boosting import Booster
 from txn_risk.models.learners import BoostedLearner, TrainingSet
 
@@ -104,3 +105,20 @@ def test_a_pass_leaves_its_worker_few_objects_to_search_for_garbage(training, mo
 
     monkeypatch.setattr(boosting, "_bin_sums", watched)
     assert BoostedLearner(trees=2, max_depth=2).fit(training).model.nodes
+
+
+def test_rows_sent_down_a_tree_as_bits_end_where_they_do_one_by_one():
+    random = np.random.default_rng(1)
+    codes, chosen = random.integers(4, size=(9, 1003)), random.random(1003) < 0.8
+    splits = {node: (node % 9, node % 3, node % 5 == 0, 2 * node + 1) for node in range(511)}
+    wanted = random.permutation(range(511, 1023))[:300].tolist()
+
+    def place(row):
+        node = 0
+        while node in splits:
+            feature, code, is_text, below = splits[node]
+            node = below + (row[feature] == code if is_text else row[feature] > code)
+        return wanted.index(node) + 1 if node in wanted else 0
+
+    expected = [place(row) if is_chosen else 0 for row, is_chosen in zip(codes.T, chosen)]
+    assert places(splits, codes, wanted, chosen).tolist() == expected

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from txn_risk.models.binning import Bins, in_blocks
+from txn_risk.models.blocks import places
 from txn_risk.models.forest import Node
 from txn_risk.models.workers import prepare_for_short_tasks
 from txn_risk.schemas import LABEL
@@ -123,11 +124,11 @@ class Booster:
         found, at_once = [], max(1, MAX_BINS_PER_PASS // len(self._code))
         for start in range(0, len(nodes), at_once):
             wanted = nodes[start : start + at_once]
-            parts = self._blocks.mapPartitions(
-                partial(_bin_sums, tree.splits, wanted, draw, self._widths, self._fraud_weight)
-            )
-            merge = parts.reduce if self._tasks <= MAX_RESULTS_MERGED_AT_ONCE else parts.treeReduce
-            found.extend(merge(operator.add))
+            share = partial(_bin_sums, tree.splits, wanted, draw, self._widths, self._fraud_weight)
+            if self._tasks <= MAX_RESULTS_MERGED_AT_ONCE:
+                found.extend(sum(self._spark.sparkContext.runJob(self._blocks, share)))
+            else:
+                found.extend(self._blocks.mapPartitions(share).treeReduce(operator.add))
         return found
 
     def _best_split(self, sums: np.ndarray, column_share: float) -> tuple[tuple, np.ndarray] | None:
@@ -222,9 +223,13 @@ def _bin_sums(
 def _advanced(splits: Mapping, leaves: Mapping[int, float], block: tuple) -> tuple:
     prepare_for_short_tasks()
     codes, fraud_count, tickets, margins = block
-    margins = margins.copy()
-    _add_leaves(splits, leaves, codes, margins)
-    return codes, fraud_count, tickets, margins
+    return codes, fraud_count, tickets, margins + _leaf_values(splits, leaves, codes, margins.dtype)
+
+
+def _leaf_values(splits: Mapping, leaves: Mapping[int, float], codes: Sequence[np.ndarray], dtype) -> np.ndarray:
+    """The value of the leaf that each row reaches."""
+    place = places(splits, codes, list(leaves), np.ones(len(codes[0]), bool))
+    return np.array([0, *leaves.values()], dtype).take(place, mode="wrap")
 
 
 def _add_leaves(splits: Mapping, leaves: Mapping[int, float], codes: np.ndarray, margins: np.ndarray) -> None:
