@@ -1,6 +1,7 @@
 """Boosting against MLlib's own, and what a fit may cost. All payments are made up for the tests."""
 
 import gc
+import pickle
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -15,7 +16,7 @@ from tests.builders import history, random_payments
 from txn_risk.jobs.training import compare_learners
 from txn_risk.models import boosting
 from txn_risk.models.binning import Bins
-from txn_risk.models.blocks import places
+from txn_risk.models.blocks import bundled, new_block, places
 from txn_risk.models.boosting import Booster
 from txn_risk.models.learners import BoostedLearner, TrainingSet
 
@@ -122,3 +123,25 @@ def test_rows_sent_down_a_tree_as_bits_end_where_they_do_one_by_one():
 
     expected = [place(row) if is_chosen else 0 for row, is_chosen in zip(codes.T, chosen)]
     assert places(splits, codes, wanted, chosen).tolist() == expected
+
+
+@pytest.mark.parametrize(("categories", "row_bytes"), [(1, 9), (20, 10), (70_000, 14)])
+@pytest.mark.parametrize("margin", [0, 40])
+def test_compact_blocks_give_exact_sums(categories, row_bytes, margin):
+    random, rows, frauds, weight = np.random.default_rng(2), 120_000, 700, 1e4 / 3
+    widths = [256, 250, 24, 7, 256, 100, categories, 2]
+    codes = np.array([random.integers(width, size=rows) for width in widths])
+    # One bin with every row, at a margin where every residual is at its largest, makes the largest sums.
+    codes[1] = 249
+    tickets, margins = np.sort(random.integers(500, size=rows)) * 131, random.normal(margin, 2, rows).astype(np.float32)
+    block = (*new_block(bundled(widths), codes, frauds, tickets)[:-1], margins)
+    assert len(pickle.dumps(block)) < (row_bytes + 0.1) * rows
+
+    (found,) = boosting._bin_sums({0: (3, 1, False, 1)}, [2, 1], (12345, 52428), bundled(widths), weight, [block])
+    is_fraud, scores = np.arange(rows) < frauds, (np.tanh(margins / 2).astype(float) + 1) / 2
+    residuals = np.rint((is_fraud - scores) * np.where(is_fraud, weight, 1) / boosting.RESIDUAL_UNIT)
+    for sums, side in zip(found, (codes[3] > 1, codes[3] <= 1), strict=True):
+        seen = side & (tickets * 12345 % 2**16 <= 52428)
+        for figure, amounts in zip(sums, (1, is_fraud, residuals), strict=True):
+            expected = [np.bincount(column, seen * amounts, width) for column, width in zip(codes, widths)]
+            assert np.array_equal(figure, np.concatenate(expected))

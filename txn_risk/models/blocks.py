@@ -1,9 +1,65 @@
-"""Finding the tree nodes that a block of binned examples reaches."""
+"""Binned examples in the compact form that boosting caches, and reads again for every tree level.
 
+A block is (columns, fraud count, lottery, margins), with the frauds first. It is a plain tuple because
+executors need not have this package. `Bundles` lists, per column, the widths of the features that it holds.
+"""
+
+import math
 from collections.abc import Mapping, Sequence
 
 import numpy as np
 
+BYTE_VALUES = 256
+
+Bundles = Sequence[Sequence[int]]
+
+
+def bundled(widths: Sequence[int]) -> Bundles:
+    """Neighbouring features share a column if all combinations of their bins fit in a byte."""
+    bundles = []
+    for width in widths:
+        if bundles and math.prod(bundles[-1]) * width < BYTE_VALUES:
+            bundles[-1].append(width)
+        else:
+            bundles.append([width])
+    return bundles
+
+
+def new_block(bundles: Bundles, codes: np.ndarray, fraud_count: int, tickets: np.ndarray) -> tuple:
+    """Rows before the first tree. The lottery has each run of equal tickets once, with its length."""
+    features = iter(codes)
+    columns = [_narrowed(np.ravel_multi_index([next(features) for _ in widths], widths)) for widths in bundles]
+    starts = np.flatnonzero(np.diff(tickets, prepend=-1))
+    lottery = (tickets[starts].astype(np.uint16), _narrowed(np.diff(starts, append=len(tickets))))
+    return columns, fraud_count, lottery, np.zeros(len(tickets), np.float32)
+
+
+def drawn(lottery: tuple, factor: int, last_drawn: int) -> np.ndarray:
+    """Which rows a tree sees. An odd factor permutes the tickets, and the low ones are drawn."""
+    tickets, lengths = lottery
+    return np.repeat(tickets * np.uint16(factor) <= last_drawn, lengths)
+
+
+def unbundled(bundles: Bundles, columns: Sequence[np.ndarray]) -> list[np.ndarray]:
+    """The bin numbers of each feature."""
+    codes = []
+    for column, widths in zip(columns, bundles):
+        later = []
+        for width in reversed(widths[1:]):
+            earlier = column // width
+            column, later = earlier, [column - earlier * width, *later]
+        codes += [column, *later]
+    return codes
+
+
+def per_bin(bundles: Bundles, tables: Sequence[np.ndarray]) -> np.ndarray:
+    """From each column's groups-by-values table of sums, the sums per bin of all features, laid end to end."""
+    found = []
+    for table, widths in zip(tables, bundles):
+        axes = range(1, len(widths) + 1)
+        found += [table.reshape(-1, *widths).sum(axis=tuple(set(axes) - {kept})) for kept in axes]
+    return np.hstack(found)
+
 
 def places(splits: Mapping, codes: Sequence[np.ndarray], nodes: Sequence[int], chosen: np.ndarray) -> np.ndarray:
     """For each chosen row, the place from 1 in `nodes` of the unsplit node where it ends; 0 for all other rows.
@@ -30,3 +86,7 @@ def places(splits: Mapping, codes: Sequence[np.ndarray], nodes: Sequence[int], c
         found += found
         found += np.unpackbits(digit, count=len(chosen), bitorder="little")
     return found
+
+
+def _narrowed(numbers: np.ndarray) -> np.ndarray:
+    return numbers.astype(np.min_scalar_type(numbers.max()))

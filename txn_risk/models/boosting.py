@@ -1,6 +1,6 @@
 """Gradient boosting for log loss, as one Spark aggregation per tree level.
 
-The examples stay cached on the executors in blocks of columns, 14 bytes a row. A pass adds up their
+The examples stay cached on the executors in blocks of columns, 10 bytes a row. A pass adds up their
 residuals per node and bin, and only those sums reach the driver, which picks the splits. Of two
 siblings only the smaller is summed; the other is what remains of their parent.
 """
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from txn_risk.models.binning import Bins, in_blocks
-from txn_risk.models.blocks import places
+from txn_risk.models.blocks import Bundles, bundled, drawn, new_block, per_bin, places, unbundled
 from txn_risk.models.forest import Node
 from txn_risk.models.workers import prepare_for_short_tasks
 from txn_risk.schemas import LABEL
@@ -29,6 +29,10 @@ from txn_risk.session import shared_folder
 RESIDUAL_UNIT = 2.0**-24
 """Residuals are whole multiples of this, so their sums do not depend on how the rows are spread over tasks."""
 
+COUNT_BITS = 14
+MAX_COUNT = 2**COUNT_BITS - 1
+"""One double holds, exactly, both the residual sum and the count of up to this many legitimate rows."""
+
 MAX_BINS_PER_PASS = 100_000
 """A level with more nodes times bins than this takes several passes."""
 
@@ -65,6 +69,7 @@ class Booster:
         self._random = np.random.default_rng(seed % 2**64)
         self._tasks = tasks
         self._widths = bins.widths
+        self._bundles = bundled(bins.widths)
         # These four describe the bins of all features, laid end to end.
         self._feature = np.repeat(np.arange(len(self._widths)), self._widths)
         self._code = np.concatenate([np.arange(width) for width in self._widths])
@@ -72,9 +77,9 @@ class Booster:
         self._slot = np.cumsum(self._is_text | (self._code == 0)) - 1
 
         shared_folder(self._spark)
-        ticket = F.xxhash64("trans_num", F.lit(seed)).alias("ticket")
+        ticket = F.pmod(F.xxhash64("trans_num", F.lit(seed)), TICKETS).alias("ticket")
         spread = rows.select(*bins.features, LABEL, ticket).repartition(tasks, "ticket")
-        packed = spread.mapInArrow(partial(_packed_blocks, bins), "block binary")
+        packed = spread.sortWithinPartitions("ticket").mapInArrow(partial(_packed_blocks, bins), "block binary")
         self._blocks = packed.rdd.map(lambda row: pickle.loads(row.block)).persist(StorageLevel.MEMORY_AND_DISK_DESER)
         self._blocks.checkpoint()
         self._earlier_blocks = self._checkpoint = None
@@ -106,7 +111,7 @@ class Booster:
 
         self._release_earlier()
         self._earlier_blocks = self._blocks
-        advanced = self._blocks.map(partial(_advanced, tree.splits, tree.leaves))
+        advanced = self._blocks.map(partial(_advanced, tree.splits, tree.leaves, self._bundles))
         self._blocks = advanced.persist(StorageLevel.MEMORY_AND_DISK_DESER)
         return tree
 
@@ -124,7 +129,7 @@ class Booster:
         found, at_once = [], max(1, MAX_BINS_PER_PASS // len(self._code))
         for start in range(0, len(nodes), at_once):
             wanted = nodes[start : start + at_once]
-            share = partial(_bin_sums, tree.splits, wanted, draw, self._widths, self._fraud_weight)
+            share = partial(_bin_sums, tree.splits, wanted, draw, self._bundles, self._fraud_weight)
             if self._tasks <= MAX_RESULTS_MERGED_AT_ONCE:
                 found.extend(sum(self._spark.sparkContext.runJob(self._blocks, share)))
             else:
@@ -185,45 +190,56 @@ def with_tree_score(rows: DataFrame, bins: Bins, trees: Sequence[Tree], name: st
 
 
 def _packed_blocks(bins: Bins, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Blocks of (bin numbers, fraud count, lottery tickets, margins), frauds first, each as one binary value."""
+    """Each block as one binary value."""
+    bundles = bundled(bins.widths)
     for mixed in in_blocks(batches):
         rows = mixed.sort_by([(LABEL, "descending")])
-        tickets = rows["ticket"].to_numpy().astype(np.uint16)
-        block = (bins.codes(rows), np.count_nonzero(rows[LABEL]), tickets, np.zeros(len(rows), np.float32))
+        block = new_block(bundles, bins.codes(rows), np.count_nonzero(rows[LABEL]), rows["ticket"].to_numpy())
         yield pa.record_batch({"block": [pickle.dumps(block)]})
 
 
 def _bin_sums(
-    splits: Mapping, nodes: Sequence[int], draw: tuple[int, int], widths: Sequence[int], fraud_weight: float, blocks
+    splits: Mapping, nodes: Sequence[int], draw: tuple[int, int], bundles: Bundles, fraud_weight: float, blocks
 ) -> Iterator[np.ndarray]:
-    """One task's share of `Booster._sums`. An odd factor permutes the tickets, and the low ones are drawn."""
+    """One task's share of `Booster._sums`."""
     prepare_for_short_tasks()
-    factor, last_drawn = draw
-    sums = np.zeros((len(nodes), 3, sum(widths)))
-    by_node = dict(zip(nodes, sums))
-    for codes, fraud_count, tickets, margins in blocks:
-        for node, reached in _reached(splits, codes, tickets * np.uint16(factor) <= last_drawn):
-            if node not in by_node:
-                continue
-            rows = np.flatnonzero(reached) if reached.dtype == bool else reached
-            frauds = slice(rows.searchsorted(fraud_count))
-            residuals = (np.tanh(margins.take(rows) / 2).astype(float) + 1) * (-0.5 / RESIDUAL_UNIT)
-            residuals[frauds] = (residuals[frauds] + 1 / RESIDUAL_UNIT) * fraud_weight
-            np.rint(residuals, out=residuals)
-            start = 0
-            for column, width in zip(codes, widths):
-                found, into = column.take(rows).astype(np.intp), by_node[node][:, start : start + width]
-                into[0] += np.bincount(found, minlength=width)
-                into[1] += np.bincount(found[frauds], minlength=width)
-                into[2] += np.bincount(found, residuals, minlength=width)
-                start += width
-    yield sums
-
-
-def _advanced(splits: Mapping, leaves: Mapping[int, float], block: tuple) -> tuple:
+    widths = [math.prod(bundle) for bundle in bundles]
+    tables = [np.zeros((3, len(nodes) * width)) for width in widths]
+    cell_type = np.min_scalar_type(len(nodes) * max(widths))
+    for columns, fraud_count, lottery, margins in blocks:
+        place = places(splits, unbundled(bundles, columns), nodes, drawn(lottery, *draw))
+        reached = np.flatnonzero(place > 0)
+        frauds, *others = np.split(reached, range(reached.searchsorted(fraud_count), len(reached), MAX_COUNT))
+        for rows in (frauds, *others):
+            residuals = (np.tanh(margins.take(rows, mode="wrap") / 2).astype(float) + 1) * (-0.5 / RESIDUAL_UNIT)
+            if rows is frauds:
+                residuals = (residuals + 1 / RESIDUAL_UNIT) * fraud_weight
+            before = place.take(rows, mode="wrap").astype(cell_type) - 1
+            values = (column.take(rows, mode="wrap") for column in columns)
+            cells = (before * width + found for found, width in zip(values, widths))
+            _tally(tables, cells, np.rint(residuals), int(rows is frauds))
+    legitimate, fraud, residual = np.split(per_bin(bundles, tables), 3)
+    yield np.stack([legitimate + fraud, fraud, residual], axis=1)
+
+
+def _tally(tables: Sequence[np.ndarray], cells: Iterable[np.ndarray], residuals: np.ndarray, label: int) -> None:
+    """Add rows of one class to each column's legitimate counts, fraud counts and residuals."""
+    counted = residuals * 2**COUNT_BITS + 1
+    for table, found in zip(tables, cells):
+        if label or len(found) < table.shape[1]:
+            np.add.at(table[label], found, 1.0)
+            np.add.at(table[2], found, residuals)
+        else:
+            both = np.bincount(found, counted, table.shape[1]).astype(np.int64)
+            table[0] += both & MAX_COUNT
+            table[2] += both >> COUNT_BITS
+
+
+def _advanced(splits: Mapping, leaves: Mapping[int, float], bundles: Bundles, block: tuple) -> tuple:
     prepare_for_short_tasks()
-    codes, fraud_count, tickets, margins = block
-    return codes, fraud_count, tickets, margins + _leaf_values(splits, leaves, codes, margins.dtype)
+    columns, fraud_count, lottery, margins = block
+    gains = _leaf_values(splits, leaves, unbundled(bundles, columns), margins.dtype)
+    return columns, fraud_count, lottery, margins + gains
 
 
 def _leaf_values(splits: Mapping, leaves: Mapping[int, float], codes: Sequence[np.ndarray], dtype) -> np.ndarray:
