@@ -13,6 +13,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from tests.builders import history, random_payments
+from txn_risk.jobs.releases import check_conversion
 from txn_risk.jobs.training import compare_learners
 from txn_risk.models import boosting
 from txn_risk.models.binning import Bins
@@ -145,3 +146,12 @@ def test_compact_blocks_give_exact_sums(categories, row_bytes, margin):
         for figure, amounts in zip(sums, (1, is_fraud, residuals), strict=True):
             expected = [np.bincount(column, seen * amounts, width) for column, width in zip(codes, widths)]
             assert np.array_equal(figure, np.concatenate(expected))
+
+
+def test_the_conversion_check_scores_as_the_fit_does_and_apart_from_the_stored_form(training, monkeypatch):
+    fit = BoostedLearner(trees=2, max_depth=9).fit(training)
+    check_conversion(fit, training.rows.union(training.rows.withColumn("category", F.lit("unseen"))))
+    leaf_values = boosting._leaf_values
+    monkeypatch.setattr(boosting, "_leaf_values", lambda *arguments: leaf_values(*arguments) + 0.1)
+    with pytest.raises(RuntimeError, match="stored model"):
+        check_conversion(fit, training.rows)

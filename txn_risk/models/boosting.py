@@ -183,7 +183,7 @@ def with_tree_score(rows: DataFrame, bins: Bins, trees: Sequence[Tree], name: st
         for block in in_blocks(batches):
             codes, margins = bins.codes(block), np.zeros(len(block))
             for tree in trees:
-                _add_leaves(tree.splits, tree.leaves, codes, margins)
+                margins += _leaf_values(tree.splits, tree.leaves, codes, margins.dtype)
             yield from block.append_column(name, pa.array((1 + np.tanh(margins / 2)) / 2)).to_batches()
 
     return rows.mapInArrow(scored, StructType([*rows.schema, StructField(name, DoubleType())]))
@@ -246,30 +246,3 @@ def _leaf_values(splits: Mapping, leaves: Mapping[int, float], codes: Sequence[n
     """The value of the leaf that each row reaches."""
     place = places(splits, codes, list(leaves), np.ones(len(codes[0]), bool))
     return np.array([0, *leaves.values()], dtype).take(place, mode="wrap")
-
-
-def _add_leaves(splits: Mapping, leaves: Mapping[int, float], codes: np.ndarray, margins: np.ndarray) -> None:
-    for node, reached in _reached(splits, codes, np.ones(len(margins), bool)):
-        if reached.dtype == bool:
-            margins += reached * margins.dtype.type(leaves[node])
-        else:
-            margins[reached] += leaves[node]
-
-
-def _reached(splits: Mapping, codes: np.ndarray, chosen: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each unsplit node in which chosen rows end, with those rows: as a mask if they are many, else by number."""
-    waiting = [(0, chosen)]
-    while waiting:
-        node, rows = waiting.pop()
-        if rows.dtype == bool and np.count_nonzero(rows) < len(rows) / 16:
-            rows = np.flatnonzero(rows)
-        if not len(rows):
-            continue
-        if node not in splits:
-            yield node, rows
-            continue
-        feature, code, is_text, below = splits[node]
-        column = codes[feature] if rows.dtype == bool else codes[feature].take(rows)
-        is_other = column == code if is_text else column > code
-        for child, side in ((below, ~is_other), (below + 1, is_other)):
-            waiting.append((child, rows & side if rows.dtype == bool else rows.compress(side)))
