@@ -7,6 +7,7 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import vector_to_array
@@ -20,6 +21,8 @@ from txn_risk.models.binning import Bins
 from txn_risk.models.blocks import bundled, new_block, places
 from txn_risk.models.boosting import Booster
 from txn_risk.models.learners import BoostedLearner, TrainingSet
+from txn_risk.operators.ordering import running_sums
+from txn_risk.schemas import NUMERIC_FEATURES
 
 
 def training_set(spark, payments):
@@ -59,6 +62,31 @@ def test_bins_are_equally_full_and_few_values_get_one_each(training):
     assert cuts["day_of_week"] == pytest.approx([0.5, 1.5, 2.5, 3.5, 4.5, 5.5])
 
 
+def test_bins_are_exact_without_sorting_every_value(spark, training, many_partitions, monkeypatch):
+    random, rows, most, sizes = np.random.default_rng(3), 60_000, 16, []
+    columns = [
+        random.uniform(1, 150, rows),
+        random.uniform(-150, -1, rows),
+        random.normal(size=rows).round(1),
+        # Many values, and then a few, that differ only in their last digits.
+        1e9 + random.integers(500, size=rows),
+        random.choice([-0.0, 0.0, 7, 7 + 1e-9, 1e300], rows, p=[0.3, 0.3, 0.001, 0.001, 0.398]),
+        np.where(random.random(rows) < 0.4, 3.0, random.uniform(2, 4, rows)),
+    ]
+
+    def watched(tallies, *order):
+        sizes.append(tallies.count())
+        return running_sums(tallies, *order)
+
+    monkeypatch.setattr("txn_risk.models.binning.running_sums", watched)
+    numbers = spark.createDataFrame(pa.table(columns, list(NUMERIC_FEATURES))).repartition(3)
+    for column, cuts in zip(columns, Bins.fit(numbers, training.preprocessor, most).cuts.values(), strict=True):
+        values, counts = np.unique(column, return_counts=True)
+        quantiles = np.floor((counts.cumsum() - counts / 2) * most / rows) if len(values) > most else values
+        assert np.array_equal(np.searchsorted(cuts, values, "right"), np.unique(quantiles, return_inverse=True)[1])
+    assert sum(sizes) < rows
+
+
 @pytest.mark.parametrize("setting", ["trees", "bins", "learning_rate", "row_sampling", "column_sampling"])
 def test_impossible_settings_are_refused(training, setting):
     with pytest.raises(ValueError, match=setting):

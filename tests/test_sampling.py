@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tests.builders import PAYMENT, history, payment
 from tests.support import sql_records
 from txn_risk.jobs.history import publish_history, publish_sample
-from txn_risk.operators.sampling import ClassBalance, balanced_sample, split_by_time
+from txn_risk.operators.ordering import numbered
+from txn_risk.operators.sampling import ClassBalance, balanced_sample, fit_and_validation, split_by_time
 from txn_risk.operators.transactions import examples
 from txn_risk.plans.ingestion.queries import publish_balanced_sample
 from txn_risk.plans.ingestion.steps import encode_events
@@ -90,6 +91,27 @@ def test_the_split_cuts_through_tied_times(spark, many_partitions):
     assert [row.split for row in split] == ["fit"] * 5 + ["validation"] * 2
 
 
+@pytest.mark.parametrize(("per_day", "sorted_rows"), [((9, 9, 3), 9), ((8, 2), 2), ((7, 2, 1), 2), ((1,), 1)])
+def test_finding_the_cut_sorts_only_its_day(spark, many_partitions, monkeypatch, per_day, sorted_rows):
+    sizes = []
+
+    def watched(rows, *order):
+        sizes.append(rows.count())
+        return numbered(rows, *order)
+
+    records = [
+        payment(f"{-n}/{day}", trans_date_trans_time=f"{day} {('23:59:59.999999', '00:00:00')[n % 2]}")
+        for day, count in zip(("1969-12-31", "1970-01-01", "2025-03-09"), per_day)
+        for n in range(count)
+    ]
+    rows = examples(history(spark, records), "transaction_time")
+    expected = sorted(split_by_time(rows).select("split", "trans_num").collect())
+    monkeypatch.setattr("txn_risk.operators.sampling.numbered", watched)
+    sides = zip(("fit", "validation"), fit_and_validation(rows))
+    assert sorted((name, row.trans_num) for name, side in sides for row in side.collect()) == expected
+    assert sizes == [sorted_rows]
+
+
 def test_encoded_and_sampled_messages_hold_their_payments(spark, data_dir):
     events = {
         record["event_id"]: {name: value for name, value in record.items() if value is not None}

@@ -4,6 +4,7 @@ import csv
 import inspect
 import math
 from dataclasses import replace
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -253,6 +254,23 @@ def test_the_side_by_side_queries_use_the_full_model_unless_given_another(spark,
         assert row.tn + row.fp + row.fn + row.tp == len(held_out)
 
 
+@pytest.mark.parametrize(("query", "screenings"), [(steps.tune_threshold, 1), (steps.train_evaluate, 3)])
+def test_learners_side_by_side_prepare_their_training_rows_once(spark, tmp_path, monkeypatch, query, screenings):
+    records = [*random_payments(400, 1), payment("bad", amt=-1.0), *random_payments(100, 2, "test")]
+    history(spark, records).write.parquet(input_path(tmp_path, "card_transactions"))
+    for name in ("screened_examples", "fit_and_validation", "cached"):
+        monkeypatch.setattr(jobs, name, Mock(wraps=getattr(jobs, name)))
+    monkeypatch.setattr(steps, "new_workspace", lambda _, name: f"{tmp_path}/{name}")
+    boosting = BoostedLearner(trees=2, max_depth=2)
+    assert query(spark, tmp_path, boosting).count() == 2
+    assert (jobs.screened_examples.call_count, jobs.fit_and_validation.call_count) == (screenings, 1)
+    assert not jobs.cached.call_args.args[0].storageLevel.useMemory
+    for learner in (LogisticLearner(), boosting):
+        output = tmp_path / learner.name
+        assert 0 < jobs.read_threshold(spark, output, learner) < 1
+        assert [row.trans_num for row in VersionedTable(spark, output / "quarantine/train").read().collect()] == ["bad"]
+
+
 def test_a_release_from_csv_files_leaves_every_record(spark, tmp_path):
     def from_csv(name, records):
         with open(tmp_path / name, "w", newline="") as file:

@@ -1,14 +1,15 @@
 """The eight features as small bin numbers, which is all that growing a tree needs of them."""
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txn_risk.models.preprocessing import Preprocessor
@@ -17,6 +18,11 @@ from txn_risk.schemas import NUMERIC_FEATURES, TEXT_FEATURES
 
 ROWS_PER_BLOCK = 150_000
 
+SPAN_MASK = -(2**42)
+"""Doubles that agree in these bits, about three decimal digits, form a span of neighbouring values."""
+
+TALLIES = "feature int, span bigint, low double, high double, count bigint"
+
 
 @dataclass(frozen=True)
 class Bins:
@@ -27,16 +33,26 @@ class Bins:
 
     @classmethod
     def fit(cls, rows: DataFrame, layout: Preprocessor, most: int) -> "Bins":
-        """Cut each number at its exact quantiles, or between all its values if it has no more than `most`."""
+        """Cut each number at its exact quantiles, or between all its values if it has no more than `most`.
+
+        The numbers are counted by span first. Only the spans that may hold a cut, up to `most` per feature,
+        are then counted and sorted value by value.
+        """
         numbers = rows.select(*[F.col(name).cast("double") for name in NUMERIC_FEATURES])
-        tallies = numbers.unpivot([], list(NUMERIC_FEATURES), "feature", "value").groupBy("feature", "value").count()
-        ranked = running_sums(tallies.withColumn("kinds", F.lit(1)), ["feature"], ["value"], ["count", "kinds"])
-        quantile = F.floor((F.col("running_count") - F.col("count") / 2) * most / F.col("total_count"))
-        number = F.when(F.col("total_kinds") <= most, F.col("running_kinds")).otherwise(quantile)
-        found = sorted(ranked.groupBy("feature", number).agg(F.min("value"), F.max("value")).collect())
+        count, has_few = F.col("count"), F.col("total_kinds") <= most
+
+        def quantile(rows_back: Column | float) -> Column:
+            return F.floor((F.col("running_count") - rows_back) * most / F.col("total_count"))
+
+        ranked = _ranked(numbers, [])
+        may_hold_cut = (F.col("low") < F.col("high")) & (has_few | (quantile(count - 0.5) < quantile(0.5)))
+        if opened := ranked.where(may_hold_cut).select("feature", "span").collect():
+            ranked = _ranked(numbers, opened)
+        number = F.when(has_few, F.col("running_kinds")).otherwise(quantile(count / 2))
+        found = sorted(ranked.groupBy("feature", number).agg(F.min("low"), F.max("high")).collect())
 
         def cuts(name: str) -> list[float]:
-            ranges = [(low, high) for feature, _, low, high in found if feature == name]
+            ranges = [(low, high) for feature, _, low, high in found if NUMERIC_FEATURES[feature] == name]
             return [_cut_between(high, low) for (_, high), (low, _) in pairwise(ranges)]
 
         texts = {name: [layout.slots[slot].match_text for slot in layout.block(name)] for name in TEXT_FEATURES}
@@ -72,6 +88,29 @@ def in_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(waiting)
 
 
+def _ranked(numbers: DataFrame, opened: Sequence[tuple[int, int]]) -> DataFrame:
+    """Each feature's spans with their running counts. In an opened (feature, span), every value stands alone."""
+    shares = numbers.mapInArrow(partial(_tallies, opened), TALLIES)
+    merged = [F.min("low").alias("low"), F.max("high").alias("high"), F.sum("count").alias("count")]
+    tallies = shares.groupBy("feature", "span").agg(*merged).withColumn("kinds", F.lit(1))
+    return running_sums(tallies, ["feature"], ["low"], ["count", "kinds"])
+
+
+def _tallies(opened: Sequence[tuple[int, int]], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The `TALLIES` of each block."""
+    for block in in_blocks(batches):
+        for number, column in enumerate(block.columns):
+            # Adding zero turns -0.0 into 0.0, so that equal values have equal bits.
+            values = np.sort(column.to_numpy() + 0.0)
+            bits = values.view(np.int64)
+            wanted = pa.array([span for feature, span in opened if feature == number], pa.int64())
+            spans = np.where(pc.is_in(bits & SPAN_MASK, wanted), bits, bits & SPAN_MASK)
+            starts = np.flatnonzero(np.append(True, spans[1:] != spans[:-1]))
+            ends = np.append(starts[1:], len(values))
+            keys = {"feature": np.full(len(starts), number, np.int32), "span": spans[starts]}
+            yield pa.record_batch({**keys, "low": values[starts], "high": values[ends - 1], "count": ends - starts})
+
+
 def _cut_between(lower: float, upper: float) -> float:
     """A cut that has `lower` and the midpoint below it, and never `upper`."""
     return min(math.nextafter(lower / 2 + upper / 2, math.inf), upper)

@@ -51,7 +51,7 @@ class TrainingSet:
         return cls(rows, ClassBalance(*sizes), Preprocessor((*(Slot(*found) for found in scaling), *text)))
 
     def bins(self, most: int) -> Bins:
-        """The features' bins. Finding them sorts every value, so all fits on these rows share the result."""
+        """The features' bins. Finding them reads every value, so all fits on these rows share the result."""
         with self._binning:
             if most not in self._bins:
                 self._bins[most] = Bins.fit(self.rows, self.preprocessor, most)

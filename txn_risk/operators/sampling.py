@@ -1,13 +1,15 @@
 """Class balance, exact samples and the chronological split."""
 
 import math
+from bisect import bisect_right
 from dataclasses import dataclass
 from decimal import Decimal
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txn_risk.functions.times import time_literal
+from txn_risk.functions.times import day_of, time_literal
 from txn_risk.operators.ordering import numbered
 from txn_risk.schemas import LABEL
 from txn_risk.session import materialize
@@ -133,11 +135,18 @@ def split_by_time(rows: DataFrame, fit_share: float = FIT_SHARE) -> DataFrame:
 
 
 def fit_and_validation(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The two sides of `split_by_time` as filters on `rows`. Only times and ids are sorted."""
-    moment = F.struct(*TIME_ORDER)
-    first_late = split_by_time(rows.select(*TIME_ORDER)).where(F.col("split") != "fit").agg(F.min(moment)).first()[0]
-    if first_late is None:
+    """The two sides of `split_by_time` as filters on `rows`, which must all have a time.
+
+    One count per calendar day shows on which day the cut falls, and only that day's times and ids are sorted.
+    """
+    day, moment = F.unix_date(day_of("transaction_time")), F.struct(*TIME_ORDER)
+    days = sorted(rows.groupBy(day.alias("day")).count().collect())
+    if not days:
         raise ValueError("there are no rows to split")
-    time, trans_num = first_late
+    earlier = list(accumulate((count for _, count in days), initial=0))
+    fit_rows = math.floor(earlier[-1] * Decimal(str(FIT_SHARE)))
+    at = bisect_right(earlier, fit_rows) - 1
+    that_day = numbered(rows.where(day == days[at].day).select(*TIME_ORDER), [], TIME_ORDER)
+    time, trans_num = that_day.where(F.col("position") > fit_rows - earlier[at]).agg(F.min(moment)).first()[0]
     is_late = moment >= F.struct(time_literal(time).alias("transaction_time"), F.lit(trans_num).alias("trans_num"))
     return rows.where(~is_late), rows.where(is_late)

@@ -53,15 +53,15 @@ def boosted_fit(spark: SparkSession, data_dir: str, boosting: BoostedLearner = B
 
 def tune_threshold(spark: SparkSession, data_dir: str, boosting: BoostedLearner = BoostedLearner()) -> DataFrame:
     """The tuned thresholds of the logistic and the boosted model, side by side."""
-    tune = partial(jobs.tune_threshold, data.history(spark, data_dir, "train"))
-    return _for_both_learners(spark, boosting, tune, jobs.THRESHOLD_RECORD)
+    with jobs.screened(data.history(spark, data_dir, "train")) as train:
+        return _for_both_learners(spark, boosting, partial(jobs.tune_threshold, train), jobs.THRESHOLD_RECORD)
 
 
 def train_evaluate(spark: SparkSession, data_dir: str, boosting: BoostedLearner = BoostedLearner()) -> DataFrame:
     """The held-out metrics of the logistic and the boosted model at their tuned thresholds."""
-    datasets = [data.history(spark, data_dir, dataset) for dataset in ("train", "test")]
-    release = partial(jobs.tune_and_release, *datasets)
-    return _for_both_learners(spark, boosting, release, f"learner string, {METRIC_COLUMNS}")
+    with jobs.screened(data.history(spark, data_dir, "train")) as train:
+        release = partial(jobs.tune_and_release, train, data.history(spark, data_dir, "test"))
+        return _for_both_learners(spark, boosting, release, f"learner string, {METRIC_COLUMNS}")
 
 
 def _labels(spark: SparkSession, data_dir: str, dataset: str | None = None) -> DataFrame:
