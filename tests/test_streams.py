@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tests import builders
 from tests.builders import FEATURE_VALUES, PAYMENT, AmountRule, logged, message, minute, report
-from tests.support import assert_matches_sql, assert_same_rows, sql_records
+from tests.support import assert_matches_sql, assert_same_rows, setting, sql_records
 from txn_risk.functions.histograms import LATENCY_HISTOGRAM, SCORE_HISTOGRAM
 from txn_risk.models.stored import FraudModel, Term
 from txn_risk.operators.monitoring import dashboard_figures, histogram_rows, timed
@@ -422,6 +422,44 @@ def test_reports_match_in_either_order_until_both_sides_expire(bench):
     assert sum(state.numRowsTotal for state in progress[-1].stateOperators) == only_the_last_of_each_side
 
 
+def match_on_rocksdb(bench, new_predictions, new_reports):
+    """Run the matching job over new rows, and return the join's part of the last progress report."""
+    bench.arrive(new_predictions, "prediction_log")
+    bench.arrive(new_reports, "label_reports")
+    streams = bench.stream("prediction_log"), bench.stream("label_reports")
+    options = StreamOptions(bench.options.checkpoint, state_store="rocksdb")
+    with setting(bench.spark, "spark.sql.shuffle.partitions", "2"):
+        progress = predictions.match_reports(*streams, bench.output, options)
+    return next(state for state in progress[-1].stateOperators if state.operatorName == "symmetricHashJoin")
+
+
+def test_matching_on_rocksdb_resumes_and_forgets_without_counting_its_state(spark, bench):
+    scored, nameless = logged("a", 0.9, None), logged("a", 0.9, None) | {"event_id": None}
+    odd_rows = [nameless, logged("a", 0.1, None, model=None), logged("a", 0.9, None, scored_at=None)]
+    match_on_rocksdb(bench, [scored, scored, *odd_rows], [report(1, "b", 0, at=1), report(2, None, 1, at=1)])
+    match_on_rocksdb(
+        bench,
+        [scored, logged("b", 0.9, None), logged("clock", 0.1, None, at=99 * DAY)],
+        [report(1, "b", 0, at=1), report(3, "a", 1, at=2), report(4, "nobody", 0, at=99 * DAY)],
+    )
+    join = match_on_rocksdb(bench, [], [])
+    expected = [("b", "m", 1, "fp"), ("a", "m", 3, "tp"), ("a", None, 3, "fn")]
+    assert_same_rows(bench.rows("matches", "event_id", "model_name", "report_id", "outcome"), expected)
+    assert join.numRowsRemoved == 3 + 2 * predictions.LEAST_MATCH_SALTS
+    assert join.numRowsTotal <= 0
+    assert all(spark.conf.get(name, None) is None for name in predictions.MATCH_ROCKSDB_DEFAULTS)
+
+
+def test_matching_counts_its_state_if_the_session_asks_for_it(spark, bench, request):
+    counting = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
+    request.addfinalizer(lambda: spark.conf.unset(counting))
+    spark.conf.set(counting, "true")
+    assert match_on_rocksdb(bench, [logged("a", 0.9, None)], []).numRowsTotal == 1
+    spark.conf.unset(counting)
+    match_on_rocksdb(bench, [logged("a", 0.9, None)], [report(1, "a", 1, at=1)])
+    assert_same_rows(bench.rows("matches", "event_id", "report_id"), [("a", 1)])
+
+
 def test_the_scorer_swaps_in_a_better_model_and_keeps_it_after_a_restart(spark, bench):
     backwards = FraudModel("backwards", 0.5, terms=(Term("amt", None, 0, 100, -1.0),), alias="production", version=4)
     history = builders.history(spark, builders.random_payments(400, seed=1))

@@ -25,6 +25,13 @@ REPORT_WINDOW = timedelta(days=30)
 
 LEAST_MATCH_SALTS = 4
 
+MATCH_ROCKSDB_DEFAULTS = {
+    # Counting the stored rows takes a lookup before every write and delete, and only feeds progress reports.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Each of a partition's six databases would otherwise reserve megabytes of disk, however little it holds.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
+
 _LATEST = (SCORE, DECISION, "decision_threshold", "model_alias", LABEL, "scored_at")
 
 
@@ -157,6 +164,7 @@ def match_reports(
         options,
         selecting(graded, matches.append),
         selecting(lambda batch: batch.where(~is_match), set_aside.append),
+        rocksdb_defaults=MATCH_ROCKSDB_DEFAULTS,
     )
 
 

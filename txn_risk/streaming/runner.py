@@ -61,6 +61,7 @@ def run_stream(
     cache: bool = True,
     prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
     on_progress: Callable[[StreamingQueryProgress], object] = refuse_dropped_rows,
+    rocksdb_defaults: Mapping[str, str] | None = None,
 ) -> list:
     """Feed each micro-batch, after `prepare`, to all sinks, and return the latest progress reports.
 
@@ -68,6 +69,7 @@ def run_stream(
     crash. Its load name stays the same, so sinks that had finished skip it and the others catch up.
     `cache` may be turned off for a stream without state whose only sink reads each batch once.
     `on_progress` gets the report of every finished batch, and stops the stream if it raises.
+    `rocksdb_defaults` are settings for this stream alone, if its state is in RocksDB and the session leaves them unset.
     """
 
     def write(batch: DataFrame, number: int) -> None:
@@ -88,6 +90,8 @@ def run_stream(
     session_has_store = rows.sparkSession.conf.get(_STATE_STORE_SETTING, None)
     if options.state_store or not (session_has_store or is_local(rows.sparkSession)):
         settings[_STATE_STORE_SETTING] = STATE_STORES[options.state_store or "rocksdb"]
+    if rocksdb_defaults and settings.get(_STATE_STORE_SETTING, session_has_store) == STATE_STORES["rocksdb"]:
+        settings |= {name: rows.sparkSession.conf.get(name, value) for name, value in rocksdb_defaults.items()}
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
     writer = rows.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(write)
     with _STARTING, _overriding(rows.sparkSession, settings):
