@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tests import builders
 from tests.builders import FEATURE_VALUES, PAYMENT, AmountRule, logged, message, minute, report
-from tests.support import assert_matches_sql, assert_same_rows, setting, sql_records
+from tests.support import assert_matches_sql, assert_same_rows, plan_of, setting, sql_records
 from txn_risk.functions.histograms import LATENCY_HISTOGRAM, SCORE_HISTOGRAM
 from txn_risk.models.stored import FraudModel, Term
 from txn_risk.operators.monitoring import dashboard_figures, histogram_rows, timed
@@ -133,6 +133,29 @@ def test_dispositions_equal_one_pass_in_arrival_order(bench):
     assert_same_rows(bench.rows("dispositions", "msg_offset", "disposition"), expected)
 
 
+def test_deduplication_reads_each_message_once_however_odd(bench):
+    twice = message(0, "a")
+    nameless = [message(1, None), message(2, ""), message(3, "b") | {"msg_value": None}]
+    for arrivals in ([twice, twice, *nameless, message(4, "a", 1), message(5, "c", -11, arrived=1)], []):
+        bench.arrive(arrivals)
+        progress = transactions.deduplicate(bench.source, bench.sink, bench.output, bench.options)
+        assert sum(batch.numInputRows for batch in progress) == len(arrivals)
+    expected = [(0, "kept"), (0, "repeat"), (4, "repeat"), (5, "late")]
+    assert_same_rows(bench.rows("dispositions", "msg_offset", "disposition"), expected)
+    assert_same_rows(bench.rows("rejects", "msg_offset"), [(1,), (2,), (3,), (5,)])
+    assert_same_rows(bench.rows("sink", "msg_value"), [(twice["msg_value"],)])
+
+
+def test_messages_meet_their_verdicts_without_a_second_read_or_shuffle(bench):
+    plans = []
+    bench.arrive([message(0, "a"), message(1, "b")])
+    (progress,) = transactions.deliver_features(
+        bench.source, bench.output, bench.options, lambda rows, load: plans.append(plan_of(rows, "simple"))
+    )
+    assert progress.numInputRows == 2
+    assert "Window" in plans[0] and "Exchange" not in plans[0]
+
+
 def test_ids_are_forgotten_once_they_cannot_matter_and_older_input_is_then_refused():
     state = SimpleNamespace(exists=True, get=(["stale", "recent"], [69, 70], 0))
     state.update = lambda value: setattr(state, "get", value)

@@ -1,5 +1,7 @@
 """The jobs that read the raw transaction topic: ingest, deduplicate, featurise and score."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.listener import StreamingQueryProgress
@@ -57,8 +59,10 @@ def ingest(source: Topic, output: str, options: StreamOptions) -> None:
     )
 
 
-def judged_messages(stream: DataFrame, checkpoint: str, keep_bytes: bool = False) -> DataFrame:
-    """Every message with its features and, after `apply_verdicts`, a `disposition`: invalid, late, repeat or kept.
+def judged_messages(
+    stream: DataFrame, checkpoint: str, keep_bytes: bool = False, columns: Sequence[str] = FEATURE_ROW
+) -> DataFrame:
+    """Every message with its `columns` and, after `apply_verdicts`, a `disposition`: invalid, late, repeat or kept.
 
     Invalid and late messages never suppress another; `errors` says why they were set aside. Only
     they keep their bytes through the shuffle, unless `keep_bytes` is set.
@@ -67,7 +71,7 @@ def judged_messages(stream: DataFrame, checkpoint: str, keep_bytes: bool = False
     checked = with_features(msg.checked_transaction_messages(stream)).withColumn("disposition", set_aside)
     needs_bytes = F.col("disposition").isNotNull() | keep_bytes
     narrow = checked.select(
-        *FEATURE_ROW,
+        *columns,
         "arrived_at",
         "disposition",
         F.when(F.col("disposition") == LATE, LATE).otherwise(F.col("errors")).alias("errors"),
@@ -81,9 +85,10 @@ def kept(judged: DataFrame) -> DataFrame:
     return judged.where(F.col("disposition") == KEPT)
 
 
-def deduplicate(source: Topic, sink: Topic, output: str, options: StreamOptions) -> None:
+def deduplicate(source: Topic, sink: Topic, output: str, options: StreamOptions) -> list:
     """Forward kept messages unchanged, and list every valid one in `output/dispositions`."""
-    judged = judged_messages(source.stream(options.batch_size), options.checkpoint, keep_bytes=True)
+    columns = ("event_id", *MESSAGE_POSITION, "msg_time")
+    judged = judged_messages(source.stream(options.batch_size), options.checkpoint, keep_bytes=True, columns=columns)
     ledger = AppendTable(judged.sparkSession, f"{output}/dispositions")
 
     def accounted(batch: DataFrame) -> DataFrame:
@@ -91,7 +96,7 @@ def deduplicate(source: Topic, sink: Topic, output: str, options: StreamOptions)
         return valid.select(*ARRIVAL_ORDER, "event_id", "disposition")
 
     sinks = (selecting(kept, sink.publish), selecting(accounted, ledger.append), _counting(judged, output))
-    _run(judged, output, options, *sinks)
+    return _run(judged, output, options, *sinks)
 
 
 def deduplicate_any_copy(source: Topic, sink: Topic, output: str, options: StreamOptions) -> None:
