@@ -1,5 +1,6 @@
 """Exact and estimated quality figures against brute force."""
 
+import itertools
 import random
 
 import numpy as np
@@ -8,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.builders import log, logged, report, reports
-from tests.support import assert_same_rows, sql_records
+from tests.support import assert_same_rows, setting, sql_records
 from txn_risk.jobs import monitoring as jobs
-from txn_risk.operators import calibration, score_summaries
+from txn_risk.operators import breakdowns, calibration, score_summaries, stretches
 from txn_risk.operators.bootstrap import confidence_intervals
 from txn_risk.operators.evaluation import best_thresholds, class_tallies, evaluate
 from txn_risk.plans.evaluation import queries
@@ -178,3 +179,43 @@ def test_report_loads_may_repeat_and_come_in_any_order(spark, tmp_path):
             [("a", 1, "report", 2, "tp"), ("b", 1, "log", None, "fn"), ("c", None, "none", None, None)],
         )
     assert_same_rows(AppendTable(spark, tmp_path / "unmatched").read().select("report_id"), [(4,), (5,)])
+
+
+@pytest.mark.parametrize("count", [0, 1500])
+def test_trailing_quality_is_that_of_the_pooled_rows_with_tied_repeated_and_missing_values(spark, count):
+    chance, records = random.Random(3), []
+    for number in range(count):
+        odd = chance.choice([None, float("nan"), float("inf"), -0.0, 0.0, 0.25])
+        score = chance.choices([chance.random(), round(chance.random(), 2), odd], [6, 3, 1])[0]
+        label, day, model = int(chance.random() < 0.05), chance.choice([0, 1, 2, 6, 7, 8, 20]), chance.choice("ab")
+        decision = chance.choice([True, False, None])
+        records.append(logged(number, 0, label, day * DAY, model, fraud_score=score, is_fraud=decision))
+    rows = log(spark, records + records[:50])
+    in_windows = rows.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(6))))
+    in_windows = in_windows.withColumn("day", F.date_add(F.col("scored_at").cast("date"), "age"))
+    keys = ["model_name", "day"]
+    expected = evaluate(in_windows, keys).join(in_windows.where("age = 0"), keys, "left_semi")
+    assert_same_rows(breakdowns.trailing_quality(rows).drop("day_rows"), expected)
+
+
+def test_trailing_quality_tallies_stretches_and_not_single_scores(spark, monkeypatch):
+    step_tallies, tallied = breakdowns.step_tallies, []
+
+    def counting(tallies, period):
+        tallied.append(tallies.count())
+        return step_tallies(tallies, period)
+
+    monkeypatch.setattr(breakdowns, "step_tallies", counting)
+    rows = log(spark, [logged(n, n / 5000, int(n % 500 == 0)) for n in range(5000)])
+    assert breakdowns.trailing_quality(rows).first().day_rows == 5000
+    on_edges = {int(row.event_id) for row in stretches._with_band(rows).where("band IS NULL").collect()}
+    assert len(on_edges) < 250
+    alone = on_edges | set(range(0, 5000, 500))
+    assert tallied == [len(list(itertools.groupby(range(5000), lambda n: n if n in alone else None)))]
+
+
+def test_a_very_common_score_is_in_no_band(spark):
+    rows = log(spark, [logged(n, n / 3000 if n % 3 else 0.5, 0) for n in range(3000)])
+    with setting(spark, "spark.sql.shuffle.partitions", "4"):
+        sizes = dict(stretches._with_band(rows).groupBy("band").count().collect())
+    assert sizes.pop(None) >= 1000 and max(sizes.values()) < 3000 / 4

daily_model_quality: merge fraud-free scores before tallying them

Symptom: The query shuffled three times the bytes of its input.
Evidence: After the 29 MB that pick each event's latest prediction, every distinct score went through four shuffles of about 4 MB each, although only its place among the fraud scores matters.
Fix: One shuffle of narrow rows, in small score bands, gives each fraud-free stretch a single score, so the later shuffles carry stretches. Steps are partitioned before they are repeated for seven days. The figures stay exact.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 325 -> 310 s, shuffle 0.52 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 126 -> 103 MB; at 6 GB of input CPU 656 -> 510 s, shuffle 2.99 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 319 -> 268 MB; with hot keys, at 1 GB of input CPU 319 -> 355 s, shuffle 0.52 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 126 -> 103 MB.

@@ -24,7 +24,8 @@ from txn_risk.operators.evaluation import (
 from txn_risk.operators.joins import join_lookup
 from txn_risk.operators.ordering import running_sums
 from txn_risk.operators.predictions import with_payment
-from txn_risk.schemas import DECISION, SCORE
+from txn_risk.operators.stretches import with_merged_scores
+from txn_risk.schemas import DECISION, LABEL, SCORE
 from txn_risk.session import materialize
 
 MODEL_WEEK = ("model_name", "week_start")
@@ -45,10 +46,13 @@ def step_tallies(tallies: DataFrame, period: str) -> DataFrame:
 
 def trailing_quality(predictions: DataFrame, days: int = 7) -> DataFrame:
     """Per model and day with rows, the metrics of the pooled rows of the last `days` days."""
-    daily = outcome_tallies(predictions, ["model_name", day_of("scored_at").alias("scored_on")])
+    dated = predictions.select("model_name", day_of("scored_at").alias("scored_on"), SCORE, LABEL, DECISION)
+    daily = outcome_tallies(with_merged_scores(dated, ["model_name"]), ["model_name", "scored_on"])
     counts_on = F.explode(F.sequence("scored_on", F.date_add("scored_on", days - 1)))
     own_rows = F.when(F.col("day") == F.col("scored_on"), F.col("frauds") + F.col("legitimate"))
-    repeated = step_tallies(daily, "scored_on").withColumn("day", counts_on).withColumn("day_rows", own_rows)
+    # With the days of a step in one task, they are repeated and pooled without a further shuffle.
+    steps = step_tallies(daily, "scored_on").repartition("model_name", "step")
+    repeated = steps.withColumn("day", counts_on).withColumn("day_rows", own_rows)
     pooled = _pooled(repeated, "day", "day_rows")
     return evaluate_tallies(pooled, ["model_name", "day"], "day_rows").where(F.col("day_rows") > 0)
 
